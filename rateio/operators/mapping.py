@@ -104,9 +104,10 @@ class Mappings:
         """The rows of one version; none for None."""
         return self.sheet_rows.where(F.col("mapping_id") == F.lit(mapping_id))
 
-    def lookups(self) -> DataFrame:
-        """The lookups of all usable versions."""
-        return build_lookups(mapping_entries(self.sheet_rows))
+    def lookups(self, mapping_ids: list[int] | None = None) -> DataFrame:
+        """The lookups of the given versions, or of all, as far as they are usable."""
+        rows = self.sheet_rows if mapping_ids is None else self.sheet_rows.where(F.col("mapping_id").isin(mapping_ids))
+        return build_lookups(mapping_entries(rows))
 
     def default_lookups(self) -> DataFrame:
         """The lookups of all usable versions of the default mapping."""

@@ -11,6 +11,9 @@ from rateio.conventions import SHEET_RECORDS, UNMAPPED
 from rateio.functions.money import combined_totals, format_brl, money_sum, record_totals
 from rateio.plans.ordering import number_rows
 
+NO_ROWS = "the sheet has no rows"
+NO_RECORDS = "no employee lines between the header and the footer"
+
 
 def post_totals(records: DataFrame) -> DataFrame:
     """`n_records` and `total_amount` per report and spelling of a post."""
@@ -62,15 +65,6 @@ def report_metrics(assigned_totals: DataFrame, metadata: DataFrame, lookup: Data
     )
 
 
-def with_withheld(totals: DataFrame, settings: DataFrame) -> DataFrame:
-    """Add `is_withheld` to contract totals: unmapped, in a report whose `include_unmapped` is false."""
-    return (
-        totals.join(settings.select("report_id", "include_unmapped"), "report_id", "left")
-        .withColumn("is_withheld", F.expr(f"contract = '{UNMAPPED}' AND include_unmapped IS FALSE"))
-        .drop("include_unmapped")
-    )
-
-
 def report_status(
     verdicts: DataFrame, totals: DataFrame, settings: DataFrame, sheet_records: int = SHEET_RECORDS
 ) -> DataFrame:
@@ -90,8 +84,8 @@ def report_status(
                       WHEN n_withheld = n_records THEN 'nothing_to_export'
                       WHEN greatest(largest_mapped, n_unmapped - n_withheld) > {sheet_records} THEN 'too_large'
                       ELSE 'ok' END"""
-    detail = f"""CASE status WHEN 'bad_layout' THEN coalesce(reason, 'the sheet has no rows')
-                             WHEN 'no_records' THEN 'no employee lines between the header and the footer'
+    detail = f"""CASE status WHEN 'bad_layout' THEN coalesce(reason, '{NO_ROWS}')
+                             WHEN 'no_records' THEN '{NO_RECORDS}'
                              WHEN 'nothing_to_export' THEN 'no post has a contract, and unmapped records are left out'
                              WHEN 'too_large' THEN 'a contract has more than the {sheet_records} records a sheet holds'
                  END AS detail"""

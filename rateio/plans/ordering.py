@@ -31,27 +31,34 @@ def previous_value(rows: DataFrame, value: str, name: str, *, keys: list[str], p
 
 
 def running_total(
-    rows: DataFrame, weight: Column | str, name: str, *, keys: list[str], order: Order, piece: str | None = None
+    rows: DataFrame,
+    weight: Column | str,
+    name: str,
+    *,
+    keys: list[str],
+    order: Order,
+    piece: str | None = None,
+    group_total: str | None = None,
 ) -> DataFrame:
-    """Add `name`: the sum of `weight` over this row and the earlier rows of its group.
+    """Add `name`, the sum of `weight` over this row and the earlier rows of its group, and optionally the whole sum.
 
     `piece` is a non-null column that never decreases along `order`; with it, `rows` is read twice. Without it, the
     pieces are the partitions of a range shuffle, stored so that both windows see the same cuts.
     """
     if piece is None:
-        ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-        stored = materialize(ranged, "ranges")
-        return running_total(stored, weight, name, keys=keys, order=order, piece="_range").drop("_range")
+        piece = "_range"
+        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(piece, F.spark_partition_id()), "ranges")
 
-    offsets = (
-        rows.groupBy(*keys, piece)
-        .agg(F.sum(weight).alias("_weight"))
-        .withColumn("_offset", F.ifnull(F.sum("_weight").over(_earlier_rows(keys, [piece])), F.lit(0)))
-        .drop("_weight")
-    )
+    across_pieces = {"_offset": F.sum("_weight").over(_earlier_rows(keys, [piece]))}
+    if group_total:
+        across_pieces[group_total] = F.sum("_weight").over(Window.partitionBy(*keys))
+    offsets = rows.groupBy(*keys, piece).agg(F.sum(weight).alias("_weight")).withColumns(across_pieces)
     so_far = Window.partitionBy(*keys, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.sum(weight).over(so_far) + F.col("_offset")
-    return rows.join(offsets, [*keys, piece]).withColumn(name, total).drop("_offset")
+    return (
+        rows.join(offsets, [*keys, piece])
+        .withColumn(name, F.sum(weight).over(so_far) + F.expr("coalesce(_offset, 0)"))
+        .drop("_range", "_weight", "_offset")
+    )
 
 
 def number_rows(rows: DataFrame, name: str, *, keys: list[str], order: Order, piece: str | None = None) -> DataFrame:

@@ -1,9 +1,9 @@
 """Keeping work spread over the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle a scan by `keys` if it has fewer partitions than there are cores; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
@@ -16,3 +16,10 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: list[str], how:
     already partitioned by its keys and would get none, so it is rebalanced first; it is the small side.
     """
     return rows.join(aggregate.hint("rebalance"), keys, how)
+
+
+def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys` ahead of file work, whose cost per byte is too high for partitions to be merged by size."""
+    spark = rows.sparkSession
+    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(partitions, *keys)

@@ -2,35 +2,61 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rateio import storage
 
-_own_folders: dict[str, str] = {}
+_application_folders: dict[str, str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new path on shared storage that lasts until the application ends."""
-    root = _checkpoint_root(spark)
-    if root not in _own_folders:
-        file_system, folder = storage.hadoop_location(spark, f"{root}/rateio-{uuid.uuid4().hex}")
-        file_system.mkdirs(folder)
-        file_system.deleteOnExit(folder)
-        _own_folders[root] = file_system.makeQualified(folder).toString()
-    return f"{_own_folders[root]}/{name}-{uuid.uuid4().hex[:12]}"
+    """A new path on shared storage. It lasts until the enclosing `scratch_scope`, or else the application, ends."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_scratch_path(spark: SparkSession, name: str) -> str:
+    """A new path on shared storage that lasts until the application ends, whatever the scope."""
+    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made within the block when it ends, so that a long-running job does not pile them up."""
+    path = scratch_path(spark, "scope")
+    token = _scope_folder.set(path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        file_system, folder = storage.hadoop_location(spark, path)
+        file_system.delete(folder, True)
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
-    """Compute `rows` once into a scratch table and return that table.
+
+def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once into a scratch table and return that table, in the session `spark` if one is given.
 
     This cuts the lineage in a way that survives lost executors. It also tells Spark the real size of the result, so
     that a join broadcasts it when it is under the session's threshold and shuffles it when it is not.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, name)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(storage.literal(path))
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = _checkpoint_root(spark)
+    if root not in _application_folders:
+        file_system, folder = storage.hadoop_location(spark, f"{root}/rateio-{uuid.uuid4().hex}")
+        file_system.mkdirs(folder)
+        file_system.deleteOnExit(folder)
+        _application_folders[root] = file_system.makeQualified(folder).toString()
+    return _application_folders[root]
 
 
 def _checkpoint_root(spark: SparkSession) -> str:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from rateio import storage
-from rateio.plans.scratch import scratch_path
+from rateio.plans.scratch import lasting_scratch_path
 
 _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
@@ -63,7 +63,8 @@ def _ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(buffer, "w") as bundle:
         for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
             bundle.writestr(name, source)
-    context.addPyFile(storage.write_file(scratch_path(spark, "code"), f"{_PACKAGE}-tasks.zip", buffer.getvalue()))
+    folder = lasting_scratch_path(spark, "code")
+    context.addPyFile(storage.write_file(folder, f"{_PACKAGE}-tasks.zip", buffer.getvalue()))
     _shipped_to.add(context.applicationId)
 
 

@@ -55,7 +55,7 @@ class StoredTable:
         latest = self._load(receipts[-1])
         schema = StructType.fromJson(latest["schema"])
         columns = schema.fieldNames()
-        folders = [f"{self.path}/commit={name.partition('.')[0]}" for name in receipts]
+        folders = [f"{storage.literal(self.path)}/commit={name.partition('.')[0]}" for name in receipts]
         reader = self.spark.read.option("basePath", self.path)
         if not any(name.endswith(".upsert") for name in receipts):
             return reader.schema(schema).parquet(*folders).drop("commit")

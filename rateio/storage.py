@@ -24,6 +24,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """Escape what Spark's readers would take for a glob pattern; names such as 'VA [08-2024].xlsx' are common."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def hadoop_location(spark: SparkSession, path: str):
     """The Hadoop file system and path objects for `path`."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -54,6 +59,12 @@ def make_folder(uri: str) -> None:
     file_system.create_dir(path)
 
 
+def exists(uri: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, path = locate(uri)
+    return file_system.get_file_info(path).type != fs.FileType.NotFound
+
+
 def file_size(uri: str) -> int | None:
     """The size of a file in bytes; None if it does not exist."""
     file_system, path = locate(uri)
