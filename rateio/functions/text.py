@@ -1,6 +1,7 @@
 """Trimming, match keys and marker tests for cell text."""
 
 import re
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from rateio.conventions import UNNAMED
 
 # Unicode white space and the separators U+001C to U+001F. Spark's own `trim` removes only U+0020.
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -47,13 +49,17 @@ def label_value(text: Column | str) -> Column:
 def safe_name(text: Column | str) -> Column:
     """The text as part of a file name that Windows and Linux both accept. Accents and case stay."""
     legal = F.regexp_replace(text, r'[\\/:*?"<>|]+', "_")
-    spaced = trimmed(F.regexp_replace(legal, f"[{WHITE_SPACE}]+", " "))
+    spaced = trimmed(F.regexp_replace(legal, f"{_SPACE}+", " "))
     return F.ifnull(F.nullif(spaced, F.lit("")), F.lit(UNNAMED))
 
 
-def starts_with_any(text: Column | str, *words: str) -> Column:
-    """Whether the text starts with one of the lower-case `words`, in any case; false for null."""
-    return F.rlike(or_empty(text), F.lit(rf"\A(?:{_in_any_case(words)})"))
+def starts_with_any(text: Column | str, *words: str, indented: bool = False) -> Column:
+    """Whether the text starts with one of the lower-case `words`, in any case; false for null.
+
+    With `indented`, white space may come first.
+    """
+    indent = f"{_SPACE}*+" if indented else ""
+    return F.rlike(or_empty(text), F.lit(rf"\A{indent}{_in_any_case(words)}"))
 
 
 def contains_any(text: Column | str, *words: str) -> Column:
@@ -62,8 +68,13 @@ def contains_any(text: Column | str, *words: str) -> Column:
 
 
 def _in_any_case(words: tuple[str, ...]) -> str:
-    """A pattern that spells out both cases of each letter, which is cheaper than lower-casing every cell."""
-    return "|".join(
-        "".join(f"[{letter}{letter.upper()}]" if letter.isalpha() else re.escape(letter) for letter in word)
-        for word in words
-    )
+    """A pattern for the words, which is cheaper than lower-casing every cell.
+
+    Java's `(?i)` covers ASCII only, and its Unicode form also takes a dotless i for an i, so accented letters are
+    spelled out. What the words start with is matched once, which makes a search several times faster.
+    """
+    def pattern(piece: str) -> str:
+        return "".join(re.escape(letter) if letter.isascii() else f"[{letter}{letter.upper()}]" for letter in piece)
+
+    stem = commonprefix(words)
+    return f"(?i){pattern(stem)}(?:{'|'.join(pattern(word.removeprefix(stem)) for word in words)})"

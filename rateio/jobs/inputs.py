@@ -86,8 +86,9 @@ class Inputs:
         return ledger_of(self.stored_records(*columns), self.uploads)
 
     def ledger(self, *columns: str) -> DataFrame:
-        """The given columns of the ledger's records, with report, branch, month, post and contract."""
-        return assign_contracts(*self.with_lookup(lambda: self.ledger_records("post", *columns)))
+        """The given columns of the ledger's records, with report, branch, month and contract."""
+        records = self.assigned_records().selectExpr("report_id", "contract", *columns)
+        return ledger_of(materialize(records, "records"), self.uploads)
 
     def ledger_totals(self) -> DataFrame:
         """The ledger summed by report and post, for jobs that need no single record."""

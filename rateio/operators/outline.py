@@ -38,31 +38,38 @@ def is_grand_total(cell: Column | str) -> Column:
 
 
 def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
-    """Reduce sheet rows to the few per block that could be a header or the start of a footer, and a count of the rest.
+    """Reduce sheet rows to a count per block, and the few rows that could be a header or the start of a footer.
 
     Which column holds the batch, and so the grand total, is not known until the header is. `total_cells` therefore
     notes every cell that would qualify. Landmarks found in separate sets of rows can simply be put together.
     """
-    could_be_header = F.expr(f"row_no BETWEEN 0 AND {HEADER_SEARCH_ROWS - 1} AND size(cells) > 1")
     positions = ", ".join(f"{_position(field)} AS {field}_idx" for field in FIELDS)
     names_people = f"{_position('name')} IS NOT NULL AND {_position('tax_id')} IS NOT NULL"
-    return (
-        with_block(sheet_rows)
+    rows, whole_row = with_block(sheet_rows), F.array_join("cells", "|")
+    signs = {
+        "may_be_header": _may_be_header(whole_row),
+        "has_label": has_footer_label(),
+        "has_total": is_grand_total(whole_row),
+    }
+    candidates = (
+        rows.withColumns(signs)
+        .where(" OR ".join(signs))
         .withColumns({
-            "keys": F.when(could_be_header, F.transform("cells", text_key)),
-            "has_label": has_footer_label(),
-            "total_cells": F.when(is_grand_total(F.array_join("cells", "|")), F.transform("cells", is_grand_total)),
+            "keys": F.when(F.expr("may_be_header"), F.transform("cells", text_key)),
+            "total_cells": F.when(F.expr("has_total"), F.transform("cells", is_grand_total)),
         })
         .groupBy(
             *BLOCK_KEY,
             "has_label",
             "total_cells",
             F.expr(f"IF({names_people}, struct(row_no AS header_row, {positions}), NULL) AS header"),
-            # Labels near the top stay apart by row, because they may turn out to lie above the header.
-            F.expr(f"IF(has_label OR total_cells IS NOT NULL, least(row_no, {HEADER_SEARCH_ROWS}), NULL) AS depth"),
+            # Rows near the top stay apart, because they may turn out to lie above the header.
+            F.expr(f"least(row_no, {HEADER_SEARCH_ROWS}) AS depth"),
         )
-        .agg(F.expr("min(row_no) AS first_row"), F.expr("count(*) AS n_rows"))
+        .agg(F.expr("min(row_no) AS first_row"))
     )
+    sizes = rows.groupBy(*BLOCK_KEY).agg(F.expr("count(*) AS n_rows"))
+    return candidates.unionByName(sizes, allowMissingColumns=True)
 
 
 def outline_reports(landmarks: DataFrame) -> DataFrame:
@@ -81,6 +88,13 @@ def outline_reports(landmarks: DataFrame) -> DataFrame:
     )
 
 
+def _may_be_header(whole_row: Column) -> Column:
+    """A cheap test that every header passes. Keys keep visible ASCII, so one cell has none but the letters of 'CPF'."""
+    letters = "".join(HEADER_TEXTS["tax_id"])
+    has_such_a_cell = whole_row.rlike(rf"(?i)(?:\A|\|)[\P{{Graph}}{letters}]++(?:\||\z)")
+    return F.expr(f"row_no >= 0 AND row_no < {HEADER_SEARCH_ROWS}") & has_such_a_cell
+
+
 def _position(field: str) -> str:
     """SQL for the field's place among a row's `keys`: its best header text wins, then the leftmost cell."""
     places = ", ".join(f"nullif(array_position(keys, '{text}'), 0)" for text in HEADER_TEXTS[field])

@@ -30,17 +30,15 @@ def paid(ledger: DataFrame) -> DataFrame:
 
 def duplicate_payments(ledger: DataFrame) -> DataFrame:
     """The people paid more than once in a month, and by how much that exceeds their largest single payment."""
-    return (
-        paid(ledger)
-        .groupBy("benefit_month", "tax_id")
-        .agg(
-            F.expr("count(*) AS n_records"),
-            F.expr("count(DISTINCT branch_id) AS n_branches"),
-            F.expr(_CONTRACTS),
-            money_sum("amount", "total_amount"),
-            F.expr(f"CAST(sum(amount) - max(amount) AS {TOTAL}) AS excess_amount"),
-        )
-        .where("n_records > 1")
+    payments, person_month = paid(ledger), ["benefit_month", "tax_id"]
+    # A plain count finds the few people concerned, and spares all others the costlier sets below.
+    repeated = payments.groupBy(*person_month).count().where("count > 1")
+    return join_aggregate(payments, repeated, person_month, "left_semi").groupBy(*person_month).agg(
+        F.expr("count(*) AS n_records"),
+        F.expr("count(DISTINCT branch_id) AS n_branches"),
+        F.expr(_CONTRACTS),
+        money_sum("amount", "total_amount"),
+        F.expr(f"CAST(sum(amount) - max(amount) AS {TOTAL}) AS excess_amount"),
     )
 
 

@@ -41,15 +41,16 @@ def count_faults(checked: DataFrame) -> DataFrame:
 
 def invalid_tax_ids(records: DataFrame) -> DataFrame:
     """The tax IDs that a card provider would refuse, with the records and money behind each."""
+    # The generator keeps the filter where it is. Pushed down, it would clean the cell again for every digit.
     return (
-        records.groupBy("tax_id")
+        records.withColumn("reason", F.explode(F.array(tax_id_fault("tax_id"))))
+        .where("reason IS NOT NULL")
+        .groupBy("tax_id", "reason")
         .agg(
             F.expr("count(*) AS n_records"),
             F.expr("count(DISTINCT report_id) AS n_reports"),
             money_sum("amount", "total_amount"),
         )
-        .select("tax_id", tax_id_fault("tax_id").alias("reason"), "n_records", "n_reports", "total_amount")
-        .where("reason IS NOT NULL")
     )
 
 

@@ -121,7 +121,7 @@ def _row_kind() -> Column:
                        WHEN row_no < header_row THEN 'title'
                        WHEN row_no = header_row THEN 'header' END"""),
         F.when(F.expr("row_no >= cutoff_row"), in_footer),
-        F.when(starts_with_any(trimmed("name_cell"), SEPARATOR_LABEL), "separator"),
+        F.when(starts_with_any("name_cell", SEPARATOR_LABEL, indented=True), "separator"),
         F.when(contains_any("batch_cell", SUBTOTAL_MARKER), "subtotal"),
         F.expr("IF(name_cell = '' AND tax_id_cell = '', 'blank', 'record')"),
     )

@@ -34,13 +34,19 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterable[tuple]], s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = namedtuple("Row", names)
-        incoming = (values for batch in batches for values in map(row, *(c.to_pylist() for c in batch.columns)))
+        incoming = (values for batch in batches for values in map(row, *map(_values, batch.columns)))
         for chunk in _chunks(function(incoming)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(run, result)
 
 
+def _values(column: pa.Array) -> list:
+    """The column as Python values. NumPy converts much faster, but would turn integers with nulls into floats."""
+    is_plain = pa.types.is_string(column.type) or (pa.types.is_integer(column.type) and not column.null_count)
+    return column.to_numpy(zero_copy_only=False).tolist() if is_plain else column.to_pylist()
+
+
 def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
     """Cut rows into batches by count, and by size where their last value is file content."""
     chunk, size = [], 0

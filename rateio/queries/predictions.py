@@ -41,7 +41,7 @@ def forecast_contract_spend(
 def estimate_missing_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """An amount for each employee who would get nothing because theirs is missing, unreadable or zero."""
     output = output_folder(spark, output)
-    ledger = materialize(Inputs(spark, data_dir).ledger("row_no", "tax_id", "amount").drop("post"), "ledger")
+    ledger = materialize(Inputs(spark, data_dir).ledger("row_no", "tax_id", "post_key", "amount"), "ledger")
     estimates, _ = together(
         spark,
         lambda: publish(missing_amounts.estimate_missing(ledger), f"{output}/estimates"),
@@ -60,7 +60,8 @@ def infer_column_roles(spark: SparkSession, data_dir: str, output: str | None =
 
 def score_unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's records ranked by how unusual their amount, post and history are together."""
-    return unusual_payments.score_payments(Inputs(spark, data_dir).ledger("row_no", "tax_id", "amount"))
+    ledger = Inputs(spark, data_dir).ledger("row_no", "tax_id", "post", "post_key", "amount")
+    return unusual_payments.score_payments(ledger)
 
 
 def _report(evaluation: DataFrame, output: str) -> None:

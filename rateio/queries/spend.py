@@ -23,7 +23,7 @@ def contract_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_posts_per_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three posts that cost each contract most in each year."""
-    return spend.top_posts(Inputs(spark, data_dir).ledger("tax_id", "amount"))
+    return spend.top_posts(Inputs(spark, data_dir).ledger("post_key", "tax_id", "amount"))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

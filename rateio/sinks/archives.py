@@ -3,7 +3,6 @@
 import functools
 import posixpath
 import zipfile
-from collections import deque
 from collections.abc import Iterator
 from itertools import groupby
 from operator import attrgetter
@@ -16,7 +15,6 @@ from rateio.functions.money import TOTAL
 from rateio.plans.partitioning import cluster_by
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
-from rateio.sinks.workbooks import read_listing
 
 MANIFEST = "report_id BIGINT, contract STRING, entry_no INT, path STRING, archive_bytes BIGINT"
 
@@ -62,10 +60,9 @@ def _unpack(manifest: Iterator) -> Iterator[tuple]:
         with storage.open_file(path) as stream, zipfile.ZipFile(stream) as archive:
             for entry in entries:
                 member = archive.infolist()[entry.entry_no - 1]
-                _, rows = read_listing(archive.read(member))
-                n_lines, (_, total_row) = deque(enumerate(rows, 1), maxlen=1).pop()
+                n_lines, total = xlsx.measure_sheet(archive.read(member))
                 names = posixpath.basename(path), entry.entry_no, member.filename
-                yield entry.report_id, entry.contract, *names, n_lines - 2, total_row[-1]
+                yield entry.report_id, entry.contract, *names, n_lines - 2, total
 
 
 def damaged_archives(archives: DataFrame) -> DataFrame:

@@ -28,11 +28,10 @@ def render_workbooks(lines: DataFrame) -> DataFrame:
 
     A workbook is the largest unit that a task handles, and the rows of a worksheet are limited in number.
     """
+    ordered = cluster_by(lines, *WORKBOOK_KEY).sortWithinPartitions(*WORKBOOK_KEY, "line_no")
     markup = (
-        cluster_by(lines, *WORKBOOK_KEY)
-        .sortWithinPartitions(*WORKBOOK_KEY, "line_no")
-        .withColumns({"texts": F.transform("texts", xlsx.xml_text), "sheet_title": xlsx.xml_text("sheet_title")})
-        .withColumn("markup", xlsx.row_markup())
+        xlsx.with_markup(ordered, max_texts=max(_WIDTHS))
+        .withColumn("sheet_title", xlsx.xml_text(F.col("sheet_title")))
         .selectExpr(*WORKBOOK_KEY, "archive_name", "entry_name", "sheet_title", "size(texts) AS n_texts", "markup")
     )
     schema = "report_id BIGINT, contract STRING, archive_name STRING, entry_name STRING, content BINARY"
@@ -78,11 +77,7 @@ def read_workbooks(written: DataFrame) -> DataFrame:
 def _read(written: Iterator) -> Iterator[tuple]:
     for book in written:
         with storage.open_file(book.path) as stream:
-            title, rows = read_listing(stream.read())
+            # Amounts stay the stored text, so that no digit is lost to a double.
+            title, rows = read_cells(stream.read(), None, number=str)
         for line_no, (*texts, amount) in rows:
             yield book.report_id, book.contract, line_no, title, [t or "" for t in texts], amount if line_no else None
-
-
-def read_listing(content: bytes) -> tuple[str, Iterator[tuple[int, list]]]:
-    """The title and rows of a written workbook. Amounts stay the stored text, so that no digit is lost to a double."""
-    return read_cells(content, None, number=str)

@@ -5,7 +5,7 @@ import zipfile
 from collections.abc import Iterable
 from itertools import batched
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import AMOUNT_FORMAT, TOTAL_FORMAT
@@ -15,6 +15,9 @@ _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_SHEET = "xl/worksheets/sheet1.xml"
+_NOT_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
+_ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 
 # Cell styles by name: number format (49 is Excel's text format), font and fill.
 _STYLES = {"plain": (0, 0, 0), "text": (49, 0, 0), "amount": (164, 0, 0), "label": (49, 1, 2), "total": (165, 1, 2)}
@@ -32,7 +35,7 @@ _FIXED_PARTS = {
         '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
         '<Default Extension="xml" ContentType="application/xml"/>'
         f'<Override PartName="/xl/workbook.xml" ContentType="{_MEDIA}.sheet.main+xml"/>'
-        f'<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_MEDIA}.worksheet+xml"/>'
+        f'<Override PartName="/{_SHEET}" ContentType="{_MEDIA}.worksheet+xml"/>'
         f'<Override PartName="/xl/styles.xml" ContentType="{_MEDIA}.styles+xml"/></Types>'
     ),
     "_rels/.rels": _relationships(officeDocument="xl/workbook.xml"),
@@ -55,34 +58,34 @@ _FIXED_PARTS = {
 }
 
 
-def xml_text(text: Column | str) -> Column:
+def xml_text(text: Column) -> Column:
     """The text as XML content. Characters that XML cannot hold become U+FFFD."""
-    text = F.regexp_replace(text, r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]", "\N{REPLACEMENT CHARACTER}")
+    escaped = F.regexp_replace(text, f"[{_NOT_IN_XML}]", "\N{REPLACEMENT CHARACTER}")
     # Excel would read '_x000D_' as an escaped character unless its underscore is escaped.
-    text = F.regexp_replace(text, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
-    for character, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("\r", "&#13;")):
-        text = F.replace(text, F.lit(character), F.lit(entity))
-    return text
+    escaped = F.regexp_replace(escaped, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
+    for character, entity in _ENTITIES.items():
+        escaped = F.replace(escaped, F.lit(character), F.lit(entity))
+    return F.when(text.rlike(f"[{_NOT_IN_XML}{''.join(_ENTITIES)}_]"), escaped).otherwise(text)
 
 
-def row_markup() -> Column:
-    """The markup of a sheet line from its `line_no`, `is_record`, XML-escaped `texts` and optional `amount`.
+def with_markup(lines: DataFrame, max_texts: int) -> DataFrame:
+    """Add the `markup` of each sheet line, from its `line_no`, `is_record`, `texts` and optional `amount`.
 
     Texts are always inline strings, so that neither a leading zero nor a leading '=' is interpreted.
     """
-    text_style = f"IF(is_record, '{_STYLE_NO['text']}', '{_STYLE_NO['label']}')"
-    amount_style = f"IF(is_record, '{_STYLE_NO['amount']}', '{_STYLE_NO['total']}')"
-    return F.expr(f"""concat(
-        '<row r="', line_no + 1, '">',
-        array_join(transform(texts, (text, place) -> concat(
-            '<c r="', chr(ascii('A') + place), line_no + 1, '" s="', {text_style},
-            IF(text = '', '"/>', concat('" t="inlineStr"><is><t xml:space="preserve">', text, '</t></is></c>'))
-        )), ''),
-        IF(amount IS NULL, '', concat(
-            '<c r="', chr(ascii('A') + size(texts)), line_no + 1, '" s="', {amount_style}, '"><v>', amount, '</v></c>'
-        )),
-        '</row>'
-    )""")
+    def cell(place: int | str, in_record: str, elsewhere: str, content: str) -> str:
+        style = f"IF(is_record, '{_STYLE_NO[in_record]}', '{_STYLE_NO[elsewhere]}')"
+        return f"""concat('<c r="', chr(ascii('A') + {place}), sheet_row, '" s="', {style}, '"', {content})"""
+
+    def inline(text: str) -> str:
+        return f"""IF({text} = '', '/>', concat(' t="inlineStr"><is><t xml:space="preserve">', {text}, '</t></is></c>'))"""
+
+    texts = {f"text_{place}": xml_text(F.expr(f"get(texts, {place})")) for place in range(max_texts)}
+    cells = [cell(place, "text", "label", inline(text)) for place, text in enumerate(texts)]
+    cells.append(cell("size(texts)", "amount", "total", "'><v>', amount, '</v></c>'"))
+    # The markup of an absent cell is null, which `concat_ws` skips.
+    markup = f"""concat_ws('', '<row r="', sheet_row, '">', {", ".join(cells)}, '</row>') AS markup"""
+    return lines.withColumns(texts | {"sheet_row": F.expr("string(line_no + 1)")}).selectExpr(*lines.columns, markup)
 
 
 def entry(name: str) -> zipfile.ZipInfo:
@@ -112,7 +115,7 @@ def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str])
             f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
             f'<sheets><sheet name="{title}" sheetId="1" r:id="worksheet"/></sheets></workbook>',
         )
-        with package.open(entry("xl/worksheets/sheet1.xml"), "w") as sheet:
+        with package.open(entry(_SHEET), "w") as sheet:
             sheet.write(
                 f'{_XML}<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
                 '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
@@ -122,3 +125,12 @@ def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str])
                 sheet.write("".join(chunk).encode())
             sheet.write(b"</sheetData></worksheet>")
     return buffer.getvalue()
+
+
+def measure_sheet(content: bytes) -> tuple[int, str]:
+    """The number of rows and the last number in a workbook written here, whose checksum is verified on the way.
+
+    Texts are escaped, so tags can be counted without parsing the sheet, at a tenth of the cost.
+    """
+    sheet = zipfile.ZipFile(io.BytesIO(content)).read(_SHEET)
+    return sheet.count(b"</row>"), sheet[sheet.rindex(b"<v>") + len(b"<v>") : sheet.rindex(b"</v>")].decode()

@@ -1,5 +1,6 @@
 """The cells of one sheet of an .xlsx workbook, as text."""
 
+import functools
 import io
 import posixpath
 import re
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 _ESCAPED = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_PIECE_BYTES = 1 << 18
 _BOOLEANS = {"1": "True", "true": "True", "0": "False", "false": "False"}
 
 
@@ -38,9 +40,9 @@ def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str])
         _text(item, namespace)
         for kind, path in links.values()
         if kind == "sharedStrings"
-        for item in _elements(package, path, f"{namespace}si")
+        for item in _children(package, path, f"{namespace}sst")
     ]
-    return title, _rows(_elements(package, sheets[title], f"{namespace}row"), namespace, strings, number)
+    return title, _rows(_children(package, sheets[title], f"*/{namespace}sheetData"), namespace, strings, number)
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -55,12 +57,21 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     }
 
 
-def _elements(package: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+def _children(package: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
+    """The children of the element at the path `parent`, parsed a piece at a time and dropped once they are handed on."""
+    builder = ElementTree.TreeBuilder()
+    document = builder.start("document", {})
+    parser = ElementTree.XMLParser(target=builder)
     with package.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag == tag:
-                yield element
-                element.clear()
+        while piece := stream.read(_PIECE_BYTES):
+            parser.feed(piece)
+            for growing in document.findall(parent):
+                # The last child may be cut off by the end of the piece.
+                yield from growing[:-1]
+                del growing[:-1]
+    parser.close()
+    for complete in document.findall(parent):
+        yield from complete
 
 
 def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[str], str]) -> Iterator[tuple[int, list]]:
@@ -72,7 +83,7 @@ def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[
         cells = []
         for cell in row:
             if address := cell.get("r"):
-                cells += [None] * (_column(address) - len(cells))
+                cells += [None] * (_column(address.rstrip("0123456789")) - len(cells))
             kind = cell.get("t", "n")
             if kind == "inlineStr":
                 inline = cell.find(inline_tag)
@@ -83,11 +94,11 @@ def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[
         yield row_no, cells
 
 
-def _column(address: str) -> int:
-    """The position, from 0, of the column in an address such as 'AB12'."""
-    letters = address.rstrip("0123456789")
-    if len(letters) > 3:
-        raise ValueError(f"no worksheet has the cell {address}")
+@functools.cache
+def _column(letters: str) -> int:
+    """The position, from 0, of a column such as 'AB'."""
+    if not re.fullmatch("[A-Z]{1,3}", letters):
+        raise ValueError(f"no worksheet has the column {letters!r}")
     position = 0
     for letter in letters:
         position = position * 26 + ord(letter) - ord("A") + 1

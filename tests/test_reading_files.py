@@ -61,6 +61,11 @@ def test_every_kind_of_cell():
     ]
 
 
+def test_a_sheet_larger_than_the_read_buffer():
+    sheet = [[f"linha {number}", "é" * (number % 50), "fim"] for number in range(8000)]
+    assert list(sheet_rows(workbook(a=sheet))) == list(enumerate([cell or None for cell in row] for row in sheet))
+
+
 def test_files_keep_their_identity_in_a_folder(spark, tmp_path, with_settings):
     with_settings({"spark.sql.session.timeZone": "America/New_York"})
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 1)
