@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rateio.operators.ledger import latest_uploads
 from rateio.operators.uploads import SLOT, distinct_uploads, with_records
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 from rateio.sinks.tables import StoredTable
 
@@ -33,7 +34,8 @@ class StoredLedger:
             .where("held IS NULL OR (uploaded_at, report_id) > held"),
             "newer",
         )
-        self.table.upsert(assigned.join(newer, "report_id").select(*stored.columns), newer.where("held IS NOT NULL"))
+        records = skew_join(assigned, newer, ["report_id"]).select(*stored.columns)
+        self.table.upsert(records, outdated=newer.where("held IS NOT NULL"))
 
     def read(self) -> DataFrame:
         """One row per record that counts."""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rateio.operators.mapping import Mappings, look_up_contracts, usable_headers
 from rateio.operators.mapping_changes import changed_keys, contract_moves
 from rateio.plans.concurrency import together
+from rateio.plans.partitioning import skew_join
 from rateio.sinks.tables import StoredTable, publish
 
 _MERGED = (
@@ -23,35 +24,29 @@ def merge_new_versions(mappings: Mappings, output: str, versions_per_commit: int
     spark = mappings.versions.sparkSession
     table = StoredTable(spark, f"{output}/mapping", key=["post_key"], schema=_MERGED)
     merged = table.progress().get("merged", [])
-    pending, skipped = _sort_out_versions(mappings, merged)
+    pending = _versions_after(mappings, merged)
 
     def merge() -> None:
         for start in range(0, len(pending), versions_per_commit):
             ids = pending[start : start + versions_per_commit]
             changes = changed_keys(table.read(), mappings.lookups(ids), ids)
-            table.upsert(changes, changes, {"merged": merged + pending[:start] + ids})
-
-    def list_skipped() -> None:
-        publish(spark.createDataFrame(skipped, "mapping_id BIGINT, reason STRING"), f"{output}/skipped_versions")
-
-    together(spark, merge, list_skipped)
+            table.upsert(changes, progress={"merged": merged + pending[:start] + ids})
+
+    skipped = (
+        mappings.defaults()
+        .where(~F.col("mapping_id").isin(merged + pending))
+        .join(usable_headers(mappings.sheet_rows), "mapping_id", "left")
+        .selectExpr("mapping_id", "IF(post_idx IS NULL, 'unusable', 'superseded') AS reason")
+    )
+    together(spark, merge, lambda: publish(skipped, f"{output}/skipped_versions"))
     return table.read()
 
 
-def _sort_out_versions(mappings: Mappings, merged: list[int]) -> tuple[list[int], list[tuple[int, str]]]:
-    """The ids still to merge, oldest first, and the others with their reason. The log of versions is short."""
-    log = mappings.defaults().join(usable_headers(mappings.sheet_rows), "mapping_id", "left")
-    versions = sorted(log.select("saved_at", "mapping_id", F.isnotnull("post_idx")).collect())
-    reached = max((place for place, (_, mapping_id, _) in enumerate(versions) if mapping_id in merged), default=-1)
-    pending, skipped = [], []
-    for place, (_, mapping_id, is_usable) in enumerate(versions):
-        if not is_usable:
-            skipped.append((mapping_id, "unusable"))
-        elif place > reached:
-            pending.append(mapping_id)
-        elif mapping_id not in merged:
-            skipped.append((mapping_id, "superseded"))
-    return pending, skipped
+def _versions_after(mappings: Mappings, merged: list[int]) -> list[int]:
+    """The usable default versions that follow the last merged one, oldest first. The log of versions is short."""
+    versions = mappings.usable_defaults().select("saved_at", "mapping_id").collect()
+    ids = [mapping_id for _, mapping_id in sorted(versions)]
+    return ids[max((place + 1 for place, mapping_id in enumerate(ids) if mapping_id in merged), default=0) :]
 
 
 class ContractOutputs:
@@ -72,6 +67,6 @@ class ContractOutputs:
         """
         stored = self.table.read()
         moves = publish(contract_moves(stored, lookup), f"{self.output}/to_resend")
-        affected = stored.join(moves, self.table.key, "left_semi")
+        affected = skew_join(stored, moves, self.table.key, "left_semi")
         self.table.upsert(look_up_contracts(affected.drop("contract"), lookup).select(*stored.columns), moves)
         return moves

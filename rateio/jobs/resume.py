@@ -45,7 +45,7 @@ def split_in_waves(
             reports = Reports.from_rows(inputs.sheet_rows.where(in_wave)).only(wave)
             export = Export.plan(reports, lookup, inputs.uploads.join(wave, "report_id", "left_semi"), run_date)
             manifest = materialize(export.archives(output), "manifest")
-            progress.upsert(_finished(export.status, manifest, run_no), wave, {"run_no": run_no})
+            progress.upsert(_finished(export.status, manifest, run_no), progress={"run_no": run_no})
     return progress.read()
 
 

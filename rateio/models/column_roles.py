@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import REQUIRED_FIELDS
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 _FOLDS = 5
@@ -22,7 +22,7 @@ def infer_roles(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
     """
     shapes = materialize(_count_shapes(sheet_rows), "shapes")
     fits = (
-        join_aggregate(shapes, _learn(shapes, layouts), ["shape", "fold"], "left")
+        skew_join(shapes, _learn(shapes, layouts), ["shape", "fold"], "left")
         .groupBy("report_id", "position")
         .agg(
             F.expr("sum(n_full_rows) AS n_full_rows"),
@@ -74,8 +74,7 @@ def _count_shapes(sheet_rows: DataFrame) -> DataFrame:
 def _learn(shapes: DataFrame, layouts: DataFrame) -> DataFrame:
     """Per fold and shape, how many in a thousand such cells have each role in the other folds."""
     return (
-        shapes.where("n_cells > 0")
-        .join(layouts.where("is_accepted"), "report_id")
+        skew_join(shapes.where("n_cells > 0"), layouts.where("is_accepted"), ["report_id"])
         .withColumn("fold", F.expr(f"explode(array_remove(sequence(0L, {_FOLDS - 1}), fold))"))
         .groupBy("shape", "fold")
         .agg(*(

@@ -1,12 +1,14 @@
 """Forecasting next month's cost per contract.
 
-The forecast blends a few simple predictors. The blend is the one with the least absolute error over the recent months
-of all contracts together: one contract's history is too short, and too spiky, to fit a model of its own.
+The forecast blends a few simple predictors, with or without a correction for the number of working days. It takes the
+combination with the least absolute error over the recent months of all contracts together: one contract's history is
+too short, and too spiky, to fit a model of its own. A month's *age* is its distance before the target month.
 """
 
 import datetime
 from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,16 +17,19 @@ from rateio.plans.scratch import materialize
 
 _BACKTEST_MONTHS = 12
 _LOOKBACK_MONTHS = 5
-_WEIGHT_STEPS = 4
 
 # Predictors over `past`, the months before the one to predict, latest first. Medians ignore spikes and skipped months.
 _PREDICTORS = (
     "past[0]",
     "coalesce(nullif(past[0], 0), past[1])",
-    "array_sort(slice(past, 1, 3))[1]",
-    "array_sort(past)[2]",
+    "sort_array(slice(past, 1, 3))[1]",
+    "sort_array(past)[2]",
 )
 
+# Every way to share this many equal parts among the predictors.
+_PARTS = 4
+_BLENDS = [weights for weights in product(range(_PARTS + 1), repeat=len(_PREDICTORS)) if sum(weights) == _PARTS]
+
 
 def forecast_spend(monthly_totals: DataFrame, target_month: datetime.date) -> DataFrame:
     """Each contract's `forecast_amount` for the target month, beside its `previous_amount` and `actual_amount`."""
@@ -34,16 +39,15 @@ def forecast_spend(monthly_totals: DataFrame, target_month: datetime.date) -> Da
         .agg(F.expr("map_from_entries(collect_list((age, total_amount))) AS by_age"), F.expr("max(age) AS oldest"))
         .where("oldest > 0"),
         "histories",
-    )
-    return (
-        _with_predictors(histories.withColumn("age", F.lit(0)))
-        .withColumn("weights", F.lit(_fit_weights(histories)))
-        .selectExpr(
-            "contract",
-            "coalesce(by_age[1], 0) AS previous_amount",
-            "coalesce(by_age[0], 0) AS actual_amount",
-            f"{_blend()} AS forecast_amount",
-        )
+    ).withColumn("working_days", F.lit(_working_days(target_month)))
+
+    weights, by_calendar = _fit(histories)
+    targets = histories.withColumns({"age": F.lit(0), "weights": F.lit(weights), "by_calendar": F.lit(by_calendar)})
+    return _with_predictors(targets).selectExpr(
+        "contract",
+        "coalesce(by_age[1], 0) AS previous_amount",
+        "coalesce(by_age[0], 0) AS actual_amount",
+        f"{_blend()} AS forecast_amount",
     )
 
 
@@ -57,33 +61,45 @@ def errors(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _fit_weights(histories: DataFrame) -> list[int]:
-    """The blend that would have predicted past months best; ties and an empty history favour the previous month."""
-    grid = [w for w in product(range(_WEIGHT_STEPS + 1), repeat=len(_PREDICTORS)) if sum(w) == _WEIGHT_STEPS]
-    months = histories.selectExpr("*", f"explode(sequence(1, {_BACKTEST_MONTHS})) AS age").where("age < oldest")
+def _fit(histories: DataFrame) -> tuple[list[int], bool]:
+    """The settings that would have predicted past months best. Ties, and no past at all, favour the previous month."""
+    months = (
+        histories.selectExpr("*", f"explode(sequence(1, {_BACKTEST_MONTHS})) AS age")
+        .where("age < oldest")
+        .selectExpr("*", "explode(array(false, true)) AS by_calendar")
+    )
     best = (
         _with_predictors(months)
         .selectExpr(
+            "by_calendar",
             "predictors",
             "CAST(coalesce(by_age[age], 0) AS DOUBLE) AS actual",
-            f"explode(array({', '.join(f'array{weights}' for weights in grid)})) AS weights",
+            f"explode(array({', '.join(f'array{weights}' for weights in _BLENDS)})) AS weights",
         )
-        .groupBy("weights")
+        .groupBy("weights", "by_calendar")
         .agg(F.expr(f"sum(CAST(abs({_blend()} - actual) AS {TOTAL})) AS error"))
-        .orderBy("error", F.desc("weights"))
+        .orderBy("error", "by_calendar", F.desc("weights"))
         .first()
     )
-    return best.weights if best else list(max(grid))
+    return (best.weights, best.by_calendar) if best else (list(max(_BLENDS)), False)
+
+
+def _working_days(target_month: datetime.date) -> list[int]:
+    """The number of Mondays to Fridays in each month that the model looks at, by age."""
+    months = np.datetime64(target_month, "M") - np.arange(_BACKTEST_MONTHS + _LOOKBACK_MONTHS + 1)
+    return np.busday_count(months, months + 1).tolist()
 
 
 def _with_predictors(months: DataFrame) -> DataFrame:
-    """Add the `predictors` of the month of each `age`. A young contract's first month stands in for those before it."""
-    amount = "CAST(coalesce(by_age[least(age + step, oldest)], 0) AS DOUBLE)"
-    return months.withColumn("past", F.expr(f"transform(sequence(1, {_LOOKBACK_MONTHS}), step -> {amount})")).withColumn(
-        "predictors", F.expr(f"array({', '.join(_PREDICTORS)})")
+    """Add the `predictors` for the month of each row's `age`. A month without records counts as 0."""
+    amounts = ", ".join(
+        f"CAST(coalesce(by_age[age + {step}], 0) AS DOUBLE)"
+        f" * IF(by_calendar, working_days[age] / working_days[age + {step}], 1)"
+        for step in range(1, _LOOKBACK_MONTHS + 1)
     )
+    return months.selectExpr("*", f"array({amounts}) AS past", f"array({', '.join(_PREDICTORS)}) AS predictors")
 
 
 def _blend() -> str:
     terms = " + ".join(f"weights[{place}] * predictors[{place}]" for place in range(len(_PREDICTORS)))
-    return f"greatest(({terms}) / {_WEIGHT_STEPS}, 0D)"
+    return f"greatest(({terms}) / {_PARTS}, 0D)"

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.plans.medians import lower_medians
+from rateio.plans.partitioning import skew_join
 
 # Peer groups from the narrowest to the widest, with the number of known amounts that each needs.
 _PEER_GROUPS = (
@@ -39,9 +40,9 @@ def held_out_error(ledger: DataFrame) -> DataFrame:
 
 def _estimate(wanted: DataFrame, known: DataFrame) -> DataFrame:
     questions = _with_peer_groups(wanted)
-    evidence = _with_peer_groups(known).join(questions.select("peers").distinct(), "peers", "left_semi")
+    evidence = skew_join(_with_peer_groups(known), questions.select("peers").distinct(), ["peers"], "left_semi")
     return (
-        questions.join(lower_medians(evidence, "amount", ["peers"]), "peers", "left")
+        skew_join(questions, lower_medians(evidence, "amount", ["peers"]), ["peers"], "left")
         .groupBy(*_RECORD)
         .agg(F.expr("min_by(CAST(median AS DOUBLE), width) FILTER (WHERE n_values >= n_needed) AS estimated_amount"))
     )

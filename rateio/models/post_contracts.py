@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import UNMAPPED
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 # Runs of this many letters let a misspelled word still vote.
@@ -27,7 +27,7 @@ def predict_contracts(post_keys: DataFrame, lookup: DataFrame) -> DataFrame:
     labels = lookup.where(f"contract != '{UNMAPPED}'").selectExpr("post_key", "contract AS known_contract")
     keys = materialize(post_keys.where("post_key != ''").select("post_key").join(labels, "post_key", "full"), "keys")
     votes = (
-        _without_own_label(join_aggregate(_clues(keys), _count_clues(labels), ["clue"]))
+        _without_own_label(skew_join(_clues(keys), _count_clues(labels), ["clue"]))
         .selectExpr(
             "post_key",
             "choice.contract",

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from rateio.plans.medians import lower_medians
 from rateio.plans.ordering import number_rows
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
-TRAITS = ("amount_against_post", "amount_against_history", "history", "payments_in_month", "post_size")
+TRAITS = ("amount_against_post", "amount_against_history", "history", "payments_in_month", "post_staffing")
 
 
 def score_payments(ledger: DataFrame) -> DataFrame:
     """Every ledger record with its `score`, its `rank_no` in its month, and the trait that is its `main_reason`."""
     described = materialize(_describe(ledger), "traits")
-    scored = described.join(materialize(_surprise(described), "surprise"), list(TRAITS)).drop(*TRAITS)
+    scored = skew_join(described, materialize(_surprise(described), "surprise"), list(TRAITS)).drop(*TRAITS)
     ranked = number_rows(scored, "rank_no", keys=["benefit_month"], order=[F.desc("score"), "report_id", "row_no"])
     return ranked.select(*scored.columns, "rank_no")
 
@@ -30,9 +31,9 @@ def _describe(ledger: DataFrame) -> DataFrame:
                       WHEN before.benefit_month < add_months(benefit_month, -1) THEN 'returned'
                       WHEN before.post_key != post_key THEN 'changed post'
                       ELSE 'stayed' END"""
+    with_medians = skew_join(ledger, lower_medians(ledger.where("amount > 0"), "amount", peers), peers, "left")
     return (
-        ledger.join(lower_medians(ledger, "amount", peers), peers)
-        .join(_personal_months(ledger), ["tax_id", "benefit_month"], "left")
+        skew_join(with_medians, _personal_months(ledger), ["tax_id", "benefit_month"], "left")
         .selectExpr(
             *("report_id", "row_no", "benefit_month", "tax_id", "post", "contract", "amount"),
             "median AS post_median",
@@ -41,7 +42,7 @@ def _describe(ledger: DataFrame) -> DataFrame:
             f"{_ratio_class('before.amount')} AS amount_against_history",
             f"{history} AS history",
             "least(coalesce(n_payments, 1), 3) AS payments_in_month",
-            "least(floor(log2(n_values)), 2) AS post_size",
+            "IF(n_values > 1, 'shared', 'alone') AS post_staffing",
         )
     )
 

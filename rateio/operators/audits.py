@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rateio.plans.medians import lower_medians
 from rateio.plans.ordering import running_total
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 
 _PEERS = ["contract", "benefit_month"]
 
@@ -14,7 +14,7 @@ def amount_outliers(ledger: DataFrame, min_peers: int = 5) -> DataFrame:
     """The records above twice, or below a quarter of, the median amount of their contract and month."""
     medians = lower_medians(ledger, "amount", _PEERS).where(f"n_values >= {min_peers} AND median > 0")
     return (
-        ledger.join(medians, _PEERS)
+        skew_join(ledger, medians, _PEERS)
         .where("amount > 2 * median OR 4 * amount < median")
         .selectExpr(
             "report_id",
@@ -39,7 +39,7 @@ def audit_sample(ledger: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
         F.expr("count(*) AS stratum_size"), F.expr(f"(count(*) + {one_in - 1}) DIV {one_in} AS n_draws")
     )
     shortlist = (
-        join_aggregate(ledger, strata, _PEERS)
+        skew_join(ledger, strata, _PEERS)
         .selectExpr(
             *strata.columns,
             "report_id",

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.functions.money import record_totals
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import cluster_by, skew_join
 from rateio.plans.scratch import materialize
 
-# MinHash signature: a pair of similarity s shares a band with probability 1 - (1 - s^5)^18, which is 99.9% at 0.8.
-_BANDS, _HASHES_PER_BAND = 18, 5
 MIN_SIMILARITY = 0.8
 
+_PAYMENT = ["tax_id", "amount"]
+_SIDE = "struct(size, report_id, n_chunks)"
+_COPIES_PER_CHUNK = 256
+
 
 def identical_reports(records: DataFrame) -> DataFrame:
     """The reports whose records, in any order, are those of another report."""
@@ -23,30 +25,27 @@ def identical_reports(records: DataFrame) -> DataFrame:
         .agg(F.expr("min(report_id) AS group_report_id"), F.expr("count(*) AS n_copies"))
         .where("n_copies > 1")
     )
-    copies = join_aggregate(reports, groups, content)
+    copies = skew_join(reports, groups, content)
     return copies.select("report_id", "group_report_id", "n_copies", "n_records", "total_amount")
 
 
 def similar_reports(records: DataFrame) -> DataFrame:
     """The pairs of reports whose payments (distinct tax ID and amount) have a Jaccard similarity of 0.8 or more.
 
-    Reports with the very same payments are searched as one. Candidates come from banded MinHash signatures and are
-    then measured exactly, so every row is right; about one pair in a thousand at the threshold is missed.
+    No pair is missed. Reports with the very same payments are searched as one, their `original`. Two originals are
+    compared only if they share one of their rarest payments, so what many reports have in common proposes no pairs.
     """
-    payments = materialize(records.where("tax_id != ''").select("report_id", "tax_id", "amount").distinct(), "payments")
-    reports = materialize(_signatures(payments), "signatures")
-    originals = reports.groupBy("fingerprint", "n_payments", "bands").agg(F.expr("min(report_id) AS original"))
-
-    alike = _measure(_candidates(originals), payments).unionByName(
-        originals.selectExpr("original AS a", "original AS b", "n_payments AS n_shared", "1D AS similarity")
-    )
-    members = join_aggregate(reports, originals.drop("bands"), ["fingerprint", "n_payments"])
-    return (
-        alike.join(members.selectExpr("original AS a", "report_id AS of_a"), "a")
-        .join(members.selectExpr("original AS b", "report_id AS of_b"), "b")
-        .where("a != b OR of_a < of_b")
-        .selectExpr("least(of_a, of_b) AS report_id_a", "greatest(of_a, of_b) AS report_id_b", "n_shared", "similarity")
+    payments = materialize(records.where("tax_id != ''").select("report_id", *_PAYMENT).distinct(), "payments")
+    contents = payments.groupBy("report_id").agg(F.expr("count(*) AS size"), _fingerprint("tax_id, amount"))
+    groups = contents.groupBy("fingerprint", "size").agg(
+        F.expr("min(report_id) AS original"), F.expr(f"ceil(count(*) / {_COPIES_PER_CHUNK}) AS n_chunks")
     )
+    reports = materialize(skew_join(contents, groups, ["fingerprint", "size"]).drop("fingerprint"), "copies")
+    originals = reports.where("report_id = original").drop("original")
+
+    shared = _shared_payments(skew_join(payments, originals, ["report_id"]))
+    with_themselves = originals.selectExpr(f"{_SIDE} AS a", "a AS b", "size AS n_shared")
+    return _for_all_copies(_qualifying(_candidates(shared), shared).unionByName(with_themselves), reports)
 
 
 def _fingerprint(columns: str) -> Column:
@@ -55,38 +54,52 @@ def _fingerprint(columns: str) -> Column:
     return F.expr(f"concat_ws('/', {sums}) AS fingerprint")
 
 
-def _signatures(payments: DataFrame) -> DataFrame:
-    def band(number: int) -> str:
-        seeds = range(number * _HASHES_PER_BAND, (number + 1) * _HASHES_PER_BAND)
-        return f"xxhash64({', '.join(f'min(xxhash64(token, {seed}))' for seed in seeds)})"
+def _shared_payments(payments: DataFrame) -> DataFrame:
+    """The payments that occur in more than one report, with that number of reports as their `spread`."""
+    spreads = payments.groupBy(*_PAYMENT).agg(F.expr("count(*) AS spread")).where("spread > 1")
+    return materialize(skew_join(payments, spreads, _PAYMENT), "shared_payments")
 
-    return (
-        payments.withColumn("token", F.xxhash64("tax_id", "amount"))
-        .groupBy("report_id")
-        .agg(
-            F.expr("count(*) AS n_payments"),
-            _fingerprint("tax_id, amount"),
-            F.expr(f"array({', '.join(map(band, range(_BANDS)))}) AS bands"),
-        )
-    )
 
+def _candidates(shared: DataFrame) -> DataFrame:
+    """The pairs of a smaller report `a` and a larger `b` that pass the prefix filter (Xiao et al., WWW 2008).
 
-def _candidates(originals: DataFrame) -> DataFrame:
-    """The pairs that share a band and are close enough in size to reach the threshold."""
-    left, right = (
-        originals.selectExpr(f"original AS {side}", f"n_payments AS n_{side}", "explode(bands) AS band") for side in "ab"
+    Similar reports share at least 4/5 of the larger one and 8/9 of the smaller. So at least that many of their
+    payments are as widespread as the rarest one that they share.
+    """
+    levels = (
+        shared.groupBy("report_id", "size", "spread")
+        .count()
+        .withColumn("n_as_wide", F.expr("sum(count) OVER (PARTITION BY report_id ORDER BY spread DESC)"))
+        .where(f"n_as_wide >= {MIN_SIMILARITY} * size")
     )
-    close_in_size = f"least(n_a, n_b) >= {MIN_SIMILARITY} * greatest(n_a, n_b)"
-    return left.join(right, "band").where(f"a < b AND {close_in_size}").drop("band").distinct()
+    rarest = skew_join(shared, levels, ["report_id", "size", "spread"])
+    smaller = rarest.where(f"(1 + {MIN_SIMILARITY}) * n_as_wide >= 2 * {MIN_SIMILARITY} * size")
+    pairs = skew_join(smaller.selectExpr(*_PAYMENT, f"{_SIDE} AS a"), rarest.selectExpr(*_PAYMENT, f"{_SIDE} AS b"), _PAYMENT)
+    return pairs.where(f"a < b AND a.size >= {MIN_SIMILARITY} * b.size").select("a", "b").distinct()
 
 
-def _measure(candidates: DataFrame, payments: DataFrame) -> DataFrame:
+def _qualifying(candidates: DataFrame, shared: DataFrame) -> DataFrame:
+    """The candidates that reach the threshold, with `n_shared`."""
+    payments = shared.select("report_id", *_PAYMENT)
     return (
-        payments.withColumnRenamed("report_id", "a")
-        .join(candidates, "a")
-        .join(payments.withColumnRenamed("report_id", "b"), ["b", "tax_id", "amount"], "left_semi")
-        .groupBy("a", "b", "n_a", "n_b")
+        skew_join(payments, candidates.withColumn("report_id", F.col("a.report_id")), ["report_id"])
+        .withColumn("report_id", F.col("b.report_id"))
+        .join(payments, payments.columns, "left_semi")
+        .groupBy("a", "b")
         .agg(F.expr("count(*) AS n_shared"))
-        .where(f"n_shared >= {MIN_SIMILARITY} * (n_a + n_b - n_shared)")
-        .selectExpr("a", "b", "n_shared", "n_shared / (n_a + n_b - n_shared) AS similarity")
+        .where(f"n_shared >= {MIN_SIMILARITY} * (a.size + b.size - n_shared)")
+    )
+
+
+def _for_all_copies(pairs: DataFrame, reports: DataFrame) -> DataFrame:
+    """Repeat each pair of originals for their copies. A large group of copies is written chunk by chunk."""
+    for side in "ab":
+        copies = reports.selectExpr("original", "pmod(xxhash64(report_id), n_chunks) AS chunk", f"report_id AS of_{side}")
+        chunks = pairs.selectExpr("*", f"{side}.report_id AS original", f"explode(sequence(0, {side}.n_chunks - 1)) AS chunk")
+        pairs = cluster_by(chunks, "original", "chunk").join(copies, ["original", "chunk"]).drop("original", "chunk")
+    return pairs.where("a != b OR of_a < of_b").selectExpr(
+        "least(of_a, of_b) AS report_id_a",
+        "greatest(of_a, of_b) AS report_id_b",
+        "n_shared",
+        "n_shared / (a.size + b.size - n_shared) AS similarity",
     )

@@ -18,7 +18,7 @@ from rateio.functions.months import month_after, month_label
 from rateio.functions.text import safe_name
 from rateio.operators.outline import with_block
 from rateio.plans.ordering import number_rows
-from rateio.plans.partitioning import cluster_by, join_aggregate
+from rateio.plans.partitioning import cluster_by, skew_join
 from rateio.sinks.workbooks import WORKBOOK_KEY
 
 
@@ -28,7 +28,7 @@ def with_settings(contracts: DataFrame, settings: DataFrame, run_date: datetime.
     A report without settings pays for the month after `run_date` and includes its unmapped records.
     """
     chosen = settings.select("report_id", "benefit_month", "include_unmapped")
-    return join_aggregate(contracts, chosen, ["report_id"], "left").withColumns({
+    return skew_join(contracts, chosen, ["report_id"], "left").withColumns({
         "benefit_month": F.ifnull("benefit_month", month_after(F.lit(run_date))),
         "include_unmapped": F.expr("include_unmapped IS NOT FALSE"),
     })
@@ -58,7 +58,7 @@ def with_names(contracts: DataFrame) -> DataFrame:
 def exported(contracts: DataFrame, status: DataFrame) -> DataFrame:
     """The contracts that get a workbook: those of sound reports, without the unmapped one where it is switched off."""
     wanted = contracts.where(f"include_unmapped OR contract != '{UNMAPPED}'")
-    return wanted.join(status.where("status = 'ok'"), "report_id", "left_semi")
+    return skew_join(wanted, status.where("status = 'ok'"), ["report_id"], "left_semi")
 
 
 def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
     headers = workbooks.selectExpr(
         *WORKBOOK_KEY, "0 AS part", f"array_append({titles}, {amount}) AS texts", "archive_name", "entry_name", "sheet_title"
     )
-    records = assigned.join(workbooks, WORKBOOK_KEY, "left_semi").selectExpr(
+    records = skew_join(assigned, workbooks, WORKBOOK_KEY, "left_semi").selectExpr(
         *WORKBOOK_KEY, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
     )
     totals = workbooks.selectExpr(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rateio.functions.money import record_totals
 from rateio.operators.mapping import LACKS_COLUMNS, usable_headers
 from rateio.operators.summaries import NO_RECORDS, NO_ROWS
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.sources.workbooks import Sheets
 
 
@@ -48,7 +48,7 @@ def export_status_by_file(files: DataFrame, report_status: DataFrame) -> DataFra
 def with_duplicate_of(files: DataFrame) -> DataFrame:
     """Add `duplicate_of`: the earliest received file with the same bytes, unless that is the file itself."""
     earliest = files.groupBy("digest").agg(F.expr("min(struct(received_at, file_id)).file_id AS duplicate_of"))
-    return join_aggregate(files, earliest, ["digest"]).withColumn("duplicate_of", F.nullif("duplicate_of", "file_id"))
+    return skew_join(files, earliest, ["digest"]).withColumn("duplicate_of", F.nullif("duplicate_of", "file_id"))
 
 
 def unusable_mappings(sheets: Sheets) -> DataFrame:

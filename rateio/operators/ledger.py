@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.operators.uploads import SLOT, with_records
+from rateio.plans.partitioning import skew_join
 
 
 def latest_uploads(uploads: DataFrame) -> DataFrame:
@@ -13,7 +14,7 @@ def latest_uploads(uploads: DataFrame) -> DataFrame:
 
 def ledger_of(lines: DataFrame, uploads: DataFrame) -> DataFrame:
     """The lines, records or their totals, of the reports that count, with branch and month. Reads `lines` twice."""
-    return lines.join(latest_uploads(with_records(uploads, lines)).drop("uploaded_at"), "report_id")
+    return skew_join(lines, latest_uploads(with_records(uploads, lines)).drop("uploaded_at"), ["report_id"])
 
 
 def with_year(ledger: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rateio.conventions import MAPPING_CONTRACT_HEADER, MAPPING_POST_HEADER, UNMAPPED
 from rateio.errors import MappingError
 from rateio.functions.text import text_key, trimmed
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 LACKS_COLUMNS = f"its first row must name the columns {MAPPING_POST_HEADER} and {MAPPING_CONTRACT_HEADER}"
@@ -34,8 +34,7 @@ def usable_headers(sheet_rows: DataFrame) -> DataFrame:
 def mapping_entries(sheet_rows: DataFrame) -> DataFrame:
     """Every row below a usable header: its `post` as written, its `post_key`, and its trimmed `contract` or null."""
     return (
-        sheet_rows.where("row_no > 0")
-        .join(usable_headers(sheet_rows), "mapping_id")
+        skew_join(sheet_rows.where("row_no > 0"), usable_headers(sheet_rows), ["mapping_id"])
         .selectExpr("mapping_id", "row_no", "get(cells, post_idx) AS post", "get(cells, contract_idx) AS contract")
         .withColumns({"post_key": text_key("post"), "contract": F.when(F.expr("contract != ''"), trimmed("contract"))})
     )
@@ -64,7 +63,7 @@ def ignored_entries(sheet_rows: DataFrame) -> DataFrame:
                      WHEN contract = winning_contract THEN 'repeat'
                      ELSE 'conflict' END AS reason"""
     return (
-        join_aggregate(entries, winners, ["mapping_id", "post_key"], "left")
+        skew_join(entries, winners, ["mapping_id", "post_key"], "left")
         .where("row_no IS DISTINCT FROM winning_row_no")
         .selectExpr("mapping_id", "row_no", "post_key", "contract", reason, "winning_row_no", "winning_contract")
     )
@@ -81,7 +80,7 @@ def look_up_contracts(lines: DataFrame, lookup: DataFrame, key: str = "post_key"
     The lookup grows with the number of posts, so it carries no broadcast hint. Spark broadcasts it while its stored
     size allows; beyond that, adaptive execution splits the partition of a hot post.
     """
-    matched = lines.join(lookup.selectExpr(f"post_key AS {key}", f"contract AS {name}"), key, "left")
+    matched = skew_join(lines, lookup.selectExpr(f"post_key AS {key}", f"contract AS {name}"), [key], "left")
     return matched.withColumn(name, F.expr(f"coalesce({name}, '{UNMAPPED}')"))
 
 
@@ -111,7 +110,7 @@ class Mappings:
 
     def default_lookups(self) -> DataFrame:
         """The lookups of all usable versions of the default mapping."""
-        return self.lookups().join(self.defaults(), "mapping_id", "left_semi")
+        return skew_join(self.lookups(), self.defaults(), ["mapping_id"], "left_semi")
 
     def current_id(self) -> int:
         """The newest version of the default mapping. No older one stands in if it is unusable."""

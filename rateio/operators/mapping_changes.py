@@ -10,7 +10,7 @@ from rateio.conventions import UNMAPPED
 from rateio.functions.money import money_sum, record_totals
 from rateio.operators.mapping import Mappings, look_up_contracts, usable_headers
 from rateio.plans.components import link_to_hubs, with_components
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 
@@ -21,8 +21,7 @@ def contract_history(mappings: Mappings) -> DataFrame:
         "mapping_id", "saved_at", f"row_number() {in_order} AS version_no", f"lead(saved_at) {in_order} AS replaced_at"
     )
     return (
-        mappings.lookups()
-        .join(timeline, "mapping_id")
+        skew_join(mappings.lookups(), timeline, ["mapping_id"])
         .selectExpr(
             "*",
             "lead(version_no) OVER (PARTITION BY post_key ORDER BY version_no) = version_no + 1 AS stays_listed",
@@ -106,9 +105,9 @@ def mappings_used(uploads: DataFrame, mappings: Mappings) -> DataFrame:
 def replay_uploads(assigned_totals: DataFrame, uploads: DataFrame, mappings: Mappings) -> DataFrame:
     """Each upload's figures under the mapping that it had, and how many of its records have another contract now."""
     used = materialize(mappings_used(uploads, mappings), "runs")
+    posts = skew_join(assigned_totals, used.where("mapping_ok"), ["report_id"])
     figures = (
-        assigned_totals.join(used.where("mapping_ok"), "report_id")
-        .join(mappings.lookups().withColumnRenamed("contract", "given"), ["mapping_id", "post_key"], "left")
+        skew_join(posts, mappings.lookups().withColumnRenamed("contract", "given"), ["mapping_id", "post_key"], "left")
         .withColumn("given", F.expr(f"coalesce(given, '{UNMAPPED}')"))
         .groupBy("report_id")
         .agg(
@@ -138,5 +137,5 @@ def contract_families(default_lookups: DataFrame, current_id: int, ledger_totals
         .groupBy("component")
         .agg(F.expr("min(contract) AS family_name"), F.expr("count(*) AS family_size"), money_sum("amount", "family_amount"))
     )
-    related = join_aggregate(members, families, ["component"])
+    related = skew_join(members, families, ["component"])
     return related.select("contract", "family_name", "family_size", "is_current", "family_amount")

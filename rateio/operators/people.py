@@ -11,7 +11,7 @@ from rateio.functions.tax_ids import is_placeholder
 from rateio.functions.text import text_key
 from rateio.operators.ledger import with_latest_month, with_year
 from rateio.plans.components import link_to_hubs, with_components
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 _BY_MONTH = "OVER (PARTITION BY tax_id ORDER BY benefit_month)"
@@ -33,7 +33,7 @@ def duplicate_payments(ledger: DataFrame) -> DataFrame:
     payments, person_month = paid(ledger), ["benefit_month", "tax_id"]
     # A plain count finds the few people concerned, and spares all others the costlier sets below.
     repeated = payments.groupBy(*person_month).count().where("count > 1")
-    return join_aggregate(payments, repeated, person_month, "left_semi").groupBy(*person_month).agg(
+    return skew_join(payments, repeated, person_month, "left_semi").groupBy(*person_month).agg(
         F.expr("count(*) AS n_records"),
         F.expr("count(DISTINCT branch_id) AS n_branches"),
         F.expr(_CONTRACTS),
@@ -137,4 +137,4 @@ def resolve_employees(ledger: DataFrame) -> DataFrame:
     groups = people.groupBy("component").agg(
         F.expr("min(struct(-n_records, tax_id)).tax_id AS main_tax_id"), F.expr("count(*) AS group_size")
     )
-    return join_aggregate(people, groups, ["component"]).select("tax_id", "main_tax_id", "group_size", "n_records")
+    return skew_join(people, groups, ["component"]).select("tax_id", "main_tax_id", "group_size", "n_records")

@@ -10,7 +10,7 @@ from rateio.operators.summaries import unmapped
 from rateio.plans.components import with_components
 from rateio.plans.edit_distance import close_pairs, one_edit_links
 from rateio.plans.ordering import number_rows
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 
@@ -60,7 +60,7 @@ def unused_keys(lookup: DataFrame, ledger_totals: DataFrame, recent_months: int
         "is_used", F.expr(f"(last_used_month > add_months(latest_month, -{recent_months})) IS TRUE")
     )
     contracts = keys.groupBy("contract").agg(F.expr("bool_or(is_used) AS contract_in_use"))
-    idle = join_aggregate(keys.where("NOT is_used"), contracts, ["contract"])
+    idle = skew_join(keys.where("NOT is_used"), contracts, ["contract"])
     return idle.select("post_key", "contract", "last_used_month", "contract_in_use")
 
 
@@ -74,9 +74,9 @@ def suggest_matches(counts: DataFrame, lookup: DataFrame, edits: int = 3) -> Dat
         .groupBy("probe")
         .agg(F.expr("min(struct(distance, suggested_key, n_tied)) AS best"))
         .selectExpr("probe AS post_key", "best.*")
-        .join(lookup.selectExpr("post_key AS suggested_key", "contract AS suggested_contract"), "suggested_key")
     )
-    return unknown.join(nearest, "post_key", "left").selectExpr(
+    contracts = lookup.selectExpr("post_key AS suggested_key", "contract AS suggested_contract")
+    return unknown.join(skew_join(nearest, contracts, ["suggested_key"]), "post_key", "left").selectExpr(
         "post_key", "n_records", "suggested_key", "suggested_contract", "distance", "coalesce(n_tied, 0) AS n_tied"
     )
 
@@ -94,5 +94,5 @@ def spelling_clusters(counts: DataFrame, lookup: DataFrame) -> DataFrame:
         F.expr("count(*) AS cluster_size"),
         F.expr("count_if(is_registered) AS n_registered"),
     )
-    clustered = join_aggregate(members, clusters, ["component"])
+    clustered = skew_join(members, clusters, ["component"])
     return clustered.select("post_key", "cluster_key", "cluster_size", "n_registered", "n_records")

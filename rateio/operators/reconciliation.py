@@ -9,6 +9,7 @@ from rateio.operators.mapping import look_up_contracts
 from rateio.operators.outline import BLOCK_KEY, is_grand_total
 from rateio.operators.reports import RECORD_COLUMNS, clean_cells
 from rateio.plans.ordering import previous_value
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 _DIFFERENCE = f"CAST(printed_amount - computed_amount AS {TOTAL}) AS difference"
@@ -85,7 +86,7 @@ def payments_after_footer(classified: DataFrame) -> DataFrame:
         "footers",
     )
     cutoffs = tail.where("row_no = cutoff_row").select("report_id", "cutoff_text")
-    return tail.where("is_payment").drop("cutoff_text", "is_payment").join(cutoffs, "report_id")
+    return skew_join(tail.where("is_payment").drop("cutoff_text", "is_payment"), cutoffs, ["report_id"])
 
 
 def _with_last_above(rows: DataFrame, value: str, name: str) -> DataFrame:

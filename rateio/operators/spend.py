@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rateio.functions.money import TOTAL, combined_totals, money_sum
 from rateio.operators.ledger import with_year
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 
 _N_PEOPLE = "count(DISTINCT nullif(tax_id, '')) AS n_people"
 
@@ -37,7 +37,7 @@ def monthly_trend(ledger_totals: DataFrame) -> DataFrame:
         )
     )
     share = "try_divide(CAST(total_amount AS DOUBLE), CAST(month_amount AS DOUBLE)) AS month_share"
-    return join_aggregate(trend, whole, ["benefit_month"], "left").selectExpr(*trend.columns, share)
+    return skew_join(trend, whole, ["benefit_month"], "left").selectExpr(*trend.columns, share)
 
 
 def spend_rollup(ledger: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from rateio.functions.months import (
 )
 from rateio.operators.outline import POSITIONS
 from rateio.plans.ordering import previous_value
+from rateio.plans.partitioning import skew_join
 
 SLOT = ["branch_id", "benefit_month"]
 
@@ -113,7 +114,7 @@ def resubmission_changes(records: DataFrame, uploads: DataFrame) -> DataFrame:
         "report_id AS later", "previous", "stack(2, previous, false, report_id, true) AS (report_id, is_new)"
     )
     return (
-        records.join(sides, "report_id")
+        skew_join(records, sides, ["report_id"])
         .groupBy("later", "previous", "tax_id")
         .agg(
             F.expr("count_if(NOT is_new) AS old_records"),

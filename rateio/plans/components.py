@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateio.plans.partitioning import join_aggregate
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 
@@ -17,7 +17,7 @@ def link_to_hubs(members: DataFrame, node: str, group: list[str], can_be_hub: st
         .agg(F.expr(f"min(IF({can_be_hub}, {node}, NULL)) AS a"), F.expr(f"min({node}) < max({node}) AS is_shared"))
         .where("is_shared AND a IS NOT NULL")
     )
-    return join_aggregate(members, hubs, group).selectExpr("a", f"{node} AS b")
+    return skew_join(members, hubs, group).selectExpr("a", f"{node} AS b")
 
 
 def with_components(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -56,4 +56,5 @@ def _distinct_links(links: DataFrame) -> DataFrame:
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the node in `column` by its leader, where it has one."""
     renamed = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
-    return rows.join(renamed, column, "left").withColumn(column, F.expr(f"coalesce(_leader, {column})")).drop("_leader")
+    followed = skew_join(rows, renamed, [column], "left")
+    return followed.withColumn(column, F.expr(f"coalesce(_leader, {column})")).drop("_leader")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.plans.components import link_to_hubs
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 CROWDED_BUCKET = 128
@@ -28,11 +29,12 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
         full = materialize(
             targets.where(f"length(rest) > {edits}").groupBy("bucket").count().where(f"count > {crowded}"), "crowded"
         )
-        candidates.append(probes.join(targets.join(full, "bucket", "left_anti"), "bucket").select("probe", "target"))
+        sparse = skew_join(targets, full, ["bucket"], "left_anti")
+        candidates.append(skew_join(probes, sparse, ["bucket"]).select("probe", "target"))
         if full.isEmpty():
             break
-        probes = materialize(probes.join(full, "bucket", "left_semi").distinct(), "probes")
-        targets = materialize(targets.join(full, "bucket", "left_semi"), "targets")
+        probes = materialize(skew_join(probes, full, ["bucket"], "left_semi").distinct(), "probes")
+        targets = materialize(skew_join(targets, full, ["bucket"], "left_semi"), "targets")
 
     return (
         functools.reduce(DataFrame.union, candidates)

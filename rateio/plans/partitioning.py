@@ -1,21 +1,25 @@
 """Keeping work spread over the cluster."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle a scan by `keys` if it has fewer partitions than there are cores; leave a larger one alone."""
+    """Shuffle a scan by `keys` if it would keep at most half of the cores busy; leave a larger one alone."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if 2 * rows.rdd.getNumPartitions() <= cores else rows
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
-    """Join rows to an aggregate by `keys` in such a way that a hot key can be split over many tasks.
+def skew_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which one key may hold a large share of `rows`.
 
-    Adaptive execution splits a skewed join only when both sides come straight from a shuffle. An aggregate is
-    already partitioned by its keys and would get none, so it is rebalanced first; it is the small side.
+    Spark broadcasts `table` while its measured size allows, and otherwise splits an oversized partition at run time.
+    It declines to split, though, when `table` is already partitioned by the keys or a later step could reuse that
+    partitioning. Joining on a hash of a key as well changes no result and rules out both cases.
     """
-    return rows.join(aggregate.hint("rebalance"), keys, how)
+    key_hash = F.expr(f"hash(string({keys[0]}))")
+    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, table))
+    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from the input tables. Each returns what its stored tables say at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateio.jobs.inputs import Inputs
 from rateio.queries import output_folder
@@ -9,12 +10,14 @@ from rateio.streaming.mapping_updates import MappingUpdateStream
 from rateio.streaming.replay import replay_rows
 from rateio.streaming.uploads import MonthlyTotalsStream, UnmappedAlertStream, UploadSessionStream
 
+_ROWS_PER_PIECE = 10
+
 
 def stream_contract_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Contract totals per report, kept current while sheet rows arrive in pieces and out of order."""
     inputs = Inputs(spark, data_dir)
     job = ContractSummaryStream(spark, output_folder(spark, output), inputs.lookup)
-    return replay_rows(job, inputs.sheet_rows, ["report_id", "row_no"])
+    return replay_rows(job, inputs.sheet_rows, ["report_id", F.expr(f"row_no DIV {_ROWS_PER_PIECE}")])
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

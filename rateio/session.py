@@ -4,8 +4,8 @@ from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs one more shuffle afterwards.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from adaptive execution.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The jobs share most of their generated code; the default cache of 100 classes would compile it again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

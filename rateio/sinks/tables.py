@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rateio import storage
+from rateio.plans.partitioning import skew_join
 
 
 class StoredTable:
@@ -34,10 +35,16 @@ class StoredTable:
         """Add `rows` to the table."""
         self._commit("append", rows, rows.schema, progress)
 
-    def upsert(self, rows: DataFrame, outdated: DataFrame, progress: dict | None = None) -> None:
-        """Withdraw the stored rows whose key is in `outdated` and add `rows`. Only the change is written."""
-        withdrawals = outdated.selectExpr(*self.key, "true AS _withdraws")
-        self._commit("upsert", rows.unionByName(withdrawals, allowMissingColumns=True), rows.schema, progress)
+    def upsert(self, rows: DataFrame, outdated: DataFrame | None = None, progress: dict | None = None) -> None:
+        """Withdraw the stored rows whose key is in `outdated`, and add `rows`. Only the change is written.
+
+        A table with one row per key needs no `outdated`: each row then replaces the stored one of its key.
+        """
+        if outdated is None:
+            change = rows.selectExpr("*", "'replace' AS _change")
+        else:
+            change = rows.unionByName(outdated.selectExpr(*self.key, "'withdraw' AS _change"), allowMissingColumns=True)
+        self._commit("upsert", change, rows.schema, progress)
 
     def compact(self, beyond: int = 1) -> None:
         """Rewrite the table as one commit if it consists of more than `beyond`, to keep reading cheap."""
@@ -54,16 +61,16 @@ class StoredTable:
 
         latest = self._load(receipts[-1])
         schema = StructType.fromJson(latest["schema"])
-        columns = schema.fieldNames()
+        columns, key = schema.fieldNames(), latest["key"]
         folders = [f"{storage.literal(self.path)}/commit={name.partition('.')[0]}" for name in receipts]
         reader = self.spark.read.option("basePath", self.path)
         if not any(name.endswith(".upsert") for name in receipts):
             return reader.schema(schema).parquet(*folders).drop("commit")
 
-        stored = reader.schema(schema.add("_withdraws", "boolean")).parquet(*folders)
-        withdrawn = " AND ".join([*(f"kept.{key} = gone.{key}" for key in latest["key"]), "kept.commit < gone.commit"])
-        kept, gone = stored.where("_withdraws IS NULL").alias("kept"), stored.where("_withdraws").alias("gone")
-        return kept.join(gone, F.expr(withdrawn), "left_anti").selectExpr(*columns)
+        stored = reader.schema(schema.add("_change", "string")).parquet(*folders)
+        withdrawals = stored.where("_change IS NOT NULL").groupBy(*key).agg(F.expr("max(commit) AS _withdrawn_at"))
+        rows = skew_join(stored.where("_change IS DISTINCT FROM 'withdraw'"), withdrawals, key, "left")
+        return rows.where("_withdrawn_at IS NULL OR commit >= _withdrawn_at").selectExpr(*columns)
 
     def progress(self) -> dict:
         """What the latest write saved about how far its job had come."""

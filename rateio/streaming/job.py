@@ -24,7 +24,7 @@ class BatchTable(StoredTable):
         if self.lacks(batch_id):
             self.append(rows, {"batch_id": batch_id})
 
-    def upsert_batch(self, batch_id: int, rows: DataFrame, outdated: DataFrame) -> None:
+    def upsert_batch(self, batch_id: int, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Upsert `rows`, unless this batch has been applied."""
         if self.lacks(batch_id):
             self.upsert(rows, outdated, {"batch_id": batch_id})
@@ -58,19 +58,18 @@ class StreamingJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start following `stream`. `trigger` is passed on to Spark, as in `processingTime="1 minute"`."""
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._take)
-            .trigger(**trigger)
-            .start(checkpointLocation=f"{self.output}/checkpoint")
-        )
+        prepared = self.prepare(stream)
+
+        def take(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(self.spark):
+                # Storing a prepared batch runs its stateful operators exactly once, however often the job reads it.
+                self.apply(batch if prepared is stream else materialize(batch, "batch", self.spark), batch_id)
+
+        writer = prepared.writeStream.outputMode(self.output_mode).foreachBatch(take)
+        if trigger:
+            writer = writer.trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.output}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
-
-    def _take(self, batch: DataFrame, batch_id: int) -> None:
-        # Storing the batch runs its stateful operators exactly once, however often the job then reads it.
-        with scratch_scope(self.spark):
-            self.apply(materialize(batch, "batch", self.spark), batch_id)

@@ -11,7 +11,7 @@ from rateio.streaming.job import StreamingJob
 DELIVERIES = 3
 
 
-def replay_rows(job: StreamingJob, rows: DataFrame, identity: list[str], deliveries: int = DELIVERIES) -> DataFrame:
+def replay_rows(job: StreamingJob, rows: DataFrame, identity: list[Column | str], deliveries: int = DELIVERIES) -> DataFrame:
     """Deal `rows` into deliveries by their `identity` columns, stream them through `job`, and return its result."""
     spark = rows.sparkSession
     staging, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")
@@ -30,7 +30,7 @@ def replay_files(job: StreamingJob, files: DataFrame, inbox: str, deliveries: in
     return _deliver(job, watch_folder(spark, inbox), staging, inbox)
 
 
-def _deal(identity: list[str], deliveries: int) -> Column:
+def _deal(identity: list[Column | str], deliveries: int) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(deliveries))
 
 

@@ -7,6 +7,7 @@ from rateio.functions.money import combined_totals
 from rateio.operators.ledger import latest_uploads
 from rateio.operators.summaries import contract_totals, unmapped
 from rateio.operators.uploads import SLOT, with_benefit_month, with_records
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 from rateio.streaming.job import StreamingJob
 
@@ -33,11 +34,10 @@ class MonthlyTotalsStream(StreamingJob):
         return latest_uploads(with_records(with_benefit_month(stream), self.reports))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.shares.upsert_batch(batch_id, self.reports.join(batch, "report_id"), batch)
+        self.shares.upsert_batch(batch_id, skew_join(self.reports, batch, ["report_id"]), batch)
         months = batch.select("benefit_month").distinct()
         restated = (
-            self.shares.read()
-            .join(months, "benefit_month", "left_semi")
+            skew_join(self.shares.read(), months, ["benefit_month"], "left_semi")
             .groupBy("benefit_month", "contract")
             .agg(F.expr("count(*) AS n_branches"), *combined_totals())
         )
@@ -62,14 +62,17 @@ class UnmappedAlertStream(StreamingJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self.unmapped_posts.join(stream.dropDuplicates(["report_id"]), "report_id").selectExpr(
-            "post_key", "report_id AS first_report_id", "uploaded_at AS first_seen_at", "1L AS n_reports", "n_records", "total_amount"
-        )
+        return stream.dropDuplicates(["report_id"]).select("report_id", "uploaded_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        posts = batch.select("post_key").distinct()
+        sightings = (
+            skew_join(self.unmapped_posts, batch, ["report_id"])
+            .withColumnsRenamed({"report_id": "first_report_id", "uploaded_at": "first_seen_at"})
+            .withColumn("n_reports", F.lit(1))
+        )
+        raised = self.alerts.read().join(sightings.select("post_key").distinct(), "post_key", "left_semi")
         merged = (
-            batch.unionByName(self.alerts.read().join(posts, "post_key", "left_semi"))
+            sightings.unionByName(raised)
             .groupBy("post_key")
             .agg(
                 F.expr("min_by(first_report_id, (first_seen_at, first_report_id)) AS first_report_id"),
@@ -78,7 +81,7 @@ class UnmappedAlertStream(StreamingJob):
                 *combined_totals(),
             )
         )
-        self.alerts.upsert_batch(batch_id, merged, posts)
+        self.alerts.upsert_batch(batch_id, merged)
 
     def result(self) -> DataFrame:
         """The alerts."""

@@ -14,12 +14,6 @@ def test_on_awkward_tables(spark, awkward_tables, name):
     assert assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, name) > 0
 
 
-@pytest.mark.parametrize("name", ["assign_contracts", "split_reports", "monthly_ledger", "suggest_post_matches"])
+@pytest.mark.parametrize("name", ["assign_contracts", "split_reports", "monthly_ledger", "near_duplicate_reports"])
 def test_on_sample_tables(spark, sample_tables, name):
     assert assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, name) > 0
-
-
-@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
-def test_near_duplicates_are_those_of_an_exhaustive_search(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert assert_matches_sql(QUERIES["near_duplicate_reports"](spark, data_dir), data_dir, "similar_report_pairs") > 0
