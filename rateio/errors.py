@@ -1,5 +1,15 @@
-"""Failures that stop a whole job. A bad report never does: it becomes a status row."""
+"""The library's own exceptions."""
 
 
 class MappingError(ValueError):
-    """The mapping that a job must use is absent, unreadable or lacks a required column."""
+    """The mapping that a job must use is absent, unreadable or lacks a required column.
+
+    This stops the whole job. A bad report never does: it becomes a status row.
+    """
+
+
+class NoSuchSheet(Exception):
+    """A workbook is readable but lacks the sheet asked for, or has no worksheet at all."""
+
+    def __init__(self, sheet: str | None):
+        super().__init__(f"there is no sheet named {sheet}" if sheet else "the workbook lists no sheet")

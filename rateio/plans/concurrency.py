@@ -1,8 +1,9 @@
 """Submitting independent Spark jobs side by side."""
 
 import contextvars
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -11,8 +12,24 @@ from pyspark.sql import SparkSession
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run steps that do not depend on each other at the same time, and return their results in order.
 
-    Small jobs then use cores that a large one leaves idle. All steps end before the first failure is raised.
+    Small jobs then use cores that a large one leaves idle. If a step fails, the jobs of the others are cancelled and
+    its error is raised.
     """
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+
+    def run(step: Callable[[], object]) -> object:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        # Each thread gets its own copy of the caller's job group, tags and scratch scope.
+        futures = [
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(run), step) for step in steps
+        ]
+        ended, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            _, running = wait(running, timeout=1)
+    for future in ended:
+        future.result()
     return [future.result() for future in futures]

@@ -1,6 +1,8 @@
 """Running a Python generator over the rows of each partition: the one way that file work leaves the JVM."""
 
 import io
+import threading
+import uuid
 import zipfile
 from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator
@@ -19,7 +21,8 @@ _BATCH_ROWS = 10_000
 _BATCH_BYTES = 32 << 20
 _PACKAGE = __name__.partition(".")[0]
 
-_shipped_to: set[str] = set()
+_shipped: set[tuple[str, str]] = set()
+_shipping = threading.Lock()
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterable[tuple]], schema: str) -> DataFrame:
@@ -27,7 +30,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator], Iterable[tuple]], s
 
     Rows cross to Python and back in Arrow batches, so a task never holds more than a batch and what `function` keeps.
     """
-    _ship_package(rows.sparkSession)
+    ship_package(rows.sparkSession)
     names = rows.columns
     result = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(result)
@@ -60,18 +63,19 @@ def _chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
         yield chunk
 
 
-def _ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, once per application."""
+def ship_package(spark: SparkSession, package: str = _PACKAGE) -> None:
+    """Make a Python package importable on the executors, once per application."""
     context = spark.sparkContext
-    if context.applicationId in _shipped_to:
-        return
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as bundle:
-        for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-            bundle.writestr(name, source)
-    folder = lasting_scratch_path(spark, "code")
-    context.addPyFile(storage.write_file(folder, f"{_PACKAGE}-tasks.zip", buffer.getvalue()))
-    _shipped_to.add(context.applicationId)
+    with _shipping:
+        if (context.applicationId, package) in _shipped:
+            return
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as bundle:
+            for name, source in _sources(resources.files(package), package):
+                bundle.writestr(name, source)
+        folder = lasting_scratch_path(spark, "code")
+        context.addPyFile(storage.write_file(folder, f"{package}-{uuid.uuid4().hex}.zip", buffer.getvalue()))
+        _shipped.add((context.applicationId, package))
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:

@@ -10,7 +10,8 @@ from rateio.plans.scratch import scratch_path
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
 from rateio.sources.folders import unpack_files
-from rateio.sources.tables import read_table
+from rateio.sources.tables import read_mapping_files, read_table
+from rateio.sources.workbooks import legacy_sheet_rows
 from rateio.streaming.replay import replay_files
 from rateio.streaming.report_files import ReportFileStream
 
@@ -21,9 +22,14 @@ def scan_workbooks(spark: SparkSession, data_dir: str, output: str | None = None
     return intake.scan_folder(spark, folder, output_folder(spark, output))
 
 
+def scan_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheet rows of the reports and mappings that are saved in the binary .xls format."""
+    return legacy_sheet_rows(read_table(spark, data_dir, "report_files"), read_mapping_files(spark, data_dir))
+
+
 def load_mapping_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lookup in every usable mapping workbook."""
-    return intake.load_mapping_folder(spark, _as_folder(_mapping_files(spark, data_dir)), output_folder(spark, output))
+    return intake.load_mapping_folder(spark, _as_folder(read_mapping_files(spark, data_dir)), output_folder(spark, output))
 
 
 def triage_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -38,7 +44,7 @@ def split_report_files(spark: SparkSession, data_dir: str, output: str | None =
     reports, mapping = together(
         spark,
         lambda: _as_folder(read_table(spark, data_dir, "report_files")),
-        lambda: _as_folder(_newest(_mapping_files(spark, data_dir))),
+        lambda: _as_folder(_newest(read_mapping_files(spark, data_dir))),
     )
     manifest = split_folder(spark, reports, mapping, output_folder(spark, output))
     return read_archives(manifest).withColumnRenamed("report_id", "file_id")
@@ -46,18 +52,12 @@ def split_report_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the report workbooks through a watched folder, and total the stored records per file and contract."""
-    lookup = intake.lookup_from_workbook(_newest(_mapping_files(spark, data_dir)))
+    lookup = intake.lookup_from_workbook(_newest(read_mapping_files(spark, data_dir)))
     inbox = scratch_path(spark, "inbox")
     job = ReportFileStream(spark, output_folder(spark, output), inbox, lookup)
     return replay_files(job, read_table(spark, data_dir, "report_files"), inbox)
 
 
-def _mapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mapping workbooks, under the column names that all tables of files share."""
-    stored = read_table(spark, data_dir, "mapping_files")
-    return stored.withColumnsRenamed({"mapping_file_id": "file_id", "saved_at": "received_at"})
-
-
 def _newest(files: DataFrame) -> DataFrame:
     return files.orderBy(F.desc("received_at"), F.desc("file_id")).limit(1)
 

@@ -16,8 +16,7 @@ from rateio.functions.text import ascii_fold
 from rateio.plans.tasks import map_rows
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_STAMP = "yyyyMMdd'T'HHmmss[.SSSSSS]"
-_STAMPED_NAME = r"\A(-?[0-9]+)_([0-9]{8}T[0-9]{6}(?:\.[0-9]{1,6})?)_"
+_STAMPED_NAME = r"\A(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_"
 _NAME_LENGTH = 150
 
 
@@ -76,11 +75,11 @@ def _list_empty_files(rows: Iterator) -> Iterator[tuple]:
 def _identify(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     given_id = F.regexp_extract(name, _STAMPED_NAME, 1).try_cast("bigint")
-    given_time = F.to_timestamp_ntz(F.regexp_extract(name, _STAMPED_NAME, 2), F.lit(_STAMP))
+    given_time = F.regexp_replace(name, f"{_STAMPED_NAME}.*", "$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")
     modified = F.col("modificationTime").cast("timestamp_ntz")
     return files.select(
         F.ifnull(given_id, F.expr("shiftrightunsigned(xxhash64(path), 1)")).alias("file_id"),
         F.regexp_replace(name, _STAMPED_NAME, "").alias("file_name"),
-        F.when(name.rlike(_STAMPED_NAME), given_time).otherwise(modified).alias("received_at"),
+        F.ifnull(F.when(name.rlike(_STAMPED_NAME), given_time), modified).alias("received_at"),
         "content",
     )

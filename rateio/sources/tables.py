@@ -18,3 +18,9 @@ SCHEMAS = {
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `data_dir/name.parquet`, a file or a folder, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_mapping_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mapping workbooks, under the column names that all tables of files share."""
+    stored = read_table(spark, data_dir, "mapping_files")
+    return stored.withColumnsRenamed({"mapping_file_id": "file_id", "saved_at": "received_at"})

@@ -6,11 +6,14 @@ from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from rateio.conventions import MISSING_TEXTS
+from rateio.conventions import MAPPING_SHEET, MISSING_TEXTS
+from rateio.errors import NoSuchSheet
+from rateio.plans.concurrency import together
 from rateio.plans.scratch import materialize
 from rateio.plans.tasks import map_rows
-from rateio.sources import xlsx
+from rateio.sources import xls, xlsx
 
 _DECODED = (
     "file_id BIGINT, row_no BIGINT, cells ARRAY<STRING>,"
@@ -48,18 +51,36 @@ def decode_sheets(files: DataFrame, sheet: str | None = None) -> Sheets:
     )
 
 
+def legacy_sheet_rows(report_files: DataFrame, mapping_files: DataFrame) -> DataFrame:
+    """The sheet rows of those reports and mappings that are in the .xls format, whatever their names say.
+
+    `kind` tells the two apart. A file that gives no sheet has one row, with its `problem`.
+    """
+    def decode(files: DataFrame, kind: str, sheet: str | None) -> DataFrame:
+        sheets = decode_sheets(files.where(F.startswith("content", F.lit(xls.SIGNATURE))), sheet)
+        listed = sheets.rows.unionByName(sheets.failures().select("file_id", "problem"), allowMissingColumns=True)
+        return listed.select(F.lit(kind).alias("kind"), "*")
+
+    reports, mappings = together(
+        report_files.sparkSession,
+        lambda: decode(report_files, "report", None),
+        lambda: decode(mapping_files, "mapping", MAPPING_SHEET),
+    )
+    return reports.union(mappings)
+
+
 def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
     for file in files:
         rows, problem, detail = [], None, None
         try:
             # Read to the end first: a file that breaks off half-way must give no rows at all.
             rows = list(sheet_rows(file.content, sheet))
-        except xlsx.NoSuchSheet as error:
+        except NoSuchSheet as error:
             problem, detail = "no_sheet", str(error)
         except MemoryError:
             raise
         except Exception as error:
-            # Damaged bytes can surface as almost any error of the ZIP, deflate and XML layers.
+            # Damaged bytes can surface as almost any error of the layers below.
             problem, detail = "unreadable", f"{type(error).__name__}: {error}"
         yield file.file_id, None, None, file.file_name, file.received_at, file.digest, problem, detail
         for row_no, cells in rows:
@@ -67,10 +88,13 @@ def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
 
 
 def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
-    """The rows that are not blank, up to their last value, with None for missing cells."""
+    """The rows that are not blank, up to their last value, with None for missing cells. The bytes decide the format."""
     if not content:
         raise ValueError("the file is empty")
-    _, rows = xlsx.read_cells(content, sheet, number_text)
+    if content.startswith(xls.SIGNATURE):
+        rows = xls.read_cells(content, sheet, number_text)
+    else:
+        _, rows = xlsx.read_cells(content, sheet, number_text)
     for row_no, cells in rows:
         cells = [None if cell in MISSING_TEXTS else cell for cell in cells]
         while cells and cells[-1] is None:

@@ -8,16 +8,16 @@ import zipfile
 from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
+from rateio.errors import NoSuchSheet
+
+type Rows = Iterator[tuple[int, list[str | None]]]
+
 _ESCAPED = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 _PIECE_BYTES = 1 << 18
 _BOOLEANS = {"1": "True", "true": "True", "0": "False", "false": "False"}
 
 
-class NoSuchSheet(Exception):
-    """The workbook is readable but has no sheet of the name asked for."""
-
-
-def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str]) -> tuple[str, Iterator[tuple[int, list]]]:
+def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str]) -> tuple[str, Rows]:
     """The title and the rows (`row_no`, cells) of the named sheet, or of the first. `number` formats stored numbers."""
     package = zipfile.ZipFile(io.BytesIO(content))
     book = next(path for kind, path in _links(package, "").values() if kind == "officeDocument")
@@ -30,11 +30,9 @@ def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str])
         kind, path = links[next(value for key, value in listed.items() if key.endswith("}id"))]
         if kind == "worksheet":
             sheets[listed.get("name")] = path
-    if not sheets:
-        raise ValueError("the workbook lists no sheet")
-    title = next(iter(sheets)) if sheet is None else sheet
+    title = next(iter(sheets), None) if sheet is None else sheet
     if title not in sheets:
-        raise NoSuchSheet(f"there is no sheet named {title}")
+        raise NoSuchSheet(sheet)
 
     strings = [
         _text(item, namespace)
@@ -74,7 +72,7 @@ def _children(package: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
         yield from complete
 
 
-def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[str], str]) -> Iterator[tuple[int, list]]:
+def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[str], str]) -> Rows:
     decoders = {"n": number, "s": lambda stored: strings[int(stored)], "b": _BOOLEANS.get, "e": lambda stored: None}
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     row_no = -1
