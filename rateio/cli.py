@@ -63,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     add("resume", _resume, "tables", "output", "run-date", "waves", "stop-after")
     add("triage", _triage, "reports", "output")
     add("watch", _watch, "reports", "mapping", "output", "every")
-    add("query", _query, "tables", "output").add_argument("name", choices=all_queries(), metavar="NAME", help="%(choices)s")
+    add("query", _query, "tables", "output").add_argument(
+        "name", choices=all_queries(), metavar="NAME", help="%(choices)s"
+    )
     return parser
 
 
@@ -82,7 +84,9 @@ def _split_tables(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the ZIPs of the decoded reports that earlier runs on the same output have not finished."""
-    progress = split_in_waves(spark, options.tables, options.output, options.run_date, options.waves, options.stop_after)
+    progress = split_in_waves(
+        spark, options.tables, options.output, options.run_date, options.waves, options.stop_after
+    )
     _show_outcomes(progress)
 
 

@@ -81,14 +81,18 @@ class Inputs:
         wanted = ["report_id", *columns] if columns else RECORD_COLUMNS
         return materialize(self.reports.records().selectExpr(*wanted), "records")
 
+    def stored_assigned_records(self, *columns: str) -> DataFrame:
+        """The same as `stored_records`, with each record's `contract`."""
+        wanted = ["report_id", *columns] if columns else RECORD_COLUMNS
+        return materialize(self.assigned_records().selectExpr(*wanted, "contract"), "records")
+
     def ledger_records(self, *columns: str) -> DataFrame:
         """The given columns of the ledger's records, with report, branch and month but without contracts."""
         return ledger_of(self.stored_records(*columns), self.uploads)
 
     def ledger(self, *columns: str) -> DataFrame:
         """The given columns of the ledger's records, with report, branch, month and contract."""
-        records = self.assigned_records().selectExpr("report_id", "contract", *columns)
-        return ledger_of(materialize(records, "records"), self.uploads)
+        return ledger_of(self.stored_assigned_records(*columns), self.uploads)
 
     def ledger_totals(self) -> DataFrame:
         """The ledger summed by report and post, for jobs that need no single record."""

@@ -62,7 +62,9 @@ def _id_ranges(pending: DataFrame, count: int) -> list[str]:
         return []
     cuts = sorted(set(bounds))[:-1]
     return [
-        " AND ".join(["true" if low is None else f"report_id > {low}", "true" if high is None else f"report_id <= {high}"])
+        " AND ".join(
+            ["true" if low is None else f"report_id > {low}", "true" if high is None else f"report_id <= {high}"]
+        )
         for low, high in pairwise([None, *cuts, None])
     ]
 

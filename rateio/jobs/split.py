@@ -32,12 +32,11 @@ from rateio.sources.workbooks import decode_sheets
 class Export:
     """Everything that is decided before a file is written.
 
-    `records` have their contracts, `post_totals` and `contract_totals` sum them per report, `status` says which
-    reports can be exported, and `workbooks` has one row with names and totals for each workbook to write.
+    `records` have their contracts, `contract_totals` sums them per report, `status` says which reports can be
+    exported, and `workbooks` has one row with names and totals for each workbook to write.
     """
 
     records: DataFrame
-    post_totals: DataFrame
     contract_totals: DataFrame
     status: DataFrame
     workbooks: DataFrame
@@ -53,11 +52,10 @@ class Export:
     ) -> "Export":
         """Plan the export of `reports`. `settings` has a `benefit_month` and `include_unmapped` per `report_id`."""
         records = materialize(assign_contracts(reports.records(), lookup).drop("post_key"), "records")
-        posts = materialize(records.groupBy("report_id", "post", "contract").agg(*record_totals()), "post_totals")
-        contracts = summaries.contract_totals(posts)
+        contracts = materialize(records.groupBy("report_id", "contract").agg(*record_totals()), "contract_totals")
         status = summaries.report_status(reports.verdicts(), contracts, settings, sheet_records)
         named = exports.with_names(exports.with_settings(contracts, settings, run_date or datetime.date.today()))
-        return cls(records, posts, contracts, status, materialize(exports.exported(named, status), "workbooks"))
+        return cls(records, contracts, status, materialize(exports.exported(named, status), "workbooks"))
 
     @classmethod
     def from_tables(cls, inputs: Inputs, run_date: datetime.date | None = None) -> "Export":
@@ -74,12 +72,13 @@ class Export:
 
     def deliver(self, output: str) -> DataFrame:
         """Write the archives and the tables that go with them, and return the manifest."""
+        unmapped = summaries.post_totals(summaries.unmapped(self.records))
         manifest, *_ = together(
             self.records.sparkSession,
             lambda: publish(self.archives(output), f"{output}/manifest"),
             lambda: publish(self.status, f"{output}/status"),
             lambda: publish(summaries.contract_summary(self.contract_totals), f"{output}/summary"),
-            lambda: publish(summaries.unmapped_posts(self.post_totals), f"{output}/unmapped_posts"),
+            lambda: publish(summaries.list_posts(unmapped), f"{output}/unmapped_posts"),
         )
         return manifest
 

@@ -1,13 +1,14 @@
 """Recognising the name, tax ID, post and amount columns by what they hold, for reports whose header is no help.
 
-A cell is reduced to its shape: 'MARIA SILVA' to 'A A', 'R$ 1.234,56' to 'A$ 9.999,99'. Accepted reports teach how
-often each shape stands in each role, and a column's fit to a role is the expected number of its cells that belong there.
+A cell is reduced to its shape: 'NOME COMPLETO' to 'A A', 'R$ 1.234,56' to 'A$ 9.999,99'. Accepted reports teach how
+often each shape stands in each role. A column's fit to a role is the expected number of its cells that belong there.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import REQUIRED_FIELDS
+from rateio.operators.reports import RECORD_COLUMNS, clean_cells, pick_cells
 from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
@@ -49,6 +50,16 @@ def accuracy(predictions: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
+def rescue_records(sheet_rows: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The payments in rejected reports, read by their predicted columns.
+
+    Without a header there is no telling where the body starts or ends, so a payment is any row that has digits where
+    the tax ID should be and something where the amount should be.
+    """
+    rows = pick_cells(skew_join(sheet_rows, predictions.where("NOT is_accepted"), ["report_id"]), REQUIRED_FIELDS)
+    return clean_cells(rows).where("tax_id != '' AND amount_cell != ''").select(*RECORD_COLUMNS)
+
+
 def _shape(cell: str) -> Column:
     shape = F.regexp_replace(F.trim(cell), r"[\p{Lu}\p{M}]*+\p{Ll}[\p{L}\p{M}]*+", "a")
     return F.regexp_replace(F.regexp_replace(shape, r"[\p{L}\p{M}&&[^a]]++", "A"), r"\p{Nd}", "9")

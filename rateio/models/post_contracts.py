@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import UNMAPPED
-from rateio.plans.partitioning import skew_join
+from rateio.plans.partitioning import cluster_by, skew_join
 from rateio.plans.scratch import materialize
 
 # Runs of this many letters let a misspelled word still vote.
@@ -66,13 +66,15 @@ def _clues(keys: DataFrame) -> DataFrame:
     """One row per key and distinct clue. The empty clue is in every key and stands for the commonest contract."""
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> words[place] || ' ' || word)"
     runs = f"transform(regexp_extract_all(post_key, '(?=([A-Z]{{{_RUN_LENGTH}}}))', 1), run -> '~' || run)"
-    return keys.withColumn("words", F.expr("regexp_extract_all(post_key, '[A-Z0-9]+', 0)")).selectExpr(
-        *keys.columns, f"explode(array_distinct(concat(array(''), words, {pairs}, {runs}))) AS clue"
+    return (
+        cluster_by(keys, "post_key")
+        .withColumn("words", F.expr("regexp_extract_all(post_key, '[A-Z0-9]+', 0)"))
+        .selectExpr(*keys.columns, f"explode(array_distinct(concat(array(''), words, {pairs}, {runs}))) AS clue")
     )
 
 
 def _count_clues(labels: DataFrame) -> DataFrame:
-    """Per clue, its number of keys and its two commonest contracts: all that leaving out one key can bring to the top."""
+    """Per clue, its number of keys and its two commonest contracts. Leaving out one key cannot promote a third."""
     counts = _clues(labels).groupBy("clue", "known_contract").count()
     leading = (
         counts.withColumn("place", F.expr("row_number() OVER (PARTITION BY clue ORDER BY count DESC, known_contract)"))

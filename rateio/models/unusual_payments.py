@@ -71,5 +71,7 @@ def _surprise(described: DataFrame) -> DataFrame:
     alone = {f"{trait}_bits": F.expr(f"log2(n_all / sum(count) OVER (PARTITION BY {trait}))") for trait in TRAITS}
     reasons = ", ".join(f"struct({trait}_bits AS bits, '{trait}' AS trait)" for trait in TRAITS)
     return counts.withColumns(alone).selectExpr(
-        *TRAITS, f"(log2(n_all / count) + {' + '.join(alone)}) / 2 AS score", f"greatest({reasons}).trait AS main_reason"
+        *TRAITS,
+        f"(log2(n_all / count) + {' + '.join(alone)}) / 2 AS score",
+        f"greatest({reasons}).trait AS main_reason",
     )

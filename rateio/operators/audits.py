@@ -52,7 +52,7 @@ def audit_sample(ledger: DataFrame, one_in: int = 50, seed: int = 0) -> DataFram
     )
     order = ["ticket", "report_id", "row_no"]
     return (
-        running_total(shortlist, F.lit(1), "draw_no", keys=_PEERS, order=order, group_total="n_listed")
-        .where("IF(n_listed < n_draws, raise_error('Too few tickets passed; use another seed.'), draw_no <= n_draws)")
+        running_total(shortlist, F.lit(1), "draw_no", keys=_PEERS, order=order)
+        .where("IF(group_total < n_draws, raise_error('Too few tickets; use another seed.'), draw_no <= n_draws)")
         .select(*_PEERS, "draw_no", "stratum_size", "report_id", "row_no", "tax_id", "amount")
     )

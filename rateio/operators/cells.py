@@ -17,7 +17,10 @@ def key_spellings(record_rows: DataFrame) -> DataFrame:
 def tax_id_spellings(record_rows: DataFrame) -> DataFrame:
     """The tax ID behind every written form, and how many digits that form had."""
     return _counted(record_rows.selectExpr("tax_id_cell AS raw_text")).select(
-        "raw_text", clean_tax_id("raw_text").alias("tax_id"), F.length(digits("raw_text")).alias("n_digits"), "n_records"
+        "raw_text",
+        clean_tax_id("raw_text").alias("tax_id"),
+        F.length(digits("raw_text")).alias("n_digits"),
+        "n_records",
     )
 
 

@@ -74,7 +74,9 @@ def _candidates(shared: DataFrame) -> DataFrame:
     )
     rarest = skew_join(shared, levels, ["report_id", "size", "spread"])
     smaller = rarest.where(f"(1 + {MIN_SIMILARITY}) * n_as_wide >= 2 * {MIN_SIMILARITY} * size")
-    pairs = skew_join(smaller.selectExpr(*_PAYMENT, f"{_SIDE} AS a"), rarest.selectExpr(*_PAYMENT, f"{_SIDE} AS b"), _PAYMENT)
+    pairs = skew_join(
+        smaller.selectExpr(*_PAYMENT, f"{_SIDE} AS a"), rarest.selectExpr(*_PAYMENT, f"{_SIDE} AS b"), _PAYMENT
+    )
     return pairs.where(f"a < b AND a.size >= {MIN_SIMILARITY} * b.size").select("a", "b").distinct()
 
 
@@ -94,8 +96,12 @@ def _qualifying(candidates: DataFrame, shared: DataFrame) -> DataFrame:
 def _for_all_copies(pairs: DataFrame, reports: DataFrame) -> DataFrame:
     """Repeat each pair of originals for their copies. A large group of copies is written chunk by chunk."""
     for side in "ab":
-        copies = reports.selectExpr("original", "pmod(xxhash64(report_id), n_chunks) AS chunk", f"report_id AS of_{side}")
-        chunks = pairs.selectExpr("*", f"{side}.report_id AS original", f"explode(sequence(0, {side}.n_chunks - 1)) AS chunk")
+        copies = reports.selectExpr(
+            "original", "pmod(xxhash64(report_id), n_chunks) AS chunk", f"report_id AS of_{side}"
+        )
+        chunks = pairs.selectExpr(
+            "*", f"{side}.report_id AS original", f"explode(sequence(0, {side}.n_chunks - 1)) AS chunk"
+        )
         pairs = cluster_by(chunks, "original", "chunk").join(copies, ["original", "chunk"]).drop("original", "chunk")
     return pairs.where("a != b OR of_a < of_b").selectExpr(
         "least(of_a, of_b) AS report_id_a",

@@ -16,10 +16,9 @@ from rateio.conventions import (
 )
 from rateio.functions.months import month_after, month_label
 from rateio.functions.text import safe_name
-from rateio.operators.outline import with_block
-from rateio.plans.ordering import number_rows
 from rateio.plans.partitioning import cluster_by, skew_join
-from rateio.sinks.workbooks import WORKBOOK_KEY
+
+WORKBOOK_KEY = ["report_id", "contract"]
 
 
 def with_settings(contracts: DataFrame, settings: DataFrame, run_date: datetime.date) -> DataFrame:
@@ -73,7 +72,12 @@ def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
     name, tax_id, post, amount = (f"'{title}'" for title in EXPORT_TITLES.values())
     titles = texts(name, tax_id, post)
     headers = workbooks.selectExpr(
-        *WORKBOOK_KEY, "0 AS part", f"array_append({titles}, {amount}) AS texts", "archive_name", "entry_name", "sheet_title"
+        *WORKBOOK_KEY,
+        "0 AS part",
+        f"array_append({titles}, {amount}) AS texts",
+        "archive_name",
+        "entry_name",
+        "sheet_title",
     )
     records = skew_join(assigned, workbooks, WORKBOOK_KEY, "left_semi").selectExpr(
         *WORKBOOK_KEY, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
@@ -93,8 +97,3 @@ def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
         })
         .drop("part", "row_no")
     )
-
-
-def numbered_by_contract(assigned: DataFrame) -> DataFrame:
-    """Add `line_no`, from 1 in source order within each report and contract, of any size. Reads `assigned` twice."""
-    return number_rows(with_block(assigned), "line_no", keys=WORKBOOK_KEY, order=["row_no"], piece="block").drop("block")

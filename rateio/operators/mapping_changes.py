@@ -27,7 +27,9 @@ def contract_history(mappings: Mappings) -> DataFrame:
             "lead(version_no) OVER (PARTITION BY post_key ORDER BY version_no) = version_no + 1 AS stays_listed",
             "version_no - row_number() OVER (PARTITION BY post_key, contract ORDER BY version_no) AS run",
         )
-        .withColumn("ending", F.expr("CASE WHEN stays_listed THEN 'moved' WHEN replaced_at IS NOT NULL THEN 'dropped' END"))
+        .withColumn(
+            "ending", F.expr("CASE WHEN stays_listed THEN 'moved' WHEN replaced_at IS NOT NULL THEN 'dropped' END")
+        )
         .groupBy("post_key", "contract", "run")
         .agg(
             F.expr("min_by(mapping_id, version_no) AS from_mapping_id"),
@@ -135,7 +137,11 @@ def contract_families(default_lookups: DataFrame, current_id: int, ledger_totals
     families = (
         members.join(ledger_totals.groupBy("contract").agg(money_sum("total_amount", "amount")), "contract", "left")
         .groupBy("component")
-        .agg(F.expr("min(contract) AS family_name"), F.expr("count(*) AS family_size"), money_sum("amount", "family_amount"))
+        .agg(
+            F.expr("min(contract) AS family_name"),
+            F.expr("count(*) AS family_size"),
+            money_sum("amount", "family_amount"),
+        )
     )
     related = skew_join(members, families, ["component"])
     return related.select("contract", "family_name", "family_size", "is_current", "family_amount")

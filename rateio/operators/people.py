@@ -6,8 +6,8 @@ A placeholder ID can stand on a great many lines, so every window here runs afte
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateio.functions.money import TOTAL, money_sum
-from rateio.functions.tax_ids import is_placeholder
+from rateio.functions.money import TOTAL, combined_totals, money_sum, record_totals
+from rateio.functions.tax_ids import is_placeholder, tax_id_fault
 from rateio.functions.text import text_key
 from rateio.operators.ledger import with_latest_month, with_year
 from rateio.plans.components import link_to_hubs, with_components
@@ -15,6 +15,7 @@ from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 _BY_MONTH = "OVER (PARTITION BY tax_id ORDER BY benefit_month)"
+_NAMESAKES = ["branch_id", "name_key"]
 _CONTRACTS = "array_sort(collect_set(contract)) AS contracts"
 
 
@@ -47,7 +48,9 @@ def roster_changes(ledger: DataFrame) -> DataFrame:
     presence = (
         identified(ledger)
         .selectExpr(
-            "contract", "tax_id", "stack(2, benefit_month, true, add_months(benefit_month, 1), false) AS (benefit_month, is_own)"
+            "contract",
+            "tax_id",
+            "stack(2, benefit_month, true, add_months(benefit_month, 1), false) AS (benefit_month, is_own)",
         )
         .groupBy("contract", "benefit_month", "tax_id")
         .agg(F.expr("bool_or(is_own) AS is_on"), F.expr("bool_or(NOT is_own) AS was_on"))
@@ -122,19 +125,41 @@ def annual_statements(ledger: DataFrame) -> DataFrame:
     )
 
 
+def suggest_tax_ids(ledger: DataFrame) -> DataFrame:
+    """For each missing or invalid tax ID, the valid one that the same branch most often wrote for the same name."""
+    sightings = materialize(_sightings(ledger).withColumn("reason", tax_id_fault("tax_id")), "sightings")
+    named = sightings.where("name_key != ''")
+    valid = named.where("reason IS NULL").groupBy(*_NAMESAKES).agg(
+        F.expr("min(struct(-n_records, tax_id)).tax_id AS suggested_tax_id"), F.expr("count(*) AS n_candidates")
+    )
+    return skew_join(named.where("reason IS NOT NULL"), valid, _NAMESAKES, "left").selectExpr(
+        *_NAMESAKES,
+        "tax_id",
+        "reason",
+        "n_records",
+        "total_amount",
+        "suggested_tax_id",
+        "coalesce(n_candidates, 0) AS n_candidates",
+    )
+
+
 def resolve_employees(ledger: DataFrame) -> DataFrame:
     """Group the tax IDs that are chained together by appearing under one name in one branch."""
-    sightings = materialize(
-        identified(ledger)
-        .where(~is_placeholder("tax_id"))
-        .groupBy("tax_id", "branch_id", "name")
-        .agg(F.expr("count(*) AS n_records"))
-        .withColumn("name", text_key("name")),
-        "sightings",
-    )
-    links = link_to_hubs(sightings.where("name != ''"), "tax_id", ["branch_id", "name"])
+    sightings = materialize(_sightings(identified(ledger).where(~is_placeholder("tax_id"))), "sightings")
+    links = link_to_hubs(sightings.where("name_key != ''"), "tax_id", _NAMESAKES)
     people = with_components(sightings.groupBy("tax_id").agg(F.expr("sum(n_records) AS n_records")), "tax_id", links)
     groups = people.groupBy("component").agg(
         F.expr("min(struct(-n_records, tax_id)).tax_id AS main_tax_id"), F.expr("count(*) AS group_size")
     )
     return skew_join(people, groups, ["component"]).select("tax_id", "main_tax_id", "group_size", "n_records")
+
+
+def _sightings(ledger: DataFrame) -> DataFrame:
+    """The totals per branch, name key and tax ID. A name recurs every month, so its spellings are summed first."""
+    return (
+        ledger.groupBy("branch_id", "name", "tax_id")
+        .agg(*record_totals())
+        .withColumn("name_key", text_key("name"))
+        .groupBy(*_NAMESAKES, "tax_id")
+        .agg(*combined_totals())
+    )

@@ -69,12 +69,7 @@ class Reports:
 
     def classified(self) -> DataFrame:
         """Every sheet row with its `kind`, its report's outline, and the uncleaned `<field>_cell` of each field."""
-        return (
-            with_block(self.sheet_rows)
-            .join(self.outline, BLOCK_KEY)
-            .selectExpr("*", *(f"coalesce(get(cells, {field}_idx), '') AS {field}_cell" for field in FIELDS))
-            .withColumn("kind", _row_kind())
-        )
+        return pick_cells(with_block(self.sheet_rows).join(self.outline, BLOCK_KEY)).withColumn("kind", _row_kind())
 
     def record_rows(self) -> DataFrame:
         """The classified rows that are employees' lines."""
@@ -104,9 +99,14 @@ class Reports:
         )
 
 
-def clean_cells(classified: DataFrame) -> DataFrame:
-    """Add the cleaned `name`, `tax_id`, `post` and `amount` to classified rows."""
-    return classified.withColumns({
+def pick_cells(rows: DataFrame, fields: tuple[str, ...] = FIELDS) -> DataFrame:
+    """Add each field's `<field>_cell`, found in `cells` at `<field>_idx`; '' where it is missing."""
+    return rows.selectExpr("*", *(f"coalesce(get(cells, {field}_idx), '') AS {field}_cell" for field in fields))
+
+
+def clean_cells(rows: DataFrame) -> DataFrame:
+    """Add `name`, `tax_id`, `post` and `amount`, cleaned from the picked cells."""
+    return rows.withColumns({
         "name": trimmed("name_cell"),
         "tax_id": clean_tax_id("tax_id_cell"),
         "post": trimmed("post_cell"),

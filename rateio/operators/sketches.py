@@ -25,7 +25,9 @@ def estimate_people(sketches: DataFrame) -> DataFrame:
     return (
         sketches.withColumn("time_span", F.expr("explode(array(date_format(benefit_month, 'yyyy'), 'all'))"))
         .groupBy("contract", "time_span")
-        .agg(F.expr("sum(n_records) AS n_records"), F.expr("hll_sketch_estimate(hll_union_agg(people)) AS approx_people"))
+        .agg(
+            F.expr("sum(n_records) AS n_records"), F.expr("hll_sketch_estimate(hll_union_agg(people)) AS approx_people")
+        )
     )
 
 
@@ -39,11 +41,16 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
     shares = ", ".join(str(percent / 100) for percent in PERCENTILES)
     estimates = (
         amounts.groupBy(*year)
-        .agg(F.expr("count(*) AS n_records"), F.expr(f"percentile_approx(rounded, array({shares}), {_RANK_ACCURACY}) AS found"))
+        .agg(
+            F.expr("count(*) AS n_records"),
+            F.expr(f"percentile_approx(rounded, array({shares}), {_RANK_ACCURACY}) AS found"),
+        )
         .selectExpr(*year, "n_records", "posexplode(found) AS (place, rounded)")
     )
     return (
         estimates.join(amounts.distinct(), [*year, "rounded"])
         .groupBy(*year, "n_records")
-        .agg(*(F.expr(f"min(IF(place = {place}, amount, NULL)) AS p{percent}") for place, percent in enumerate(PERCENTILES)))
+        .agg(*(
+            F.expr(f"min(IF(place = {place}, amount, NULL)) AS p{percent}") for place, percent in enumerate(PERCENTILES)
+        ))
     )

@@ -26,7 +26,10 @@ def contract_totals(assigned_totals: DataFrame) -> DataFrame:
 
 
 def contract_summary(totals: DataFrame) -> DataFrame:
-    """Contract totals for display: numbered in code-point order within each report, with the amount as text."""
+    """Contract totals for display: numbered in code-point order within each report, with the amount as text.
+
+    The window sees one row per contract, so its size follows the mapping and not the length of the report.
+    """
     return totals.select(
         "report_id",
         "contract",
@@ -42,10 +45,9 @@ def unmapped(assigned: DataFrame) -> DataFrame:
     return assigned.where(f"contract = '{UNMAPPED}'")
 
 
-def unmapped_posts(assigned_totals: DataFrame) -> DataFrame:
-    """Each report's posts without a contract, by spelling and numbered in code-point order."""
-    posts = unmapped(assigned_totals).drop("post_key", "contract")
-    return number_rows(posts, "sort_no", keys=["report_id"], order=["post"]).selectExpr(
+def list_posts(totals: DataFrame) -> DataFrame:
+    """Post totals for display: numbered in code-point order within each report, however many spellings it has."""
+    return number_rows(totals, "sort_no", keys=["report_id"], order=["post"]).selectExpr(
         "report_id", "post", "CAST(sort_no AS INT) AS sort_no", "n_records", "total_amount"
     )
 

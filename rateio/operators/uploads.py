@@ -27,7 +27,7 @@ def with_benefit_month(log: DataFrame) -> DataFrame:
 
 def distinct_uploads(log: DataFrame) -> DataFrame:
     """One row per upload, with its `benefit_month`. Log rows with one `report_id` are copies of each other."""
-    return with_benefit_month(log.dropDuplicates(["report_id"]))
+    return with_benefit_month(log.drop("file_name").dropDuplicates(["report_id"]))
 
 
 def with_records(uploads: DataFrame, lines: DataFrame) -> DataFrame:
@@ -86,7 +86,9 @@ def uncovered_months(uploads: DataFrame, records: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "posexplode(sequence(benefit_month, silent_until, INTERVAL 1 MONTH)) AS (n_later, month)")
         .where("n_later > 0 OR NOT is_covered")
-        .selectExpr("branch_id", "month AS benefit_month", "IF(n_later = 0, n_uploads, 0) AS n_uploads", "last_covered_month")
+        .selectExpr(
+            "branch_id", "month AS benefit_month", "IF(n_later = 0, n_uploads, 0) AS n_uploads", "last_covered_month"
+        )
     )
 
 
@@ -127,7 +129,9 @@ def resubmission_changes(records: DataFrame, uploads: DataFrame) -> DataFrame:
             "later AS report_id",
             "tax_id",
             "previous AS previous_report_id",
-            "CASE WHEN old_records = 0 THEN 'added' WHEN new_records = 0 THEN 'removed' ELSE 'changed' END AS change_kind",
+            """CASE WHEN old_records = 0 THEN 'added'
+                    WHEN new_records = 0 THEN 'removed'
+                    ELSE 'changed' END AS change_kind""",
             "old_records",
             "new_records",
             "old_amount",
@@ -138,6 +142,5 @@ def resubmission_changes(records: DataFrame, uploads: DataFrame) -> DataFrame:
 
 def _with_previous(uploads: DataFrame, value: str, keys: list[str]) -> DataFrame:
     """The uploads that have a predecessor in their group, with its `value` as `previous`."""
-    by_day = uploads.withColumn("upload_day", F.to_date("uploaded_at"))
-    order = ["uploaded_at", "report_id"]
-    return previous_value(by_day, value, "previous", keys=keys, piece="upload_day", order=order).where("previous IS NOT NULL")
+    series = previous_value(uploads, value, "previous", keys=keys, order=["uploaded_at", "report_id"])
+    return series.where("previous IS NOT NULL")

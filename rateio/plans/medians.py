@@ -13,7 +13,7 @@ def lower_medians(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
     """
     counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS n_equal"))
     return (
-        running_total(counts, "n_equal", "n_up_to", keys=keys, order=[value], group_total="n_values")
-        .where("(n_values + 1) DIV 2 BETWEEN n_up_to - n_equal + 1 AND n_up_to")
-        .selectExpr(*keys, "n_values", f"{value} AS median")
+        running_total(counts, "n_equal", "n_up_to", keys=keys, order=[value])
+        .where("(group_total + 1) DIV 2 BETWEEN n_up_to - n_equal + 1 AND n_up_to")
+        .selectExpr(*keys, "group_total AS n_values", f"{value} AS median")
     )

@@ -2,6 +2,9 @@
 
 A plain window sends a whole group to a single task. Here a group is cut into ordered pieces, the window runs within
 each piece, and a second window over one summary row per piece carries the result across the cuts.
+
+Where a function takes a `piece`, that is a non-null column which never decreases along the order, and the rows are
+read twice. Otherwise the pieces are the partitions of a range shuffle. Keys are never null.
 """
 
 from collections.abc import Sequence
@@ -11,59 +14,58 @@ from pyspark.sql import functions as F
 
 from rateio.plans.scratch import materialize
 
-Order = Sequence[Column | str]
+type Order = Sequence[Column | str]
 
+_RANGE = "_range"
 
-def previous_value(rows: DataFrame, value: str, name: str, *, keys: list[str], piece: str, order: list[str]) -> DataFrame:
-    """Add `name`: the nearest non-null `value` in an earlier row of the same group.
 
-    `piece` is a non-null column that never decreases along `order`. `rows` is read twice.
-    """
-    last_in_piece = F.expr(f"max_by({value}, IF({value} IS NULL, NULL, struct({', '.join(order)}))) AS _last")
+def previous_value(
+    rows: DataFrame, value: str, name: str, *, keys: list[str], order: list[str], piece: str | None = None
+) -> DataFrame:
+    """Add `name`: the nearest non-null `value` in an earlier row of the same group."""
+    if piece is None:
+        rows, piece = _in_ranges(rows, keys, order), _RANGE
     carried = (
         rows.groupBy(*keys, piece)
-        .agg(last_in_piece)
+        .agg(F.expr(f"max_by({value}, ({', '.join(order)})) FILTER (WHERE {value} IS NOT NULL) AS _last"))
         .withColumn("_carried", F.last("_last", ignorenulls=True).over(_earlier_rows(keys, [piece])))
-        .drop("_last")
+        .where("_carried IS NOT NULL")
     )
     within_piece = F.last(value, ignorenulls=True).over(_earlier_rows([*keys, piece], order))
-    return rows.join(carried, [*keys, piece]).withColumn(name, F.coalesce(within_piece, "_carried")).drop("_carried")
-
-
-def running_total(
-    rows: DataFrame,
-    weight: Column | str,
-    name: str,
-    *,
-    keys: list[str],
-    order: Order,
-    piece: str | None = None,
-    group_total: str | None = None,
-) -> DataFrame:
-    """Add `name`, the sum of `weight` over this row and the earlier rows of its group, and optionally the whole sum.
+    return (
+        rows.join(carried, [*keys, piece], "left")
+        .withColumn(name, F.ifnull(within_piece, "_carried"))
+        .drop(_RANGE, "_last", "_carried")
+    )
 
-    `piece` is a non-null column that never decreases along `order`; with it, `rows` is read twice. Without it, the
-    pieces are the partitions of a range shuffle, stored so that both windows see the same cuts.
-    """
-    if piece is None:
-        piece = "_range"
-        rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(piece, F.spark_partition_id()), "ranges")
-
-    across_pieces = {"_offset": F.sum("_weight").over(_earlier_rows(keys, [piece]))}
-    if group_total:
-        across_pieces[group_total] = F.sum("_weight").over(Window.partitionBy(*keys))
-    offsets = rows.groupBy(*keys, piece).agg(F.sum(weight).alias("_weight")).withColumns(across_pieces)
-    so_far = Window.partitionBy(*keys, piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+
+def running_total(rows: DataFrame, weight: Column | str, name: str, *, keys: list[str], order: Order) -> DataFrame:
+    """Add `name`, the sum of `weight` over this row and the earlier rows of its group, and the whole `group_total`."""
+    ranged = _in_ranges(rows, keys, order)
+    so_far = Window.partitionBy(*keys, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        rows.join(offsets, [*keys, piece])
-        .withColumn(name, F.sum(weight).over(so_far) + F.expr("coalesce(_offset, 0)"))
-        .drop("_range", "_weight", "_offset")
+        ranged.join(piece_offsets(ranged, weight, keys=keys, piece=_RANGE), [*keys, _RANGE])
+        .withColumn(name, F.sum(weight).over(so_far) + F.expr("coalesce(offset, 0)"))
+        .drop(_RANGE, "offset")
+    )
+
+
+def number_rows(rows: DataFrame, name: str, *, keys: list[str], order: Order) -> DataFrame:
+    """Add `name`: the row's position in its group, from 1."""
+    return running_total(rows, F.lit(1), name, keys=keys, order=order).drop("group_total")
+
+
+def piece_offsets(rows: DataFrame, weight: Column | str, *, keys: list[str], piece: str) -> DataFrame:
+    """Per piece, the sum of `weight` over the pieces before it (`offset`, null for the first) and `group_total`."""
+    return rows.groupBy(*keys, piece).agg(
+        F.sum(F.sum(weight)).over(_earlier_rows(keys, [piece])).alias("offset"),
+        F.sum(F.sum(weight)).over(Window.partitionBy(*keys)).alias("group_total"),
     )
 
 
-def number_rows(rows: DataFrame, name: str, *, keys: list[str], order: Order, piece: str | None = None) -> DataFrame:
-    """Add `name`: the row's position in its group, from 1. See `running_total` for `piece`."""
-    return running_total(rows, F.lit(1), name, keys=keys, order=order, piece=piece)
+def _in_ranges(rows: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """The rows with the number of their range, stored so that both windows see the same cuts."""
+    return materialize(rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id()), "ranges")
 
 
 def _earlier_rows(keys: list[str], order: Order) -> WindowSpec:

@@ -23,7 +23,7 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "in
 
 
 def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by `keys` ahead of file work, whose cost per byte is too high for partitions to be merged by size."""
+    """Shuffle by `keys` ahead of work whose cost per byte is too high for partitions to be merged by size."""
     spark = rows.sparkSession
     partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(partitions, *keys)

@@ -26,7 +26,7 @@ def lasting_scratch_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the scratch tables made within the block when it ends, so that a long-running job does not pile them up."""
+    """Remove the scratch tables made within the block when it ends, so that a long job does not pile them up."""
     path = scratch_path(spark, "scope")
     token = _scope_folder.set(path)
     try:

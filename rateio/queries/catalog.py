@@ -20,7 +20,9 @@ from rateio.queries import (
     validation,
 )
 
-_MODULES = (files, exports, parsing, summaries, mapping, validation, uploads, people, spend, posts, streams, predictions)
+_MODULES = (
+    files, exports, parsing, summaries, mapping, validation, uploads, people, spend, posts, streams, predictions
+)
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -8,7 +8,6 @@ from rateio.jobs.inputs import Inputs
 from rateio.jobs.resume import split_in_waves
 from rateio.jobs.split import Export, split_tables
 from rateio.operators import exports
-from rateio.plans.scratch import materialize
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
 from rateio.sinks.contract_table import read_by_contract, write_by_contract
@@ -59,7 +58,5 @@ def resume_split_reports(
 def split_by_contract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all records as the table `by_contract`, with a folder per contract, and return it as read back."""
     path = f"{output_folder(spark, output)}/by_contract"
-    records = materialize(Inputs(spark, data_dir).assigned_records().drop("post_key"), "records")
-    columns = ["report_id", "row_no", "contract", "line_no", "name", "tax_id", "post", "amount"]
-    write_by_contract(exports.numbered_by_contract(records).select(*columns), path)
+    write_by_contract(Inputs(spark, data_dir).stored_assigned_records(), path)
     return read_by_contract(spark, path)

@@ -29,7 +29,9 @@ def scan_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_mapping_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lookup in every usable mapping workbook."""
-    return intake.load_mapping_folder(spark, _as_folder(read_mapping_files(spark, data_dir)), output_folder(spark, output))
+    return intake.load_mapping_folder(
+        spark, _as_folder(read_mapping_files(spark, data_dir)), output_folder(spark, output)
+    )
 
 
 def triage_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

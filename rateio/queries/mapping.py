@@ -17,7 +17,9 @@ def scan_mapping_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_mapping(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lookup of every version whose header is valid, with one contract per post. Writes the table `lookups`."""
-    return publish(mapping.build_lookups(scan_mapping_sheet(spark, data_dir)), f"{output_folder(spark, output)}/lookups")
+    return publish(
+        mapping.build_lookups(scan_mapping_sheet(spark, data_dir)), f"{output_folder(spark, output)}/lookups"
+    )
 
 
 def mapping_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +67,6 @@ def contract_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contracts traced through renames and handovers of posts, with the total cost of each family."""
     inputs = Inputs(spark, data_dir)
     ledger_totals = inputs.ledger_totals()
-    return mapping_changes.contract_families(inputs.mappings.default_lookups(), inputs.current_mapping_id, ledger_totals)
+    return mapping_changes.contract_families(
+        inputs.mappings.default_lookups(), inputs.current_mapping_id, ledger_totals
+    )

@@ -36,7 +36,12 @@ def annual_statements(spark: SparkSession, data_dir: str, output: str | None = N
 
 def resolve_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of mistyped and borrowed tax IDs that may belong to one employee."""
-    return people.resolve_employees(Inputs(spark, data_dir).ledger_records("name", "tax_id"))
+    return people.resolve_employees(Inputs(spark, data_dir).ledger_records("name", "tax_id", "amount"))
+
+
+def suggest_tax_id_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely right tax ID of each employee whose own is missing or invalid, from the branch's other months."""
+    return people.suggest_tax_ids(Inputs(spark, data_dir).ledger_records("name", "tax_id", "amount"))
 
 
 def approx_people_per_contract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -58,6 +58,13 @@ def infer_column_roles(spark: SparkSession, data_dir: str, output: str | None =
     return roles
 
 
+def rescue_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The employees of reports whose header was rejected, read by the inferred columns, for a clerk to confirm."""
+    reports = Inputs(spark, data_dir).reports
+    roles = materialize(column_roles.infer_roles(reports.sheet_rows, reports.layouts()), "column_roles")
+    return column_roles.rescue_records(reports.sheet_rows, roles)
+
+
 def score_unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's records ranked by how unusual their amount, post and history are together."""
     ledger = Inputs(spark, data_dir).ledger("row_no", "tax_id", "post", "post_key", "amount")

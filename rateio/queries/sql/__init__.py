@@ -48,5 +48,7 @@ def _unicode_tables() -> dict[str, str]:
     }
     return {
         ":white_space": f"concat({', '.join(f'chr({ord(space)})' for space in filter(str.isspace, characters))})",
-        ":ascii_folds": ", ".join(f"({quoted(character)}, {quoted(fold)})" for character, fold in folds.items() if fold),
+        ":ascii_folds": ", ".join(
+            f"({quoted(character)}, {quoted(fold)})" for character, fold in folds.items() if fold
+        ),
     }

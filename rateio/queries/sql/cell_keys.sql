@@ -6,7 +6,8 @@ WITH texts AS (
     SELECT trim(text, :white_space) AS spelling FROM texts
     UNION SELECT trim(text[strpos(text, ':') + 1:], :white_space) FROM texts
 ), letters AS (
-    SELECT spelling, unnest(string_split(spelling, '')) AS letter, generate_subscripts(string_split(spelling, ''), 1) AS place
+    SELECT spelling, unnest(string_split(spelling, '')) AS letter,
+           generate_subscripts(string_split(spelling, ''), 1) AS place
     FROM spellings
 ), folded AS (
     SELECT spelling, string_agg(if(unicode(letter) < 128, letter, coalesce(fold, '')), '' ORDER BY place) AS text

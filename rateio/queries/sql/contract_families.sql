@@ -1,7 +1,8 @@
 -- The contracts connected by a shared post, by transitive closure.
 -- uses: ledger, usable_defaults
 WITH RECURSIVE holdings AS MATERIALIZED (
-    SELECT DISTINCT post_key, contract FROM load_mapping JOIN usable_defaults USING (mapping_id) WHERE contract != 'SEM_CONTRATO'
+    SELECT DISTINCT post_key, contract FROM load_mapping JOIN usable_defaults USING (mapping_id)
+    WHERE contract != 'SEM_CONTRATO'
 ), reach(origin, reached) AS (
     SELECT contract, contract FROM holdings
     UNION SELECT origin, b.contract FROM reach JOIN holdings a ON a.contract = reached JOIN holdings b USING (post_key)

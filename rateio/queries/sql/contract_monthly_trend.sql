@@ -1,7 +1,8 @@
 -- Each contract's cost in every month of its life.
 -- uses: ledger
 WITH calendar AS (
-    SELECT contract, unnest(generate_series(min(benefit_month), max(benefit_month), INTERVAL 1 MONTH))::DATE AS benefit_month
+    SELECT contract, unnest(generate_series(min(benefit_month), max(benefit_month), INTERVAL 1 MONTH))::DATE
+        AS benefit_month
     FROM ledger GROUP BY contract
 ), months AS (
     SELECT contract, benefit_month, count(amount) AS n_records, coalesce(sum(amount), 0) AS total_amount

@@ -6,7 +6,8 @@ WITH totals AS (
            (millionths + 4999 + millionths // 10000 % 2) // 10000 AS cents
     FROM assigned_records GROUP BY report_id, contract
 )
-SELECT report_id, contract, row_number() OVER (PARTITION BY report_id ORDER BY contract) AS sort_no, n_records, total_amount,
+SELECT report_id, contract, row_number() OVER (PARTITION BY report_id ORDER BY contract) AS sort_no, n_records,
+       total_amount,
        'R$ ' || if(total_amount < 0, '-', '') || replace(format('{:,}', cents // 100), ',', '.')
              || ',' || lpad((cents % 100)::VARCHAR, 2, '0') AS total_text
 FROM totals

@@ -10,6 +10,7 @@ SELECT tax_id,
             WHEN NOT regexp_full_match(tax_id, '[0-9]{11}') THEN 'shape'
             WHEN list_unique(d) = 1 THEN 'repeated_digit'
             WHEN 10 * list_sum([d[i] * (11 - i) FOR i IN range(1, 10)]) % 11 % 10 != d[10]
-              OR 10 * list_sum([d[i] * (12 - i) FOR i IN range(1, 11)]) % 11 % 10 != d[11] THEN 'check_digit' END AS reason,
+              OR 10 * list_sum([d[i] * (12 - i) FOR i IN range(1, 11)]) % 11 % 10 != d[11] THEN 'check_digit' END
+                  AS reason,
        n_records, n_reports, total_amount
 FROM ids WHERE reason IS NOT NULL

@@ -9,4 +9,5 @@ SELECT report_id, contract, row_number() OVER (PARTITION BY report_id, contract
        if(shows_post, [name, tax_id, post], [name, tax_id]), amount
 FROM books JOIN assigned_records USING (report_id, contract)
 UNION ALL
-SELECT report_id, contract, n_records + 1, false, if(shows_post, ['', '', 'TOTAL'], ['', 'TOTAL']), total_amount FROM books
+SELECT report_id, contract, n_records + 1, false, if(shows_post, ['', '', 'TOTAL'], ['', 'TOTAL']), total_amount
+FROM books

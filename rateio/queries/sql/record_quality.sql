@@ -6,5 +6,6 @@ SELECT report_id, count(*) AS n_records, count(*) FILTER (name = '') AS n_no_nam
        count(*) FILTER (is_leftover) AS n_leftovers,
        count(*) FILTER ('' NOT IN (name, tax_id, post) AND stated_amount >= 0 AND NOT is_leftover) AS n_clean
 FROM sheet_lines
-JOIN (SELECT spelling AS name, text_key = 'NOME' OR text_key LIKE 'SUBTOTAL%' AS is_leftover FROM cell_keys) USING (name)
+JOIN (SELECT spelling AS name, text_key = 'NOME' OR text_key LIKE 'SUBTOTAL%' AS is_leftover FROM cell_keys)
+USING (name)
 WHERE kind = 'record' GROUP BY report_id

@@ -13,5 +13,6 @@ WITH used AS (
     LEFT JOIN assigned_records r USING (report_id) LEFT JOIN load_mapping l USING (mapping_id, post_key)
     GROUP BY report_id
 )
-SELECT report_id, mapping_id AS used_mapping_id, n_records IS NOT NULL AS mapping_ok, n_records, n_contracts, n_unmapped, n_changed
+SELECT report_id, mapping_id AS used_mapping_id, n_records IS NOT NULL AS mapping_ok, n_records, n_contracts,
+       n_unmapped, n_changed
 FROM used LEFT JOIN figures USING (report_id)

@@ -3,7 +3,8 @@
 WITH figures AS (
     SELECT report_id, count(row_no) AS n_records, count(*) FILTER (is_withheld) AS n_withheld,
            coalesce(sum(amount) FILTER (is_withheld), 0) AS withheld_amount
-    FROM (SELECT report_id FROM report_rows UNION SELECT report_id FROM uploads) LEFT JOIN export_records USING (report_id)
+    FROM (SELECT report_id FROM report_rows UNION SELECT report_id FROM uploads) LEFT JOIN export_records
+    USING (report_id)
     GROUP BY report_id
 ), oversized AS (
     SELECT DISTINCT report_id, true AS is_oversized

@@ -9,9 +9,12 @@ WITH old_lookup AS (
 ), earlier AS (
     SELECT report_id, was AS contract, count(*) FILTER (was != becomes) AS lost FROM moves GROUP BY ALL
 ), later AS (
-    SELECT report_id, becomes AS contract, count(*) FILTER (was != becomes) AS gained, count(*) AS held, sum(amount) AS money
+    SELECT report_id, becomes AS contract, count(*) FILTER (was != becomes) AS gained, count(*) AS held,
+           sum(amount) AS money
     FROM moves GROUP BY ALL
 )
-SELECT report_id, contract, CASE WHEN lost IS NULL THEN 'created' WHEN gained IS NULL THEN 'removed' ELSE 'rewritten' END AS outcome,
-       coalesce(gained, 0) AS n_in, coalesce(lost, 0) AS n_out, coalesce(held, 0) AS n_records, coalesce(money, 0) AS total_amount
+SELECT report_id, contract, CASE WHEN lost IS NULL THEN 'created' WHEN gained IS NULL THEN 'removed'
+                                 ELSE 'rewritten' END AS outcome,
+       coalesce(gained, 0) AS n_in, coalesce(lost, 0) AS n_out, coalesce(held, 0) AS n_records,
+       coalesce(money, 0) AS total_amount
 FROM earlier FULL JOIN later USING (report_id, contract) WHERE gained > 0 OR lost > 0

@@ -6,7 +6,8 @@ WITH RECURSIVE sightings AS (
 ), people AS (
     SELECT tax_id, sum(n)::BIGINT AS n FROM sightings GROUP BY tax_id
 ), links AS MATERIALIZED (
-    SELECT a.tax_id AS one, b.tax_id AS other FROM sightings a JOIN sightings b USING (branch_id, name_key) WHERE name_key != ''
+    SELECT a.tax_id AS one, b.tax_id AS other FROM sightings a JOIN sightings b USING (branch_id, name_key)
+    WHERE name_key != ''
 ), reach(origin, reached) AS (
     SELECT tax_id, tax_id FROM people UNION SELECT origin, other FROM reach JOIN links ON one = reached
 )

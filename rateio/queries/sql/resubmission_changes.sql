@@ -1,7 +1,8 @@
 -- Per tax ID, the differences between a report and the one that it replaces.
 -- uses: parse_reports, uploads
 WITH pairs AS (
-    SELECT report_id, lag(report_id) OVER (PARTITION BY branch_id, benefit_month ORDER BY uploaded_at, report_id) AS previous_report_id
+    SELECT report_id, lag(report_id) OVER (PARTITION BY branch_id, benefit_month ORDER BY uploaded_at, report_id)
+        AS previous_report_id
     FROM uploads SEMI JOIN parse_reports USING (report_id) QUALIFY previous_report_id IS NOT NULL
 ), people AS (
     SELECT report_id AS source, tax_id, count(*) AS n, sum(amount) AS money FROM parse_reports GROUP BY ALL

@@ -43,5 +43,7 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str, output: str | Non
 def stream_mapping_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The totals per contract, restated whenever a new version of the default mapping is published."""
     inputs = Inputs(spark, data_dir)
-    job = MappingUpdateStream(spark, output_folder(spark, output), inputs.reports.records(), inputs.table("mapping_rows"))
+    job = MappingUpdateStream(
+        spark, output_folder(spark, output), inputs.reports.records(), inputs.table("mapping_rows")
+    )
     return replay_rows(job, inputs.table("mapping_versions"), ["mapping_id"])

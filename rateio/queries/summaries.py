@@ -34,7 +34,7 @@ def list_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmapped_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's posts that have no contract, as they are spelled there, so that the mapping can be completed."""
-    return summaries.unmapped_posts(Inputs(spark, data_dir).assigned_totals())
+    return summaries.list_posts(summaries.unmapped(Inputs(spark, data_dir).assigned_totals()))
 
 
 def report_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rateio.jobs.inputs import Inputs
 from rateio.jobs.ledger import StoredLedger
 from rateio.operators import uploads
-from rateio.plans.scratch import materialize
 from rateio.queries import output_folder
 
 
@@ -42,10 +41,10 @@ def resubmission_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_ledger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the upload log into the table `ledger`, where a resubmitted report replaces the earlier one, and return it.
 
-    The log is delivered in two halves that ignore time, so that corrections come both before and after what they correct.
+    The log is delivered in two halves that ignore time, so a correction can come before or after what it corrects.
     """
     inputs = Inputs(spark, data_dir)
-    assigned = materialize(inputs.assigned_records().drop("post_key"), "records")
+    assigned = inputs.stored_assigned_records()
     ledger = StoredLedger(spark, f"{output_folder(spark, output)}/ledger")
     log, in_first_half = inputs.table("report_uploads"), F.expr("xxhash64(report_id) < 0")
     for delivery in (log.where(in_first_half), log.where(~in_first_half)):

@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 
 from rateio import storage
 from rateio.functions.money import TOTAL
+from rateio.operators.exports import WORKBOOK_KEY
 from rateio.plans.partitioning import cluster_by
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
 from rateio.sources.xlsx import read_cells
 
-WORKBOOK_KEY = ["report_id", "contract"]
-
 # Column widths in characters, by the number of columns.
 _WIDTHS = {3: [44, 15, 18], 4: [44, 15, 44, 18]}
 _FILE_NAME_BYTES = 240

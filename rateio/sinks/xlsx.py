@@ -45,7 +45,8 @@ _FIXED_PARTS = {
         f"<numFmt numFmtId='164' formatCode='{AMOUNT_FORMAT}'/><numFmt numFmtId='165' formatCode='{TOTAL_FORMAT}'/>"
         '</numFmts><fonts count="2"><font><sz val="11"/><name val="Calibri"/></font>'
         '<font><b/><sz val="11"/><name val="Calibri"/></font></fonts>'
-        '<fills count="3"><fill><patternFill patternType="none"/></fill><fill><patternFill patternType="gray125"/></fill>'
+        '<fills count="3"><fill><patternFill patternType="none"/></fill>'
+        '<fill><patternFill patternType="gray125"/></fill>'
         '<fill><patternFill patternType="solid"><fgColor rgb="FFE7E6E6"/></patternFill></fill></fills>'
         '<borders count="1"><border/></borders><cellStyleXfs count="1"><xf/></cellStyleXfs>'
         f'<cellXfs count="{len(_STYLES)}">'
@@ -78,7 +79,8 @@ def with_markup(lines: DataFrame, max_texts: int) -> DataFrame:
         return f"""concat('<c r="', chr(ascii('A') + {place}), sheet_row, '" s="', {style}, '"', {content})"""
 
     def inline(text: str) -> str:
-        return f"""IF({text} = '', '/>', concat(' t="inlineStr"><is><t xml:space="preserve">', {text}, '</t></is></c>'))"""
+        content = f"""concat(' t="inlineStr"><is><t xml:space="preserve">', {text}, '</t></is></c>')"""
+        return f"IF({text} = '', '/>', {content})"
 
     texts = {f"text_{place}": xml_text(F.expr(f"get(texts, {place})")) for place in range(max_texts)}
     cells = [cell(place, "text", "label", inline(text)) for place, text in enumerate(texts)]
@@ -107,7 +109,9 @@ def empty_package() -> bytes:
 
 def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str]) -> bytes:
     """Complete an `empty_package` with a sheet whose first row stays in view. `title` is XML-escaped already."""
-    columns = "".join(f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1))
+    columns = "".join(
+        f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1)
+    )
     buffer = io.BytesIO(empty)
     with zipfile.ZipFile(buffer, "a") as package:
         package.writestr(

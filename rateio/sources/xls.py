@@ -68,7 +68,7 @@ def _short_number(packed: int) -> float:
 
 
 def _records(stream: bytes, start: int) -> Iterator[tuple[int, list[bytes]]]:
-    """The records of one section, each as its body and continuations. Sections within it, such as charts, are skipped."""
+    """The records of one section, each as its body and continuations. Inner sections, such as charts, are skipped."""
     depth, kind, parts = 0, None, []
     while kind != _EOF or depth:
         next_kind, size = struct.unpack_from("<HH", stream, start)
@@ -129,7 +129,9 @@ def _workbook_stream(content: bytes) -> bytes:
         if length >= small_limit:
             return _chain(body, size, table, start)[:length]
         small_sectors = _chain(body, size, table, entries[0][2])
-        return _chain(small_sectors, 1 << content[32], _integers(_chain(body, size, table, small_table)), start)[:length]
+        return _chain(small_sectors, 1 << content[32], _integers(_chain(body, size, table, small_table)), start)[
+            :length
+        ]
     raise ValueError("the file holds no workbook of Excel 97 or later")
 
 

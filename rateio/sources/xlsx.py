@@ -56,7 +56,7 @@ def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
 
 
 def _children(package: zipfile.ZipFile, part: str, parent: str) -> Iterator[ElementTree.Element]:
-    """The children of the element at the path `parent`, parsed a piece at a time and dropped once they are handed on."""
+    """The children of the element at the path `parent`, parsed a piece at a time and dropped once handed on."""
     builder = ElementTree.TreeBuilder()
     document = builder.start("document", {})
     parser = ElementTree.XMLParser(target=builder)

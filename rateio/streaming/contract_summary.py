@@ -10,7 +10,7 @@ from rateio.operators.reports import Reports
 from rateio.operators.summaries import contract_totals
 from rateio.plans.concurrency import together
 from rateio.plans.scratch import materialize
-from rateio.streaming.job import StreamingJob
+from rateio.streaming.job import BatchTable, StreamingJob
 
 _SUMMARY = "report_id BIGINT, block BIGINT, contract STRING, n_records BIGINT, total_amount DECIMAL(34, 6)"
 
@@ -30,24 +30,24 @@ class ContractSummaryStream(StreamingJob):
         self.summary = self.table("summary", _SUMMARY, key=BLOCK_KEY)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        stale, _ = together(
-            self.spark, lambda: self._stale_blocks(batch, batch_id), lambda: self.sheet_rows.append_batch(batch_id, batch)
-        )
-        records = with_block(Reports(self.sheet_rows.read(), stale).records())
-        posts = assign_contracts(records.groupBy(*BLOCK_KEY, "post").agg(*record_totals()), self.lookup)
-        self.summary.upsert_batch(batch_id, posts.groupBy(*BLOCK_KEY, "contract").agg(*combined_totals()), stale)
+        def keep(table: BatchTable, rows: DataFrame) -> None:
+            table.append_batch(batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
 
-    def result(self) -> DataFrame:
-        """The count and sum per report and contract."""
-        return contract_totals(self.summary.read())
-
-    def _stale_blocks(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The new outline of the blocks for which it differs from the one before this batch."""
-        self.landmarks.append_batch(batch_id, find_landmarks(batch).withColumn("batch_id", F.lit(batch_id)))
+        together(self.spark, lambda: keep(self.sheet_rows, batch), lambda: keep(self.landmarks, find_landmarks(batch)))
         known = self.landmarks.read()
         touched = known.join(known.where(f"batch_id = {batch_id}").select("report_id"), "report_id", "left_semi")
         before = touched.where(f"batch_id < {batch_id}")
-        return materialize(_block_outline(touched).subtract(_block_outline(before)), "stale")
+        stale = materialize(_block_outline(touched).subtract(_block_outline(before)), "stale")
+
+        # Files from before the first row of any report concerned are skipped by their statistics.
+        rows = self.sheet_rows.read().where(F.col("batch_id") >= touched.selectExpr("min(batch_id)").scalar())
+        posts = with_block(Reports(rows, stale).records()).groupBy(*BLOCK_KEY, "post").agg(*record_totals())
+        restated = assign_contracts(posts, self.lookup).groupBy(*BLOCK_KEY, "contract").agg(*combined_totals())
+        self.summary.upsert_batch(batch_id, restated, outdated=stale)
+
+    def result(self) -> DataFrame:
+        """The count and sum per report and contract."""
+        return contract_totals(self.summary.read())
 
 
 def _block_outline(landmarks: DataFrame) -> DataFrame:

@@ -14,14 +14,16 @@ _TOTALS = "contract STRING, mapping_id BIGINT, n_reports BIGINT, n_records BIGIN
 
 
 class MappingUpdateStream(StreamingJob):
-    """Logs every arriving version in `versions`, with whether it is usable, and keeps `totals` under the newest that is.
+    """Logs each arriving version in `versions`, usable or not, and keeps `totals` under the newest usable default.
 
     The reports are summed by post once. A new version then costs a join of those sums, not a pass over the sheets.
     """
 
     def __init__(self, spark: SparkSession, output: str, records: DataFrame, mapping_rows: DataFrame):
         super().__init__(spark, output)
-        self.posts = materialize(post_totals(records).withColumn("post_key", text_key("post")).drop("post"), "post_totals")
+        self.posts = materialize(
+            post_totals(records).withColumn("post_key", text_key("post")).drop("post"), "post_totals"
+        )
         self.mapping_rows = mapping_rows
         self.versions = self.table("versions")
         self.totals = self.table("totals", _TOTALS)

@@ -11,7 +11,9 @@ from rateio.streaming.job import StreamingJob
 DELIVERIES = 3
 
 
-def replay_rows(job: StreamingJob, rows: DataFrame, identity: list[Column | str], deliveries: int = DELIVERIES) -> DataFrame:
+def replay_rows(
+    job: StreamingJob, rows: DataFrame, identity: list[Column | str], deliveries: int = DELIVERIES
+) -> DataFrame:
     """Deal `rows` into deliveries by their `identity` columns, stream them through `job`, and return its result."""
     spark = rows.sparkSession
     staging, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")

@@ -13,7 +13,9 @@ from rateio.sources.folders import empty_files
 from rateio.sources.workbooks import decode_sheets
 from rateio.streaming.job import StreamingJob
 
-_RECORDS = "file_id BIGINT, row_no BIGINT, name STRING, tax_id STRING, post STRING, amount DECIMAL(24, 6), contract STRING"
+_RECORDS = (
+    "file_id BIGINT, row_no BIGINT, name STRING, tax_id STRING, post STRING, amount DECIMAL(24, 6), contract STRING"
+)
 
 
 class ReportFileStream(StreamingJob):

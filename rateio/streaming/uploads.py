@@ -100,13 +100,18 @@ class UploadSessionStream(StreamingJob):
         self.gap = f"{gap_minutes} MINUTES"
         self.sessions = self.table(
             "sessions",
-            "branch_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ, n_uploads BIGINT, last_report_id BIGINT",
+            "branch_id BIGINT, started_at TIMESTAMP_NTZ, ended_at TIMESTAMP_NTZ,"
+            " n_uploads BIGINT, last_report_id BIGINT",
             key=["branch_id"],
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.dropDuplicates(["report_id"]).selectExpr(
-            "branch_id", "uploaded_at AS started_at", "uploaded_at AS ended_at", "1L AS n_uploads", "report_id AS last_report_id"
+            "branch_id",
+            "uploaded_at AS started_at",
+            "uploaded_at AS ended_at",
+            "1L AS n_uploads",
+            "report_id AS last_report_id",
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -7,8 +7,8 @@ from rateio.operators.outline import BLOCK_ROWS
 from tests.helpers import HEADER, MAPPING_HEADER, numbered
 
 NAMES = [
-    "PESSOA A", " pessoa  a ", "PESSOA Á", "PESSOA B", "PESSOA C", "PESSOA D", "=1+1", "A & <B> \"C\"", "x_x000D_y\r\nz",
-    "bell\x07", " ", "", None, "東京", "Subtotal:", "NOME", "per\N{LATIN SMALL LETTER DOTLESS I}odo",
+    "PESSOA A", " pessoa  a ", "PESSOA Á", "PESSOA B", "PESSOA C", "PESSOA D", "=1+1", 'A & <B> "C"',
+    "x_x000D_y\r\nz", "bell\x07", " ", "", None, "東京", "Subtotal:", "NOME", "per\N{LATIN SMALL LETTER DOTLESS I}odo",
     *(f"PESSOA {number}" for number in range(300)),
 ]
 TAX_IDS = [
@@ -21,13 +21,13 @@ POSTS = [
     "Jardim", "Guarita", "Arquivo", "Galpão", "Torre", "Heliponto Central", "東京", " ", "", None,
 ]
 AMOUNTS = [
-    "R$ 1.234,56", "1234.56", "1.234", "1,234.56", "1.234.567", "(5,00)", "-R$ 5,00", "r$ 5", "R$\xa05,50", "1e3", ",5", "5,",
-    "+7", "0", "0,125", "-0,001", "0.0000005", "1e-999999999", "0e400", "1e18", "123456789012345678,123456", "inf", "1_000",
-    "1d", "R$", " ", "", None, *["500,00"] * 25, *["620,00"] * 15,
+    "R$ 1.234,56", "1234.56", "1.234", "1,234.56", "1.234.567", "(5,00)", "-R$ 5,00", "r$ 5", "R$\xa05,50", "1e3",
+    ",5", "5,", "+7", "0", "0,125", "-0,001", "0.0000005", "1e-999999999", "0e400", "1e18",
+    "123456789012345678,123456", "inf", "1_000", "1d", "R$", " ", "", None, *["500,00"] * 25, *["620,00"] * 15,
 ]
 CONTRACTS = [
-    "ALFA", " ALFA\xa0", "alfa", "A/B", "A:B", "A*?B", "007", "  ", "SEM_NOME", "SEM_CONTRATO", "Sem_Contrato", "Ação [1] 50%=",
-    "👍" * 40, "ｚ", "longo " * 60, "__HIVE_DEFAULT_PARTITION__", "R&D 'x'", "", None,
+    "ALFA", " ALFA\xa0", "alfa", "A/B", "A:B", "A*?B", "007", "  ", "SEM_NOME", "SEM_CONTRATO", "Sem_Contrato",
+    "Ação [1] 50%=", "👍" * 40, "ｚ", "longo " * 60, "__HIVE_DEFAULT_PARTITION__", "R&D 'x'", "", None,
 ]
 HEADERS = [
     *[(HEADER, "ntpba")] * 4,
@@ -45,7 +45,9 @@ def tables() -> dict[str, list[tuple]]:
     """The rows of each table, in no order."""
     draw = random.Random(7)
     sheets = {report_id: _report(draw) for report_id in range(1, 61)}
-    sheets |= _copies() | {70: [(0, HEADER)], 71: [(3, [])], 72: [(0, HEADER), (1, ["X", "1", "Sem Registro", "", "1"])]}
+    sheets |= _copies() | {
+        70: [(0, HEADER)], 71: [(3, [])], 72: [(0, HEADER), (1, ["X", "1", "Sem Registro", "", "1"])]
+    }
     report_rows = [(report_id, *row) for report_id, sheet in sheets.items() for row in sheet]
     uploads = [_upload(draw, report_id) for report_id in (*range(3, 72), 98, 99)]
     uploads += [(72, 9, "va.xlsx", datetime(2025, 3, 9, 2, 15), None, None, False, None), *uploads[::7]]
@@ -72,7 +74,9 @@ def _report(draw: random.Random) -> list[tuple[int, list]]:
         (1, lambda: draw.choice([[], [None], header, line(p="total geral")])),
         (0.2, lambda: ["Periodontia X", "2", "Doca", "L", "1"]),
     ]
-    tail = [(4, lambda: [draw.choice(FOOTERS)]), (1, lambda: line(b="Total/Geral:", a=draw.choice(AMOUNTS))), (1, employee)]
+    tail = [
+        (4, lambda: [draw.choice(FOOTERS)]), (1, lambda: line(b="Total/Geral:", a=draw.choice(AMOUNTS))), (1, employee)
+    ]
     sheet = [[draw.choice(FOOTERS)], line(b="TOTAL GERAL"), ["NOME"]][: draw.randrange(4)] + [header]
     header_row = draw.choice([3, 3, 3, 3, 3, 9, 14, 14, 15])
     placed, row_no = list(enumerate(sheet, header_row - len(sheet) + 1)), header_row
@@ -86,14 +90,24 @@ def _report(draw: random.Random) -> list[tuple[int, list]]:
 def _copies() -> dict[int, list[tuple[int, list]]]:
     """A report, and others that repeat it exactly, in another order, with a doubled line, and nearly."""
     lines = [[f"COPIA {number}", str(900 + number), "Doca", "L", "10,5"] for number in range(10)]
-    variants = [lines, lines, lines[::-1], lines + lines[:1], lines[:8], lines[:7], [*lines, [None, None, None, "Total Geral", "105"]]]
+    variants = [
+        lines,
+        lines,
+        lines[::-1],
+        lines + lines[:1],
+        lines[:8],
+        lines[:7],
+        [*lines, [None, None, None, "Total Geral", "105"]],
+    ]
     return {report_id: list(enumerate([HEADER, *sheet])) for report_id, sheet in enumerate(variants, 61)}
 
 
 def _upload(draw: random.Random, report_id: int) -> tuple:
     day = datetime(*draw.choice([(2024, 10), (2024, 11), (2024, 12), (2025, 1), (2025, 2), (2025, 5)]), 20)
     moment = day + timedelta(minutes=draw.choice([0, 0, 30, 60, 61, 91]), microseconds=draw.choice([0, 0, 1]))
-    month, year = draw.choice([*[(None, None)] * 12, (3, None), (None, 2024), (13, 2025), (0, None), (9, 2019), (10, 2025)])
+    month, year = draw.choice(
+        [*[(None, None)] * 12, (3, None), (None, 2024), (13, 2025), (0, None), (9, 2019), (10, 2025)]
+    )
     mapping_id = draw.choice([*[None] * 8, 3, 6, 8, 404])
     return report_id, draw.randrange(5), "va.xlsx", moment, month, year, draw.choice([None, True, False]), mapping_id
 
@@ -116,8 +130,12 @@ def _mappings(draw: random.Random) -> dict[str, list[tuple]]:
     ]
     mapping_rows = [row for mapping_id in (1, 2, 4, 5, 6) for row in numbered(mapping_id, [MAPPING_HEADER, *sheet()])]
     mapping_rows += numbered(7, [["contrato", " NOME_EASYAPP", "Contrato\t"], *(["VELHO", *row] for row in sheet())])
-    mapping_rows += numbered(3, [["Nome_EasyApp", "Contráto"], *sheet()]) + numbered(9, [MAPPING_HEADER, *sheet()], start=1)
+    mapping_rows += numbered(3, [["Nome_EasyApp", "Contráto"], *sheet()]) + numbered(
+        9, [MAPPING_HEADER, *sheet()], start=1
+    )
     return {
         "mapping_rows": mapping_rows,
-        "mapping_versions": [(mapping_id, origin, "postos.xlsx", saved_at) for mapping_id, origin, saved_at in versions],
+        "mapping_versions": [
+            (mapping_id, origin, "postos.xlsx", saved_at) for mapping_id, origin, saved_at in versions
+        ],
     }

@@ -53,7 +53,9 @@ def test_amount_quantiles_are_paid_amounts_of_nearly_the_right_rank(spark, data_
 def test_sketches_stay_small_and_close_on_a_large_group(large_ledger):
     monthly = sketches.people_sketches(large_ledger)
     assert all(len(row.people) < 10_000 for row in monthly.collect())
-    assert [row.approx_people for row in sketches.estimate_people(monthly).collect()] == pytest.approx([60_000] * 2, rel=0.05)
+    assert [row.approx_people for row in sketches.estimate_people(monthly).collect()] == pytest.approx(
+        [60_000] * 2, rel=0.05
+    )
     (quantiles,) = rows(sketches.amount_quantiles(large_ledger), "p10", "p50", "p90", "p99")
     assert list(map(float, quantiles)) == pytest.approx([15_000, 75_000, 135_000, 148_500], abs=750)
 

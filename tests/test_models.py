@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import date
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 
 from rateio.jobs.inputs import Inputs
@@ -13,7 +14,7 @@ from rateio.operators.reports import Reports
 from rateio.queries import predictions
 from rateio.sinks.tables import StoredTable
 from rateio.sources.tables import SCHEMAS
-from tests.helpers import HEADER, numbered, rows, run_sql
+from tests.helpers import HEADER, numbered, rows, run_sql, write_tables
 
 LOOKUP = "post_key STRING, contract STRING"
 
@@ -24,7 +25,10 @@ def evaluation(spark, output):
 
 def ledger(spark, payments: list[tuple]):
     """A ledger from the tax ID, post, month number and amount of each payment."""
-    table = [(1, n, tax_id, post, post, "A", date(2025, month, 1), Decimal(amount)) for n, (tax_id, post, month, amount) in enumerate(payments)]
+    table = [
+        (1, n, tax_id, post, post, "A", date(2025, month, 1), Decimal(amount))
+        for n, (tax_id, post, month, amount) in enumerate(payments)
+    ]
     return spark.createDataFrame(
         table,
         "report_id LONG, row_no LONG, tax_id STRING, post STRING, post_key STRING, contract STRING,"
@@ -136,10 +140,23 @@ def test_a_report_with_unknown_header_words_is_rescued(spark):
     assert (shapeless[0], sorted(shapeless[2:])) == (22, [0, 1, 2, 3])
 
 
+def test_records_are_recovered_after_their_headers_are_taken_away(spark, sample_tables, tmp_path):
+    query = "SELECT report_id, header_row FROM result WHERE is_accepted ORDER BY report_id"
+    headers = dict(run_sql(sample_tables, "report_layouts", query).fetchall()[1::8])
+    table = [tuple(row.values()) for row in pq.read_table(f"{sample_tables}/report_rows.parquet").to_pylist()]
+    data_dir = write_tables(tmp_path, report_rows=[row for row in table if headers.get(row[0]) != row[1]])
+
+    rescued = set(rows(predictions.rescue_rejected_reports(spark, data_dir)))
+    records = {row for row in run_sql(sample_tables, "parse_reports").fetchall() if row[0] in headers}
+    assert len(rescued & records) >= 0.95 * len(records) > 0
+
+
 def test_a_slipped_decimal_mark_outranks_a_raise_for_everyone(spark):
     payments = [(str(n), "DOCA", month, 500 if month < 3 else 700) for month in (1, 2, 3) for n in range(40)]
     payments[-1] = ("39", "DOCA", 3, 70_000)
     payments[45] = ("5", "DOCA", 2, -500)
     scored = unusual_payments.score_payments(ledger(spark, payments))
     assert rows(scored, "rank_no") == sorted([(rank,) for rank in range(1, 41)] * 3)
-    assert rows(scored.where("rank_no = 1 AND month(benefit_month) > 1"), "tax_id", "amount") == [("39", 70_000), ("5", -500)]
+    assert rows(scored.where("rank_no = 1 AND month(benefit_month) > 1"), "tax_id", "amount") == [
+        ("39", 70_000), ("5", -500)
+    ]

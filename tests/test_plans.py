@@ -76,7 +76,9 @@ def test_components_of_a_long_chain_a_star_a_ring_and_loners(spark):
 @pytest.mark.parametrize(("edits", "crowded"), [(3, 1000), (3, 20), (1, 2)])
 def test_close_pairs_misses_none_however_often_buckets_are_split(spark, edits, crowded):
     probes, targets = (random_texts(seed, 40) + random_texts(seed, 40, "PORTARIA ") for seed in (1, 2))
-    found = close_pairs(spark.createDataFrame(probes, "string"), spark.createDataFrame(targets, "string"), edits, crowded)
+    found = close_pairs(
+        spark.createDataFrame(probes, "string"), spark.createDataFrame(targets, "string"), edits, crowded
+    )
     expected = [(a, b, distance(a, b)) for a in probes for b in targets if distance(a, b) <= edits]
     assert rows(found) == sorted(expected)
 

@@ -39,8 +39,12 @@ def decoded_tables(sample_tables, tmp_path_factory) -> str:
         tmp_path_factory.mktemp("decoded"),
         report_rows=[row for file in reports for row in plainly_decoded(file["file_id"], file["content"])],
         report_uploads=[(file["file_id"], 1, file["file_name"], file["received_at"]) for file in reports],
-        mapping_rows=[row for file in mappings for row in plainly_decoded(file["mapping_file_id"], file["content"], "POSTOS")],
-        mapping_versions=[(file["mapping_file_id"], "repository", file["file_name"], file["saved_at"]) for file in mappings],
+        mapping_rows=[
+            row for file in mappings for row in plainly_decoded(file["mapping_file_id"], file["content"], "POSTOS")
+        ],
+        mapping_versions=[
+            (file["mapping_file_id"], "repository", file["file_name"], file["saved_at"]) for file in mappings
+        ],
     )
 
 
@@ -49,7 +53,8 @@ def test_every_kind_of_cell():
     markup = (
         '<row r="2"><c r="B2" t="s"><v>1</v></c><c r="C2" t="s"><v>0</v></c><c r="E2" s="1"/></row>'
         '<row r="3"><c r="A3" t="e"><v>#DIV/0!</v></c></row>'
-        '<row r="7"><c><v>1.2345678901E+10</v></c><c><v>285.30000000000001</v></c><c><v>1e22</v></c><c><v>1.5E-7</v></c></row>'
+        '<row r="7"><c><v>1.2345678901E+10</v></c><c><v>285.30000000000001</v></c>'
+        '<c><v>1e22</v></c><c><v>1.5E-7</v></c></row>'
         '<row><c t="b"><v>0</v></c><c><f>1+1</f><v>2</v></c><c t="str"><f>A1</f><v> NA</v></c><c><f>A1</f></c></row>'
         '<row r="9"><c r="AA9" t="inlineStr"><is><t>a_x000D_b</t></is></c></row>'
     )
@@ -73,7 +78,9 @@ def test_files_keep_their_identity_in_a_folder(spark, tmp_path, with_settings):
     stored = [(number - 1, name, skipped_hour, name.encode()) for number, name in enumerate(names)]
     unpack_files(spark.createDataFrame(stored, SCHEMAS["report_files"]), str(tmp_path / "in [box]"))
     found = read_folder(spark, str(tmp_path / "in [box]"))
-    assert rows(found, "file_id", "received_at", "content") == [(number, time, content) for number, _, time, content in stored]
+    assert rows(found, "file_id", "received_at", "content") == [
+        (number, time, content) for number, _, time, content in stored
+    ]
 
 
 def test_triage_of_a_plain_folder(spark, tmp_path):
@@ -100,7 +107,9 @@ def test_triage_of_a_plain_folder(spark, tmp_path):
         "broken.xlsx": "unreadable", "blank.xlsx": "bad_layout", "header.xlsx": "no_records",
     }
     assert all((row.detail is None) == (row.status == "ok") for row in status.values())
-    assert {name: row.duplicate_of for name, row in status.items() if row.duplicate_of} == {"copy.xlsx": status["good.xls"].file_id}
+    assert {name: row.duplicate_of for name, row in status.items() if row.duplicate_of} == {
+        "copy.xlsx": status["good.xls"].file_id
+    }
     assert (status["good.xls"].n_records, status["good.xls"].total_amount) == (6, Decimal("2099.85"))
     assert {(path.parent.name, path.read_bytes()) for path in (tmp_path / "out/quarantine").rglob("*.xlsx")} == {
         (row.status, contents[name]) for name, row in status.items() if row.status != "ok"
@@ -114,19 +123,25 @@ def test_unusable_mapping_workbooks_are_listed_by_problem(spark, tmp_path):
     (tmp_path / "in/renamed").write_bytes(workbook(Postos=example.MAPPING))
     (tmp_path / "in/narrow").write_bytes(workbook(POSTOS=[row[:2] for row in example.MAPPING]))
     lookups = intake.load_mapping_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    assert rows(lookups, "post_key", "contract") == [("PATIO SUL", "BETA/2"), ("PORTARIA", "GAMA"), ("RECEPCAO NORTE", "ALFA")]
+    assert rows(lookups, "post_key", "contract") == [
+        ("PATIO SUL", "BETA/2"), ("PORTARIA", "GAMA"), ("RECEPCAO NORTE", "ALFA")
+    ]
     assert rows(StoredTable(spark, f"{tmp_path}/out/unusable_files").read(), "file_name", "problem") == [
         ("junk", "unreadable"), ("narrow", "missing_columns"), ("renamed", "no_sheet"),
     ]
 
 
 def test_scan_workbooks(spark, sample_tables, decoded_tables):
-    assert rows(files.scan_workbooks(spark, sample_tables)) == rows(spark.read.parquet(f"{decoded_tables}/report_rows.parquet"))
+    assert rows(files.scan_workbooks(spark, sample_tables)) == rows(
+        spark.read.parquet(f"{decoded_tables}/report_rows.parquet")
+    )
 
 
 def test_triage_counts_the_records_of_usable_files(spark, sample_tables, decoded_tables):
     usable = files.triage_report_files(spark, sample_tables).where("status = 'ok'")
-    expected = run_sql(decoded_tables, "parse_reports", "SELECT report_id, count(*), sum(amount) FROM result GROUP BY 1")
+    expected = run_sql(
+        decoded_tables, "parse_reports", "SELECT report_id, count(*), sum(amount) FROM result GROUP BY 1"
+    )
     assert rows(usable, "file_id", "n_records", "total_amount") == sorted(expected.fetchall())
 
 

@@ -49,7 +49,9 @@ def test_keys_of_different_integer_types_still_match(spark):
 
 
 def test_the_pairs_of_a_large_group_of_copies_come_from_many_tasks(spark):
-    records = spark.range(1500).select(F.col("id").alias("report_id"), F.lit("1").alias("tax_id"), F.lit(Decimal(1)).alias("amount"))
+    records = spark.range(1500).select(
+        F.col("id").alias("report_id"), F.lit("1").alias("tax_id"), F.lit(Decimal(1)).alias("amount")
+    )
     pairs = similar_reports(records)
     assert pairs.count() == 1500 * 1499 // 2
     assert largest_share(pairs) < 0.6
@@ -58,7 +60,9 @@ def test_the_pairs_of_a_large_group_of_copies_come_from_many_tasks(spark):
 def test_payments_common_to_all_reports_propose_no_pairs(spark):
     # Compared pair by pair, these 50,000 reports would take over a billion comparisons.
     records = spark.range(500_000).selectExpr(
-        "id DIV 10 AS report_id", "string(IF(id % 10 < 8, id % 10, id + 10)) AS tax_id", "CAST(1 AS DECIMAL(24, 6)) AS amount"
+        "id DIV 10 AS report_id",
+        "string(IF(id % 10 < 8, id % 10, id + 10)) AS tax_id",
+        "CAST(1 AS DECIMAL(24, 6)) AS amount",
     )
     assert similar_reports(records).count() == 0
 

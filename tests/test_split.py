@@ -86,7 +86,9 @@ def test_tax_ids_are_formatted_as_text_and_amounts_as_money(delivered):
         book = zipfile.ZipFile(io.BytesIO(archive.read(archive.namelist()[0])))
     parts = {name: minidom.parseString(book.read(name)) for name in book.namelist()}
     styles, sheet = parts["xl/styles.xml"], parts["xl/worksheets/sheet1.xml"]
-    codes = {item.getAttribute("numFmtId"): item.getAttribute("formatCode") for item in styles.getElementsByTagName("numFmt")}
+    codes = {
+        item.getAttribute("numFmtId"): item.getAttribute("formatCode") for item in styles.getElementsByTagName("numFmt")
+    }
     formats = [style.getAttribute("numFmtId") for style in styles.getElementsByTagName("cellXfs")[0].childNodes]
     cells = {cell.getAttribute("r"): formats[int(cell.getAttribute("s"))] for cell in sheet.getElementsByTagName("c")}
 
@@ -110,13 +112,18 @@ def test_a_rerun_replaces_archives_and_tables(spark, three_reports, delivered):
     archives(delivered)["2"].write_bytes(b"made-up damage")
     split_tables(spark, three_reports, str(delivered), run_date=date(2030, 12, 31))
     assert {path: path.read_bytes() for path in archives(delivered).values()} == before
-    sizes = {name: StoredTable(spark, f"{delivered}/{name}").read().count() for name in ("status", "summary", "unmapped_posts")}
+    sizes = {
+        name: StoredTable(spark, f"{delivered}/{name}").read().count()
+        for name in ("status", "summary", "unmapped_posts")
+    }
     assert sizes == {"status": 3, "summary": 6, "unmapped_posts": 2}
 
 
 def test_a_report_too_large_for_a_sheet_is_listed_and_not_cut(spark, three_reports, tmp_path):
     inputs = Inputs(spark, three_reports)
-    written = Export.plan(inputs.reports, inputs.lookup, inputs.uploads, sheet_records=1).deliver_unzipped(str(tmp_path))
+    written = Export.plan(inputs.reports, inputs.lookup, inputs.uploads, sheet_records=1).deliver_unzipped(
+        str(tmp_path)
+    )
     assert rows(written, "report_id", "contract") == [(2, "ALFA")]
     status = StoredTable(spark, f"{tmp_path}/status").read()
     assert rows(status, "report_id", "status") == [(1, "too_large"), (2, "ok"), (3, "too_large")]

@@ -1,15 +1,18 @@
 """Tables and files change completely or not at all."""
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from rateio import storage
+from rateio.plans.scratch import materialize
 from rateio.sinks.contract_table import read_by_contract, write_by_contract
 from rateio.sinks.tables import StoredTable, publish
 from tests.helpers import rows
 
 SCHEMA = "key STRING, value INT"
+OTHER_FIELDS = ["1L AS report_id", "'' AS name", "'' AS tax_id", "'' AS post", "0.0 AS amount"]
 
 
 @pytest.fixture
@@ -70,13 +73,31 @@ def test_a_file_that_breaks_off_leaves_the_old_one(tmp_path):
 
 def test_one_contract_is_read_without_the_others(spark, tmp_path):
     contracts = ["", "007", "7", "A/B", "A:B", "a/b", "é" * 300]
-    lines = spark.createDataFrame([(1, *line) for line in enumerate(contracts)], "report_id LONG, row_no LONG, contract STRING")
+    records = spark.createDataFrame(enumerate(contracts), "row_no LONG, contract STRING").selectExpr("*", *OTHER_FIELDS)
     for _ in range(2):
-        write_by_contract(lines, str(tmp_path))
-    assert rows(read_by_contract(spark, str(tmp_path))) == rows(lines)
+        write_by_contract(records, str(tmp_path))
+    assert rows(read_by_contract(spark, str(tmp_path)), *records.columns) == rows(records)
 
     # Made-up damage to every other contract's files shows that they are not opened.
     for path in tmp_path.rglob("*.parquet"):
         if "=007" not in str(path):
             path.write_bytes(b"damaged")
-    assert rows(read_by_contract(spark, str(tmp_path), "007")) == [(1, 1, "007")]
+    assert rows(read_by_contract(spark, str(tmp_path), "007"), "row_no", "contract") == [(1, "007")]
+
+
+def test_beyond_the_limit_small_contracts_share_folders(spark, tmp_path):
+    records = spark.range(1000).selectExpr("id AS row_no", "string(greatest(id, 99)) AS contract", *OTHER_FIELDS)
+    write_by_contract(records, str(tmp_path), own_folders=1)
+    folders = [path.name for path in tmp_path.glob("*/contract_folder=*")]
+    assert len(folders) < 200
+    assert [name.rpartition("-")[0] for name in folders if "shared" not in name] == ["contract_folder=99"]
+    assert [read_by_contract(spark, str(tmp_path), name).count() for name in ("99", "500", None)] == [100, 1, 1000]
+
+
+def test_a_large_contract_is_cut_into_files_and_numbered_through(spark, tmp_path, with_settings):
+    with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    records = spark.range(1000).repartition(5).selectExpr("id * 1000 AS row_no", "'A' AS contract", *OTHER_FIELDS)
+    write_by_contract(materialize(records, "records"), str(tmp_path))
+    files = [pq.ParquetFile(path).read()["line_no"].to_pylist() for path in sorted(tmp_path.rglob("*.parquet"))]
+    assert len(files) > 1
+    assert sum(files, []) == list(range(1, 1001))

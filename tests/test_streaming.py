@@ -59,8 +59,14 @@ def at(hour: int, minute: int = 0) -> datetime:
 
 @pytest.fixture
 def assigned_totals(spark):
-    totals = [(1, "DOCA", "SEM_CONTRATO", 2, Decimal(20)), (2, "DOCA", "SEM_CONTRATO", 1, Decimal(5)), (3, "COPA", "A", 1, Decimal(7))]
-    return spark.createDataFrame(totals, "report_id LONG, post_key STRING, contract STRING, n_records LONG, total_amount DECIMAL(34, 6)")
+    totals = [
+        (1, "DOCA", "SEM_CONTRATO", 2, Decimal(20)),
+        (2, "DOCA", "SEM_CONTRATO", 1, Decimal(5)),
+        (3, "COPA", "A", 1, Decimal(7)),
+    ]
+    return spark.createDataFrame(
+        totals, "report_id LONG, post_key STRING, contract STRING, n_records LONG, total_amount DECIMAL(34, 6)"
+    )
 
 
 def test_late_headers_and_footers_restate_the_summary(spark, feed):
@@ -99,7 +105,9 @@ def test_a_late_upload_joins_two_sessions(feed):
 def test_only_a_newer_usable_default_comes_into_force(spark, feed, tmp_path):
     records = spark.createDataFrame([(1, "Doca", Decimal(5))], "report_id LONG, post STRING, amount DECIMAL(24, 6)")
     sheets = [row for number in (1, 2, 3, 4) for row in numbered(number, [MAPPING_HEADER, ["DOCA", f"V{number}"]])]
-    deliver = feed(MappingUpdateStream, "mapping_versions", records, spark.createDataFrame(sheets, SCHEMAS["mapping_rows"]))
+    deliver = feed(
+        MappingUpdateStream, "mapping_versions", records, spark.createDataFrame(sheets, SCHEMAS["mapping_rows"])
+    )
 
     assert deliver((4, "upload", "x", at(20)), (9, "repository", "x", at(21))) == []
     assert deliver((2, "repository", "x", at(10))) == [("V2", 2, 1, 1, 5)]
@@ -111,8 +119,12 @@ def test_only_a_newer_usable_default_comes_into_force(spark, feed, tmp_path):
 def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "postos.xlsx").write_bytes(workbook(POSTOS=example.MAPPING))
-    command = ["watch", "--reports", f"{tmp_path}/in", "--mapping", f"{tmp_path}/postos.xlsx", "--output", f"{tmp_path}/out"]
-    for arriving in ({"a.xlsx": workbook(a=example.REPORT), "empty.xlsx": b""}, {"b.xlsx": workbook(a=example.REPORT)}, {}):
+    command = [
+        "watch", "--reports", f"{tmp_path}/in", "--mapping", f"{tmp_path}/postos.xlsx", "--output", f"{tmp_path}/out"
+    ]
+    for arriving in (
+        {"a.xlsx": workbook(a=example.REPORT), "empty.xlsx": b""}, {"b.xlsx": workbook(a=example.REPORT)}, {}
+    ):
         for name, content in arriving.items():
             (tmp_path / "in" / name).write_bytes(content)
         assert main(command) == 0

@@ -13,7 +13,8 @@ from tests.helpers import assert_matches_sql, rows
 
 
 def test_only_a_later_upload_with_records_replaces_a_report(spark, tmp_path):
-    assigned = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1), (5, 1)], "report_id LONG, row_no LONG").selectExpr(
+    lines = spark.createDataFrame([(1, 1), (2, 1), (2, 2), (3, 1), (5, 1)], "report_id LONG, row_no LONG")
+    assigned = lines.selectExpr(
         "*", "'' AS name", "'' AS tax_id", "'' AS post", "CAST(1 AS DECIMAL(24, 6)) AS amount", "'A' AS contract"
     )
 
@@ -43,7 +44,9 @@ def test_merging_continues_where_it_stopped(spark, awkward_tables, tmp_path):
 
 def test_a_version_that_turns_up_late_is_listed_and_not_merged(spark, awkward_tables, tmp_path):
     mappings = Inputs(spark, awkward_tables).mappings
-    before = merge_new_versions(Mappings(mappings.sheet_rows, mappings.versions.where("mapping_id != 2")), str(tmp_path))
+    before = merge_new_versions(
+        Mappings(mappings.sheet_rows, mappings.versions.where("mapping_id != 2")), str(tmp_path)
+    )
     assert rows(merge_new_versions(mappings, str(tmp_path))) == rows(before)
     assert rows(StoredTable(spark, f"{tmp_path}/skipped_versions").read()) == [(2, "superseded"), (3, "unusable")]
 

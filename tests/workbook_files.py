@@ -10,13 +10,14 @@ import numpy as np
 
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 
 
 def package(sheets: dict[str, str], strings: str | None = None) -> bytes:
     """A workbook from the row markup of each sheet. The parts are numbered against the order of the sheets."""
     def links(*targets: tuple[str, str, str]) -> str:
         listed = "".join(f'<Relationship Id="{key}" Type="{LINKS}/{kind}" Target="{to}"/>' for key, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{listed}</Relationships>'
+        return f'<Relationships xmlns="{PACKAGE}">{listed}</Relationships>'
 
     numbers = dict(zip(sheets, range(len(sheets), 0, -1)))
     listed = "".join(f'<sheet name="{title}" sheetId="{n}" r:id="r{n}"/>' for title, n in numbers.items())
@@ -26,7 +27,8 @@ def package(sheets: dict[str, str], strings: str | None = None) -> bytes:
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><sheets>{listed}</sheets></workbook>',
     }
     for title, markup in sheets.items():
-        parts[f"xl/worksheets/sheet{numbers[title]}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{markup}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{markup}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{numbers[title]}.xml"] = sheet
     if strings is not None:
         targets.append(("s", "sharedStrings", "sharedStrings.xml"))
         parts["xl/sharedStrings.xml"] = f'<sst xmlns="{MAIN}">{strings}</sst>'
@@ -44,7 +46,9 @@ def workbook(**sheets: list[list]) -> bytes:
     def cell(text: str | None) -> str:
         return "<c/>" if text is None else f'<c t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
-    return package({title: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for title, rows in sheets.items()})
+    return package(
+        {title: "".join(f"<row>{''.join(map(cell, row))}</row>" for row in rows) for title, rows in sheets.items()}
+    )
 
 
 def read_sheet(content: bytes, title: str | None = None) -> dict[int, dict[int, str]]:
@@ -58,7 +62,10 @@ def read_sheet(content: bytes, title: str | None = None) -> dict[int, dict[int,
         return "".join(node.data for piece in element.getElementsByTagName(tag) for node in piece.childNodes)
 
     sheet = [s for s in elements("xl/workbook.xml", "sheet") if title in (None, s.getAttribute("name"))][0]
-    links = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("xl/_rels/workbook.xml.rels", "Relationship")}
+    links = {
+        link.getAttribute("Id"): link.getAttribute("Target")
+        for link in elements("xl/_rels/workbook.xml.rels", "Relationship")
+    }
     has_strings = "xl/sharedStrings.xml" in archive.namelist()
     strings = [text(item, "t") for item in elements("xl/sharedStrings.xml", "si")] if has_strings else []
 
