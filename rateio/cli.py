@@ -5,10 +5,13 @@ import datetime
 import inspect
 import logging
 import sys
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 import rateio
+from rateio.conventions import FIRST_YEAR, LAST_YEAR
 from rateio.errors import MappingError
 from rateio.jobs.intake import lookup_from_path, triage_folder
 from rateio.jobs.resume import split_in_waves
@@ -19,17 +22,27 @@ from rateio.sinks.tables import StoredTable, publish
 from rateio.sources.folders import watch_folder
 from rateio.streaming.report_files import ReportFileStream
 
+
+def _whole_number(lowest: int, highest: int) -> Callable[[str], int]:
+    def number(text: str) -> int:
+        if not lowest <= int(text) <= highest:
+            raise argparse.ArgumentTypeError(f"must be from {lowest} to {highest}")
+        return int(text)
+
+    return number
+
+
 _OPTIONS = {
     "reports": {"required": True, "help": "folder of report workbooks"},
     "mapping": {"required": True, "help": "mapping workbook, with a POSTOS sheet"},
     "tables": {"required": True, "help": "folder of input tables"},
     "output": {"required": True, "help": "folder to write to"},
-    "month": {"type": int, "help": "benefit month, 1 to 12 (default: the month after a file was received)"},
-    "year": {"type": int, "help": "benefit year (default: that of the month after a file was received)"},
+    "month": {"type": _whole_number(1, 12), "help": "benefit month (default: the one after a file was received)"},
+    "year": {"type": _whole_number(FIRST_YEAR, LAST_YEAR), "help": "benefit year (default: that of the default month)"},
     "without-unmapped": {"action": "store_true", "help": "leave records without a contract out of the archives"},
     "run-date": {"type": datetime.date.fromisoformat, "help": "dates the reports without an upload (default: today)"},
-    "waves": {"type": int, "default": 10, "help": "number of steps after which progress is saved (default: 10)"},
-    "stop-after": {"type": int, "help": "stop after this many waves"},
+    "waves": {"type": _whole_number(1, 1000), "default": 10, "help": "how often progress is saved (default: 10)"},
+    "stop-after": {"type": _whole_number(1, 1000), "help": "stop after this many waves"},
     "every": {"help": "keep watching at this interval, such as '1 minute' (default: take what is there and stop)"},
 }
 
@@ -41,7 +54,9 @@ def main(arguments: list[str] | None = None) -> int:
     logging.getLogger(rateio.__name__).setLevel(logging.INFO)
     try:
         options.run(build_session(f"rateio {options.command}"), options)
-    except MappingError as error:
+    except (MappingError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         print(error, file=sys.stderr)
         return 1
     return 0

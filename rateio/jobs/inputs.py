@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from rateio.operators.ledger import ledger_of
 from rateio.operators.mapping import Mappings, assign_contracts, stored_lookup
+from rateio.operators.outline import stored_outline
 from rateio.operators.posts import post_counts
 from rateio.operators.reports import RECORD_COLUMNS, Reports
 from rateio.operators.summaries import post_totals
@@ -37,7 +38,7 @@ class Inputs:
     @cached_property
     def reports(self) -> Reports:
         """All reports, outlined."""
-        return Reports.from_rows(self.sheet_rows)
+        return Reports(self.sheet_rows, stored_outline(self.table("report_rows")))
 
     @cached_property
     def uploads(self) -> DataFrame:
@@ -96,7 +97,4 @@ class Inputs:
 
     def ledger_totals(self) -> DataFrame:
         """The ledger summed by report and post, for jobs that need no single record."""
-        def totals() -> DataFrame:
-            return ledger_of(materialize(post_totals(self.reports.records()), "post_totals"), self.uploads)
-
-        return assign_contracts(*self.with_lookup(totals))
+        return ledger_of(materialize(self.assigned_totals().drop("post"), "post_totals"), self.uploads)

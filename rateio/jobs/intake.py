@@ -48,14 +48,14 @@ def lookup_from_path(spark: SparkSession, path: str) -> DataFrame:
 def lookup_from_workbook(file: DataFrame) -> DataFrame:
     """The lookup in one mapping workbook, given as a table of one file. Raises `MappingError` if it is unusable."""
     sheets = decode_sheets(file, MAPPING_SHEET)
-    is_absent, fault, lookup = together(
+    n_files, fault, lookup = together(
         file.sparkSession,
-        sheets.files.isEmpty,
+        sheets.files.count,
         lambda: unusable_mappings(sheets).first(),
         lambda: stored_lookup(sheets.rows_as("mapping_id")),
     )
-    if is_absent:
-        raise MappingError("There is no mapping workbook, or it is empty.")
+    if n_files != 1:
+        raise MappingError(f"The mapping must be one workbook that is not empty, but there are {n_files}.")
     if fault:
         raise MappingError(f"The mapping workbook {fault.file_name} is unusable: {fault.detail}.")
     return lookup

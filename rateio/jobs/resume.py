@@ -1,15 +1,15 @@
 """The archive job in waves, so that a run that stops can be continued instead of repeated."""
 
 import datetime
-from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateio.functions.money import combined_totals
 from rateio.jobs.inputs import Inputs
 from rateio.jobs.split import Export
 from rateio.operators.reports import Reports
+from rateio.plans.ordering import running_total
 from rateio.plans.scratch import materialize, scratch_scope
 from rateio.sinks.archives import damaged_archives, read_archives
 from rateio.sinks.tables import StoredTable
@@ -34,6 +34,8 @@ def split_in_waves(
     and read back, so a stop costs one wave at most. A recorded archive is not touched again unless it has been lost
     or cut short. `stop_after` ends the run after that many waves, to fit it into a time slot.
     """
+    if waves < 1:
+        raise ValueError(f"There must be at least one wave, not {waves}.")
     inputs = Inputs(spark, data_dir)
     progress = StoredTable(spark, f"{output}/progress", key=["report_id"], schema=_PROGRESS)
     run_no = progress.progress().get("run_no", 0) + 1
@@ -54,19 +56,14 @@ def _pending_reports(inputs: Inputs, finished: DataFrame) -> DataFrame:
     return materialize(expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)), "pending")
 
 
-def _id_ranges(pending: DataFrame, count: int) -> list[str]:
-    """SQL conditions that cut the pending ids into about `count` equal ranges. They are pushed down to the scan."""
-    shares = ", ".join(str(step / count) for step in range(1, count + 1))
-    bounds = pending.selectExpr(f"percentile_approx(report_id, array({shares}))").first()[0]
-    if bounds is None:
-        return []
-    cuts = sorted(set(bounds))[:-1]
-    return [
-        " AND ".join(
-            ["true" if low is None else f"report_id > {low}", "true" if high is None else f"report_id <= {high}"]
-        )
-        for low, high in pairwise([None, *cuts, None])
-    ]
+def _id_ranges(pending: DataFrame, count: int) -> list[Column]:
+    """Conditions that cut the pending ids into at most `count` equal ranges. They are pushed down to the scan."""
+    bounds = (
+        running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
+        .groupBy(F.expr(f"(place - 1) * {count} DIV group_total AS wave"))
+        .agg(F.min("report_id"), F.max("report_id"))
+    )
+    return [F.col("report_id").between(low, high) for _, low, high in sorted(bounds.collect())]
 
 
 def _finished(status: DataFrame, manifest: DataFrame, run_no: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import UNMAPPED
-from rateio.plans.partitioning import cluster_by, skew_join
+from rateio.plans.partitioning import fan_out, skew_join
 from rateio.plans.scratch import materialize
 
 # Runs of this many letters let a misspelled word still vote.
@@ -67,7 +67,7 @@ def _clues(keys: DataFrame) -> DataFrame:
     pairs = "transform(slice(words, 2, size(words)), (word, place) -> words[place] || ' ' || word)"
     runs = f"transform(regexp_extract_all(post_key, '(?=([A-Z]{{{_RUN_LENGTH}}}))', 1), run -> '~' || run)"
     return (
-        cluster_by(keys, "post_key")
+        fan_out(keys, "post_key")
         .withColumn("words", F.expr("regexp_extract_all(post_key, '[A-Z0-9]+', 0)"))
         .selectExpr(*keys.columns, f"explode(array_distinct(concat(array(''), words, {pairs}, {runs}))) AS clue")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.functions.money import record_totals
-from rateio.plans.partitioning import cluster_by, skew_join
+from rateio.plans.partitioning import fan_out, skew_join
 from rateio.plans.scratch import materialize
 
 MIN_SIMILARITY = 0.8
@@ -49,7 +49,10 @@ def similar_reports(records: DataFrame) -> DataFrame:
 
 
 def _fingerprint(columns: str) -> Column:
-    """An aggregate that identifies a multiset of rows whatever their order: the sums of two independent hashes."""
+    """An aggregate that identifies a multiset of rows whatever their order: the sums of two 64-bit hashes.
+
+    Two different multisets agree in both with a chance of about 2^-128.
+    """
     sums = ", ".join(f"sum(CAST(xxhash64({seed}, {columns}) AS DECIMAL(28, 0)))" for seed in range(2))
     return F.expr(f"concat_ws('/', {sums}) AS fingerprint")
 
@@ -102,7 +105,7 @@ def _for_all_copies(pairs: DataFrame, reports: DataFrame) -> DataFrame:
         chunks = pairs.selectExpr(
             "*", f"{side}.report_id AS original", f"explode(sequence(0, {side}.n_chunks - 1)) AS chunk"
         )
-        pairs = cluster_by(chunks, "original", "chunk").join(copies, ["original", "chunk"]).drop("original", "chunk")
+        pairs = fan_out(chunks, "original", "chunk").join(copies, ["original", "chunk"]).drop("original", "chunk")
     return pairs.where("a != b OR of_a < of_b").selectExpr(
         "least(of_a, of_b) AS report_id_a",
         "greatest(of_a, of_b) AS report_id_b",

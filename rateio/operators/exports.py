@@ -16,7 +16,7 @@ from rateio.conventions import (
 )
 from rateio.functions.months import month_after, month_label
 from rateio.functions.text import safe_name
-from rateio.plans.partitioning import cluster_by, skew_join
+from rateio.plans.partitioning import skew_join
 
 WORKBOOK_KEY = ["report_id", "contract"]
 
@@ -89,11 +89,6 @@ def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
         "total_amount AS amount",
     )
     lines = headers.unionByName(records, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
-    return (
-        cluster_by(lines, *WORKBOOK_KEY)
-        .withColumns({
-            "line_no": F.expr("row_number() OVER (PARTITION BY report_id, contract ORDER BY part, row_no) - 1L"),
-            "is_record": F.expr("part = 1"),
-        })
-        .drop("part", "row_no")
-    )
+    # A window per workbook is safe: reports with more lines for one than a worksheet holds are not exported.
+    line_no = "row_number() OVER (PARTITION BY report_id, contract ORDER BY part, row_no) - 1L AS line_no"
+    return lines.selectExpr("* EXCEPT (part, row_no)", line_no, "part = 1 AS is_record")

@@ -16,6 +16,7 @@ from rateio.conventions import (
     REQUIRED_FIELDS,
 )
 from rateio.functions.text import contains_any, starts_with_any, text_key
+from rateio.plans.scratch import materialize
 
 BLOCK_ROWS = 32_768
 BLOCK_KEY = ["report_id", "block"]
@@ -37,6 +38,11 @@ def is_grand_total(cell: Column | str) -> Column:
     return contains_any(cell, *GRAND_TOTAL_MARKERS)
 
 
+def stored_outline(sheet_rows: DataFrame) -> DataFrame:
+    """The outline of the sheets, stored so that joins to it know its size."""
+    return materialize(outline_reports(find_landmarks(sheet_rows)), "outline")
+
+
 def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
     """Reduce sheet rows to a count per block, and the few rows that could be a header or the start of a footer.
 

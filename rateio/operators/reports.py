@@ -17,16 +17,7 @@ from rateio.conventions import (
 from rateio.functions.money import parse_amount
 from rateio.functions.tax_ids import clean_tax_id
 from rateio.functions.text import contains_any, label_value, starts_with_any, trimmed
-from rateio.operators.outline import (
-    BLOCK_KEY,
-    POSITIONS,
-    find_landmarks,
-    has_footer_label,
-    is_grand_total,
-    outline_reports,
-    with_block,
-)
-from rateio.plans.scratch import materialize
+from rateio.operators.outline import BLOCK_KEY, POSITIONS, has_footer_label, is_grand_total, stored_outline, with_block
 
 RECORD_COLUMNS = ["report_id", "row_no", "name", "tax_id", "post", "amount"]
 
@@ -44,7 +35,7 @@ class Reports:
     @classmethod
     def from_rows(cls, sheet_rows: DataFrame) -> "Reports":
         """Scan the sheet rows once to outline them."""
-        return cls(sheet_rows, materialize(outline_reports(find_landmarks(sheet_rows)), "outline"))
+        return cls(sheet_rows, stored_outline(sheet_rows))
 
     def only(self, wanted: DataFrame) -> "Reports":
         """The reports whose `report_id` is in `wanted`."""

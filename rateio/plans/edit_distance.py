@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.plans.components import link_to_hubs
-from rateio.plans.partitioning import cluster_by, skew_join
+from rateio.plans.partitioning import fan_out, skew_join
 from rateio.plans.scratch import materialize
 
 CROWDED_BUCKET = 128
@@ -20,7 +20,7 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
     compared. A common word makes a bucket crowded. Its texts are not compared but lose that segment and are cut
     again, since what is left of close texts is just as close.
     """
-    probes = cluster_by(probes.toDF("probe"), "probe").selectExpr("probe", "probe AS rest", "0L AS bucket")
+    probes = fan_out(probes.toDF("probe"), "probe").selectExpr("probe", "probe AS rest", "0L AS bucket")
     targets = targets.toDF("target").selectExpr("target", "target AS rest", "0L AS bucket")
     candidates = []
     while True:
@@ -87,7 +87,7 @@ def one_edit_links(texts: DataFrame, text: str, is_fixed: str) -> DataFrame:
     same position are all a substitution apart, and are connected through a hub rather than in pairs.
     """
     shortened = (
-        cluster_by(texts, text)
+        fan_out(texts, text)
         .selectExpr(text, is_fixed, f"explode(sequence(1, length({text}))) AS place")
         .withColumn("rest", F.expr(f"overlay({text}, '', place, 1)"))
     )

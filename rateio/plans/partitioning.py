@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_FAN_OUT_BYTES = 64 << 10
+
 
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Shuffle a scan by `keys` if it would keep at most half of the cores busy; leave a larger one alone."""
@@ -22,8 +24,13 @@ def skew_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "in
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
-def cluster_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Shuffle by `keys` ahead of work whose cost per byte is too high for partitions to be merged by size."""
+def fan_out(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Shuffle by `keys` ahead of a step that does much work per row, such as opening a file or emitting many rows.
+
+    Adaptive execution would merge such light rows into a few tasks. Here all cores get some, and a larger input gets
+    more partitions, up to the session's number.
+    """
     spark = rows.sparkSession
-    partitions = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(partitions, *keys)
+    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(estimated_bytes // _FAN_OUT_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(max(wanted, spark.sparkContext.defaultParallelism), *keys)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rateio import storage
 from rateio.functions.money import TOTAL
-from rateio.plans.partitioning import cluster_by
+from rateio.plans.partitioning import fan_out
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
 
@@ -27,7 +27,7 @@ def write_archives(workbooks: DataFrame, folder: str) -> DataFrame:
     A ZIP is one file and so has one writer. That task only copies finished workbooks into it, one at a time;
     rendering them has been spread over the cluster by contract.
     """
-    ordered = cluster_by(workbooks, "report_id").sortWithinPartitions("report_id", "contract")
+    ordered = workbooks.repartition("report_id").sortWithinPartitions("report_id", "contract")
     return map_rows(ordered, functools.partial(_pack, storage.qualified(workbooks.sparkSession, folder)), MANIFEST)
 
 
@@ -46,7 +46,7 @@ def _pack(folder: str, workbooks: Iterator) -> Iterator[tuple]:
 
 def read_archives(manifest: DataFrame) -> DataFrame:
     """Open every entry of the manifest and report its names, its number of records and its total, as written."""
-    slices = cluster_by(manifest, "path", F.expr(f"entry_no DIV {_ENTRIES_PER_TASK}"))
+    slices = fan_out(manifest, "path", F.expr(f"entry_no DIV {_ENTRIES_PER_TASK}"))
     schema = (
         "report_id BIGINT, contract STRING, archive_name STRING, entry_no INT, entry_name STRING,"
         " n_records BIGINT, total_amount STRING"
@@ -68,7 +68,7 @@ def _unpack(manifest: Iterator) -> Iterator[tuple]:
 def damaged_archives(archives: DataFrame) -> DataFrame:
     """The `report_id` of each archive whose `path` is gone or no longer has its `archive_bytes`."""
     listed = archives.where("path IS NOT NULL").select("report_id", "path", "archive_bytes")
-    return map_rows(cluster_by(listed, "report_id"), _find_damaged, "report_id BIGINT")
+    return map_rows(fan_out(listed, "report_id"), _find_damaged, "report_id BIGINT")
 
 
 def _find_damaged(archives: Iterator) -> Iterator[tuple]:

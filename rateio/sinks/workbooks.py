@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rateio import storage
 from rateio.functions.money import TOTAL
 from rateio.operators.exports import WORKBOOK_KEY
-from rateio.plans.partitioning import cluster_by
+from rateio.plans.partitioning import fan_out
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
 from rateio.sources.xlsx import read_cells
@@ -27,7 +27,7 @@ def render_workbooks(lines: DataFrame) -> DataFrame:
 
     A workbook is the largest unit that a task handles, and the rows of a worksheet are limited in number.
     """
-    ordered = cluster_by(lines, *WORKBOOK_KEY).sortWithinPartitions(*WORKBOOK_KEY, "line_no")
+    ordered = lines.repartition(*WORKBOOK_KEY).sortWithinPartitions(*WORKBOOK_KEY, "line_no")
     markup = (
         xlsx.with_markup(ordered, max_texts=max(_WIDTHS))
         .withColumn("sheet_title", xlsx.xml_text(F.col("sheet_title")))
@@ -70,7 +70,7 @@ def _file_name(entry_name: str) -> str:
 def read_workbooks(written: DataFrame) -> DataFrame:
     """Every sheet row of the workbooks that `write_workbooks` listed, as the files hold it."""
     schema = "report_id BIGINT, contract STRING, line_no BIGINT, sheet_title STRING, texts ARRAY<STRING>, amount STRING"
-    return map_rows(cluster_by(written, "path"), _read, schema).withColumn("amount", F.col("amount").cast(TOTAL))
+    return map_rows(fan_out(written, "path"), _read, schema).withColumn("amount", F.col("amount").cast(TOTAL))
 
 
 def _read(written: Iterator) -> Iterator[tuple]:

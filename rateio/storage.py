@@ -17,9 +17,7 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """Give `path` the scheme that Spark would assume, so that no task mistakes it for its local disk."""
-    if _URI.fullmatch(path):
-        return path.rstrip("/")
+    """Give `path` the scheme and host that Spark would assume, so that no task mistakes it for its local disk."""
     file_system, location = hadoop_location(spark, path)
     return file_system.makeQualified(location).toString()
 

@@ -4,7 +4,8 @@ import pytest
 
 from rateio.queries import sql
 from rateio.queries.catalog import all_queries
-from tests.helpers import assert_matches_sql
+from tests import awkward
+from tests.helpers import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
 
@@ -17,3 +18,9 @@ def test_on_awkward_tables(spark, awkward_tables, name):
 @pytest.mark.parametrize("name", ["assign_contracts", "split_reports", "monthly_ledger", "near_duplicate_reports"])
 def test_on_sample_tables(spark, sample_tables, name):
     assert assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, name) > 0
+
+
+@pytest.mark.parametrize("name", ["split_reports", "split_by_contract", "unused_mapping_keys", "stream_monthly_totals"])
+def test_before_any_report_has_arrived(spark, tmp_path, name):
+    data_dir = write_tables(tmp_path, **awkward.tables() | {"report_rows": [], "report_uploads": []})
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)

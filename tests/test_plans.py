@@ -4,6 +4,7 @@ import functools
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,3 +105,15 @@ def test_a_scope_removes_only_the_scratch_tables_made_within_it(spark):
         assert inside.count() == 3
     assert [storage.file_size(path) for path in inside.inputFiles()[:1]] == [None]
     assert outside.count() == 3
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_path(cluster, "test")
+
+
+def test_a_failing_step_cancels_the_others(spark):
+    endless = spark.range(10**15, numPartitions=1).where("xxhash64(id) = 0")
+    with pytest.raises(ZeroDivisionError):
+        together(spark, endless.count, lambda: 1 / 0)

@@ -148,6 +148,22 @@ def test_nothing_is_written_without_a_usable_mapping(spark, inbox, mapping):
     assert not (inbox / "out").exists()
 
 
+def test_a_folder_of_several_mappings_is_refused(spark, inbox):
+    (inbox / "mappings").mkdir()
+    for name in ("old.xlsx", "new.xlsx"):
+        (inbox / "mappings" / name).write_bytes(workbook(POSTOS=example.MAPPING))
+    with pytest.raises(MappingError, match="there are 2"):
+        split_folder(spark, f"{inbox}/reports", f"{inbox}/mappings", f"{inbox}/out")
+
+
+def test_the_command_line_explains_wrong_arguments(spark, tmp_path, capsys):
+    assert main(["triage", "--reports", f"{tmp_path}/nowhere", "--output", f"{tmp_path}/out"]) == 1
+    assert "Path does not exist" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["resume", "--tables", str(tmp_path), "--output", f"{tmp_path}/out", "--waves", "0"])
+    assert "--waves: must be from 1" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("setting", [{"month": 13}, {"year": 2019}])
 def test_impossible_settings_are_refused(spark, inbox, setting):
     with pytest.raises(ValueError, match="must be from"):
