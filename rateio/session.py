@@ -6,6 +6,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Beyond 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Cleaning text takes long per byte, so small inputs and small shuffles are still worth several tasks.
+    "spark.sql.files.openCostInBytes": "2m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The jobs share most of their generated code; the default cache of 100 classes would compile it again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building a plan several times slower.

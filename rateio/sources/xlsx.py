@@ -78,6 +78,8 @@ def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[
     row_no = -1
     for row in rows:
         row_no = int(row.get("r", row_no + 2)) - 1
+        if not 0 <= row_no < 2**31:
+            raise ValueError(f"no worksheet has the row {row_no + 1}")
         cells = []
         for cell in row:
             if address := cell.get("r"):

@@ -11,7 +11,10 @@ from tests.helpers import write_tables
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("rateio-tests", settings)
     session.sparkContext.setLogLevel("ERROR")

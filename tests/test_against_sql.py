@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from rateio.queries import sql
@@ -9,18 +11,34 @@ from tests.helpers import assert_matches_sql, write_tables
 
 QUERIES = all_queries()
 
-
-@pytest.mark.parametrize("name", list(filter(sql.has_statement, QUERIES)))
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, name) > 0
-
-
-@pytest.mark.parametrize("name", ["assign_contracts", "split_reports", "monthly_ledger", "near_duplicate_reports"])
-def test_on_sample_tables(spark, sample_tables, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample_tables), sample_tables, name) > 0
-
-
-@pytest.mark.parametrize("name", ["split_reports", "split_by_contract", "unused_mapping_keys", "stream_monthly_totals"])
-def test_before_any_report_has_arrived(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path, **awkward.tables() | {"report_rows": [], "report_uploads": []})
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, name)
+# The queries to compare on each set of tables.
+CASES = {
+    "awkward": list(filter(sql.has_statement, QUERIES)),
+    "sample": ["assign_contracts", "split_reports", "monthly_ledger", "near_duplicate_reports"],
+    "no_reports": ["split_reports", "split_by_contract", "unused_mapping_keys", "stream_monthly_totals"],
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(spark, awkward_tables, sample_tables, tmp_path_factory, request):
+    """The selected comparisons, started several at a time: on tables this small, one query leaves most cores idle."""
+    no_reports = awkward.tables() | {"report_rows": [], "report_uploads": []}
+    folders = {
+        "awkward": awkward_tables,
+        "sample": sample_tables,
+        "no_reports": write_tables(tmp_path_factory.mktemp("no_reports"), **no_reports),
+    }
+
+    def compare(tables: str, name: str) -> int:
+        return assert_matches_sql(QUERIES[name](spark, folders[tables]), folders[tables], name)
+
+    selected = [test.callspec.params for test in request.session.items if "comparisons" in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["tables"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in CASES.items() for name in names])
+def test_query_matches_its_sql(comparisons, tables, name):
+    n_rows = comparisons[tables, name].result()
+    assert n_rows > 0 or tables == "no_reports"

@@ -160,3 +160,13 @@ def test_a_slipped_decimal_mark_outranks_a_raise_for_everyone(spark):
     assert rows(scored.where("rank_no = 1 AND month(benefit_month) > 1"), "tax_id", "amount") == [
         ("39", 70_000), ("5", -500)
     ]
+
+
+def test_planted_errors_rank_at_the_top_of_their_month(spark, sample_tables):
+    # Made-up errors: one payment in five hundred gets its decimal mark moved.
+    is_planted = "amount > 0 AND pmod(xxhash64(report_id, row_no), 500) = 0"
+    slipped = f"CAST(IF({is_planted}, amount * IF(row_no % 2 = 0, 10, 0.1), amount) AS DECIMAL(24, 6)) AS amount"
+    payments = Inputs(spark, sample_tables).ledger("row_no", "tax_id", "post", "post_key", "amount")
+    scored = unusual_payments.score_payments(payments.selectExpr("* EXCEPT (amount)", slipped))
+    shares = scored.selectExpr("*", "rank_no / count(*) OVER (PARTITION BY benefit_month) AS share").where(is_planted)
+    assert statistics.mean(share <= 0.05 for (share,) in rows(shares, "share")) >= 0.9

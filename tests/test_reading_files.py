@@ -66,6 +66,12 @@ def test_every_kind_of_cell():
     ]
 
 
+@pytest.mark.parametrize("markup", [f'<row r="{10**30}"/>', '<row r="0"/>', '<row><c r="ZZZZZZZZ1"/></row>'])
+def test_an_impossible_address_makes_the_file_unreadable(markup):
+    with pytest.raises(ValueError, match="no worksheet has"):
+        list(sheet_rows(package({"a": markup})))
+
+
 def test_a_sheet_larger_than_the_read_buffer():
     sheet = [[f"linha {number}", "é" * (number % 50), "fim"] for number in range(8000)]
     assert list(sheet_rows(workbook(a=sheet))) == list(enumerate([cell or None for cell in row] for row in sheet))
