@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.llm.arrays import combine, ranges, run_starts, true_runs
+from rateio.llm.sampling import bounded_sample
 from rateio.llm.texts import TextBatch, Tokens, map_texts, per_text, with_fields
 
 SYMBOLS = "#*$%&|<>"
@@ -52,8 +53,8 @@ def fit_log_ratios(
     to each trusted count and in proportion to each raw one, so that a rare n-gram is neutral at any corpus size.
     Without trusted text all ratios are 0.
     """
-    sample = trusted_ids.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
-    marked = docs.select("doc_id", "text").join(F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    sample = bounded_sample(trusted_ids.select("doc_id").distinct(), max_trusted).withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id", "left")
 
     def count(batches: Iterator[tuple[pa.RecordBatch, TextBatch]]) -> Iterator[tuple]:
         raw, target = np.zeros((2, n_buckets), np.int64)

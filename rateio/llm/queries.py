@@ -1,12 +1,36 @@
 """The corpus operators with their production settings, as functions of a session and a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateio.llm import bit_slices, quality, recipes
+from rateio.llm import bit_slices, kneser_ney, licenses, quality, recipes
+from rateio.llm.min_max_hash import Similarity
+from rateio.llm.near_duplicates import group_near_duplicates
+from rateio.llm.pii.patterns import PATTERN_KINDS
+from rateio.llm.pii.tagger import find_personal_data
+from rateio.llm.repeated_passages import remove_repeated_passages
 from rateio.llm.tables import read_table
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of those that the patterns found."""
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(matched, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    matched = F.filter("spans", lambda span: span.by_pattern)
+    return find_personal_data(docs.select("doc_id", "text"), recipes.personal_data_tagger(docs)).select(
+        "doc_id",
+        *map(count, PATTERN_KINDS),
+        F.sha2(listed(matched), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's measures of repetition and noise, and whether it reads like the trusted ones."""
     docs = read_table(spark, data_dir, "documents")
@@ -26,6 +50,38 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return bit_slices.search(bit_slices.build_index(vectors), vectors.where(F.col("vec_id") % 100 == 0))
 
 
+def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-known licence notices and grants that each document contains."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, with a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by pairs of words, and whether it is the one that stays."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=2))
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 2,048 tokens."""
     return recipes.packed_pieces(read_table(spark, data_dir, "documents"), with_ids=False)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus, of which a seventh is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    model = kneser_ney.fit_model(docs.where("NOT held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return kneser_ney.score_documents(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.llm import mixing, packing, quality, tokenizing
+from rateio.llm.pii.tagger import Tagger, fit_tagger
+from rateio.llm.pii.weak_labels import weakly_labelled
 from rateio.llm.tables import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -13,6 +15,11 @@ MAX_EPOCHS = 2
 TOKENIZER = "word_bpe_49k.json"
 
 
+def personal_data_tagger(docs: DataFrame) -> Tagger:
+    """A tagger that has learned what ordinary text looks like from a sample of `docs`."""
+    return fit_tagger(weakly_labelled(docs))
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> np.ndarray:
     """Log-likelihood ratios for `docs`, trusting those that `labels` calls good and does not call toxic."""
     labels = read_table(docs.sparkSession, data_dir, "labels")
