@@ -51,7 +51,7 @@ class TokenizedTexts:
         earlier_word = self._nearby(word, -2)
         kinds = (
             (word,),
-            (self.match_labels.view(np.uint64),),
+            (self.match_labels.view(np.uint64), self._is_doubled),
             (shape, before, after),
             (case, previous_case, next_case, before, after),
             (case, before, previous_word),
@@ -64,9 +64,9 @@ class TokenizedTexts:
             yield functools.reduce(lambda key, part: key * GOLDEN + part, (*parts, np.uint64(number)))
 
     def skips(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Edges between similar tokens of a text: names in any case, and long numbers with any punctuation."""
-        is_number = self.n_digits >= 5
-        chosen = np.flatnonzero(is_number | (self._case == _CAPITALISED) | (self._case == _UPPER))
+        """Edges between distant similar tokens of a text: names in any case, and long numbers with any punctuation."""
+        is_number, is_name = self.n_digits >= 5, (self._case == _CAPITALISED) | (self._case == _UPPER)
+        chosen = np.flatnonzero((is_number | is_name) & ~self._is_doubled)
         forms = self.words.hashes.copy()
         forms[is_number] = self._without_punctuation(self.starts[is_number], self.ends[is_number])
         keys = forms[chosen] + self.words.owners[chosen].view(np.uint64) * GOLDEN
@@ -106,6 +106,12 @@ class TokenizedTexts:
         cases = np.select([self.n_digits > 0, is_upper, is_capital], [_NUMERIC, _UPPER, _CAPITALISED], _LOWER)
         return cases.astype(np.uint64)
 
+    @functools.cached_property
+    def _is_doubled(self) -> np.ndarray:
+        """Which tokens stand next to one like them."""
+        word = self.words.hashes
+        return (word == self._nearby(word, -1)) | (word == self._nearby(word, 1))
+
     def _nearby(self, values: np.ndarray, distance: int) -> np.ndarray:
         """The value at the token that many places on, or 0 beyond the ends of the text."""
         nearby, offsets = np.roll(values, -distance), self.words.offsets
