@@ -16,7 +16,7 @@ SKIP_NEIGHBOURS = 2
 
 # Punctuation that stays within a token when it has letters or digits on both sides.
 _CONNECTORS = ".@_-/"
-_LOWER, _CAPITALISED, _UPPER, _NUMERIC = range(1, 5)
+_LOWER, _CAPITALISED, _UPPER, _NUMERIC, _MAILBOX = range(1, 6)
 
 
 class TokenizedTexts:
@@ -24,14 +24,15 @@ class TokenizedTexts:
 
     def __init__(self, batch: TextBatch):
         self.batch = batch
-        in_token = batch.is_alphanumeric()
+        self.in_token = in_token = batch.is_alphanumeric()
         in_token[1:-1] |= batch.is_any(_CONNECTORS)[1:-1] & in_token[:-2] & in_token[2:]
         self.starts, self.ends = true_runs(in_token)
         self.words = batch.lower().tokens(self.starts, self.ends)
 
         digits = np.flatnonzero(batch.is_between("0", "9"))
         self.n_digits = np.bincount(np.searchsorted(self.ends, digits, "right"), minlength=len(self.starts))
-        may_match = self.words.count(self.n_digits > 0) + batch.count(batch.is_any("@"))
+        self.at_signs = batch.is_any("@")
+        may_match = self.words.count(self.n_digits > 0) + batch.count(self.at_signs)
         self.matches = [pattern_spans(batch.text(index)) if count else [] for index, count in enumerate(may_match)]
         self.match_labels = self.labels(self.matches)
 
@@ -51,7 +52,7 @@ class TokenizedTexts:
         earlier_word = self._nearby(word, -2)
         kinds = (
             (word,),
-            (self.match_labels.view(np.uint64), self._is_doubled),
+            (case, self.match_labels.view(np.uint64), self._is_doubled),
             (shape, before, after),
             (case, previous_case, next_case, before, after),
             (case, before, previous_word),
@@ -104,6 +105,7 @@ class TokenizedTexts:
         is_capital = (first >= ord("A")) & (first <= ord("Z")) | (first == 0xC3) & (second <= 0x9E)
         is_upper = is_capital & (last >= ord("A")) & (last <= ord("Z"))
         cases = np.select([self.n_digits > 0, is_upper, is_capital], [_NUMERIC, _UPPER, _CAPITALISED], _LOWER)
+        cases[np.searchsorted(self.ends, np.flatnonzero(self.at_signs & self.in_token))] = _MAILBOX
         return cases.astype(np.uint64)
 
     @functools.cached_property
