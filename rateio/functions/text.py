@@ -1,6 +1,8 @@
 """Trimming, match keys and marker tests for cell text."""
 
+import functools
 import re
+import unicodedata
 from os.path import commonprefix
 
 from pyspark.sql import Column
@@ -12,6 +14,9 @@ from rateio.conventions import UNNAMED
 WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
+# No character beyond the first two planes of Unicode decomposes to ASCII.
+_LAST_DECOMPOSABLE = 0x1FFFF
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, or '' for null."""
@@ -26,11 +31,25 @@ def trimmed(text: Column | str) -> Column:
 def ascii_fold(text: Column | str) -> Column:
     """Decompose non-null text (Unicode NFKD) and keep what is ASCII, so that '1º Pátio' becomes '1o Patio'.
 
-    Spark has no normalisation function, but ships ICU for its collations. It does not know that a reflected call is
-    deterministic, so put the result in a column of its own before joining or aggregating on it.
+    Spark has no normalisation function, but this one treats each character alone and so is a table. The few characters
+    that become several, such as 'ﬁ', are looked up one by one, which texts of Latin-1 letters are spared.
     """
-    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
-    return F.regexp_replace(decomposed, r"[^\x00-\x7f]+", "")
+    text = F.col(text) if isinstance(text, str) else text
+    single, several = _ascii_folds()
+    table = F.str_to_map(F.lit("\n".join(map("\t".join, several.items()))), F.lit("\n"), F.lit("\t"))
+    spelled_out = F.transform(F.split(text, ""), lambda letter: F.ifnull(F.try_element_at(table, letter), letter))
+    longer = F.when(text.rlike(r"[^\x00-\xbb\xbf-\xff]"), F.array_join(spelled_out, "")).otherwise(text)
+    folded = F.regexp_replace(F.translate(longer, "".join(single), "".join(single.values())), r"[^\x00-\x7f]+", "")
+    return F.when(F.octet_length(text) > F.length(text), folded).otherwise(text)
+
+
+@functools.cache
+def _ascii_folds() -> tuple[dict[str, str], dict[str, str]]:
+    """The characters whose decomposition has one ASCII character, and those where it has several."""
+    decomposable = filter(unicodedata.decomposition, map(chr, range(_LAST_DECOMPOSABLE + 1)))
+    folds = {letter: unicodedata.normalize("NFKD", letter).encode("ascii", "ignore").decode() for letter in decomposable}
+    single = {letter: fold for letter, fold in folds.items() if len(fold) == 1}
+    return single, {letter: fold for letter, fold in folds.items() if len(fold) > 1}
 
 
 def text_key(text: Column | str) -> Column:
