@@ -7,17 +7,19 @@ often each shape stands in each role. A column's fit to a role is the expected n
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rateio.conventions import REQUIRED_FIELDS
-from rateio.operators.reports import RECORD_COLUMNS, clean_cells, pick_cells
+from rateio.conventions import GRAND_TOTAL_MARKERS, REQUIRED_FIELDS, SUBTOTAL_MARKER
+from rateio.functions.money import try_parse_amount
+from rateio.functions.text import contains_any
+from rateio.operators.outline import BLOCK_KEY, has_footer_label, is_grand_total, with_block
+from rateio.operators.reports import Reports, pick_cells
 from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 _FOLDS = 5
-_MIN_FULL_ROWS = 5
 
 
-def infer_roles(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The predicted position of each required field, for reports with at least five rows of four or more values.
+def infer_roles(sheet_rows: DataFrame, layouts: DataFrame, min_full_rows: int = 0) -> DataFrame:
+    """The predicted position of each required field, for reports with `min_full_rows` rows of four or more values.
 
     Reports are dealt into folds, and each is judged by what the other folds teach, never by its own header.
     """
@@ -34,7 +36,7 @@ def infer_roles(sheet_rows: DataFrame, layouts: DataFrame) -> DataFrame:
             F.expr("max(n_full_rows) AS n_full_rows"),
             F.expr(f"collect_list(struct(position, {', '.join(REQUIRED_FIELDS)})) AS free"),
         )
-        .where(f"n_full_rows >= {_MIN_FULL_ROWS}")
+        .where(f"n_full_rows >= {min_full_rows}")
     )
     return layouts.select("report_id", "is_accepted").join(_assign_columns(fits), "report_id")
 
@@ -50,14 +52,41 @@ def accuracy(predictions: DataFrame, layouts: DataFrame) -> DataFrame:
     )
 
 
-def rescue_records(sheet_rows: DataFrame, predictions: DataFrame) -> DataFrame:
-    """The payments in rejected reports, read by their predicted columns.
+def rescue_reports(reports: Reports, predictions: DataFrame) -> Reports:
+    """The rejected reports, outlined by their predicted columns so that the usual rules for rows apply to them.
 
-    Without a header there is no telling where the body starts or ends, so a payment is any row that has digits where
-    the tax ID should be and something where the amount should be.
+    The batch is the other column with the most total labels. Where no header was found, the body starts at the first
+    row that looks like an employee's line: it has two of the four fields, and no words where numbers belong.
     """
-    rows = pick_cells(skew_join(sheet_rows, predictions.where("NOT is_accepted"), ["report_id"]), REQUIRED_FIELDS)
-    return clean_cells(rows).where("tax_id != '' AND amount_cell != ''").select(*RECORD_COLUMNS)
+    given = reports.outline.where("NOT is_accepted").drop("cutoff_row", *predictions.columns[1:])
+    outline = materialize(skew_join(given, predictions.drop("is_accepted"), ["report_id"]), "outline")
+    rows = pick_cells(with_block(reports.sheet_rows).join(outline, BLOCK_KEY), REQUIRED_FIELDS)
+
+    n_fields = sum((F.col(f"{field}_cell") != "").cast("int") for field in REQUIRED_FIELDS)
+    has_number = F.col("tax_id_cell").rlike(r"\A[^\p{L}\d]*+\d\P{L}*\z") | try_parse_amount("amount_cell").isNotNull()
+    is_line = (n_fields >= 2) & (has_number | F.expr("tax_id_cell || amount_cell = ''")) & ~has_footer_label()
+    starts = rows.where(is_line).groupBy("report_id").agg(F.expr("min(row_no) AS first_line"))
+    batches = (
+        rows.selectExpr("*", "posexplode(cells) AS (position, cell)")
+        .where(" AND ".join(f"position IS DISTINCT FROM {field}_idx" for field in REQUIRED_FIELDS))
+        .where(contains_any("cell", SUBTOTAL_MARKER, *GRAND_TOTAL_MARKERS))
+        .groupBy("report_id")
+        .agg(F.mode("position", deterministic=True).alias("labelled_idx"))
+    )
+    completed = skew_join(outline, starts.join(batches, "report_id", "left"), ["report_id"]).withColumns({
+        "header_row": F.expr("coalesce(header_row, first_line - 1)"),
+        "batch_idx": F.expr("coalesce(batch_idx, labelled_idx)"),
+        "is_accepted": F.lit(True),
+    })
+    outline = materialize(completed.drop("first_line", "labelled_idx"), "outline")
+
+    cutoffs = (
+        pick_cells(with_block(reports.sheet_rows).join(outline, BLOCK_KEY))
+        .where(F.expr("row_no > header_row") & (has_footer_label() | is_grand_total("batch_cell")))
+        .groupBy("report_id")
+        .agg(F.expr("min(row_no) AS cutoff_row"))
+    )
+    return Reports(reports.sheet_rows, materialize(skew_join(outline, cutoffs, ["report_id"], "left"), "outline"))
 
 
 def _shape(cell: str) -> Column:

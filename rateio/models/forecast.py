@@ -1,7 +1,7 @@
 """Forecasting next month's cost per contract.
 
 The forecast blends a few simple predictors, with or without a correction for the number of working days. It takes the
-combination with the least absolute error over the recent months of all contracts together: one contract's history is
+combination with the least absolute error over all earlier months of all contracts together: one contract's history is
 too short, and too spiky, to fit a model of its own. A month's *age* is its distance before the target month.
 """
 
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from rateio.functions.money import TOTAL
 from rateio.plans.scratch import materialize
 
-_BACKTEST_MONTHS = 12
 _LOOKBACK_MONTHS = 5
 
 # Predictors over `past`, the months before the one to predict, latest first. Medians ignore spikes and skipped months.
@@ -39,7 +38,9 @@ def forecast_spend(monthly_totals: DataFrame, target_month: datetime.date) -> Da
         .agg(F.expr("map_from_entries(collect_list((age, total_amount))) AS by_age"), F.expr("max(age) AS oldest"))
         .where("oldest > 0"),
         "histories",
-    ).withColumn("working_days", F.lit(_working_days(target_month)))
+    )
+    oldest = histories.agg(F.max("oldest")).first()[0] or 0
+    histories = histories.withColumn("working_days", F.expr(f"array{_working_days(target_month, oldest)}"))
 
     weights, by_calendar = _fit(histories)
     targets = histories.withColumns({"age": F.lit(0), "weights": F.lit(weights), "by_calendar": F.lit(by_calendar)})
@@ -64,7 +65,7 @@ def errors(forecasts: DataFrame) -> DataFrame:
 def _fit(histories: DataFrame) -> tuple[list[int], bool]:
     """The settings that would have predicted past months best. Ties, and no past at all, favour the previous month."""
     months = (
-        histories.selectExpr("*", f"explode(sequence(1, {_BACKTEST_MONTHS})) AS age")
+        histories.selectExpr("*", "explode(sequence(1, oldest)) AS age")
         .where("age < oldest")
         .selectExpr("*", "explode(array(false, true)) AS by_calendar")
     )
@@ -84,10 +85,10 @@ def _fit(histories: DataFrame) -> tuple[list[int], bool]:
     return (best.weights, best.by_calendar) if best else (list(max(_BLENDS)), False)
 
 
-def _working_days(target_month: datetime.date) -> list[int]:
+def _working_days(target_month: datetime.date, oldest: int) -> tuple[int, ...]:
     """The number of Mondays to Fridays in each month that the model looks at, by age."""
-    months = np.datetime64(target_month, "M") - np.arange(_BACKTEST_MONTHS + _LOOKBACK_MONTHS + 1)
-    return np.busday_count(months, months + 1).tolist()
+    months = np.datetime64(target_month, "M") - np.arange(oldest + _LOOKBACK_MONTHS + 1)
+    return tuple(np.busday_count(months, months + 1).tolist())
 
 
 def _with_predictors(months: DataFrame) -> DataFrame:

@@ -126,13 +126,15 @@ def annual_statements(ledger: DataFrame) -> DataFrame:
 
 
 def suggest_tax_ids(ledger: DataFrame) -> DataFrame:
-    """For each missing or invalid tax ID, the valid one that the same branch most often wrote for the same name."""
+    """For each missing or invalid tax ID, the valid one that the same branch most often wrote for the same name.
+
+    One without a name has no candidates, but is listed all the same.
+    """
     sightings = materialize(_sightings(ledger).withColumn("reason", tax_id_fault("tax_id")), "sightings")
-    named = sightings.where("name_key != ''")
-    valid = named.where("reason IS NULL").groupBy(*_NAMESAKES).agg(
+    valid = sightings.where("reason IS NULL AND name_key != ''").groupBy(*_NAMESAKES).agg(
         F.expr("min(struct(-n_records, tax_id)).tax_id AS suggested_tax_id"), F.expr("count(*) AS n_candidates")
     )
-    return skew_join(named.where("reason IS NOT NULL"), valid, _NAMESAKES, "left").selectExpr(
+    return skew_join(sightings.where("reason IS NOT NULL"), valid, _NAMESAKES, "left").selectExpr(
         *_NAMESAKES,
         "tax_id",
         "reason",

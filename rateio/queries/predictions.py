@@ -13,6 +13,7 @@ from rateio.plans.scratch import materialize
 from rateio.queries import output_folder
 from rateio.sinks.tables import publish
 
+# Fixed, so that a call gives the same forecast on any day; the command line passes next month instead.
 TARGET_MONTH = datetime.date(2026, 1, 1)
 
 _log = logging.getLogger(__name__)
@@ -53,7 +54,8 @@ def estimate_missing_amounts(spark: SparkSession, data_dir: str, output: str | N
 def infer_column_roles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each report's name, tax ID, post and amount columns, told from their contents, to rescue rejected reports."""
     reports, output = Inputs(spark, data_dir).reports, output_folder(spark, output)
-    roles = publish(column_roles.infer_roles(reports.sheet_rows, reports.layouts()), f"{output}/column_roles")
+    roles = column_roles.infer_roles(reports.sheet_rows, reports.layouts(), min_full_rows=5)
+    roles = publish(roles, f"{output}/column_roles")
     _report(column_roles.accuracy(roles, reports.layouts()), output)
     return roles
 
@@ -62,7 +64,7 @@ def rescue_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employees of reports whose header was rejected, read by the inferred columns, for a clerk to confirm."""
     reports = Inputs(spark, data_dir).reports
     roles = materialize(column_roles.infer_roles(reports.sheet_rows, reports.layouts()), "column_roles")
-    return column_roles.rescue_records(reports.sheet_rows, roles)
+    return column_roles.rescue_reports(reports, roles).records()
 
 
 def score_unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,6 +92,14 @@ def test_the_forecast_ignores_spikes_gaps_and_the_future(spark):
     assert rows(found) == [("gappy", 0, 5000, 50), ("refunds", -5, 0, 0), ("spiky", 900, 5000, 100)]
 
 
+def test_the_forecast_learns_from_months_long_past(spark):
+    # Only the spikes of more than a year ago show that the last month's is not to be followed.
+    amounts = [100, 100, 100, 100, 100, 900] * 3 + [100] * 17 + [900]
+    table = [("A", date(2022 + age // 12, age % 12 + 1, 1), Decimal(amount)) for age, amount in enumerate(amounts)]
+    totals = spark.createDataFrame(table, "contract STRING, benefit_month DATE, total_amount DECIMAL(34, 6)")
+    assert rows(forecast.forecast_spend(totals, date(2025, 1, 1))) == [("A", 900, 0, 100)]
+
+
 def test_estimates_are_close_to_what_colleagues_got(spark, sample_tables, tmp_path):
     peers, wanted = defaultdict(list), {}
     query = "SELECT report_id, row_no, tax_id, post_key, benefit_month, amount::DOUBLE FROM result"
@@ -134,7 +142,7 @@ def test_a_report_with_unknown_header_words_is_rescued(spark):
     }
     table = [row for report_id, sheet in sheets.items() for row in numbered(report_id, sheet)]
     reports = Reports.from_rows(spark.createDataFrame(table, SCHEMAS["report_rows"]))
-    found = column_roles.infer_roles(reports.sheet_rows, reports.layouts())
+    found = column_roles.infer_roles(reports.sheet_rows, reports.layouts(), min_full_rows=5)
     rescued, shapeless = rows(found.where("NOT is_accepted"))
     assert rescued == (20, False, 4, 3, 2, 0)
     assert (shapeless[0], sorted(shapeless[2:])) == (22, [0, 1, 2, 3])
@@ -146,9 +154,32 @@ def test_records_are_recovered_after_their_headers_are_taken_away(spark, sample_
     table = [tuple(row.values()) for row in pq.read_table(f"{sample_tables}/report_rows.parquet").to_pylist()]
     data_dir = write_tables(tmp_path, report_rows=[row for row in table if headers.get(row[0]) != row[1]])
 
-    rescued = set(rows(predictions.rescue_rejected_reports(spark, data_dir)))
+    rescued = {row for row in rows(predictions.rescue_rejected_reports(spark, data_dir)) if row[0] in headers}
     records = {row for row in run_sql(sample_tables, "parse_reports").fetchall() if row[0] in headers}
-    assert len(rescued & records) >= 0.95 * len(records) > 0
+    assert (rescued - records, records - rescued) == (set(), set())
+    assert len(records) > 1000
+
+
+def test_a_short_report_is_rescued_by_the_usual_rules_for_rows(spark, tmp_path):
+    line = ["PESSOA UM", "000.000.001-91", "Doca Sul", "L1", "10,50"]
+    sheets = {number: [HEADER, *[line] * 5] for number in range(10)}
+    sheets[20] = [
+        ["Relatório de VA", None, None, None, "1"],
+        ["FUNCIONÁRIO", "DOCUMENTO", "LOCAL", "REMESSA", "CRÉDITO"],
+        ["Posto de Trabalho: Doca Sul"],
+        ["SEM NADA", None, "Doca Sul"],
+        line,
+        ["SEM VALOR", *line[1:4]],
+        [None, "3", None, "Subtotal:", "10,50"],
+        [None, None, None, "Total/Geral:", "10,50"],
+        ["DEPOIS DO FIM", *line[1:]],
+    ]
+    table = [row for report_id, sheet in sheets.items() for row in numbered(report_id, sheet)]
+    assert rows(predictions.rescue_rejected_reports(spark, write_tables(tmp_path, report_rows=table))) == [
+        (20, 3, "SEM NADA", "", "Doca Sul", 0),
+        (20, 4, "PESSOA UM", "00000000191", "Doca Sul", Decimal("10.5")),
+        (20, 5, "SEM VALOR", "00000000191", "Doca Sul", 0),
+    ]
 
 
 def test_a_slipped_decimal_mark_outranks_a_raise_for_everyone(spark):
