@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.functions.money import record_totals
+from rateio.plans.ordering import running_total
 from rateio.plans.partitioning import fan_out, skew_join
 from rateio.plans.scratch import materialize
 
@@ -13,6 +14,9 @@ _PAYMENT = ["tax_id", "amount"]
 _SIDE = "struct(size, report_id, n_chunks)"
 _COPIES_PER_CHUNK = 256
 
+# The most payments of one report, give or take, that a row or a window holds.
+_SLICE = 4096
+
 
 def identical_reports(records: DataFrame) -> DataFrame:
     """The reports whose records, in any order, are those of another report."""
@@ -58,40 +62,61 @@ def _fingerprint(columns: str) -> Column:
 
 
 def _shared_payments(payments: DataFrame) -> DataFrame:
-    """The payments that occur in more than one report, with that number of reports as their `spread`."""
+    """The payments that occur in more than one report, each as a 64-bit hash, and that number as their `spread`."""
     spreads = payments.groupBy(*_PAYMENT).agg(F.expr("count(*) AS spread")).where("spread > 1")
-    return materialize(skew_join(payments, spreads, _PAYMENT), "shared_payments")
+    shared = skew_join(payments, spreads, _PAYMENT).withColumn("payment", F.xxhash64(*_PAYMENT))
+    return materialize(shared.drop(*_PAYMENT), "shared_payments")
 
 
 def _candidates(shared: DataFrame) -> DataFrame:
     """The pairs of a smaller report `a` and a larger `b` that pass the prefix filter (Xiao et al., WWW 2008).
 
-    Similar reports share at least 4/5 of the larger one and 8/9 of the smaller. So at least that many of their
-    payments are as widespread as the rarest one that they share.
+    With all payments in one order, rarest first, similar reports have 4/5 of the larger and 8/9 of the smaller still
+    to come at the first one that they share. A payment that follows the same one in both is not the first, so near
+    copies are proposed about once and not once per payment.
     """
-    levels = (
-        shared.groupBy("report_id", "size", "spread")
-        .count()
-        .withColumn("n_as_wide", F.expr("sum(count) OVER (PARTITION BY report_id ORDER BY spread DESC)"))
-        .where(f"n_as_wide >= {MIN_SIMILARITY} * size")
+    order = ["spread", "payment"]
+    ranked = running_total(shared, F.lit(1), "place", keys=["report_id"], order=order)
+    rarest = materialize(
+        ranked.withColumn("n_left", F.expr("group_total - place + 1"))
+        .where(f"n_left >= {MIN_SIMILARITY} * size")
+        .withColumn("before", F.expr(f"lag(payment) OVER (PARTITION BY report_id, place DIV {_SLICE} ORDER BY place)")),
+        "rarest_payments",
     )
-    rarest = skew_join(shared, levels, ["report_id", "size", "spread"])
-    smaller = rarest.where(f"(1 + {MIN_SIMILARITY}) * n_as_wide >= 2 * {MIN_SIMILARITY} * size")
+    smaller = rarest.where(f"(1 + {MIN_SIMILARITY}) * n_left >= 2 * {MIN_SIMILARITY} * size")
     pairs = skew_join(
-        smaller.selectExpr(*_PAYMENT, f"{_SIDE} AS a"), rarest.selectExpr(*_PAYMENT, f"{_SIDE} AS b"), _PAYMENT
+        fan_out(smaller, "report_id").selectExpr("payment", f"{_SIDE} AS a", "before AS before_a"),
+        rarest.selectExpr("payment", f"{_SIDE} AS b", "before AS before_b"),
+        ["payment"],
     )
-    return pairs.where(f"a < b AND a.size >= {MIN_SIMILARITY} * b.size").select("a", "b").distinct()
+    may_qualify = f"(before_a = before_b) IS NOT TRUE AND a < b AND a.size >= {MIN_SIMILARITY} * b.size"
+    return pairs.where(may_qualify).select("a", "b").distinct()
 
 
 def _qualifying(candidates: DataFrame, shared: DataFrame) -> DataFrame:
-    """The candidates that reach the threshold, with `n_shared`."""
-    payments = shared.select("report_id", *_PAYMENT)
+    """The candidates that reach the threshold, with `n_shared`.
+
+    Two reports are cut alike, into as many slices by hash as the larger one needs, and compared slice by slice. Slices
+    are a power of two in number, so a report is stored in at most two cuts.
+    """
+    def n_slices(size: str) -> str:
+        return f"shiftleft(1L, CAST(greatest(ceil(log2({size} / {_SLICE})), 0) AS INT))"
+
+    cuts = f"array_distinct(array({n_slices('size')}, {n_slices(f'ceil(size / {MIN_SIMILARITY})')}))"
+    slices = materialize(
+        shared.selectExpr("report_id", "payment", f"explode({cuts}) AS n_slices")
+        .groupBy("report_id", "n_slices", F.expr("pmod(payment, n_slices) AS slice"))
+        .agg(F.expr("collect_list(payment) AS payments")),
+        "payment_slices",
+    )
+    pairs = candidates.selectExpr("*", f"{n_slices('b.size')} AS n_slices")
+    pairs = pairs.selectExpr("*", "explode(sequence(0, n_slices - 1)) AS slice")
+    for side in "ab":
+        own = slices.withColumnRenamed("payments", f"of_{side}")
+        pairs = skew_join(pairs.withColumn("report_id", F.col(f"{side}.report_id")), own, slices.columns[:-1])
     return (
-        skew_join(payments, candidates.withColumn("report_id", F.col("a.report_id")), ["report_id"])
-        .withColumn("report_id", F.col("b.report_id"))
-        .join(payments, payments.columns, "left_semi")
-        .groupBy("a", "b")
-        .agg(F.expr("count(*) AS n_shared"))
+        pairs.groupBy("a", "b")
+        .agg(F.expr("sum(size(array_intersect(of_a, of_b))) AS n_shared"))
         .where(f"n_shared >= {MIN_SIMILARITY} * (a.size + b.size - n_shared)")
     )
 

@@ -4,11 +4,15 @@ import random
 from decimal import Decimal
 from itertools import combinations
 
+import pytest
+
 from rateio.operators.duplicates import similar_reports
 from tests.helpers import rows
 
 
-def test_no_pair_is_missed_around_the_threshold(spark):
+@pytest.mark.parametrize("slice_size", [2, 4096])
+def test_no_pair_is_missed_around_the_threshold(spark, monkeypatch, slice_size):
+    monkeypatch.setattr("rateio.operators.duplicates._SLICE", slice_size)
     draw = random.Random(5)
     reports = [set(draw.sample(range(12), draw.randint(1, 12))) for _ in range(120)]
     records = [(report_id, str(person), Decimal(1)) for report_id, people in enumerate(reports) for person in people]
