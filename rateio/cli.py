@@ -5,6 +5,7 @@ import datetime
 import inspect
 import logging
 import sys
+import time
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 import rateio
 from rateio.conventions import FIRST_YEAR, LAST_YEAR
 from rateio.errors import MappingError
-from rateio.jobs.intake import lookup_from_path, triage_folder
+from rateio.jobs.intake import lookup_from_path, read_mapping_file, triage_folder
 from rateio.jobs.resume import split_in_waves
+from rateio.jobs.review import review_files
 from rateio.jobs.split import split_folder, split_tables
 from rateio.queries.catalog import all_queries
 from rateio.session import build_session
 from rateio.sinks.tables import StoredTable, publish
-from rateio.sources.folders import watch_folder
+from rateio.sources.folders import read_folder
 from rateio.streaming.report_files import ReportFileStream
 
 
@@ -32,6 +34,10 @@ def _whole_number(lowest: int, highest: int) -> Callable[[str], int]:
     return number
 
 
+def _month(text: str) -> datetime.date:
+    return datetime.date.fromisoformat(f"{text}-01")
+
+
 _OPTIONS = {
     "reports": {"required": True, "help": "folder of report workbooks"},
     "mapping": {"required": True, "help": "mapping workbook, with a POSTOS sheet"},
@@ -41,9 +47,11 @@ _OPTIONS = {
     "year": {"type": _whole_number(FIRST_YEAR, LAST_YEAR), "help": "benefit year (default: that of the default month)"},
     "without-unmapped": {"action": "store_true", "help": "leave records without a contract out of the archives"},
     "run-date": {"type": datetime.date.fromisoformat, "help": "dates the reports without an upload (default: today)"},
+    "target-month": {"type": _month, "help": "the month to forecast, such as 2026-03 (default: next month)"},
+    "upload-mappings": {"action": "store_true", "help": "use the mapping that each upload had, not the current one"},
     "waves": {"type": _whole_number(1, 1000), "default": 10, "help": "how often progress is saved (default: 10)"},
     "stop-after": {"type": _whole_number(1, 1000), "help": "stop after this many waves"},
-    "every": {"help": "keep watching at this interval, such as '1 minute' (default: take what is there and stop)"},
+    "every": {"type": _whole_number(1, 86_400), "help": "look again after this many seconds (default: look once)"},
 }
 
 
@@ -54,7 +62,7 @@ def main(arguments: list[str] | None = None) -> int:
     logging.getLogger(rateio.__name__).setLevel(logging.INFO)
     try:
         options.run(build_session(f"rateio {options.command}"), options)
-    except (MappingError, AnalysisException) as error:
+    except (MappingError, FileNotFoundError, AnalysisException) as error:
         if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
             raise
         print(error, file=sys.stderr)
@@ -74,11 +82,12 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("split-files", _split_files, "reports", "mapping", "output", "month", "year", "without-unmapped")
-    add("split-tables", _split_tables, "tables", "output", "run-date")
-    add("resume", _resume, "tables", "output", "run-date", "waves", "stop-after")
+    add("split-tables", _split_tables, "tables", "output", "run-date", "upload-mappings")
+    add("resume", _resume, "tables", "output", "run-date", "upload-mappings", "waves", "stop-after")
+    add("review", _review, "reports", "mapping", "output")
     add("triage", _triage, "reports", "output")
     add("watch", _watch, "reports", "mapping", "output", "every")
-    add("query", _query, "tables", "output").add_argument(
+    add("query", _query, "tables", "output", "run-date", "target-month").add_argument(
         "name", choices=all_queries(), metavar="NAME", help="%(choices)s"
     )
     return parser
@@ -93,18 +102,25 @@ def _split_files(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _split_tables(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write one ZIP of per-contract workbooks for each decoded report, with the settings of its upload."""
-    split_tables(spark, options.tables, options.output, options.run_date)
+    split_tables(spark, options.tables, options.output, options.run_date, options.upload_mappings)
     _show_outcomes(StoredTable(spark, f"{options.output}/status").read())
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the ZIPs of the decoded reports that earlier runs on the same output have not finished."""
     progress = split_in_waves(
-        spark, options.tables, options.output, options.run_date, options.waves, options.stop_after
+        spark, options.tables, options.output, options.run_date, options.waves, options.stop_after,
+        options.upload_mappings,
     )
     _show_outcomes(progress)
 
 
+def _review(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the figures, cleaned records and summaries of a folder of workbooks, without exporting anything."""
+    files, mapping_file = read_folder(spark, options.reports), read_mapping_file(spark, options.mapping)
+    review_files(files, mapping_file, options.output).drop("file_id", "mapping_file_id").show(truncate=40)
+
+
 def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Sort a folder of workbooks into usable, broken and already received files."""
     _show_outcomes(triage_folder(spark, options.reports, options.output))
@@ -113,14 +129,19 @@ def _triage(spark: SparkSession, options: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Turn each workbook that arrives in a folder into stored records, exactly once."""
     job = ReportFileStream(spark, options.output, options.reports, lookup_from_path(spark, options.mapping))
-    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
-    job.start(watch_folder(spark, options.reports), **trigger).awaitTermination()
+    job.poll()
+    while options.every:
+        time.sleep(options.every)
+        job.poll()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a query on a folder of input tables and store what it returns as the table `result`."""
     query = all_queries()[options.name]
-    extras = {"output": options.output} if "output" in inspect.signature(query).parameters else {}
+    run_date = options.run_date or datetime.date.today()
+    next_month = (run_date.replace(day=1) + datetime.timedelta(days=31)).replace(day=1)
+    offered = {"output": options.output, "run_date": run_date, "target_month": options.target_month or next_month}
+    extras = {name: value for name, value in offered.items() if name in inspect.signature(query).parameters}
     publish(query(spark, options.tables, **extras), f"{options.output}/result").show(truncate=40)
 
 

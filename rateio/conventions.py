@@ -27,6 +27,10 @@ MAPPING_SHEET = "POSTOS"
 MAPPING_POST_HEADER = "nome_easyapp"
 MAPPING_CONTRACT_HEADER = "contrato"
 
+# Drafts of the next mapping: their file names and column titles.
+DRAFT_NAME = "POSTOS rascunho %d.xlsx"
+DRAFT_TITLES = ("Nome_EasyApp", "CONTRATO", "ORIGEM")
+
 # Cell texts that stand for "no value" in a workbook (the default list of pandas).
 MISSING_TEXTS = frozenset({
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -48,6 +52,7 @@ MONTH_NAMES = (
 ARCHIVE_NAME = "RELATORIO VA POR CONTRATO %s.zip"
 ENTRY_NAME = "%s      %s.xlsx"
 NUMBERED_ENTRY_NAME = "%s      %s (%d).xlsx"
+NUMBERED_FILE_NAME = "%s  (%d)      %s.xlsx"
 EXPORT_TITLES = {"name": "NOME", "tax_id": "CPF", "post": "POSTO", "amount": "VALOR"}
 TOTAL_LABEL = "TOTAL"
 AMOUNT_FORMAT = '"R$" #,##0.00;[Red]-"R$" #,##0.00'
@@ -55,4 +60,8 @@ TOTAL_FORMAT = '"R$" #,##0.00'
 
 # Limits of an Excel worksheet. A header and a total row leave two rows fewer for records.
 SHEET_TITLE_LENGTH = 31
-SHEET_RECORDS = 1_048_576 - 2
+SHEET_ROWS = 1_048_576
+SHEET_RECORDS = SHEET_ROWS - 2
+
+# The longest file name that common file systems accept.
+FILE_NAME_BYTES = 255

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateio.operators.ledger import ledger_of
-from rateio.operators.mapping import Mappings, assign_contracts, stored_lookup
+from rateio.operators.mapping import Mappings, assign_contracts, assign_totals, stored_lookup
 from rateio.operators.outline import stored_outline
 from rateio.operators.posts import post_counts
 from rateio.operators.reports import RECORD_COLUMNS, Reports
@@ -71,7 +71,7 @@ class Inputs:
 
     def assigned_totals(self) -> DataFrame:
         """The totals of all records per report and post, with `post_key` and `contract`."""
-        return assign_contracts(*self.with_lookup(lambda: post_totals(self.reports.records())))
+        return assign_totals(*self.with_lookup(lambda: post_totals(self.reports.records())))
 
     def post_counts(self) -> DataFrame:
         """The number of records per `post_key`, over all reports."""

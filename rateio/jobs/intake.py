@@ -9,15 +9,16 @@ from rateio.errors import MappingError
 from rateio.operators.files import file_status, unusable_mappings, with_duplicate_of
 from rateio.operators.mapping import build_lookups, mapping_entries, stored_lookup
 from rateio.operators.reports import Reports
+from rateio.operators.summaries import post_totals
 from rateio.plans.concurrency import together
 from rateio.sinks.tables import publish
-from rateio.sources.folders import read_file, read_folder, unpack_files
+from rateio.sources.folders import list_files, read_folder, unpack_files, with_content
 from rateio.sources.workbooks import decode_sheets
 
 
-def scan_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def scan_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Decode the first sheet of every workbook in `folder`. Writes the tables `sheet_rows` and `unreadable_files`."""
-    sheets = decode_sheets(read_folder(spark, folder))
+    sheets = decode_sheets(read_folder(spark, folder, register))
     rows, _ = together(
         spark,
         lambda: publish(sheets.rows, f"{output}/sheet_rows"),
@@ -26,9 +27,9 @@ def scan_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return rows
 
 
-def load_mapping_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def load_mapping_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Read the lookup of every mapping workbook in `folder`. Writes the tables `lookups` and `unusable_files`."""
-    sheets = decode_sheets(read_folder(spark, folder), MAPPING_SHEET)
+    sheets = decode_sheets(read_folder(spark, folder, register), MAPPING_SHEET)
     lookups = build_lookups(mapping_entries(sheets.rows_as("mapping_id")))
     stored, _ = together(
         spark,
@@ -38,11 +39,16 @@ def load_mapping_folder(spark: SparkSession, folder: str, output: str) -> DataFr
     return stored
 
 
-def lookup_from_path(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup in the mapping workbook at `path`. Raises `MappingError` if it is absent or unusable."""
+def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
+    """The mapping workbook at `path` as a table of files. Raises `MappingError` if it is absent."""
     if not storage.exists(storage.qualified(spark, path)):
         raise MappingError(f"The mapping workbook {path} does not exist.")
-    return lookup_from_workbook(read_file(spark, path))
+    return read_folder(spark, path)
+
+
+def lookup_from_path(spark: SparkSession, path: str) -> DataFrame:
+    """The lookup in the mapping workbook at `path`. Raises `MappingError` if it is absent or unusable."""
+    return lookup_from_workbook(read_mapping_file(spark, path))
 
 
 def lookup_from_workbook(file: DataFrame) -> DataFrame:
@@ -55,24 +61,24 @@ def lookup_from_workbook(file: DataFrame) -> DataFrame:
         lambda: stored_lookup(sheets.rows_as("mapping_id")),
     )
     if n_files != 1:
-        raise MappingError(f"The mapping must be one workbook that is not empty, but there are {n_files}.")
+        raise MappingError(f"The mapping must be one workbook, but there are {n_files}.")
     if fault:
         raise MappingError(f"The mapping workbook {fault.file_name} is unusable: {fault.detail}.")
     return lookup
 
 
-def triage_folder(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def triage_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Sort the files in `folder` into usable, broken and already received. Writes `status` and `quarantine`."""
-    files = read_folder(spark, folder)
-    sheets = decode_sheets(files)
+    files = list_files(spark, folder, register)
+    sheets = decode_sheets(with_content(files))
     reports = Reports.from_rows(sheets.rows_as("report_id"))
-    status = file_status(with_duplicate_of(sheets.files), reports.verdicts(), reports.records())
+    status = file_status(with_duplicate_of(sheets.files), reports.verdicts(), post_totals(reports.records()))
     status = publish(status, f"{output}/status")
     quarantine(files, status, f"{output}/quarantine")
     return status
 
 
-def quarantine(files: DataFrame, status: DataFrame, folder: str) -> None:
-    """Copy each file that failed to `folder/<its status>`. The status table has the details."""
-    failed = files.join(status.where("status != 'ok'").select("file_id", "status"), "file_id")
-    unpack_files(failed, folder, subfolder=F.col("status"))
+def quarantine(listing: DataFrame, status: DataFrame, folder: str) -> None:
+    """Copy each listed file that failed to `folder/<its status>`. The status table has the details."""
+    failed = listing.join(status.where("status != 'ok'").select("file_id", "status"), "file_id")
+    unpack_files(with_content(failed), folder, subfolder=F.col("status"))

@@ -1,6 +1,7 @@
 """Keeping the ledger as a stored table while uploads are delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rateio.operators.ledger import latest_uploads
 from rateio.operators.uploads import SLOT, distinct_uploads, with_records
@@ -8,35 +9,48 @@ from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 from rateio.sinks.tables import StoredTable
 
-_SCHEMA = (
+_RECORDS = (
     "report_id BIGINT, row_no BIGINT, branch_id BIGINT, benefit_month DATE, name STRING, tax_id STRING, post STRING,"
-    " amount DECIMAL(24, 6), contract STRING, uploaded_at TIMESTAMP_NTZ"
+    " amount DECIMAL(24, 6), contract STRING"
 )
+_COLUMNS = ["report_id", "row_no", *SLOT, "name", "tax_id", "post", "amount", "contract"]
+_WINNERS = "branch_id BIGINT, benefit_month DATE, uploaded_at TIMESTAMP_NTZ, report_id BIGINT"
 
 
 class StoredLedger:
-    """The ledger at `path`. How uploads are split into deliveries, ordered or repeated does not affect it."""
+    """The tables `ledger` and `winners`, the upload that holds each branch and month. Both are divided by month.
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, key=SLOT, schema=_SCHEMA)
+    How uploads are split into deliveries, ordered or repeated does not affect them.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self.records = StoredTable(spark, f"{output}/ledger", SLOT, _RECORDS, partition_by="benefit_month")
+        self.winners = StoredTable(spark, f"{output}/winners", SLOT, _WINNERS, partition_by="benefit_month")
 
     def load(self, delivery: DataFrame, assigned: DataFrame) -> None:
         """Take in rows of the upload log; `assigned` holds at least their reports' records, with contracts.
 
-        An upload replaces the whole of its branch and month if it has records and is later than the one stored. Only
-        those reports are written, in one commit, so a load that stops has changed nothing and can be repeated.
+        An upload replaces the whole of its branch and month if it has records and is later than the one stored. No
+        stored record is read, and of the winners only the delivery's months. They are written last, so a load that
+        stops can be repeated.
         """
-        stored = self.table.read()
-        held = latest_uploads(stored).selectExpr(*SLOT, "(uploaded_at, report_id) AS held")
+        offered = materialize(latest_uploads(with_records(distinct_uploads(delivery), assigned)), "offered")
+        months = offered.agg(F.collect_set("benefit_month")).first()[0]
+        held = self.winners.read().where(F.col("benefit_month").isin(months))
         newer = materialize(
-            latest_uploads(with_records(distinct_uploads(delivery), assigned))
-            .join(held, SLOT, "left")
-            .where("held IS NULL OR (uploaded_at, report_id) > held"),
+            offered.join(held.selectExpr(*SLOT, "(uploaded_at, report_id) AS held"), SLOT, "left")
+            .where("held IS NULL OR (uploaded_at, report_id) > held")
+            .drop("held"),
             "newer",
         )
-        records = skew_join(assigned, newer, ["report_id"]).select(*stored.columns)
-        self.table.upsert(records, outdated=newer.where("held IS NOT NULL"))
+        self.records.upsert(skew_join(assigned, newer, ["report_id"]).select(*_COLUMNS), outdated=newer)
+        self.winners.upsert(newer)
 
     def read(self) -> DataFrame:
         """One row per record that counts."""
-        return self.table.read().drop("uploaded_at")
+        return self.records.read()
+
+    def compact(self) -> None:
+        """Fold all loads so far into one, without the replaced reports. Worth doing after every few dozen."""
+        self.records.compact()
+        self.winners.compact()

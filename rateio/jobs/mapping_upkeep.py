@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rateio.operators.mapping import Mappings, look_up_contracts, usable_headers
 from rateio.operators.mapping_changes import changed_keys, contract_moves
 from rateio.plans.concurrency import together
-from rateio.plans.partitioning import skew_join
 from rateio.sinks.tables import StoredTable, publish
 
 _MERGED = (
@@ -50,23 +49,36 @@ def _versions_after(mappings: Mappings, merged: list[int]) -> list[int]:
 
 
 class ContractOutputs:
-    """Assigned records stored per report and contract, the unit in which they are sent to clients."""
+    """Assigned records in the table `records`, divided into `n_buckets` by a hash of their contract.
 
-    def __init__(self, spark: SparkSession, output: str):
+    Use the same number of buckets for as long as the table lives. Any Parquet reader sees just the current rows.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, n_buckets: int = 64):
         self.output = output
-        self.table = StoredTable(spark, f"{output}/records", key=["report_id", "contract"])
+        self.bucket = F.pmod(F.xxhash64("contract"), F.lit(n_buckets))
+        self.table = StoredTable(spark, f"{output}/records", partition_by="bucket")
 
     def store(self, assigned: DataFrame) -> None:
         """Replace the store with records that have a `post_key` and a `contract`."""
-        self.table.replace(assigned)
+        self.table.replace(self._in_buckets(assigned))
+
+    def read(self) -> DataFrame:
+        """The stored records."""
+        return self.table.read().drop("bucket")
 
     def update(self, lookup: DataFrame) -> DataFrame:
         """Bring the store in line with `lookup`, and return the outputs that have to be sent again (`to_resend`).
 
-        Only outputs that gain or lose a record are written anew; one that is left without records is withdrawn.
+        Only the buckets of contracts that gain or lose a record are written anew, without those left with none.
         """
         stored = self.table.read()
         moves = publish(contract_moves(stored, lookup), f"{self.output}/to_resend")
-        affected = skew_join(stored, moves, self.table.key, "left_semi")
-        self.table.upsert(look_up_contracts(affected.drop("contract"), lookup).select(*stored.columns), moves)
+        if buckets := moves.agg(F.collect_set(self.bucket)).first()[0]:
+            affected = stored.where(F.col("bucket").isin(buckets)).drop("contract")
+            self.table.rewrite(buckets, self._in_buckets(look_up_contracts(affected, lookup).select(*stored.columns)))
         return moves
+
+    def _in_buckets(self, assigned: DataFrame) -> DataFrame:
+        """Rebalancing gives a small bucket one file and spreads a large one over many tasks."""
+        return assigned.withColumn("bucket", self.bucket).hint("rebalance", "bucket")

@@ -2,17 +2,19 @@
 
 import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateio.functions.money import combined_totals
 from rateio.jobs.inputs import Inputs
 from rateio.jobs.split import Export
-from rateio.operators.reports import Reports
+from rateio.plans.concurrency import together
 from rateio.plans.ordering import running_total
-from rateio.plans.scratch import materialize, scratch_scope
+from rateio.plans.partitioning import skew_join
+from rateio.plans.scratch import materialize, scratch_path, scratch_scope
 from rateio.sinks.archives import damaged_archives, read_archives
-from rateio.sinks.tables import StoredTable
+from rateio.sinks.manifests import set_aside
+from rateio.sinks.tables import StoredTable, publish
 
 _PROGRESS = (
     "report_id BIGINT, status STRING, n_entries BIGINT, n_records BIGINT, total_amount DECIMAL(34, 6), run_no INT,"
@@ -27,43 +29,53 @@ def split_in_waves(
     run_date: datetime.date | None = None,
     waves: int = 10,
     stop_after: int | None = None,
+    upload_mappings: bool = False,
 ) -> DataFrame:
     """Write the archives that `output/progress` does not yet list, and return that table.
 
-    The open reports are cut into `waves` ranges of ids. A wave is recorded only after its archives have been written
-    and read back, so a stop costs one wave at most. A recorded archive is not touched again unless it has been lost
-    or cut short. `stop_after` ends the run after that many waves, to fit it into a time slot.
+    The open reports are parsed once and their records stored by wave, so more `waves` cost no more scans. A wave is
+    recorded only after its archives have been written and read back, so a stop costs one wave at most. A recorded
+    archive is not touched again unless it has been lost or cut short. `stop_after` ends the run after that many waves,
+    to fit it into a time slot. `run_date` and `upload_mappings` are as for `split_tables`.
     """
     if waves < 1:
         raise ValueError(f"There must be at least one wave, not {waves}.")
     inputs = Inputs(spark, data_dir)
     progress = StoredTable(spark, f"{output}/progress", key=["report_id"], schema=_PROGRESS)
     run_no = progress.progress().get("run_no", 0) + 1
-    pending, lookup = inputs.with_lookup(lambda: _pending_reports(inputs, progress.read()))
+    (pending, n_waves), lookup = together(
+        spark,
+        lambda: _pending_reports(inputs, progress.read(), waves, stop_after or waves),
+        lambda: None if upload_mappings else inputs.lookup,
+    )
+    if not n_waves:
+        return progress.read()
+    records = skew_join(inputs.reports.only(pending).records(), pending, ["report_id"])
+    records = publish(records, scratch_path(spark, "records"), partition_by="wave")
 
-    for in_wave in _id_ranges(pending, waves)[:stop_after]:
+    for number in range(n_waves):
         with scratch_scope(spark):
-            wave = pending.where(in_wave)
-            reports = Reports.from_rows(inputs.sheet_rows.where(in_wave)).only(wave)
-            export = Export.plan(reports, lookup, inputs.uploads.join(wave, "report_id", "left_semi"), run_date)
+            wave, own_records = (rows.where(F.col("wave") == number).drop("wave") for rows in (pending, records))
+            verdicts, uploads = inputs.reports.only(wave).verdicts(), inputs.uploads.join(wave, "report_id", "left_semi")
+            if upload_mappings:
+                export = Export.plan_by_upload(own_records, verdicts, inputs.mappings, uploads)
+            else:
+                export = Export.plan(own_records, verdicts, lookup, uploads, run_date)
             manifest = materialize(export.archives(output), "manifest")
+            if run_no > 1:
+                set_aside(progress.read().join(wave, "report_id", "left_semi"), manifest, f"{output}/archives")
             progress.upsert(_finished(export.status, manifest, run_no), progress={"run_no": run_no})
     return progress.read()
 
 
-def _pending_reports(inputs: Inputs, finished: DataFrame) -> DataFrame:
-    expected = inputs.table("report_rows").select("report_id").union(inputs.uploads.select("report_id")).distinct()
-    return materialize(expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)), "pending")
-
-
-def _id_ranges(pending: DataFrame, count: int) -> list[Column]:
-    """Conditions that cut the pending ids into at most `count` equal ranges. They are pushed down to the scan."""
-    bounds = (
-        running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
-        .groupBy(F.expr(f"(place - 1) * {count} DIV group_total AS wave"))
-        .agg(F.min("report_id"), F.max("report_id"))
-    )
-    return [F.col("report_id").between(low, high) for _, low, high in sorted(bounds.collect())]
+def _pending_reports(inputs: Inputs, finished: DataFrame, waves: int, stop_after: int) -> tuple[DataFrame, int]:
+    """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids."""
+    expected = inputs.reports.layouts().select("report_id").union(inputs.uploads.select("report_id")).distinct()
+    pending = materialize(expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)), "pending")
+    waves = min(waves, pending.count())
+    placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
+    dealt = placed.selectExpr("report_id", f"(place - 1) * {waves} DIV group_total AS wave")
+    return materialize(dealt.where(F.col("wave") < stop_after), "waves"), min(waves, stop_after)
 
 
 def _finished(status: DataFrame, manifest: DataFrame, run_no: int) -> DataFrame:

@@ -1,27 +1,29 @@
 """The main job: split every report by contract and deliver one ZIP of workbooks per report.
 
 An output folder holds `archives/<report_id>/<archive name>` and the stored tables `status`, `summary`,
-`unmapped_posts` and `manifest`. The manifest lists the archives of the latest run.
+`unmapped_posts` and `manifest`. After a rerun, `archives` holds just what the new manifest lists.
 """
 
 import datetime
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateio.conventions import FIRST_YEAR, LAST_YEAR, SHEET_RECORDS
-from rateio.functions.money import record_totals
 from rateio.functions.months import benefit_month
 from rateio.jobs.inputs import Inputs
 from rateio.jobs.intake import lookup_from_path
 from rateio.operators import exports, summaries
-from rateio.operators.files import export_status_by_file
-from rateio.operators.mapping import assign_contracts
+from rateio.operators.files import export_status_by_file, review_figures
+from rateio.operators.mapping import Mappings, assign_totals
+from rateio.operators.mapping_changes import mappings_used, with_mapping_verdict
 from rateio.operators.reports import Reports
 from rateio.plans.concurrency import together
+from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 from rateio.sinks.archives import write_archives
+from rateio.sinks.manifests import publish_manifest
 from rateio.sinks.tables import publish
 from rateio.sinks.workbooks import render_workbooks, write_workbooks
 from rateio.sources.folders import read_folder
@@ -32,74 +34,115 @@ from rateio.sources.workbooks import decode_sheets
 class Export:
     """Everything that is decided before a file is written.
 
-    `records` have their contracts, `contract_totals` sums them per report, `status` says which reports can be
-    exported, and `workbooks` has one row with names and totals for each workbook to write.
+    `records` are stored, `posts` sums them per report and spelling and has their contracts, and `status` says which
+    reports can be exported. `settings` has a `benefit_month` and `include_unmapped` per `report_id`; a report without
+    any pays for the month after `run_date`, by default today.
     """
 
     records: DataFrame
-    contract_totals: DataFrame
+    posts: DataFrame
     status: DataFrame
-    workbooks: DataFrame
+    settings: DataFrame
+    run_date: datetime.date | None = None
 
     @classmethod
     def plan(
         cls,
-        reports: Reports,
+        records: DataFrame,
+        verdicts: DataFrame,
         lookup: DataFrame,
         settings: DataFrame,
         run_date: datetime.date | None = None,
         sheet_records: int = SHEET_RECORDS,
     ) -> "Export":
-        """Plan the export of `reports`. `settings` has a `benefit_month` and `include_unmapped` per `report_id`."""
-        records = materialize(assign_contracts(reports.records(), lookup).drop("post_key"), "records")
-        contracts = materialize(records.groupBy("report_id", "contract").agg(*record_totals()), "contract_totals")
-        status = summaries.report_status(reports.verdicts(), contracts, settings, sheet_records)
-        named = exports.with_names(exports.with_settings(contracts, settings, run_date or datetime.date.today()))
-        return cls(records, contracts, status, materialize(exports.exported(named, status), "workbooks"))
+        """Plan the export of some reports, given their stored records and layout verdicts, under one lookup."""
+        posts = materialize(assign_totals(summaries.post_totals(records), lookup), "posts")
+        status = summaries.report_status(verdicts, summaries.contract_totals(posts), settings, sheet_records)
+        return cls(records, posts, status, settings, run_date)
 
     @classmethod
-    def from_tables(cls, inputs: Inputs, run_date: datetime.date | None = None) -> "Export":
+    def plan_by_upload(cls, records: DataFrame, verdicts: DataFrame, mappings: Mappings, uploads: DataFrame) -> "Export":
+        """Plan the export of each report under the mapping that its upload had. Without a usable one it gets none."""
+        used = materialize(mappings_used(uploads, mappings), "runs")
+        totals = skew_join(summaries.post_totals(records), used.where("mapping_ok"), ["report_id"])
+        posts = materialize(assign_totals(totals, mappings.lookups(), within=["mapping_id"]), "posts")
+        status = summaries.report_status(verdicts, summaries.contract_totals(posts), uploads)
+        return cls(records, posts, with_mapping_verdict(status, used), uploads)
+
+    @classmethod
+    def from_tables(
+        cls, inputs: Inputs, run_date: datetime.date | None = None, upload_mappings: bool = False
+    ) -> "Export":
         """Plan the export of all decoded reports, each with the settings of its upload."""
-        return cls.plan(*inputs.with_lookup(lambda: inputs.reports), inputs.uploads, run_date)
+        if upload_mappings:
+            return cls.plan_by_upload(inputs.stored_records(), inputs.reports.verdicts(), inputs.mappings, inputs.uploads)
+        records, lookup = inputs.with_lookup(inputs.stored_records)
+        return cls.plan(records, inputs.reports.verdicts(), lookup, inputs.uploads, run_date)
+
+    def assigned_records(self) -> DataFrame:
+        """The records with their contracts."""
+        return summaries.with_contracts(self.records, self.posts)
 
     def sheet_lines(self) -> DataFrame:
         """The header, record and total lines of every workbook."""
-        return exports.sheet_lines(self.records, self.workbooks)
+        totals, run_date = summaries.contract_totals(self.posts), self.run_date or datetime.date.today()
+        named = exports.with_names(exports.with_settings(totals, self.settings, run_date))
+        workbooks = materialize(exports.exported(named, self.status), "workbooks")
+        return exports.sheet_lines(self.assigned_records(), workbooks, names=["archive_name", "entry_name"])
 
     def archives(self, output: str) -> DataFrame:
         """The manifest of the archives, which are written when it is computed."""
         return write_archives(render_workbooks(self.sheet_lines()), f"{output}/archives")
 
-    def deliver(self, output: str) -> DataFrame:
-        """Write the archives and the tables that go with them, and return the manifest."""
-        unmapped = summaries.post_totals(summaries.unmapped(self.records))
+    def deliver(self, output: str, files: DataFrame | None = None) -> DataFrame:
+        """Write the archives and the tables that go with them, and return the manifest.
+
+        If the reports came as `files`, the status is given by file.
+        """
+        status = self.status if files is None else export_status_by_file(files, self.status)
         manifest, *_ = together(
             self.records.sparkSession,
-            lambda: publish(self.archives(output), f"{output}/manifest"),
-            lambda: publish(self.status, f"{output}/status"),
-            lambda: publish(summaries.contract_summary(self.contract_totals), f"{output}/summary"),
-            lambda: publish(summaries.list_posts(unmapped), f"{output}/unmapped_posts"),
+            lambda: publish_manifest(self.archives(output), f"{output}/manifest", f"{output}/archives"),
+            lambda: publish(status, f"{output}/status"),
+            lambda: publish_summaries(self.posts, output),
         )
         return manifest
 
     def deliver_unzipped(self, output: str) -> DataFrame:
         """Write the status table and `workbooks/<report_id>/<entry name>`, and return the list of those files."""
-        written = write_workbooks(render_workbooks(self.sheet_lines()), f"{output}/workbooks")
+        folder, name = f"{output}/workbooks", F.concat_ws("/", "report_id", exports.storable_name("entry_name"))
+        written = write_workbooks(render_workbooks(self.sheet_lines().drop("archive_name")), folder, name)
         files, _ = together(
             self.records.sparkSession,
-            lambda: publish(written, f"{output}/workbook_files"),
+            lambda: publish_manifest(written, f"{output}/workbook_files", folder),
             lambda: publish(self.status, f"{output}/status"),
         )
         return files
 
 
-def split_tables(spark: SparkSession, data_dir: str, output: str, run_date: datetime.date | None = None) -> DataFrame:
-    """Split the decoded reports in `data_dir` with the current mapping, and return the manifest.
+def publish_summaries(posts: DataFrame, output: str) -> None:
+    """Write the tables `summary` and `unmapped_posts` from the totals per report and post, with their contracts."""
+    together(
+        posts.sparkSession,
+        lambda: publish(summaries.contract_summary(summaries.contract_totals(posts)), f"{output}/summary"),
+        lambda: publish(summaries.list_posts(summaries.unmapped(posts)), f"{output}/unmapped_posts"),
+    )
+
+
+def split_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    run_date: datetime.date | None = None,
+    upload_mappings: bool = False,
+) -> DataFrame:
+    """Split the decoded reports in `data_dir`, and return the manifest.
 
     Each report takes its month and its unmapped switch from its upload. One without an upload pays for the month
-    after `run_date`, which is today unless given.
+    after `run_date`, which is today unless given. Contracts come from the current mapping, or with `upload_mappings`
+    from the one that each upload had; a report without an upload is then only listed.
     """
-    return Export.from_tables(Inputs(spark, data_dir), run_date).deliver(output)
+    return Export.from_tables(Inputs(spark, data_dir), run_date, upload_mappings).deliver(output)
 
 
 def split_folder(
@@ -110,25 +153,33 @@ def split_folder(
     month: int | None = None,
     year: int | None = None,
     include_unmapped: bool = True,
+    register: DataFrame | None = None,
 ) -> DataFrame:
     """Split the report workbooks in `folder` with the workbook `mapping_file`, and return the manifest.
 
-    A file pays for the month after it was received, unless `month` or `year` say otherwise.
+    A file pays for the month after it was received, unless `month` or `year` say otherwise. The table `figures` has
+    each file's headline figures and printed period, to check the archives by.
     """
     if month is not None and not 1 <= month <= 12:
         raise ValueError(f"The month must be from 1 to 12, not {month}.")
     if year is not None and not FIRST_YEAR <= year <= LAST_YEAR:
         raise ValueError(f"The year must be from {FIRST_YEAR} to {LAST_YEAR}, not {year}.")
 
-    sheets, lookup = together(
-        spark,
-        lambda: decode_sheets(read_folder(spark, folder)),
-        lambda: lookup_from_path(spark, mapping_file),
-    )
-    settings = sheets.files.withColumns({
+    def parse() -> tuple[DataFrame, Reports, DataFrame]:
+        sheets = decode_sheets(read_folder(spark, folder, register))
+        parsed = Reports.from_rows(sheets.rows_as("report_id"))
+        return sheets.files, parsed, materialize(parsed.records(), "records")
+
+    (files, reports, records), lookup = together(spark, parse, lambda: lookup_from_path(spark, mapping_file))
+    settings = files.withColumns({
         "report_id": F.col("file_id"),
         "benefit_month": benefit_month("received_at", F.lit(month), F.lit(year)),
         "include_unmapped": F.lit(include_unmapped),
     })
-    export = Export.plan(Reports.from_rows(sheets.rows_as("report_id")), lookup, settings)
-    return replace(export, status=export_status_by_file(sheets.files, export.status)).deliver(output)
+    export = Export.plan(records, reports.verdicts(), lookup, settings)
+    manifest, _ = together(
+        spark,
+        lambda: export.deliver(output, files),
+        lambda: publish(review_figures(files, reports, export.posts, lookup), f"{output}/figures"),
+    )
+    return manifest

@@ -1,15 +1,18 @@
 """What goes into each report's archive: which workbooks, under which names, with which lines."""
 
 import datetime
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import (
     ARCHIVE_NAME,
     ENTRY_NAME,
     EXPORT_TITLES,
+    FILE_NAME_BYTES,
     NUMBERED_ENTRY_NAME,
+    NUMBERED_FILE_NAME,
     SHEET_TITLE_LENGTH,
     TOTAL_LABEL,
     UNMAPPED,
@@ -20,6 +23,8 @@ from rateio.plans.partitioning import skew_join
 
 WORKBOOK_KEY = ["report_id", "contract"]
 
+_BEFORE_MONTH = ENTRY_NAME.split("%s")[1]
+
 
 def with_settings(contracts: DataFrame, settings: DataFrame, run_date: datetime.date) -> DataFrame:
     """Add each report's `benefit_month` and `include_unmapped`.
@@ -36,34 +41,60 @@ def with_settings(contracts: DataFrame, settings: DataFrame, run_date: datetime.
 def with_names(contracts: DataFrame) -> DataFrame:
     """Add the names of its archive, entry and sheet to each `report_id`, `contract` and `benefit_month`.
 
-    'A/B' and 'A:B' have the same safe name. The later ones are numbered after the month, where no plain name can
+    'A/B' and 'a:b' would be one file on Windows. The later ones are numbered after the month, where no plain name can
     have anything, so a numbered name never meets another contract's.
     """
-    title = F.translate(F.substring("safe_name", 1, SHEET_TITLE_LENGTH), "[]", "__")
     numbered = F.format_string(NUMBERED_ENTRY_NAME, "safe_name", "month_label", "clash_no")
+    in_archives = contracts.withColumn("archive_name", F.format_string(ARCHIVE_NAME, month_label("benefit_month")))
     return (
-        contracts.withColumns({"safe_name": safe_name("contract"), "month_label": month_label("benefit_month")})
-        .withColumns({
-            "archive_name": F.format_string(ARCHIVE_NAME, "month_label"),
-            "plain_name": F.format_string(ENTRY_NAME, "safe_name", "month_label"),
-            "sheet_title": title,
-        })
-        .withColumn("clash_no", F.expr("row_number() OVER (PARTITION BY report_id, plain_name ORDER BY contract)"))
+        _with_plain_names(in_archives, within="report_id", order="contract")
         .withColumn("entry_name", F.when(F.expr("clash_no > 1"), numbered).otherwise(F.col("plain_name")))
         .drop("safe_name", "month_label")
     )
 
 
+def with_monthly_names(parts: DataFrame) -> DataFrame:
+    """Add a `sheet_title`, and a `file_name` that ends in the month, to each `benefit_month`, `contract` and `part_no`.
+
+    Names that would clash are numbered after two spaces, which no safe name has.
+    """
+    numbered = F.format_string(NUMBERED_FILE_NAME, "safe_name", "clash_no", "month_label")
+    named = _with_plain_names(parts, within="benefit_month", order="contract, part_no").withColumn(
+        "file_name", F.when(F.expr("clash_no > 1"), numbered).otherwise(F.col("plain_name"))
+    )
+    return named.select(*parts.columns, "sheet_title", storable_name("file_name").alias("file_name"))
+
+
+def storable_name(name: str) -> Column:
+    """A workbook's name, unless file systems would refuse it; then its start, a hash of all of it, and its month."""
+    stem, ending = (F.substring_index(name, _BEFORE_MONTH, side) for side in (1, -1))
+    start, digest = F.translate(F.left(stem, F.lit(48)), "\0", "_"), F.left(F.sha2(name, 256), F.lit(16))
+    is_refused = (F.octet_length(name) > FILE_NAME_BYTES) | F.contains(name, F.lit("\0"))
+    return F.when(is_refused, F.concat(start, F.lit("~"), digest, F.lit(_BEFORE_MONTH), ending)).otherwise(F.col(name))
+
+
+def _with_plain_names(contracts: DataFrame, within: str, order: str) -> DataFrame:
+    """Add `plain_name`, `sheet_title` and `clash_no`, which numbers the names that differ at most in case."""
+    title = F.regexp_replace(F.substring("safe_name", 1, SHEET_TITLE_LENGTH), r"[\[\]]|\A'|'\z", "_")
+    return (
+        contracts.withColumns({"safe_name": safe_name("contract"), "month_label": month_label("benefit_month")})
+        .withColumns({"plain_name": F.format_string(ENTRY_NAME, "safe_name", "month_label"), "sheet_title": title})
+        .withColumn("clash_no", F.expr(f"row_number() OVER (PARTITION BY {within}, lower(plain_name) ORDER BY {order})"))
+    )
+
+
 def exported(contracts: DataFrame, status: DataFrame) -> DataFrame:
     """The contracts that get a workbook: those of sound reports, without the unmapped one where it is switched off."""
     wanted = contracts.where(f"include_unmapped OR contract != '{UNMAPPED}'")
     return skew_join(wanted, status.where("status = 'ok'"), ["report_id"], "left_semi")
 
 
-def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
+def sheet_lines(
+    assigned: DataFrame, workbooks: DataFrame, key: list[str] = WORKBOOK_KEY, names: Sequence[str] = ()
+) -> DataFrame:
     """The lines of each of `workbooks`, numbered from 0: a header, its records in source order, and a total.
 
-    A line has its `texts` and then its `amount`. The workbook's names stand on the header line alone.
+    A line has its `texts` and then its `amount`. The sheet's title and the workbook's `names` stand on the header line alone.
     """
     def texts(name: str, tax_id: str, post: str) -> str:
         # The sheet of unmapped records also shows the posts, which are what someone has to register.
@@ -72,23 +103,18 @@ def sheet_lines(assigned: DataFrame, workbooks: DataFrame) -> DataFrame:
     name, tax_id, post, amount = (f"'{title}'" for title in EXPORT_TITLES.values())
     titles = texts(name, tax_id, post)
     headers = workbooks.selectExpr(
-        *WORKBOOK_KEY,
-        "0 AS part",
-        f"array_append({titles}, {amount}) AS texts",
-        "archive_name",
-        "entry_name",
-        "sheet_title",
+        *key, "0 AS part", f"array_append({titles}, {amount}) AS texts", *names, "sheet_title"
     )
-    records = skew_join(assigned, workbooks, WORKBOOK_KEY, "left_semi").selectExpr(
-        *WORKBOOK_KEY, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
+    records = skew_join(assigned, workbooks, key, "left_semi").selectExpr(
+        *key, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
     )
     totals = workbooks.selectExpr(
-        *WORKBOOK_KEY,
+        *key,
         "2 AS part",
         f"array_append(array_repeat('', size({titles}) - 1), '{TOTAL_LABEL}') AS texts",
         "total_amount AS amount",
     )
     lines = headers.unionByName(records, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
-    # A window per workbook is safe: reports with more lines for one than a worksheet holds are not exported.
-    line_no = "row_number() OVER (PARTITION BY report_id, contract ORDER BY part, row_no) - 1L AS line_no"
+    # A window per workbook is safe: none has more lines than a worksheet holds.
+    line_no = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY part, row_no) - 1L AS line_no"
     return lines.selectExpr("* EXCEPT (part, row_no)", line_no, "part = 1 AS is_record")

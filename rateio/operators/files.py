@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateio.functions.money import record_totals
+from rateio.conventions import REQUIRED_FIELDS
+from rateio.functions.money import combined_totals, parse_amount
 from rateio.operators.mapping import LACKS_COLUMNS, usable_headers
-from rateio.operators.summaries import NO_RECORDS, NO_ROWS
+from rateio.operators.reports import Reports
+from rateio.operators.summaries import NO_RECORDS, NO_ROWS, report_metrics
 from rateio.plans.partitioning import skew_join
 from rateio.sources.workbooks import Sheets
 
 
-def file_status(files: DataFrame, verdicts: DataFrame, records: DataFrame) -> DataFrame:
-    """Add to decoded files their `status` and `detail`, and the count and sum of their records."""
-    reports = verdicts.join(records.groupBy("report_id").agg(*record_totals()), "report_id", "left")
+def file_status(files: DataFrame, verdicts: DataFrame, totals: DataFrame) -> DataFrame:
+    """Add to decoded files their `status` and `detail`, and the count and sum in their post `totals`."""
+    reports = verdicts.join(totals.groupBy("report_id").agg(*combined_totals()), "report_id", "left")
     status = """CASE WHEN problem IS NOT NULL THEN 'unreadable'
                      WHEN is_accepted IS NOT TRUE THEN 'bad_layout'
                      WHEN n_records IS NULL THEN 'no_records'
@@ -30,6 +32,45 @@ def file_status(files: DataFrame, verdicts: DataFrame, records: DataFrame) -> Da
     )
 
 
+def review_figures(files: DataFrame, reports: Reports, assigned_totals: DataFrame, lookup: DataFrame) -> DataFrame:
+    """One row per decoded file: its status, its headline figures, the size of the mapping, and its printed footer."""
+    counts, metadata = ["n_contracts", "n_unmapped", "n_unmapped_posts"], reports.metadata()
+    return (
+        file_status(files, reports.verdicts(), assigned_totals)
+        .withColumn("report_id", F.col("file_id"))
+        .join(report_metrics(assigned_totals, metadata, lookup).select("report_id", *counts), "report_id", "left")
+        .join(metadata, "report_id", "left")
+        .fillna(0, counts)
+        .withColumn("mapping_size", lookup.selectExpr("count(*)").scalar())
+        .select(
+            "file_id", "file_name", "status", "n_records", "total_amount", *counts,
+            "mapping_size", "period_text", "map_code",
+        )
+    )
+
+
+def mistyped_cells(odd_cells: DataFrame, reports: Reports) -> DataFrame:
+    """The odd cells that stand where an employee's name, tax ID, post or amount belongs, and what that row is paid.
+
+    Rows that count as blank are included, since an error or a placeholder is what can make an employee's row so.
+    """
+    places = ", ".join(f"'{field}', {field}_idx" for field in REQUIRED_FIELDS)
+    rows = reports.classified().where("kind IN ('record', 'blank')").select(
+        F.col("report_id").alias("file_id"),
+        "row_no",
+        *(f"{field}_idx" for field in REQUIRED_FIELDS),
+        F.expr("kind = 'record' AS is_record"),
+        "amount_cell",
+    )
+    return (
+        odd_cells.join(rows, ["file_id", "row_no"])
+        .selectExpr("*", f"stack({len(REQUIRED_FIELDS)}, {places}) AS (field, field_place)")
+        .where("place = field_place")
+        .withColumn("amount", parse_amount(F.when(F.col("is_record"), F.col("amount_cell"))))
+        .select("file_id", "row_no", "field", "kind", "cell_text", "is_record", "amount")
+    )
+
+
 def export_status_by_file(files: DataFrame, report_status: DataFrame) -> DataFrame:
     """The export status of reports that came as files, with 'unreadable' for those that could not be decoded."""
     return files.selectExpr("file_id AS report_id", "file_name", "problem", "detail AS cause").join(

@@ -1,8 +1,9 @@
 """The mapping from work posts to contracts: reading its sheets, choosing a version, and applying it."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import MAPPING_CONTRACT_HEADER, MAPPING_POST_HEADER, UNMAPPED
@@ -31,11 +32,12 @@ def usable_headers(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def mapping_entries(sheet_rows: DataFrame) -> DataFrame:
+def mapping_entries(sheet_rows: DataFrame, *more: Column) -> DataFrame:
     """Every row below a usable header: its `post` as written, its `post_key`, and its trimmed `contract` or null."""
+    cells = (F.expr(f"get(cells, {field}_idx) AS {field}") for field in ("post", "contract"))
     return (
         skew_join(sheet_rows.where("row_no > 0"), usable_headers(sheet_rows), ["mapping_id"])
-        .selectExpr("mapping_id", "row_no", "get(cells, post_idx) AS post", "get(cells, contract_idx) AS contract")
+        .select("mapping_id", "row_no", *cells, *more)
         .withColumns({"post_key": text_key("post"), "contract": F.when(F.expr("contract != ''"), trimmed("contract"))})
     )
 
@@ -69,18 +71,31 @@ def ignored_entries(sheet_rows: DataFrame) -> DataFrame:
     )
 
 
-def assign_contracts(lines: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Add `post_key` and `contract` to anything that has a `post`: single records, or their totals per post."""
-    return look_up_contracts(lines.withColumn("post_key", text_key("post")), lookup)
+def assign_contracts(records: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add `post_key` and `contract` to records, which are read twice.
+
+    Each distinct spelling is keyed and looked up once. The records then meet the stored result by their `post`.
+    """
+    spellings = materialize(assign_totals(records.select("post").distinct(), lookup), "spellings")
+    return skew_join(records, spellings, ["post"], "left").select(*records.columns, "post_key", "contract")
+
+
+def assign_totals(totals: DataFrame, lookup: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add `post_key` and `contract` to rows that are already summed by `post`."""
+    return look_up_contracts(totals.withColumn("post_key", text_key("post")), lookup, within=within)
 
 
-def look_up_contracts(lines: DataFrame, lookup: DataFrame, key: str = "post_key", name: str = "contract") -> DataFrame:
+def look_up_contracts(
+    lines: DataFrame, lookup: DataFrame, key: str = "post_key", name: str = "contract", within: Sequence[str] = ()
+) -> DataFrame:
     """Add the column `name`: the lookup's contract for the column `key`, or the stand-in for unmapped posts.
 
-    The lookup grows with the number of posts, so it carries no broadcast hint. Spark broadcasts it while its stored
-    size allows; beyond that, adaptive execution splits the partition of a hot post.
+    If the table holds several lookups, the columns `within` say which one a line takes. It grows with the number of
+    posts, so it carries no broadcast hint. Spark broadcasts it while its stored size allows; beyond that, adaptive
+    execution splits the partition of a hot post.
     """
-    matched = skew_join(lines, lookup.selectExpr(f"post_key AS {key}", f"contract AS {name}"), [key], "left")
+    contracts = lookup.selectExpr(*within, f"post_key AS {key}", f"contract AS {name}")
+    matched = skew_join(lines, contracts, [key, *within], "left")
     return matched.withColumn(name, F.expr(f"coalesce({name}, '{UNMAPPED}')"))
 
 

@@ -104,13 +104,26 @@ def mappings_used(uploads: DataFrame, mappings: Mappings) -> DataFrame:
     )
 
 
+def with_mapping_verdict(status: DataFrame, used: DataFrame) -> DataFrame:
+    """The export status with each report's `used_mapping_id`, and 'bad_mapping' or 'no_upload' where none is usable."""
+    fault = """CASE WHEN mapping_ok IS NULL THEN 'the report is not in the upload log'
+                    WHEN mapping_id IS NULL THEN 'no default mapping had been saved by then'
+                    ELSE 'its mapping is absent or lacks a required column' END"""
+    return status.join(used, "report_id", "left").selectExpr(
+        "report_id",
+        "mapping_id AS used_mapping_id",
+        "CASE WHEN mapping_ok THEN status WHEN NOT mapping_ok THEN 'bad_mapping' ELSE 'no_upload' END AS status",
+        *(f"IF(mapping_ok, {figure}, NULL) AS {figure}" for figure in ("n_records", "n_withheld", "withheld_amount")),
+        f"IF(mapping_ok, detail, {fault}) AS detail",
+    )
+
+
 def replay_uploads(assigned_totals: DataFrame, uploads: DataFrame, mappings: Mappings) -> DataFrame:
     """Each upload's figures under the mapping that it had, and how many of its records have another contract now."""
     used = materialize(mappings_used(uploads, mappings), "runs")
     posts = skew_join(assigned_totals, used.where("mapping_ok"), ["report_id"])
     figures = (
-        skew_join(posts, mappings.lookups().withColumnRenamed("contract", "given"), ["mapping_id", "post_key"], "left")
-        .withColumn("given", F.expr(f"coalesce(given, '{UNMAPPED}')"))
+        look_up_contracts(posts, mappings.lookups(), name="given", within=["mapping_id"])
         .groupBy("report_id")
         .agg(
             F.expr("sum(n_records) AS n_records"),

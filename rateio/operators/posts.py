@@ -1,11 +1,14 @@
 """Keeping the mapping complete: which posts matter, which are missing or idle, and which are misspellings."""
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rateio.functions.money import combined_totals
-from rateio.functions.text import text_key
+from rateio.functions.text import text_key, trimmed
 from rateio.operators.ledger import with_latest_month
+from rateio.operators.mapping import Mappings, build_lookups, mapping_entries
 from rateio.operators.summaries import unmapped
 from rateio.plans.components import with_components
 from rateio.plans.edit_distance import close_pairs, one_edit_links
@@ -14,10 +17,16 @@ from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 
-def post_counts(records: DataFrame) -> DataFrame:
-    """`n_records` per `post_key`, stored. Spellings are counted first, so that each is turned into a key once."""
+def usual_spellings(records: DataFrame) -> DataFrame:
+    """`n_records` and the commonest `post` per `post_key`, stored. Spellings are counted first and so keyed once."""
     keyed = records.groupBy("post").count().withColumn("post_key", text_key("post"))
-    return materialize(keyed.groupBy("post_key").agg(F.expr("sum(count) AS n_records")), "posts")
+    figures = F.expr("sum(count) AS n_records"), F.expr("min(struct(-count, post)).post AS post")
+    return materialize(keyed.groupBy("post_key").agg(*figures), "posts")
+
+
+def post_counts(records: DataFrame) -> DataFrame:
+    """`n_records` per `post_key`, stored."""
+    return usual_spellings(records).drop("post")
 
 
 def frequent_posts(counts: DataFrame, min_share: float = 0.005) -> DataFrame:
@@ -65,22 +74,54 @@ def unused_keys(lookup: DataFrame, ledger_totals: DataFrame, recent_months: int
 
 
 def suggest_matches(counts: DataFrame, lookup: DataFrame, edits: int = 3) -> DataFrame:
-    """For each post that the mapping lacks, the nearest registered one within `edits`, and how many are as near."""
+    """For each post that the mapping lacks, the nearest registered one within `edits`, and how many are as near.
+
+    Most misspellings are one edit away, and a search costs far more with each further edit. So it widens step by step,
+    and only for the posts that have no match yet.
+    """
     unknown = counts.where("post_key != ''").join(lookup, "post_key", "left_anti")
-    nearest = (
-        close_pairs(unknown.select("post_key"), lookup.select("post_key"), edits)
-        .groupBy("probe", "distance")
-        .agg(F.expr("min(target) AS suggested_key"), F.expr("count(*) AS n_tied"))
-        .groupBy("probe")
-        .agg(F.expr("min(struct(distance, suggested_key, n_tied)) AS best"))
-        .selectExpr("probe AS post_key", "best.*")
-    )
+    unmatched, found = unknown.select("post_key"), []
+    for distance in range(1, edits + 1):
+        pairs = close_pairs(unmatched, lookup.select("post_key"), distance).withColumnRenamed("probe", "post_key")
+        best = F.expr("min(target) AS suggested_key"), F.expr("count(*) AS n_tied")
+        found.append(materialize(pairs.groupBy("post_key", "distance").agg(*best), "matches"))
+        unmatched = unmatched.join(found[-1], "post_key", "left_anti")
+    nearest = functools.reduce(DataFrame.union, found)
     contracts = lookup.selectExpr("post_key AS suggested_key", "contract AS suggested_contract")
     return unknown.join(skew_join(nearest, contracts, ["suggested_key"]), "post_key", "left").selectExpr(
         "post_key", "n_records", "suggested_key", "suggested_contract", "distance", "coalesce(n_tied, 0) AS n_tied"
     )
 
 
+def draft_entries(spellings: DataFrame, lookup: DataFrame, mappings: Mappings, current_id: int) -> DataFrame:
+    """The next mapping, stored: a `post`, a `contract` and its `source` for each key that is registered or in use.
+
+    An unregistered post gets the contract that it last had ('history'), or else that of the one registered post that
+    is nearest to it ('spelling'), or else none ('open').
+    """
+    entries = mapping_entries(mappings.sheet(current_id))
+    current = entries.join(build_lookups(entries), "row_no", "left_semi").select(
+        "post_key", trimmed("post").alias("post"), "contract", F.lit("current").alias("source")
+    )
+    past = (
+        skew_join(mappings.lookups(), mappings.defaults(), ["mapping_id"])
+        .groupBy("post_key")
+        .agg(F.expr("max_by(contract, (saved_at, mapping_id)) AS past_contract"))
+    )
+    new = spellings.where("post_key != ''").join(lookup, "post_key", "left_anti").join(past, "post_key", "left")
+    new = materialize(new, "new_posts")
+    nearest = suggest_matches(new.where("past_contract IS NULL"), lookup).where("n_tied = 1")
+    proposed = new.join(nearest.select("post_key", "suggested_contract"), "post_key", "left").selectExpr(
+        "post_key",
+        "post",
+        "coalesce(past_contract, suggested_contract) AS contract",
+        """CASE WHEN past_contract IS NOT NULL THEN 'history'
+                WHEN suggested_contract IS NOT NULL THEN 'spelling'
+                ELSE 'open' END AS source""",
+    )
+    return materialize(current.unionByName(proposed), "draft")
+
+
 def spelling_clusters(counts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Gather the posts that chains of single typos connect. Two registered posts are never a typo of each other."""
     posts = (

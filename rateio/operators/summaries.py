@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rateio.conventions import SHEET_RECORDS, UNMAPPED
 from rateio.functions.money import combined_totals, format_brl, money_sum, record_totals
 from rateio.plans.ordering import number_rows
+from rateio.plans.partitioning import skew_join
 
 NO_ROWS = "the sheet has no rows"
 NO_RECORDS = "no employee lines between the header and the footer"
@@ -20,6 +21,12 @@ def post_totals(records: DataFrame) -> DataFrame:
     return records.groupBy("report_id", "post").agg(*record_totals())
 
 
+def with_contracts(records: DataFrame, assigned_totals: DataFrame) -> DataFrame:
+    """The records that those totals were made of, each with the `contract` of its total."""
+    contracts = assigned_totals.select("report_id", "post", "contract")
+    return skew_join(records, contracts, ["post", "report_id"]).select(*records.columns, "contract")
+
+
 def contract_totals(assigned_totals: DataFrame) -> DataFrame:
     """`n_records` and `total_amount` per report and contract."""
     return assigned_totals.groupBy("report_id", "contract").agg(*combined_totals())

@@ -60,11 +60,11 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session that runs on one machine may do without one."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rateio-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"

@@ -4,16 +4,20 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateio.jobs.consolidate import consolidate_ledger
 from rateio.jobs.inputs import Inputs
 from rateio.jobs.resume import split_in_waves
 from rateio.jobs.split import Export, split_tables
 from rateio.operators import exports
+from rateio.plans.partitioning import skew_join
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
 from rateio.sinks.contract_table import read_by_contract, write_by_contract
-from rateio.sinks.workbooks import read_workbooks
+from rateio.sinks.tables import StoredTable
+from rateio.sinks.workbooks import read_workbooks, summarise_workbooks
 
-# Dates the reports that have no upload. It is fixed so that these queries give the same names on any day.
+# Dates the reports that have no upload. Fixed, so that a call gives the same names on any day; the command
+# line passes today instead.
 RUN_DATE = datetime.date(2026, 1, 15)
 
 
@@ -46,6 +50,21 @@ def split_reports(
     return read_archives(split_tables(spark, data_dir, output_folder(spark, output), run_date))
 
 
+def split_with_upload_mappings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write each upload's ZIP with the mapping that its run had, and return the archives' entries as read back."""
+    output = output_folder(spark, output)
+    entries = read_archives(split_tables(spark, data_dir, output, upload_mappings=True))
+    used = StoredTable(spark, f"{output}/status").read().select("report_id", "used_mapping_id")
+    first = ["report_id", "contract", "used_mapping_id"]
+    return skew_join(entries, used, ["report_id"]).select(*first, *entries.drop(*first).columns)
+
+
+def consolidate_contract_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write one workbook per contract and month from the ledger of all branches, and describe each as read back."""
+    ledger = Inputs(spark, data_dir).ledger()
+    return summarise_workbooks(consolidate_ledger(ledger, output_folder(spark, output)))
+
+
 def resume_split_reports(
     spark: SparkSession, data_dir: str, output: str | None = None, run_date: datetime.date = RUN_DATE
 ) -> DataFrame:

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rateio.jobs import intake
+from rateio.jobs import intake, review
 from rateio.jobs.split import split_folder
 from rateio.plans.concurrency import together
 from rateio.plans.scratch import scratch_path
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
-from rateio.sources.folders import unpack_files
+from rateio.sources.folders import read_folder, unpack_files
 from rateio.sources.tables import read_mapping_files, read_table
 from rateio.sources.workbooks import legacy_sheet_rows
 from rateio.streaming.replay import replay_files
@@ -18,8 +18,8 @@ from rateio.streaming.report_files import ReportFileStream
 
 def scan_workbooks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The first sheet of every report workbook, as one table of sheet rows."""
-    folder = _as_folder(read_table(spark, data_dir, "report_files"))
-    return intake.scan_folder(spark, folder, output_folder(spark, output))
+    folder, register = _as_folder(read_table(spark, data_dir, "report_files"))
+    return intake.scan_folder(spark, folder, output_folder(spark, output), register)
 
 
 def scan_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,42 +29,53 @@ def scan_legacy_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_mapping_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The lookup in every usable mapping workbook."""
-    return intake.load_mapping_folder(
-        spark, _as_folder(read_mapping_files(spark, data_dir)), output_folder(spark, output)
-    )
+    folder, register = _as_folder(read_mapping_files(spark, data_dir))
+    return intake.load_mapping_folder(spark, folder, output_folder(spark, output), register)
 
 
 def triage_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Whether each received file is usable, broken or a copy of an earlier one. Broken ones go to a quarantine."""
-    folder = _as_folder(read_table(spark, data_dir, "report_files"))
-    status = intake.triage_folder(spark, folder, output_folder(spark, output))
+    folder, register = _as_folder(read_table(spark, data_dir, "report_files"))
+    status = intake.triage_folder(spark, folder, output_folder(spark, output), register)
     return status.select("file_id", "status", "n_records", "total_amount", "duplicate_of", "detail")
 
 
+def review_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each report workbook's headline figures and printed period. Also writes its cleaned records and summaries."""
+    files = read_folder(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
+    return review.review_files(files, _newest(read_mapping_files(spark, data_dir)), output_folder(spark, output))
+
+
+def audit_cell_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The dates, booleans, errors and placeholders that stand where a name, tax ID, post or amount belongs."""
+    files = read_folder(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
+    return review.audit_cells(files, output_folder(spark, output))
+
+
 def split_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split every report workbook with the newest mapping workbook, and return the archives' entries as read back."""
-    reports, mapping = together(
+    (reports, register), (mapping, _) = together(
         spark,
         lambda: _as_folder(read_table(spark, data_dir, "report_files")),
         lambda: _as_folder(_newest(read_mapping_files(spark, data_dir))),
     )
-    manifest = split_folder(spark, reports, mapping, output_folder(spark, output))
+    manifest = split_folder(spark, reports, mapping, output_folder(spark, output), register=register)
     return read_archives(manifest).withColumnRenamed("report_id", "file_id")
 
 
 def stream_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream the report workbooks through a watched folder, and total the stored records per file and contract."""
     lookup = intake.lookup_from_workbook(_newest(read_mapping_files(spark, data_dir)))
-    inbox = scratch_path(spark, "inbox")
-    job = ReportFileStream(spark, output_folder(spark, output), inbox, lookup)
-    return replay_files(job, read_table(spark, data_dir, "report_files"), inbox)
+    output = output_folder(spark, output)
+    job = ReportFileStream(spark, output, f"{output}/inbox", lookup)
+    return replay_files(job, read_table(spark, data_dir, "report_files"))
 
 
 def _newest(files: DataFrame) -> DataFrame:
     return files.orderBy(F.desc("received_at"), F.desc("file_id")).limit(1)
 
 
-def _as_folder(files: DataFrame) -> str:
+def _as_folder(files: DataFrame) -> tuple[str, DataFrame]:
+    """A folder of the files, and the register of their ids, names and times."""
     folder = scratch_path(files.sparkSession, "files")
-    unpack_files(files, folder)
-    return folder
+    return folder, unpack_files(files, folder)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rateio.jobs.inputs import Inputs
+from rateio.jobs.mapping_draft import write_draft
 from rateio.jobs.mapping_upkeep import ContractOutputs, merge_new_versions
-from rateio.operators import mapping, mapping_changes
+from rateio.operators import mapping, mapping_changes, posts
 from rateio.plans.concurrency import together
 from rateio.queries import output_folder
 from rateio.sinks.tables import publish
@@ -43,6 +44,14 @@ def merge_mapping_versions(spark: SparkSession, data_dir: str, output: str | Non
     return merge_new_versions(Inputs(spark, data_dir).mappings, output_folder(spark, output))
 
 
+def draft_mapping_workbook(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the next mapping workbook, with a proposal for each unregistered post, and return it as read back."""
+    inputs = Inputs(spark, data_dir)
+    counts, lookup = inputs.with_lookup(lambda: posts.usual_spellings(inputs.reports.records()))
+    entries = posts.draft_entries(counts, lookup, inputs.mappings, inputs.current_mapping_id)
+    return write_draft(entries, lookup, output_folder(spark, output))
+
+
 def replay_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload redone with the mapping that it had, and how far today's mapping would change it."""
     inputs = Inputs(spark, data_dir)

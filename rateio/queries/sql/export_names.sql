@@ -7,7 +7,8 @@ WITH named AS (
     FROM assigned_records LEFT JOIN uploads USING (report_id)
 )
 SELECT report_id, contract, 'RELATORIO VA POR CONTRATO ' || label || '.zip' AS archive_name,
-       safe || '      ' || label || '.xlsx' AS plain_name, translate(left(safe, 31), '[]', '__') AS sheet_title,
-       row_number() OVER (PARTITION BY report_id, safe ORDER BY contract) AS clash_no,
+       safe || '      ' || label || '.xlsx' AS plain_name,
+       regexp_replace(translate(left(safe, 31), '[]', '__'), '^''|''$', '_', 'g') AS sheet_title,
+       row_number() OVER (PARTITION BY report_id, lower(safe) ORDER BY contract) AS clash_no,
        if(clash_no = 1, plain_name, safe || '      ' || label || ' (' || clash_no || ').xlsx') AS entry_name
 FROM named

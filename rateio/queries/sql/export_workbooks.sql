@@ -1,8 +1,4 @@
--- The rows of every workbook as a file holds them: control characters are replaced.
+-- The rows of every workbook as a file holds them.
 -- uses: preview_exports
-SELECT report_id, contract, line_no,
-       regexp_replace(sheet_title, '[\x00-\x08\x0b\x0c\x0e-\x1f]', chr(65533), 'g') AS sheet_title,
-       [regexp_replace(text, '[\x00-\x08\x0b\x0c\x0e-\x1f]', chr(65533), 'g')
-        FOR text IN if(line_no = 0, texts[:-2], texts)] AS texts,
-       amount
+SELECT report_id, contract, line_no, sheet_title, if(line_no = 0, texts[:-2], texts) AS texts, amount
 FROM preview_exports JOIN export_names USING (report_id, contract)

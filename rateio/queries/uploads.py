@@ -45,7 +45,7 @@ def monthly_ledger(spark: SparkSession, data_dir: str, output: str | None = None
     """
     inputs = Inputs(spark, data_dir)
     assigned = inputs.stored_assigned_records()
-    ledger = StoredLedger(spark, f"{output_folder(spark, output)}/ledger")
+    ledger = StoredLedger(spark, output_folder(spark, output))
     log, in_first_half = inputs.table("report_uploads"), F.expr("xxhash64(report_id) < 0")
     for delivery in (log.where(in_first_half), log.where(~in_first_half)):
         ledger.load(delivery, assigned)

@@ -33,7 +33,7 @@ def record_quality(spark: SparkSession, data_dir: str, output: str | None = None
     """Each report's records counted by fault. Writes the table `records`, with a `clean` and a `quarantine` folder."""
     checked = quality.with_faults(Inputs(spark, data_dir).reports.record_rows())
     sorted_out = checked.selectExpr("*", "IF(size(faults) = 0, 'clean', 'quarantine') AS pile")
-    return quality.count_faults(publish(sorted_out, f"{output_folder(spark, output)}/records", partition_by=["pile"]))
+    return quality.count_faults(publish(sorted_out, f"{output_folder(spark, output)}/records", partition_by="pile"))
 
 
 def invalid_tax_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ _ENTRIES_PER_TASK = 256
 def write_archives(workbooks: DataFrame, folder: str) -> DataFrame:
     """The manifest of the archives `folder/<report_id>/<archive_name>`, which are written when it is computed.
 
-    A ZIP is one file and so has one writer. That task only copies finished workbooks into it, one at a time;
-    rendering them has been spread over the cluster by contract.
+    A ZIP is one file and so has one writer. That task only copies finished workbooks into it, one at a time and
+    without compressing them again; rendering them has been spread over the cluster by contract.
     """
     ordered = workbooks.repartition("report_id").sortWithinPartitions("report_id", "contract")
     return map_rows(ordered, functools.partial(_pack, storage.qualified(workbooks.sparkSession, folder)), MANIFEST)
@@ -37,7 +37,7 @@ def _pack(folder: str, workbooks: Iterator) -> Iterator[tuple]:
         with storage.create_file(folder, name) as stream:
             with zipfile.ZipFile(stream, "w") as archive:
                 for book in books:
-                    archive.writestr(xlsx.entry(book.entry_name), book.content, compresslevel=1)
+                    archive.writestr(xlsx.entry(book.entry_name), book.content, compresslevel=0)
                     contracts.append(book.contract)
             size = stream.tell()
         for entry_no, contract in enumerate(contracts, 1):

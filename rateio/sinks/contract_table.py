@@ -1,69 +1,45 @@
-"""All records as one table divided by contract: the export that has no size limit.
-
-Every contract has a folder of its own, up to a limit. Millions of tiny folders would overwhelm a file system, so
-beyond it the smallest contracts share a fixed number of folders. There they lie sorted, and Parquet's statistics let a
-reader skip all but the pages of the contract that it asks for.
-"""
+"""All records as one table in which every contract has a folder of its own: the export that has no size limit."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rateio.operators.outline import BLOCK_KEY, with_block
-from rateio.plans.concurrency import together
 from rateio.plans.ordering import piece_offsets
 from rateio.plans.scratch import materialize
 from rateio.sinks.tables import StoredTable
 
-OWN_FOLDERS = 500
-_SHARED_FOLDERS = 128
 _FOLDER = "contract_folder"
 
 
-def write_by_contract(assigned: DataFrame, path: str, own_folders: int = OWN_FOLDERS) -> None:
+def write_by_contract(assigned: DataFrame, path: str) -> None:
     """Replace the table at `path` with the records, numbered in source order within each report and contract.
 
     One range shuffle serves both ends. It gives a small contract one file and cuts a large one between blocks, where
     the numbering continues from the count of the blocks before. `assigned` is read more than once.
     """
-    spark, records, contract = assigned.sparkSession, with_block(assigned), F.col("contract")
-    largest = records.groupBy("contract").count().orderBy(F.desc("count"), "contract").limit(own_folders)
+    records, piece = with_block(assigned), [_FOLDER, "contract", *BLOCK_KEY]
     later_blocks = piece_offsets(records, F.lit(1), keys=["report_id", "contract"], piece="block").where("offset > 0")
-    folders, offsets = together(
-        spark,
-        lambda: materialize(largest.withColumn(_FOLDER, _own_folder(contract)), "folders"),
-        lambda: materialize(later_blocks, "offsets"),
-    )
-
-    piece = [_FOLDER, "contract", *BLOCK_KEY]
     lines = (
-        records.join(offsets, ["contract", *BLOCK_KEY], "left")
-        # There are at most `own_folders` rows to broadcast.
-        .join(F.broadcast(folders), "contract", "left")
-        .withColumn(_FOLDER, F.ifnull(_FOLDER, _shared_folder(contract)))
+        records.join(materialize(later_blocks, "offsets"), ["contract", *BLOCK_KEY], "left")
+        .withColumn(_FOLDER, _folder(F.col("contract")))
         .repartitionByRange(*piece)
         .withColumn("place", F.row_number().over(Window.partitionBy(*piece).orderBy("row_no")))
         .sortWithinPartitions(*piece, "row_no")
         .withColumn("line_no", F.expr("coalesce(offset, 0) + place"))
         .select("report_id", "row_no", "contract", "line_no", "name", "tax_id", "post", "amount", _FOLDER)
     )
-    StoredTable(spark, path).replace(lines, partition_by=[_FOLDER])
+    StoredTable(assigned.sparkSession, path, partition_by=_FOLDER).replace(lines)
 
 
 def read_by_contract(spark: SparkSession, path: str, contract: str | None = None) -> DataFrame:
     """The lines of one contract, from its folder alone; or all lines."""
     lines = StoredTable(spark, path).read()
     if contract is not None:
-        wanted = F.lit(contract)
-        in_its_folder = F.col(_FOLDER).isin(_own_folder(wanted), _shared_folder(wanted))
-        lines = lines.where(in_its_folder & (F.col("contract") == wanted))
+        lines = lines.where((F.col(_FOLDER) == _folder(F.lit(contract))) & (F.col("contract") == contract))
     return lines.drop(_FOLDER)
 
 
-def _own_folder(contract: Column) -> Column:
+def _folder(contract: Column) -> Column:
     """A readable hint and a hash. The contract itself can be empty, too long, or differ from another by case only."""
     hint = F.left(F.regexp_replace(contract, "[^A-Za-z0-9]+", "-"), F.lit(40))
     return F.concat_ws("-", hint, F.hex(F.xxhash64(contract)))
-
-
-def _shared_folder(contract: Column) -> Column:
-    return F.concat(F.lit("shared-"), F.pmod(F.xxhash64(contract), F.lit(_SHARED_FOLDERS)))

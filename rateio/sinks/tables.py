@@ -14,22 +14,39 @@ from rateio.plans.partitioning import skew_join
 class StoredTable:
     """A Parquet table that one job at a time replaces, appends to or upserts into.
 
-    Every write goes to a new folder `commit=N` and counts only once a small receipt stands in `_commits`. A write that
-    stops half-way is thus never read, readers are not disturbed by a rerun, and nothing has to be deleted. The receipt
-    also holds the writer's `progress`, which is saved together with the rows or not at all.
+    Every write goes to a new folder `commit=N` and counts only once a small receipt stands in `_commits`, so a write
+    that stops half-way is never read. The receipt also holds the writer's `progress`, which is saved together with the
+    rows or not at all. What a write replaces is kept under `_superseded`, where Parquet readers do not look. Any of
+    them can therefore read a table that has had no `upsert` since it was last replaced or compacted.
 
     `key` names the columns by which `upsert` replaces rows. `schema` lets a table be read before its first write.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.path = storage.qualified(spark, path)
         self.key = list(key)
         self.schema = schema
+        self.partition_by = partition_by
 
-    def replace(self, rows: DataFrame, progress: dict | None = None, partition_by: Sequence[str] = ()) -> None:
+    def exists(self) -> bool:
+        """Whether any write has been completed."""
+        return bool(self._live_receipts())
+
+    def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Make `rows` the whole content of the table."""
-        self._commit("replace", rows, rows.schema, progress, partition_by)
+        self._commit("replace", rows, rows.schema, progress)
+
+    def rewrite(self, partitions: Sequence[int], rows: DataFrame) -> None:
+        """Make `rows` the whole content of some partitions, and leave the others alone."""
+        self._commit("append", rows, rows.schema, None, partitions)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
         """Add `rows` to the table."""
@@ -52,7 +69,7 @@ class StoredTable:
             self.replace(self.read())
 
     def read(self) -> DataFrame:
-        """The rows of the table as it is now; later writes do not change the returned DataFrame."""
+        """The rows of the table as it is now. The DataFrame stays valid until they are replaced or rewritten."""
         receipts = self._live_receipts()
         if not receipts:
             if self.schema is None:
@@ -62,15 +79,16 @@ class StoredTable:
         latest = self._load(receipts[-1])
         schema = StructType.fromJson(latest["schema"])
         columns, key = schema.fieldNames(), latest["key"]
-        folders = [f"{storage.literal(self.path)}/commit={name.partition('.')[0]}" for name in receipts]
-        reader = self.spark.read.option("basePath", self.path)
+        folders = [f"{storage.literal(self.path)}/{_folder(name)}" for name in receipts]
+        stored = self.spark.read.option("basePath", self.path).schema(schema.add("_change", "string")).parquet(*folders)
+        for column, values in latest.get("rewritten", {}).items():
+            stored = stored.where(~F.col(column).isin(values) | (F.col("commit") == int(_number(receipts[-1]))))
         if not any(name.endswith(".upsert") for name in receipts):
-            return reader.schema(schema).parquet(*folders).drop("commit")
+            return stored.select(*columns)
 
-        stored = reader.schema(schema.add("_change", "string")).parquet(*folders)
         withdrawals = stored.where("_change IS NOT NULL").groupBy(*key).agg(F.expr("max(commit) AS _withdrawn_at"))
         rows = skew_join(stored.where("_change IS DISTINCT FROM 'withdraw'"), withdrawals, key, "left")
-        return rows.where("_withdrawn_at IS NULL OR commit >= _withdrawn_at").selectExpr(*columns)
+        return rows.where("_withdrawn_at IS NULL OR commit >= _withdrawn_at").select(*columns)
 
     def progress(self) -> dict:
         """What the latest write saved about how far its job had come."""
@@ -78,13 +96,34 @@ class StoredTable:
         return self._load(receipts[-1])["progress"] if receipts else {}
 
     def _commit(
-        self, kind: str, rows: DataFrame, schema: StructType, progress: dict | None, partition_by: Sequence[str] = ()
+        self, kind: str, rows: DataFrame, schema: StructType, progress: dict | None, rewritten: Sequence[int] = ()
     ) -> None:
-        names = [item.base_name for item in storage.list_folder(self.path)]
-        number = 1 + max((int(name.partition("=")[2]) for name in names if name.startswith("commit=")), default=0)
-        rows.write.parquet(f"{self.path}/commit={number:09d}", partitionBy=list(partition_by) or None)
+        # The write before may have stopped just after its receipt.
+        self._set_superseded_aside()
+        number = 1 + max((int(name.partition("=")[2]) for name in self._commit_folders()), default=0)
+        rows.write.parquet(f"{self.path}/commit={number:09d}", partitionBy=self.partition_by)
         receipt = {"schema": schema.jsonValue(), "key": self.key, "progress": progress or self.progress()}
+        if rewritten:
+            receipt["rewritten"] = {self.partition_by: list(rewritten)}
         storage.write_file(self.path, f"_commits/{number:09d}.{kind}", json.dumps(receipt).encode())
+        self._set_superseded_aside()
+
+    def _set_superseded_aside(self) -> None:
+        """Take the folders that the latest receipt leaves without effect out of the readers' way."""
+        receipts = self._live_receipts()
+        if not receipts:
+            return
+        *earlier, latest = map(_folder, receipts)
+        names = [name for name in self._commit_folders() if name < latest and name not in earlier]
+        for column, values in self._load(receipts[-1]).get("rewritten", {}).items():
+            for commit in earlier:
+                present = {item.base_name for item in storage.list_folder(f"{self.path}/{commit}")}
+                names += (f"{commit}/{name}" for name in present & {f"{column}={value}" for value in values})
+        for name in names:
+            storage.move_folder(self.spark, f"{self.path}/{name}", f"{self.path}/_superseded/{receipts[-1]}/{name}")
+
+    def _commit_folders(self) -> list[str]:
+        return [item.base_name for item in storage.list_folder(self.path) if item.base_name.startswith("commit=")]
 
     def _live_receipts(self) -> list[str]:
         """The names of the receipts from the last replacement on, oldest first."""
@@ -97,8 +136,16 @@ class StoredTable:
             return json.loads(stream.read())
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the stored table at `path` with `rows`, and return it as read back."""
-    table = StoredTable(rows.sparkSession, path)
-    table.replace(rows, partition_by=partition_by)
+    table = StoredTable(rows.sparkSession, path, partition_by=partition_by)
+    table.replace(rows)
     return table.read()
+
+
+def _number(receipt: str) -> str:
+    return receipt.partition(".")[0]
+
+
+def _folder(receipt: str) -> str:
+    return f"commit={_number(receipt)}"

@@ -1,12 +1,11 @@
-"""One workbook per report and contract. Spark builds the rows' markup; Python only streams it into the package."""
+"""Workbooks of one sheet each. Spark builds the rows' markup; Python only streams it into the package."""
 
 import functools
-import hashlib
+from collections import deque
 from collections.abc import Iterator
 from itertools import chain, groupby
-from operator import attrgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio import storage
@@ -15,68 +14,76 @@ from rateio.operators.exports import WORKBOOK_KEY
 from rateio.plans.partitioning import fan_out
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
-from rateio.sources.xlsx import read_cells
+from rateio.sources.xlsx import Rows, read_cells
 
 # Column widths in characters, by the number of columns.
 _WIDTHS = {3: [44, 15, 18], 4: [44, 15, 44, 18]}
-_FILE_NAME_BYTES = 240
+_LINE = ["line_no", "is_record", "texts", "amount", "sheet_title"]
 
 
-def render_workbooks(lines: DataFrame) -> DataFrame:
-    """Turn sheet lines into one row per workbook, with its names and `content`.
+def render_workbooks(lines: DataFrame, key: list[str] = WORKBOOK_KEY) -> DataFrame:
+    """Turn sheet lines into one row per `key`, with the names on its header line and its `content`.
 
     A workbook is the largest unit that a task handles, and the rows of a worksheet are limited in number.
     """
-    ordered = lines.repartition(*WORKBOOK_KEY).sortWithinPartitions(*WORKBOOK_KEY, "line_no")
+    labels = lines.select(*key, *lines.drop(*key, *_LINE).columns)
     markup = (
-        xlsx.with_markup(ordered, max_texts=max(_WIDTHS))
+        xlsx.with_markup(lines.repartition(*key).sortWithinPartitions(*key, "line_no"), max_texts=max(_WIDTHS))
         .withColumn("sheet_title", xlsx.xml_text(F.col("sheet_title")))
-        .selectExpr(*WORKBOOK_KEY, "archive_name", "entry_name", "sheet_title", "size(texts) AS n_texts", "markup")
+        .selectExpr(*labels.columns, "sheet_title", "size(texts) AS n_texts", "markup")
     )
-    schema = "report_id BIGINT, contract STRING, archive_name STRING, entry_name STRING, content BINARY"
-    return map_rows(markup, _render, schema)
+    return map_rows(markup, functools.partial(_render, len(key)), f"{labels.schema.toDDL()}, content BINARY")
 
 
-def _render(lines: Iterator) -> Iterator[tuple]:
+def _render(key_size: int, lines: Iterator) -> Iterator[tuple]:
     empty = xlsx.empty_package()
-    for key, sheet in groupby(lines, attrgetter(*WORKBOOK_KEY)):
-        header = next(sheet)
-        rows = map(attrgetter("markup"), chain([header], sheet))
-        content = xlsx.add_sheet(empty, header.sheet_title, _WIDTHS[header.n_texts], rows)
-        yield *key, header.archive_name, header.entry_name, content
+    for _, sheet in groupby(lines, lambda line: line[:key_size]):
+        *labels, title, n_texts, header = next(sheet)
+        yield *labels, xlsx.add_sheet(empty, title, _WIDTHS[n_texts], chain([header], (line.markup for line in sheet)))
 
 
-def write_workbooks(workbooks: DataFrame, folder: str) -> DataFrame:
-    """The `path` of each workbook under `folder/<report_id>`. The files are written when this table is computed."""
+def write_workbooks(workbooks: DataFrame, folder: str, name: Column) -> DataFrame:
+    """The rows with the `path` of `folder/name` in place of their `content`. Computing them writes the files."""
+    labels = workbooks.drop("content")
     write = functools.partial(_write, storage.qualified(workbooks.sparkSession, folder))
-    return map_rows(workbooks, write, "report_id BIGINT, contract STRING, path STRING")
+    named = workbooks.select(*labels.columns, name.alias("path"), "content")
+    return map_rows(named, write, f"{labels.schema.toDDL()}, path STRING")
 
 
 def _write(folder: str, workbooks: Iterator) -> Iterator[tuple]:
-    for book in workbooks:
-        name = f"{book.report_id}/{_file_name(book.entry_name)}"
-        yield book.report_id, book.contract, storage.write_file(folder, name, book.content)
-
-
-def _file_name(entry_name: str) -> str:
-    """The entry name itself, unless file systems would refuse it; then its start and a hash of all of it."""
-    encoded = entry_name.encode()
-    if len(encoded) <= _FILE_NAME_BYTES and "\0" not in entry_name:
-        return entry_name
-    start = encoded[: _FILE_NAME_BYTES // 2].decode(errors="ignore").replace("\0", "_")
-    return f"{start}~{hashlib.sha256(encoded).hexdigest()[:32]}.xlsx"
+    return ((*labels, storage.write_file(folder, name, content)) for *labels, name, content in workbooks)
 
 
 def read_workbooks(written: DataFrame) -> DataFrame:
-    """Every sheet row of the workbooks that `write_workbooks` listed, as the files hold it."""
+    """Every sheet row of the workbooks of reports and contracts that `write_workbooks` listed, as the files hold it."""
     schema = "report_id BIGINT, contract STRING, line_no BIGINT, sheet_title STRING, texts ARRAY<STRING>, amount STRING"
     return map_rows(fan_out(written, "path"), _read, schema).withColumn("amount", F.col("amount").cast(TOTAL))
 
 
 def _read(written: Iterator) -> Iterator[tuple]:
     for book in written:
-        with storage.open_file(book.path) as stream:
-            # Amounts stay the stored text, so that no digit is lost to a double.
-            title, rows = read_cells(stream.read(), None, number=str)
+        title, rows = _open(book.path)
         for line_no, (*texts, amount) in rows:
             yield book.report_id, book.contract, line_no, title, [t or "" for t in texts], amount if line_no else None
+
+
+def summarise_workbooks(written: DataFrame) -> DataFrame:
+    """In place of each `path`, that file's `n_records`, `first_tax_id`, `last_tax_id` and `total_amount`."""
+    labels = written.drop("path")
+    schema = f"{labels.schema.toDDL()}, n_records BIGINT, first_tax_id STRING, last_tax_id STRING, total_amount STRING"
+    summaries = map_rows(fan_out(written.select(*labels.columns, "path"), "path"), _summarise, schema)
+    return summaries.withColumn("total_amount", F.col("total_amount").cast(TOTAL))
+
+
+def _summarise(written: Iterator) -> Iterator[tuple]:
+    for *labels, path in written:
+        _, rows = _open(path)
+        _, first = next(rows), next(rows)
+        (n_records, last), (_, total) = deque(chain([first], rows), maxlen=2)
+        yield *labels, n_records, first[1][1] or "", last[1] or "", total[-1]
+
+
+def _open(path: str) -> tuple[str, Rows]:
+    with storage.open_file(path) as stream:
+        # Amounts stay the stored text, so that no digit is lost to a double.
+        return read_cells(stream.read(), None, number=str)

@@ -1,6 +1,7 @@
 """The .xlsx format, as far as a one-sheet listing needs it: row markup as a Spark column, and the package around it."""
 
 import io
+import re
 import zipfile
 from collections.abc import Iterable
 from itertools import batched
@@ -16,7 +17,8 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _SHEET = "xl/worksheets/sheet1.xml"
-_NOT_IN_XML = r"\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}"
+_CONTROL_BYTES = bytes(code for code in range(32) if chr(code) not in "\t\n\r")
+_NOT_IN_XML = re.compile(f"[{_CONTROL_BYTES.decode()}\ufffe\uffff]")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 
 # Cell styles by name: number format (49 is Excel's text format), font and fill.
@@ -60,13 +62,12 @@ _FIXED_PARTS = {
 
 
 def xml_text(text: Column) -> Column:
-    """The text as XML content. Characters that XML cannot hold become U+FFFD."""
-    escaped = F.regexp_replace(text, f"[{_NOT_IN_XML}]", "\N{REPLACEMENT CHARACTER}")
+    """The text as XML content, but for the characters that XML cannot hold, which `add_sheet` escapes."""
     # Excel would read '_x000D_' as an escaped character unless its underscore is escaped.
-    escaped = F.regexp_replace(escaped, r"_(?=x\p{XDigit}{4}_)", "_x005F_")
+    escaped = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
     for character, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(f"[{_NOT_IN_XML}{''.join(_ENTITIES)}_]"), escaped).otherwise(text)
+    return F.when(text.rlike(f"[{''.join(_ENTITIES)}_]"), escaped).otherwise(text)
 
 
 def with_markup(lines: DataFrame, max_texts: int) -> DataFrame:
@@ -117,7 +118,7 @@ def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str])
         package.writestr(
             entry("xl/workbook.xml"),
             f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-            f'<sheets><sheet name="{title}" sheetId="1" r:id="worksheet"/></sheets></workbook>',
+            f'<sheets><sheet name="{_encoded(title).decode()}" sheetId="1" r:id="worksheet"/></sheets></workbook>',
         )
         with package.open(entry(_SHEET), "w") as sheet:
             sheet.write(
@@ -126,11 +127,19 @@ def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str])
                 f"<cols>{columns}</cols><sheetData>".encode()
             )
             for chunk in batched(rows, 1000):
-                sheet.write("".join(chunk).encode())
+                sheet.write(_encoded("".join(chunk)))
             sheet.write(b"</sheetData></worksheet>")
     return buffer.getvalue()
 
 
+def _encoded(markup: str) -> bytes:
+    """UTF-8, with what XML cannot hold written as Excel does, '_x001F_'. The test for it is cheaper than a search."""
+    data = markup.encode()
+    if len(data.translate(None, _CONTROL_BYTES)) == len(data) and b"\xef\xbf" not in data:
+        return data
+    return _NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", markup).encode()
+
+
 def measure_sheet(content: bytes) -> tuple[int, str]:
     """The number of rows and the last number in a workbook written here, whose checksum is verified on the way.
 

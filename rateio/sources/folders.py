@@ -1,85 +1,115 @@
-"""Folders of received files, as tables of `file_id`, `file_name`, `received_at` and `content`.
+"""Folders of received files, as tables of `file_id`, `file_name`, `received_at` and `path` or `content`.
 
-Any folder can be read: a file is identified by a hash of its path and dated by its modification time. A file named
-`<id>_<time>_<name>`, as `unpack_files` writes them, keeps that id and time wherever it is copied.
+Executors list and read the files, so empty and hidden ones, which Spark's own sources skip, are included. A file is
+identified by a hash of its path and dated by its modification time, whatever its name says. A caller who knows better
+passes a *register*, a table with the id, name and time for each `path`.
 """
 
 import functools
-import re
+import posixpath
+from collections import deque
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rateio import storage
 from rateio.functions.text import ascii_fold
+from rateio.plans.partitioning import fan_out
+from rateio.plans.scratch import materialize
 from rateio.plans.tasks import map_rows
 
-_BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_STAMPED_NAME = r"\A(-?\d+)_(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d(?:\.\d+)?)_"
-_NAME_LENGTH = 150
+LISTING = "file_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, path STRING"
 
+# A task that has listed this many entries hands the subfolders that it has found on to other tasks.
+ENTRIES_PER_TASK = 2000
 
-def read_file(spark: SparkSession, path: str) -> DataFrame:
-    """One file; no row if it is empty."""
-    return _identify(spark.read.format("binaryFile").load(storage.literal(path)))
+_SUBFOLDERS = 64
+_HINT_LENGTH = 100
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file in and below `folder`, but for those hidden by a leading '.' or '_'."""
-    files = spark.read.format("binaryFile").load(storage.literal(folder), recursiveFileLookup=True)
-    return _identify(files).unionByName(empty_files(spark, folder))
+def read_folder(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
+    """Every file in and below `folder`, or the one file of that path, with its `content`."""
+    return with_content(list_files(spark, folder, register))
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The files that arrive in and below `folder`, as a stream. Empty files are not part of it; see `empty_files`."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    # By default Spark skips a file whose modification time is a week behind the newest that it has seen.
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _identify(reader.load(storage.literal(folder), **options))
+def list_files(spark: SparkSession, folder: str, register: DataFrame | None = None) -> DataFrame:
+    """Every file in and below `folder`, or the one file of that path, with its `path`."""
+    folder = storage.qualified(spark, folder)
+    if not storage.exists(folder):
+        raise FileNotFoundError(f"Path does not exist: {folder}")
+    pending, found = spark.range(1, numPartitions=1).select(F.lit(folder).alias("path")), []
+    while True:
+        left_over = Observation()
+        entries = map_rows(pending, functools.partial(_walk, ENTRIES_PER_TASK), "path STRING, modified TIMESTAMP")
+        entries = materialize(entries.observe(left_over, F.expr("count_if(modified IS NULL) AS folders")), "listing")
+        found.append(entries.where("modified IS NOT NULL"))
+        if not left_over.get["folders"]:
+            return _identify(functools.reduce(DataFrame.union, found), register)
+        pending = fan_out(entries.where("modified IS NULL"), "path")
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of no bytes, which Spark's file sources skip but which a sender must still be told about."""
-    start = spark.range(1, numPartitions=1).select(F.lit(storage.qualified(spark, folder)).alias("folder"))
-    return _identify(map_rows(start, _list_empty_files, _BINARY_FILE))
+def with_content(listing: DataFrame) -> DataFrame:
+    """The listed files with their `content` in place of their `path`. Fails rather than give two files one id."""
+    checked = fan_out(listing, "file_id").selectExpr(
+        """IF(count(*) OVER (PARTITION BY file_id) = 1, file_id,
+              raise_error('The file ' || path || ' shares its id with another.')) AS file_id""",
+        "* EXCEPT (file_id, path)",
+        "path",
+    )
+    return map_rows(checked, _read, f"{checked.drop('path').schema.toDDL()}, content BINARY")
+
 
+def unpack_files(files: DataFrame, folder: str, subfolder: Column | None = None) -> DataFrame:
+    """Write each row of `files` as a file below `folder`, and return their register. A repeat changes nothing.
 
-def unpack_files(files: DataFrame, folder: str, subfolder: Column | None = None) -> None:
-    """Write each row of `files` as a file in `folder`. Equal names do not collide, and a repeat changes nothing."""
-    plain_name = F.regexp_replace(ascii_fold("file_name"), r"[^A-Za-z0-9.]+", "-")
-    # Not `date_format`, which goes through the session's time zone and shifts the hour that a clock change skips.
-    stamp = F.translate(F.col("received_at").cast("string"), " -:", "T")
-    name = F.concat_ws("_", "file_id", stamp, F.right(plain_name, F.lit(_NAME_LENGTH)))
-    if subfolder is not None:
-        name = F.concat_ws("/", subfolder, name)
+    On disk a file goes by its id and a hint of its name, which may be too long or illegal there.
+    """
+    hint = F.right(F.regexp_replace(ascii_fold("file_name"), r"[^A-Za-z0-9.]+", "-"), F.lit(_HINT_LENGTH))
+    subfolder = F.pmod("file_id", F.lit(_SUBFOLDERS)) if subfolder is None else subfolder
+    name = F.concat_ws("/", subfolder, F.concat_ws("_", "file_id", hint))
     folder = storage.qualified(files.sparkSession, folder)
     storage.make_folder(folder)
-    written = map_rows(files.select(name.alias("name"), "content"), functools.partial(_write, folder), "path STRING")
-    written.write.format("noop").mode("append").save()
+    named = files.select("file_id", "file_name", "received_at", name.alias("name"), "content")
+    return materialize(map_rows(named, functools.partial(_write, folder), LISTING), "register")
+
+
+def _walk(budget: int, starts: Iterator) -> Iterator[tuple]:
+    """Files with their time, and without one the subfolders that were not reached within the budget."""
+    for start in starts:
+        if (item := storage.describe(start.path)).is_file:
+            yield start.path, item.mtime
+            continue
+        folders = deque([start.path])
+        while folders and (budget > 0 or folders[0] == start.path):
+            folder = folders.popleft()
+            for item in storage.list_folder(folder):
+                budget -= 1
+                if item.is_file:
+                    yield posixpath.join(folder, item.base_name), item.mtime
+                elif storage.is_folder(item):
+                    folders.append(posixpath.join(folder, item.base_name))
+        yield from ((folder, None) for folder in folders)
+
+
+def _identify(files: DataFrame, register: DataFrame | None) -> DataFrame:
+    own = {
+        "file_id": F.expr("shiftrightunsigned(xxhash64(path), 1)"),
+        "file_name": F.substring_index("path", "/", -1),
+        "received_at": F.col("modified").cast("timestamp_ntz"),
+    }
+    files = files.where(~F.col("path").rlike(storage.DRAFT_PATTERN))
+    if register is not None:
+        files = files.join(register.select(*own, "path"), "path", "left")
+        own = {name: F.ifnull(name, value) for name, value in own.items()}
+    return files.withColumns(own).select(*own, "path")
+
+
+def _read(files: Iterator) -> Iterator[tuple]:
+    for *identity, path in files:
+        with storage.open_file(path) as stream:
+            yield *identity, stream.read()
 
 
 def _write(folder: str, files: Iterator) -> Iterator[tuple]:
-    return ((storage.write_file(folder, file.name, file.content),) for file in files)
-
-
-def _list_empty_files(rows: Iterator) -> Iterator[tuple]:
-    for row in rows:
-        _, root = storage.locate(row.folder)
-        for item in storage.list_folder(row.folder, recursive=True):
-            relative = item.path.removeprefix(root)
-            if item.is_file and item.size == 0 and not re.search(r"/[._]", relative):
-                yield row.folder + relative, item.mtime, 0, b""
-
-
-def _identify(files: DataFrame) -> DataFrame:
-    name = F.substring_index("path", "/", -1)
-    given_id = F.regexp_extract(name, _STAMPED_NAME, 1).try_cast("bigint")
-    given_time = F.regexp_replace(name, f"{_STAMPED_NAME}.*", "$2-$3-$4 $5:$6:$7").try_cast("timestamp_ntz")
-    modified = F.col("modificationTime").cast("timestamp_ntz")
-    return files.select(
-        F.ifnull(given_id, F.expr("shiftrightunsigned(xxhash64(path), 1)")).alias("file_id"),
-        F.regexp_replace(name, _STAMPED_NAME, "").alias("file_name"),
-        F.ifnull(F.when(name.rlike(_STAMPED_NAME), given_time), modified).alias("received_at"),
-        "content",
-    )
+    return ((*identity, storage.write_file(folder, name, content)) for *identity, name, content in files)

@@ -14,9 +14,11 @@ from rateio.plans.concurrency import together
 from rateio.plans.scratch import materialize
 from rateio.plans.tasks import map_rows
 from rateio.sources import xls, xlsx
+from rateio.sources.cell_types import Error
 
 _DECODED = (
     "file_id BIGINT, row_no BIGINT, cells ARRAY<STRING>,"
+    " odd_cells ARRAY<STRUCT<place: INT, kind: STRING, cell_text: STRING>>,"
     " file_name STRING, received_at TIMESTAMP_NTZ, digest STRING, problem STRING, detail STRING"
 )
 
@@ -27,10 +29,12 @@ class Sheets:
 
     `rows` has `file_id`, `row_no` and `cells` for every sheet row that is not blank. `files` has one row per file:
     its name, time and content `digest`, and its `problem` ('unreadable' or 'no_sheet') with a `detail`, if it has one.
+    `odd_cells` has the `place`, `kind` and `cell_text` of each date, boolean, error and placeholder in those rows.
     """
 
     rows: DataFrame
     files: DataFrame
+    odd_cells: DataFrame
 
     def rows_as(self, key: str) -> DataFrame:
         """The sheet rows, with `file_id` renamed to `key`."""
@@ -47,7 +51,8 @@ def decode_sheets(files: DataFrame, sheet: str | None = None) -> Sheets:
     decoded = materialize(map_rows(inputs, functools.partial(_decode, sheet=sheet), _DECODED), "sheets")
     return Sheets(
         rows=decoded.where("row_no IS NOT NULL").select("file_id", "row_no", "cells"),
-        files=decoded.where("row_no IS NULL").drop("row_no", "cells"),
+        files=decoded.where("row_no IS NULL").drop("row_no", "cells", "odd_cells"),
+        odd_cells=decoded.select("file_id", "row_no", F.inline("odd_cells")),
     )
 
 
@@ -74,7 +79,7 @@ def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
         rows, problem, detail = [], None, None
         try:
             # Read to the end first: a file that breaks off half-way must give no rows at all.
-            rows = list(sheet_rows(file.content, sheet))
+            rows = list(_typed_rows(file.content, sheet))
         except NoSuchSheet as error:
             problem, detail = "no_sheet", str(error)
         except MemoryError:
@@ -82,13 +87,17 @@ def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
         except Exception as error:
             # Damaged bytes can surface as almost any error of the layers below.
             problem, detail = "unreadable", f"{type(error).__name__}: {error}"
-        yield file.file_id, None, None, file.file_name, file.received_at, file.digest, problem, detail
-        for row_no, cells in rows:
-            yield file.file_id, row_no, cells, None, None, None, None, None
+        yield file.file_id, None, None, None, file.file_name, file.received_at, file.digest, problem, detail
+        for row in rows:
+            yield file.file_id, *row, None, None, None, None, None
 
 
 def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:
     """The rows that are not blank, up to their last value, with None for missing cells. The bytes decide the format."""
+    return ((row_no, cells) for row_no, cells, _ in _typed_rows(content, sheet))
+
+
+def _typed_rows(content: bytes, sheet: str | None) -> Iterator[tuple[int, list[str | None], list[tuple]]]:
     if not content:
         raise ValueError("the file is empty")
     if content.startswith(xls.SIGNATURE):
@@ -96,11 +105,16 @@ def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int,
     else:
         _, rows = xlsx.read_cells(content, sheet, number_text)
     for row_no, cells in rows:
-        cells = [None if cell in MISSING_TEXTS else cell for cell in cells]
+        odd_cells = []
+        for place, cell in enumerate(cells):
+            if cell is not None and (cell in MISSING_TEXTS or type(cell) is not str):
+                cells[place] = None if cell in MISSING_TEXTS or isinstance(cell, Error) else cell
+                if cell:
+                    odd_cells.append((place, getattr(cell, "kind", "placeholder"), cell))
         while cells and cells[-1] is None:
             cells.pop()
         if cells:
-            yield row_no, cells
+            yield row_no, cells, odd_cells
 
 
 def number_text(stored: str | float) -> str:

@@ -9,12 +9,13 @@ from collections.abc import Callable, Iterator
 from xml.etree import ElementTree
 
 from rateio.errors import NoSuchSheet
+from rateio.sources.cell_types import Boolean, Error, date_of_serial, date_of_text, is_date_format
 
 type Rows = Iterator[tuple[int, list[str | None]]]
 
-_ESCAPED = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED = re.compile(r"_x(00[0-9A-Fa-f]{2}|FFF[EF])_")
 _PIECE_BYTES = 1 << 18
-_BOOLEANS = {"1": "True", "true": "True", "0": "False", "false": "False"}
+_BOOLEANS = {"1": Boolean(True), "true": Boolean(True), "0": Boolean(False), "false": Boolean(False)}
 
 
 def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str]) -> tuple[str, Rows]:
@@ -29,7 +30,7 @@ def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str])
     for listed in root.iter(f"{namespace}sheet"):
         kind, path = links[next(value for key, value in listed.items() if key.endswith("}id"))]
         if kind == "worksheet":
-            sheets[listed.get("name")] = path
+            sheets[_unescape(listed.get("name", ""))] = path
     title = next(iter(sheets), None) if sheet is None else sheet
     if title not in sheets:
         raise NoSuchSheet(sheet)
@@ -40,7 +41,26 @@ def read_cells(content: bytes, sheet: str | None, number: Callable[[str], str])
         if kind == "sharedStrings"
         for item in _children(package, path, f"{namespace}sst")
     ]
-    return title, _rows(_children(package, sheets[title], f"*/{namespace}sheetData"), namespace, strings, number)
+    from_1904 = any(settings.get("date1904") in ("1", "true") for settings in root.iter(f"{namespace}workbookPr"))
+    decoders = {
+        "n": number,
+        "s": lambda stored: strings[int(stored)],
+        "b": _BOOLEANS.get,
+        "e": Error,
+        "d": date_of_text,
+        "serial": functools.partial(date_of_serial, from_1904=from_1904),
+    }
+    styles = [path for kind, path in links.values() if kind == "styles" and path in package.namelist()]
+    date_styles = _date_styles(ElementTree.fromstring(package.read(styles[0])), namespace) if styles else set()
+    return title, _rows(_children(package, sheets[title], f"*/{namespace}sheetData"), namespace, decoders, date_styles)
+
+
+def _date_styles(styles: ElementTree.Element, namespace: str) -> set[str]:
+    """The numbers of the cell styles that show a number as a date or time."""
+    own = styles.iterfind(f"{namespace}numFmts/{namespace}numFmt")
+    codes = {item.get("numFmtId"): item.get("formatCode") for item in own}
+    formats = (style.get("numFmtId", "0") for style in styles.iterfind(f"{namespace}cellXfs/{namespace}xf"))
+    return {str(place) for place, number in enumerate(formats) if is_date_format(int(number), codes.get(number))}
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
@@ -72,8 +92,7 @@ def _children(package: zipfile.ZipFile, part: str, parent: str) -> Iterator[Elem
         yield from complete
 
 
-def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[str], str]) -> Rows:
-    decoders = {"n": number, "s": lambda stored: strings[int(stored)], "b": _BOOLEANS.get, "e": lambda stored: None}
+def _rows(rows: Iterator, namespace: str, decoders: dict[str, Callable], date_styles: set[str]) -> Rows:
     value_tag, inline_tag = f"{namespace}v", f"{namespace}is"
     row_no = -1
     for row in rows:
@@ -85,6 +104,8 @@ def _rows(rows: Iterator, namespace: str, strings: list[str], number: Callable[[
             if address := cell.get("r"):
                 cells += [None] * (_column(address.rstrip("0123456789")) - len(cells))
             kind = cell.get("t", "n")
+            if kind == "n" and cell.get("s", "0") in date_styles:
+                kind = "serial"
             if kind == "inlineStr":
                 inline = cell.find(inline_tag)
                 cells.append(None if inline is None else _text(inline, namespace))

@@ -15,6 +15,9 @@ _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?://(?P<authority>[^/]*))?(?P
 # Hadoop schemes that Arrow knows by another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
+# How the path of a file ends while `create_file` is still writing it.
+DRAFT_PATTERN = "/_drafts/_[0-9a-f]{32}$"
+
 
 def qualified(spark: SparkSession, path: str) -> str:
     """Give `path` the scheme and host that Spark would assume, so that no task mistakes it for its local disk."""
@@ -57,16 +60,40 @@ def make_folder(uri: str) -> None:
     file_system.create_dir(path)
 
 
+def describe(uri: str) -> fs.FileInfo:
+    """What is at a path, which may be nothing."""
+    file_system, path = locate(uri)
+    return file_system.get_file_info(path)
+
+
+def is_folder(item: fs.FileInfo) -> bool:
+    """Whether something that was listed or described is a folder."""
+    return item.type == fs.FileType.Directory
+
+
 def exists(uri: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, path = locate(uri)
-    return file_system.get_file_info(path).type != fs.FileType.NotFound
+    return describe(uri).type != fs.FileType.NotFound
 
 
 def file_size(uri: str) -> int | None:
     """The size of a file in bytes; None if it does not exist."""
-    file_system, path = locate(uri)
-    return file_system.get_file_info(path).size
+    return describe(uri).size
+
+
+def move_file(source: str, target: str) -> None:
+    """Give a file another path in the same store."""
+    make_folder(posixpath.dirname(target))
+    file_system, path = locate(source)
+    file_system.move(path, locate(target)[1])
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a path that is not yet in use. Unlike Arrow, Hadoop can do that in object stores too."""
+    (file_system, old), (_, new) = hadoop_location(spark, source), hadoop_location(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"Could not move {source} to {target}")
 
 
 def open_file(uri: str) -> NativeFile:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rateio.functions.money import combined_totals, record_totals
-from rateio.operators.mapping import assign_contracts
+from rateio.operators.mapping import assign_totals
 from rateio.operators.outline import BLOCK_KEY, BLOCK_ROWS, find_landmarks, outline_reports, with_block
 from rateio.operators.reports import Reports
 from rateio.operators.summaries import contract_totals
@@ -20,12 +20,15 @@ class ContractSummaryStream(StreamingJob):
 
     A late header or footer changes the meaning of rows that came before, so all rows are kept. A batch restates only
     the blocks that gained rows or whose header or cutoff moved: more lines for a long report do not redo all of it.
+    The rows are stored in `n_buckets` by a hash of their block, and only the buckets of those blocks are read again.
+    Use the same number for as long as the output lives, and more for more data.
     """
 
-    def __init__(self, spark: SparkSession, output: str, lookup: DataFrame):
+    def __init__(self, spark: SparkSession, output: str, lookup: DataFrame, n_buckets: int = 16):
         super().__init__(spark, output)
         self.lookup = lookup
-        self.sheet_rows = self.table("sheet_rows")
+        self.sheet_rows = self.table("sheet_rows", partition_by="bucket")
+        self.bucket = F.pmod(F.xxhash64(*BLOCK_KEY), F.lit(n_buckets))
         self.landmarks = self.table("landmarks")
         self.summary = self.table("summary", _SUMMARY, key=BLOCK_KEY)
 
@@ -33,16 +36,18 @@ class ContractSummaryStream(StreamingJob):
         def keep(table: BatchTable, rows: DataFrame) -> None:
             table.append_batch(batch_id, rows.withColumn("batch_id", F.lit(batch_id)))
 
-        together(self.spark, lambda: keep(self.sheet_rows, batch), lambda: keep(self.landmarks, find_landmarks(batch)))
+        dealt = with_block(batch).withColumn("bucket", self.bucket).drop("block").hint("rebalance", "bucket")
+        together(self.spark, lambda: keep(self.sheet_rows, dealt), lambda: keep(self.landmarks, find_landmarks(batch)))
         known = self.landmarks.read()
         touched = known.join(known.where(f"batch_id = {batch_id}").select("report_id"), "report_id", "left_semi")
         before = touched.where(f"batch_id < {batch_id}")
         stale = materialize(_block_outline(touched).subtract(_block_outline(before)), "stale")
 
+        rows = self.sheet_rows.read().where(F.col("bucket").isin(stale.agg(F.collect_set(self.bucket)).first()[0]))
         # Files from before the first row of any report concerned are skipped by their statistics.
-        rows = self.sheet_rows.read().where(F.col("batch_id") >= touched.selectExpr("min(batch_id)").scalar())
+        rows = rows.where(F.col("batch_id") >= touched.selectExpr("min(batch_id)").scalar())
         posts = with_block(Reports(rows, stale).records()).groupBy(*BLOCK_KEY, "post").agg(*record_totals())
-        restated = assign_contracts(posts, self.lookup).groupBy(*BLOCK_KEY, "contract").agg(*combined_totals())
+        restated = assign_totals(posts, self.lookup).groupBy(*BLOCK_KEY, "contract").agg(*combined_totals())
         self.summary.upsert_batch(batch_id, restated, outdated=stale)
 
     def result(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: a checkpoint, and tables that take each batch exactly once."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
@@ -23,6 +24,8 @@ class BatchTable(StoredTable):
         """Append `rows`, unless this batch has been applied."""
         if self.lacks(batch_id):
             self.append(rows, {"batch_id": batch_id})
+            # This table only grows, so it is compacted ever more rarely.
+            self.compact(beyond=max(_COMMITS_BEFORE_COMPACTION, math.isqrt(_COMMITS_BEFORE_COMPACTION * batch_id)))
 
     def upsert_batch(self, batch_id: int, rows: DataFrame, outdated: DataFrame | None = None) -> None:
         """Upsert `rows`, unless this batch has been applied."""
@@ -40,9 +43,11 @@ class StreamingJob(ABC):
         self.spark = spark
         self.output = output
 
-    def table(self, name: str, schema: str | None = None, key: Sequence[str] = ()) -> BatchTable:
+    def table(
+        self, name: str, schema: str | None = None, key: Sequence[str] = (), partition_by: str | None = None
+    ) -> BatchTable:
         """One of the job's stored tables."""
-        return BatchTable(self.spark, f"{self.output}/{name}", key, schema)
+        return BatchTable(self.spark, f"{self.output}/{name}", key, schema, partition_by)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan, with its state in Spark's state store."""

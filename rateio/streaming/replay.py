@@ -1,12 +1,17 @@
-"""Backfilling a streaming job from a stored table: all of it arrives, in several deliveries and in no useful order."""
+"""Backfilling a streaming job from a stored table: all of it arrives, in several deliveries and in no useful order.
+
+What has arrived is kept in the job's output, so a backfill that is run again continues with the rest.
+"""
+
+import uuid
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio import storage
-from rateio.plans.scratch import scratch_path
-from rateio.sources.folders import unpack_files, watch_folder
+from rateio.sources.folders import unpack_files
 from rateio.streaming.job import StreamingJob
+from rateio.streaming.report_files import ReportFileStream
 
 DELIVERIES = 3
 
@@ -14,37 +19,33 @@ DELIVERIES = 3
 def replay_rows(
     job: StreamingJob, rows: DataFrame, identity: list[Column | str], deliveries: int = DELIVERIES
 ) -> DataFrame:
-    """Deal `rows` into deliveries by their `identity` columns, stream them through `job`, and return its result."""
-    spark = rows.sparkSession
-    staging, inbox = scratch_path(spark, "deliveries"), scratch_path(spark, "inbox")
-    rows.withColumn("delivery", _deal(identity, deliveries)).write.parquet(staging, partitionBy="delivery")
+    """Deal `rows` into deliveries by their `identity` columns, stream them through `job`, and return its result.
+
+    The job is stopped between deliveries and continues from its checkpoint.
+    """
+    spark, run = rows.sparkSession, uuid.uuid4().hex[:12]
+    inbox, staging = (storage.qualified(spark, f"{job.output}/{name}") for name in ("inbox", f"staging/{run}"))
+    is_continued = bool(storage.list_folder(inbox))
     storage.make_folder(inbox)
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    return _deliver(job, stream, staging, inbox)
+    stream = spark.readStream.schema(rows.schema).parquet(storage.literal(inbox), recursiveFileLookup=True)
+    if is_continued:
+        job.catch_up(stream)
+        rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(storage.literal(inbox), recursiveFileLookup=True))
+
+    rows.withColumn("delivery", _deal(identity, deliveries)).write.parquet(staging, partitionBy="delivery")
+    for number in range(deliveries):
+        if storage.exists(f"{staging}/delivery={number}"):
+            storage.move_folder(spark, f"{staging}/delivery={number}", f"{inbox}/{run}-{number}")
+            job.catch_up(stream)
+    return job.result()
 
 
-def replay_files(job: StreamingJob, files: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> DataFrame:
-    """Let stored `files` arrive in the folder `inbox`, stream them through `job`, and return its result."""
-    spark = files.sparkSession
-    staging, inbox = scratch_path(spark, "deliveries"), storage.qualified(spark, inbox)
-    unpack_files(files, staging, subfolder=F.format_string("delivery=%d", _deal(["file_id"], deliveries)))
-    storage.make_folder(inbox)
-    return _deliver(job, watch_folder(spark, inbox), staging, inbox)
+def replay_files(job: ReportFileStream, files: DataFrame, deliveries: int = DELIVERIES) -> DataFrame:
+    """Let stored `files` arrive in the job's folder, a delivery at a time, and return its result."""
+    for number in range(deliveries):
+        job.take(unpack_files(files.where(_deal(["file_id"], deliveries) == number), job.folder))
+    return job.result()
 
 
 def _deal(identity: list[Column | str], deliveries: int) -> Column:
     return F.pmod(F.xxhash64(*identity), F.lit(deliveries))
-
-
-def _deliver(job: StreamingJob, stream: DataFrame, staging: str, inbox: str) -> DataFrame:
-    """Hand over one delivery at a time. The job is stopped in between and continues from its checkpoint."""
-    if storage.list_folder(storage.qualified(job.spark, job.output)):
-        raise FileExistsError(f"A backfill needs a new output folder, but {job.output} is in use.")
-    file_system, target = storage.locate(inbox)
-    names = (folder.base_name for folder in storage.list_folder(staging))
-    for number, delivery in enumerate(sorted(name for name in names if name.startswith("delivery="))):
-        file_system.create_dir(f"{target}/{number}")
-        for file in storage.list_folder(f"{staging}/{delivery}"):
-            file_system.move(file.path, f"{target}/{number}/{file.base_name}")
-        job.catch_up(stream)
-    return job.result()

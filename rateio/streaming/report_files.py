@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rateio import storage
 from rateio.functions.money import record_totals
 from rateio.jobs.intake import quarantine
 from rateio.operators.files import file_status
-from rateio.operators.mapping import assign_contracts
+from rateio.operators.mapping import assign_totals
 from rateio.operators.reports import Reports
+from rateio.operators.summaries import post_totals, with_contracts
 from rateio.plans.concurrency import together
-from rateio.plans.scratch import materialize
-from rateio.sources.folders import empty_files
+from rateio.plans.scratch import materialize, scratch_scope
+from rateio.sources.folders import LISTING, list_files, with_content
 from rateio.sources.workbooks import decode_sheets
 from rateio.streaming.job import StreamingJob
 
@@ -19,7 +21,11 @@ _RECORDS = (
 
 
 class ReportFileStream(StreamingJob):
-    """Appends each file's records to `records` and its outcome to `status`, and copies failed files to `quarantine`."""
+    """Appends each file's records to `records` and its outcome to `status`, and copies failed files to `quarantine`.
+
+    The stream runs over `arrivals`, a log of the files seen. Spark's own source for a folder would list it in one
+    process, and would pass over empty and hidden files without a word.
+    """
 
     def __init__(self, spark: SparkSession, output: str, folder: str, lookup: DataFrame):
         super().__init__(spark, output)
@@ -28,19 +34,33 @@ class ReportFileStream(StreamingJob):
         self.records = self.table("records", _RECORDS)
         self.status = self.table("status", "file_id BIGINT")
 
+    def poll(self) -> None:
+        """List the folder once, and process the files that have not been seen before."""
+        with scratch_scope(self.spark):
+            self.take(list_files(self.spark, self.folder))
+
+    def take(self, listing: DataFrame) -> None:
+        """Process the listed files that have not been seen before. A sender's own list spares listing the folder."""
+        log = storage.qualified(self.spark, f"{self.output}/arrivals")
+        storage.make_folder(log)
+        seen = self.spark.read.schema(LISTING).parquet(storage.literal(log))
+        new = listing.join(seen, "path", "left_anti")
+        if not new.isEmpty():
+            new.write.parquet(log, mode="append")
+        self.catch_up(self.spark.readStream.schema(LISTING).parquet(storage.literal(log)))
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        files = batch.unionByName(empty_files(self.spark, self.folder).join(self.status.read(), "file_id", "left_anti"))
-        sheets = decode_sheets(files)
+        sheets = decode_sheets(with_content(batch))
         reports = Reports.from_rows(sheets.rows_as("report_id"))
-        records = reports.records()
+        posts = materialize(assign_totals(post_totals(reports.records()), self.lookup), "posts")
 
         def keep_records() -> None:
-            assigned = assign_contracts(records, self.lookup).drop("post_key")
+            assigned = with_contracts(reports.records(), posts)
             self.records.append_batch(batch_id, assigned.withColumnRenamed("report_id", "file_id"))
 
         def keep_outcomes() -> None:
-            status = materialize(file_status(sheets.files, reports.verdicts(), records), "status")
-            quarantine(files, status, f"{self.output}/quarantine")
+            status = materialize(file_status(sheets.files, reports.verdicts(), posts), "status")
+            quarantine(batch, status, f"{self.output}/quarantine")
             self.status.append_batch(batch_id, status)
 
         together(self.spark, keep_records, keep_outcomes)

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from rateio.session import build_session
-from tests import awkward
+from tests import awkward, branches
 from tests.helpers import write_tables
 
 
@@ -12,6 +12,9 @@ from tests.helpers import write_tables
 def spark():
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "3g",
+        # The tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseSerialGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.showConsoleProgress": "false",
@@ -25,6 +28,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """Some two hundred reports over eighteen months, with their uploads, mappings and files."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -34,6 +39,21 @@ def awkward_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward.tables())
 
 
+@pytest.fixture(scope="session")
+def branch_tables(tmp_path_factory) -> str:
+    """Five reports whose results can be worked out by hand."""
+    return write_tables(tmp_path_factory.mktemp("branches"), **branches.tables())
+
+
+@pytest.fixture
+def written_frames(spark, monkeypatch) -> list:
+    """The DataFrames that the test's jobs write from now on, to see what each of them reads."""
+    frame_type, frames = type(spark.range(0)), []
+    write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda frame: frames.append(frame) or write(frame)))
+    return frames
+
+
 @pytest.fixture
 def with_settings(spark):
     """Change session settings for one test."""

@@ -5,14 +5,18 @@ import zipfile
 from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pandas._libs.parsers import STR_NA_VALUES
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from rateio.jobs import intake
 from rateio.queries import files
 from rateio.sinks.tables import StoredTable
+from rateio.sources import folders
 from rateio.sources.folders import read_folder, unpack_files
 from rateio.sources.tables import SCHEMAS
 from rateio.sources.workbooks import sheet_rows
@@ -82,11 +86,22 @@ def test_files_keep_their_identity_in_a_folder(spark, tmp_path, with_settings):
     skipped_hour = datetime(2025, 3, 9, 2, 30, 0, 1)
     names = ["a.xlsx", "a.xlsx", "../up: [1]*%", ".hidden", "_", "é" * 400, ""]
     stored = [(number - 1, name, skipped_hour, name.encode()) for number, name in enumerate(names)]
-    unpack_files(spark.createDataFrame(stored, SCHEMAS["report_files"]), str(tmp_path / "in [box]"))
-    found = read_folder(spark, str(tmp_path / "in [box]"))
-    assert rows(found, "file_id", "received_at", "content") == [
-        (number, time, content) for number, _, time, content in stored
-    ]
+    register = unpack_files(spark.createDataFrame(stored, SCHEMAS["report_files"]), str(tmp_path / "in [box]"))
+    assert rows(read_folder(spark, str(tmp_path / "in [box]"), register)) == stored
+    with pytest.raises(PySparkException, match="shares its id"):
+        rows(read_folder(spark, str(tmp_path / "in [box]"), register.replace(0, 1, "file_id")))
+
+
+def test_a_large_folder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch, written_frames):
+    monkeypatch.setattr(folders, "ENTRIES_PER_TASK", 10)
+    paths = sorted(tmp_path / f"{number % 20}/{number % 3}/{number}.xlsx" for number in range(240))
+    for path in paths:
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.touch()
+    listing = folders.list_files(spark, str(tmp_path))
+    assert sorted(Path(path.removeprefix("file:")) for path, in rows(listing, "path")) == paths
+    by_task = (frame.groupBy(F.spark_partition_id()).count().collect() for frame in written_frames)
+    assert max(row["count"] for some in by_task for row in some) < len(paths) / 2
 
 
 def test_triage_of_a_plain_folder(spark, tmp_path):

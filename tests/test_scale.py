@@ -67,6 +67,14 @@ def test_payments_common_to_all_reports_propose_no_pairs(spark):
     assert similar_reports(records).count() == 0
 
 
+def test_a_filter_on_assigned_records_reaches_the_scan(spark, awkward_tables, with_settings):
+    with_settings({"spark.sql.maxMetadataStringLength": "1000"})
+    plan = final_plan(summaries.assign_contracts(spark, awkward_tables).where("report_id = 5"))
+    (scan,) = (line for line in plan.splitlines() if "report_rows.parquet" in line)
+    assert "EqualTo(report_id,5)" in scan.partition("PushedFilters")[2]
+    assert "translate" not in plan
+
+
 def test_sheets_become_a_summary_without_python(spark, awkward_tables):
     plan = final_plan(summaries.contract_summary(spark, awkward_tables))
     assert not [node for node in ("Python", "InArrow", "InPandas", "CartesianProduct", "NestedLoop") if node in plan]

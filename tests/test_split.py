@@ -16,6 +16,7 @@ from rateio.jobs.inputs import Inputs
 from rateio.jobs.resume import split_in_waves
 from rateio.jobs.split import Export, split_folder, split_tables
 from rateio.queries.exports import resume_split_reports
+from rateio.sinks.archives import read_archives
 from rateio.sinks.tables import StoredTable
 from tests import example
 from tests.helpers import HEADER, numbered, rows, run_sql, write_tables
@@ -121,9 +122,8 @@ def test_a_rerun_replaces_archives_and_tables(spark, three_reports, delivered):
 
 def test_a_report_too_large_for_a_sheet_is_listed_and_not_cut(spark, three_reports, tmp_path):
     inputs = Inputs(spark, three_reports)
-    written = Export.plan(inputs.reports, inputs.lookup, inputs.uploads, sheet_records=1).deliver_unzipped(
-        str(tmp_path)
-    )
+    export = Export.plan(inputs.stored_records(), inputs.reports.verdicts(), inputs.lookup, inputs.uploads, None, 1)
+    written = export.deliver_unzipped(str(tmp_path))
     assert rows(written, "report_id", "contract") == [(2, "ALFA")]
     status = StoredTable(spark, f"{tmp_path}/status").read()
     assert rows(status, "report_id", "status") == [(1, "too_large"), (2, "ok"), (3, "too_large")]
@@ -141,6 +141,40 @@ def test_command_line_with_month_year_and_unmapped_switch(spark, inbox):
     ]
 
 
+def test_after_a_rerun_with_other_settings_the_archives_are_those_of_the_manifest(spark, inbox):
+    def run(**settings) -> list[tuple]:
+        manifest = split_folder(spark, f"{inbox}/reports", f"{inbox}/postos [1].xlsx", f"{inbox}/out", **settings)
+        return rows(manifest.select("path").distinct())
+
+    assert len(run(month=6)) == 2
+    second = run(month=7, include_unmapped=False)
+    assert [(f"file:{path}",) for path in (inbox / "out/archives").rglob("*.zip")] == second
+    assert [path.name[-11:] for path in archives(inbox / "out").values()] == ["07-2025.zip"]
+    assert len(list((inbox / "out/archives_superseded").rglob("*06-*.zip"))) == 2
+
+
+def test_no_name_merges_or_hides_a_file(spark, tmp_path):
+    names = [".va.xlsx", "12_20250620T103000_va.xlsx", "12_20250720T103000_va.xlsx", "_va.xlsx"]
+    (tmp_path / "in").mkdir()
+    for name in names:
+        (tmp_path / "in" / name).write_bytes(workbook(a=example.REPORT))
+    (tmp_path / "postos.xlsx").write_bytes(workbook(POSTOS=example.MAPPING))
+    manifest = split_folder(spark, f"{tmp_path}/in", f"{tmp_path}/postos.xlsx", f"{tmp_path}/out")
+    assert len(archives(tmp_path / "out")) == 4
+    assert rows(read_archives(manifest), "n_records") == [(2,)] * 12
+    assert rows(spark.read.parquet(f"{tmp_path}/out/status"), "file_name", "status") == [(name, "ok") for name in names]
+    figures = rows(spark.read.parquet(f"{tmp_path}/out/figures"), "n_contracts", "mapping_size", "period_text")
+    assert figures == [(2, 3, "01/07/2025 a 31/07/2025")] * 4
+
+
+def test_queries_take_their_dates_from_the_command_line(spark, three_reports, tmp_path):
+    paths = ["--tables", three_reports, "--output", str(tmp_path)]
+    assert main(["query", "export_names", *paths, "--run-date", "2040-12-31"]) == 0
+    assert ("RELATORIO VA POR CONTRATO 01-2041.zip",) in rows(spark.read.parquet(f"{tmp_path}/result"), "archive_name")
+    assert main(["query", "forecast_contract_spend", *paths, "--target-month", "2025-08"]) == 0
+    assert ("SEM_CONTRATO", 40) in rows(spark.read.parquet(f"{tmp_path}/result"), "contract", "previous_amount")
+
+
 @pytest.mark.parametrize("mapping", ["reports/strangers.xlsx", "reports/empty.xlsx", "absent.xlsx"])
 def test_nothing_is_written_without_a_usable_mapping(spark, inbox, mapping):
     with pytest.raises(MappingError):
@@ -195,6 +229,11 @@ def test_a_restart_redoes_only_what_is_unfinished_or_damaged(spark, three_report
     assert (run(), stamps()) == (finished, second)
 
 
+def test_more_waves_do_not_scan_the_sheets_more_often(spark, three_reports, tmp_path, written_frames):
+    assert split_in_waves(spark, three_reports, str(tmp_path), waves=3).count() == 3
+    assert sum("report_rows" in "".join(frame.inputFiles()) for frame in written_frames) == 2
+
+
 def test_two_runs_finish_what_one_would(spark, awkward_tables):
     progress = resume_split_reports(spark, awkward_tables)
     status = run_sql(awkward_tables, "report_status", "SELECT report_id, status FROM result").fetchall()

@@ -31,11 +31,22 @@ def test_an_unwritten_table_is_empty_if_its_schema_is_known(spark, table):
         StoredTable(spark, table.path).read()
 
 
-def test_replacing_does_not_disturb_a_reader(table, frame):
-    table.replace(frame(("a", 1)))
-    before = table.read()
-    table.replace(frame(("b", 2)))
-    assert (rows(before), rows(table.read())) == ([("a", 1)], [("b", 2)])
+def test_plain_readers_see_only_the_rows_that_replaced_the_others(spark, frame, tmp_path):
+    for row in (("a", 1), ("b", 2)):
+        publish(frame(row), str(tmp_path))
+    assert rows(spark.read.parquet(str(tmp_path)), "key", "value") == [("b", 2)]
+    assert pq.read_table(next(tmp_path.glob("_superseded/*/commit=*")))["key"].to_pylist() == ["a"]
+
+
+def test_a_rewrite_that_stops_after_its_receipt_still_counts(spark, frame, tmp_path, monkeypatch):
+    table = StoredTable(spark, str(tmp_path), partition_by="value")
+    table.replace(frame(("a", 1), ("b", 2), ("c", 3)))
+    with monkeypatch.context() as patch:
+        patch.setattr(storage, "move_folder", lambda *_: None)
+        table.rewrite([1, 2], frame(("d", 1)))
+    assert rows(table.read()) == [("c", 3), ("d", 1)]
+    table.append(frame(("e", 2)))
+    assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path)), "key", "value") == [("c", 3), ("d", 1), ("e", 2)]
 
 
 def test_upsert_replaces_whole_groups_and_withdraws_emptied_ones(spark, table, frame):
@@ -59,7 +70,7 @@ def test_a_failed_write_changes_nothing(table, frame):
 
 
 def test_an_empty_partitioned_table_keeps_its_columns(frame, tmp_path):
-    assert publish(frame(), str(tmp_path), partition_by=["key"]).columns == ["key", "value"]
+    assert publish(frame(), str(tmp_path), partition_by="key").columns == ["key", "value"]
 
 
 def test_a_file_that_breaks_off_leaves_the_old_one(tmp_path):
@@ -85,13 +96,12 @@ def test_one_contract_is_read_without_the_others(spark, tmp_path):
     assert rows(read_by_contract(spark, str(tmp_path), "007"), "row_no", "contract") == [(1, "007")]
 
 
-def test_beyond_the_limit_small_contracts_share_folders(spark, tmp_path):
-    records = spark.range(1000).selectExpr("id AS row_no", "string(greatest(id, 99)) AS contract", *OTHER_FIELDS)
-    write_by_contract(records, str(tmp_path), own_folders=1)
-    folders = [path.name for path in tmp_path.glob("*/contract_folder=*")]
-    assert len(folders) < 200
-    assert [name.rpartition("-")[0] for name in folders if "shared" not in name] == ["contract_folder=99"]
-    assert [read_by_contract(spark, str(tmp_path), name).count() for name in ("99", "500", None)] == [100, 1, 1000]
+def test_every_contract_has_its_own_folder_however_many_there_are(spark, tmp_path):
+    records = spark.range(700).selectExpr("id AS row_no", "string(id) AS contract", *OTHER_FIELDS)
+    write_by_contract(records.limit(3), str(tmp_path))
+    write_by_contract(records, str(tmp_path))
+    assert len(list(tmp_path.glob("commit=*/contract_folder=*"))) == 700
+    assert rows(spark.read.parquet(str(tmp_path)), "row_no") == rows(records, "row_no")
 
 
 def test_a_large_contract_is_cut_into_files_and_numbered_through(spark, tmp_path, with_settings):

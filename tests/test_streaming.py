@@ -4,6 +4,7 @@ import uuid
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,7 +12,9 @@ from rateio.cli import main
 from rateio.sinks.tables import StoredTable
 from rateio.sources.tables import SCHEMAS
 from rateio.streaming.contract_summary import ContractSummaryStream
+from rateio.streaming.job import BatchTable
 from rateio.streaming.mapping_updates import MappingUpdateStream
+from rateio.streaming.replay import replay_rows
 from rateio.streaming.uploads import MonthlyTotalsStream, UnmappedAlertStream, UploadSessionStream
 from tests import example
 from tests.helpers import HEADER, MAPPING_HEADER, numbered, rows, write_rows
@@ -82,6 +85,39 @@ def test_late_headers_and_footers_restate_the_summary(spark, feed):
     assert deliver((1, 0, ["NOME", "CPF"])) == []
 
 
+def test_a_late_row_reads_only_the_bucket_of_its_report(spark, feed, tmp_path):
+    lookup = spark.createDataFrame([("DOCA", "A")], "post_key STRING, contract STRING")
+    deliver, line = feed(ContractSummaryStream, "report_rows", lookup), ["X", "1", "Doca", "L", "1"]
+    deliver(*(row for report_id in range(20) for row in numbered(report_id, [HEADER, line])))
+
+    # Made-up damage to the files without the report shows that they are not opened.
+    stored = {path: pq.ParquetFile(path).read() for path in (tmp_path / "out/sheet_rows").rglob("*.parquet")}
+    others = [path for path, table in stored.items() if 7 not in table["report_id"].to_pylist()]
+    assert len(others) > 5
+    for path in others:
+        path.write_bytes(b"damaged")
+    assert deliver((7, 2, line))[6:9] == [(6, "A", 1, 1), (7, "A", 2, 2), (8, "A", 1, 1)]
+
+
+def test_a_backfill_that_was_stopped_continues_on_its_output(spark, tmp_path):
+    table = [(*upload(number, 9, number), None, None, None, None) for number in range(12)]
+    log = spark.createDataFrame(table, SCHEMAS["report_uploads"])
+    with pytest.raises(StreamingQueryException):
+        replay_rows(crashing(UploadSessionStream)(spark, str(tmp_path)), log, ["report_id"])
+    for _ in range(2):
+        sessions = replay_rows(UploadSessionStream(spark, str(tmp_path)), log, ["report_id"])
+        assert rows(sessions) == [(1, at(9), at(9, 11), 12, 11)]
+    assert spark.read.parquet(f"{tmp_path}/inbox/*").count() == 12
+
+
+def test_a_table_of_many_batches_is_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("rateio.streaming.job._COMMITS_BEFORE_COMPACTION", 3)
+    table = BatchTable(spark, str(tmp_path))
+    for batch_id in (0, 1, 2, 3, 3, 4):
+        table.append_batch(batch_id, spark.range(batch_id, batch_id + 1))
+    assert (rows(table.read()), len(list(tmp_path.glob("commit=*")))) == (rows(spark.range(5)), 2)
+
+
 def test_a_correction_withdraws_the_earlier_totals(feed, assigned_totals):
     deliver, july = feed(MonthlyTotalsStream, "report_uploads", assigned_totals), date(2025, 7, 1)
     assert deliver(upload(2, 10)) == [(july, "SEM_CONTRATO", 1, 1, 5)]
@@ -122,14 +158,13 @@ def test_a_watched_folder_takes_each_file_once(spark, tmp_path):
     command = [
         "watch", "--reports", f"{tmp_path}/in", "--mapping", f"{tmp_path}/postos.xlsx", "--output", f"{tmp_path}/out"
     ]
-    for arriving in (
-        {"a.xlsx": workbook(a=example.REPORT), "empty.xlsx": b""}, {"b.xlsx": workbook(a=example.REPORT)}, {}
-    ):
+    report = workbook(a=example.REPORT)
+    for arriving in ({"_a.xlsx": report}, {"b.xlsx": report}, {"empty.xlsx": b""}, {}):
         for name, content in arriving.items():
             (tmp_path / "in" / name).write_bytes(content)
         assert main(command) == 0
 
     assert StoredTable(spark, f"{tmp_path}/out/records").read().count() == 2 * len(example.RECORDS)
     status = StoredTable(spark, f"{tmp_path}/out/status").read()
-    assert rows(status, "file_name", "status") == [("a.xlsx", "ok"), ("b.xlsx", "ok"), ("empty.xlsx", "unreadable")]
+    assert rows(status, "file_name", "status") == [("_a.xlsx", "ok"), ("b.xlsx", "ok"), ("empty.xlsx", "unreadable")]
     assert len(list((tmp_path / "out/quarantine/unreadable").iterdir())) == 1

@@ -33,6 +33,25 @@ def test_only_a_later_upload_with_records_replaces_a_report(spark, tmp_path):
     assert deliver(5, day=1, branch_id=2) == [(3, 1), (5, 1)]
 
 
+def test_a_delivery_reads_neither_stored_records_nor_other_months(spark, branch_tables, tmp_path):
+    inputs, ledger = Inputs(spark, branch_tables), StoredLedger(spark, str(tmp_path))
+    log, assigned = inputs.table("report_uploads"), inputs.stored_assigned_records()
+    ledger.load(log.where("report_id != 3"), assigned)
+
+    # Made-up damage to all files but the winners of March shows that they are not opened.
+    others = set(tmp_path.rglob("*.parquet")) - set(tmp_path.glob("winners/*/*2025-03-01/*"))
+    contents = {path: path.read_bytes() for path in others}
+    for path in contents:
+        path.write_bytes(b"damaged")
+    ledger.load(log.where("report_id = 3"), assigned)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    assert_matches_sql(ledger.read(), branch_tables, "monthly_ledger")
+    ledger.compact()
+    assert rows(spark.read.parquet(f"{tmp_path}/ledger"), *ledger.read().columns) == rows(ledger.read())
+
+
 def test_merging_continues_where_it_stopped(spark, awkward_tables, tmp_path):
     mappings = Inputs(spark, awkward_tables).mappings
     early = Mappings(mappings.sheet_rows, mappings.versions.where("saved_at < '2025-01-15'"))
@@ -56,6 +75,6 @@ def test_updated_outputs_equal_a_fresh_run_and_then_stay(spark, awkward_tables,
     moves = rerun_after_mapping_update(spark, awkward_tables, str(tmp_path))
     assert set(rows(moves, "outcome")) == {("created",), ("removed",), ("rewritten",)}
     fresh = rows(inputs.assigned_records())
-    assert rows(outputs.table.read()) == fresh
+    assert rows(spark.read.parquet(f"{tmp_path}/records").drop("commit", "bucket")) == fresh
     assert rows(outputs.update(inputs.lookup)) == []
-    assert rows(outputs.table.read()) == fresh
+    assert rows(outputs.read()) == fresh
