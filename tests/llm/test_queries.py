@@ -77,10 +77,7 @@ def test_license_matches(spark, sample_tables, texts):
 
 
 @pytest.mark.parametrize("query", [queries.source_mix, queries.license_matches])
-def test_no_step_leaves_the_jvm(spark, sample_tables, query, monkeypatch):
-    frame_type, plans = type(spark.range(0)), []
-    write = frame_type.write
-    monkeypatch.setattr(frame_type, "write", property(lambda frame: plans.append(final_plan(frame)) or write.fget(frame)))
-    plans.append(final_plan(query(spark, sample_tables)))
-    assert len(plans) > 1
-    assert not [node for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian", "NestedLoop") if node in "".join(plans)]
+def test_no_step_leaves_the_jvm(spark, sample_tables, query, written_frames):
+    plans = "".join(map(final_plan, [query(spark, sample_tables), *written_frames]))
+    assert written_frames
+    assert not [node for node in ("Python", "Arrow", "Pandas", "RDD", "Cartesian", "NestedLoop") if node in plans]
