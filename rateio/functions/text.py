@@ -46,8 +46,8 @@ def ascii_fold(text: Column | str) -> Column:
 @functools.cache
 def _ascii_folds() -> tuple[dict[str, str], dict[str, str]]:
     """The characters whose decomposition has one ASCII character, and those where it has several."""
-    decomposable = filter(unicodedata.decomposition, map(chr, range(_LAST_DECOMPOSABLE + 1)))
-    folds = {letter: unicodedata.normalize("NFKD", letter).encode("ascii", "ignore").decode() for letter in decomposable}
+    letters = filter(unicodedata.decomposition, map(chr, range(_LAST_DECOMPOSABLE + 1)))
+    folds = {letter: unicodedata.normalize("NFKD", letter).encode("ascii", "ignore").decode() for letter in letters}
     single = {letter: fold for letter, fold in folds.items() if len(fold) == 1}
     return single, {letter: fold for letter, fold in folds.items() if len(fold) > 1}
 

@@ -56,7 +56,8 @@ def split_in_waves(
     for number in range(n_waves):
         with scratch_scope(spark):
             wave, own_records = (rows.where(F.col("wave") == number).drop("wave") for rows in (pending, records))
-            verdicts, uploads = inputs.reports.only(wave).verdicts(), inputs.uploads.join(wave, "report_id", "left_semi")
+            verdicts = inputs.reports.only(wave).verdicts()
+            uploads = inputs.uploads.join(wave, "report_id", "left_semi")
             if upload_mappings:
                 export = Export.plan_by_upload(own_records, verdicts, inputs.mappings, uploads)
             else:
@@ -71,7 +72,8 @@ def split_in_waves(
 def _pending_reports(inputs: Inputs, finished: DataFrame, waves: int, stop_after: int) -> tuple[DataFrame, int]:
     """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids."""
     expected = inputs.reports.layouts().select("report_id").union(inputs.uploads.select("report_id")).distinct()
-    pending = materialize(expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)), "pending")
+    unfinished = expected.join(finished, "report_id", "left_anti")
+    pending = materialize(unfinished.union(damaged_archives(finished)), "pending")
     waves = min(waves, pending.count())
     placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
     dealt = placed.selectExpr("report_id", f"(place - 1) * {waves} DIV group_total AS wave")

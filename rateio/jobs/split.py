@@ -61,7 +61,9 @@ class Export:
         return cls(records, posts, status, settings, run_date)
 
     @classmethod
-    def plan_by_upload(cls, records: DataFrame, verdicts: DataFrame, mappings: Mappings, uploads: DataFrame) -> "Export":
+    def plan_by_upload(
+        cls, records: DataFrame, verdicts: DataFrame, mappings: Mappings, uploads: DataFrame
+    ) -> "Export":
         """Plan the export of each report under the mapping that its upload had. Without a usable one it gets none."""
         used = materialize(mappings_used(uploads, mappings), "runs")
         totals = skew_join(summaries.post_totals(records), used.where("mapping_ok"), ["report_id"])
@@ -75,7 +77,8 @@ class Export:
     ) -> "Export":
         """Plan the export of all decoded reports, each with the settings of its upload."""
         if upload_mappings:
-            return cls.plan_by_upload(inputs.stored_records(), inputs.reports.verdicts(), inputs.mappings, inputs.uploads)
+            records = inputs.stored_records()
+            return cls.plan_by_upload(records, inputs.reports.verdicts(), inputs.mappings, inputs.uploads)
         records, lookup = inputs.with_lookup(inputs.stored_records)
         return cls.plan(records, inputs.reports.verdicts(), lookup, inputs.uploads, run_date)
 

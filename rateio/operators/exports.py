@@ -76,10 +76,11 @@ def storable_name(name: str) -> Column:
 def _with_plain_names(contracts: DataFrame, within: str, order: str) -> DataFrame:
     """Add `plain_name`, `sheet_title` and `clash_no`, which numbers the names that differ at most in case."""
     title = F.regexp_replace(F.substring("safe_name", 1, SHEET_TITLE_LENGTH), r"[\[\]]|\A'|'\z", "_")
+    clash_no = F.expr(f"row_number() OVER (PARTITION BY {within}, lower(plain_name) ORDER BY {order})")
     return (
         contracts.withColumns({"safe_name": safe_name("contract"), "month_label": month_label("benefit_month")})
         .withColumns({"plain_name": F.format_string(ENTRY_NAME, "safe_name", "month_label"), "sheet_title": title})
-        .withColumn("clash_no", F.expr(f"row_number() OVER (PARTITION BY {within}, lower(plain_name) ORDER BY {order})"))
+        .withColumn("clash_no", clash_no)
     )
 
 
@@ -94,7 +95,7 @@ def sheet_lines(
 ) -> DataFrame:
     """The lines of each of `workbooks`, numbered from 0: a header, its records in source order, and a total.
 
-    A line has its `texts` and then its `amount`. The sheet's title and the workbook's `names` stand on the header line alone.
+    A line has its `texts` and then its `amount`. The sheet's title and the `names` stand on the header line alone.
     """
     def texts(name: str, tax_id: str, post: str) -> str:
         # The sheet of unmapped records also shows the posts, which are what someone has to register.

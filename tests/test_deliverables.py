@@ -90,8 +90,8 @@ def test_sheet_titles_neither_start_nor_end_with_an_apostrophe(spark):
 
 def test_a_draft_in_several_workbooks_keeps_awkward_entries_when_loaded(spark, tmp_path):
     table = [
-        ("007", "007", "007", "current"), ("=A B", "=a\x1cb", "x\x01_x0041_", "current"), ("DOCA", "Doca", "", "current"),
-        ("N/A", "N/A", "NULL", "current"), ("SALA", "Sala", None, "open"),
+        ("007", "007", "007", "current"), ("=A B", "=a\x1cb", "x\x01_x0041_", "current"),
+        ("DOCA", "Doca", "", "current"), ("N/A", "N/A", "NULL", "current"), ("SALA", "Sala", None, "open"),
     ]
     entries = spark.createDataFrame(table, "post_key STRING, post STRING, contract STRING, source STRING")
     lookup = entries.dropna().select("post_key", "contract")

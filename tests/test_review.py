@@ -31,7 +31,8 @@ def styled(*lines: list[str], from_1904: bool = False) -> bytes:
     def cell(text: str) -> str:
         return text if text.startswith("<") else f'<c t="inlineStr"><is><t>{text}</t></is></c>'
 
-    plain = zipfile.ZipFile(io.BytesIO(package({"a": "".join(f"<row>{''.join(map(cell, row))}</row>" for row in lines)})))
+    markup = "".join(f"<row>{''.join(map(cell, row))}</row>" for row in lines)
+    plain = zipfile.ZipFile(io.BytesIO(package({"a": markup})))
     link = f'<Relationship Id="t" Type="{LINKS}/styles" Target="styles.xml"/></Relationships>'
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w") as book:

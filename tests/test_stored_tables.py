@@ -46,7 +46,8 @@ def test_a_rewrite_that_stops_after_its_receipt_still_counts(spark, frame, tmp_p
         table.rewrite([1, 2], frame(("d", 1)))
     assert rows(table.read()) == [("c", 3), ("d", 1)]
     table.append(frame(("e", 2)))
-    assert rows(table.read()) == rows(spark.read.parquet(str(tmp_path)), "key", "value") == [("c", 3), ("d", 1), ("e", 2)]
+    for stored in (table.read(), spark.read.parquet(str(tmp_path))):
+        assert rows(stored, "key", "value") == [("c", 3), ("d", 1), ("e", 2)]
 
 
 def test_upsert_replaces_whole_groups_and_withdraws_emptied_ones(spark, table, frame):
