@@ -48,8 +48,8 @@ def build_index(vectors: DataFrame, block_rows: int = 4096) -> DataFrame:
                 excess = np.ascontiguousarray((values - lowest).T)
                 n_bits = max(int(excess.max(initial=0)).bit_length(), 1)
                 slices = np.stack([_bitmaps(excess >> bit & 1) for bit in range(n_bits)], axis=1)
-                ids = block["vec_id"].to_numpy()
-                yield pa.record_batch({"ids": [ids], "lowest": [lowest], "n_bits": [n_bits], "slices": [slices.tobytes()]})
+                ids, packed = block["vec_id"].to_numpy(), slices.tobytes()
+                yield pa.record_batch({"ids": [ids], "lowest": [lowest], "n_bits": [n_bits], "slices": [packed]})
 
     return materialize(vectors.select("vec_id", "vector").mapInArrow(index, _INDEX_FIELDS), "bit-slices")
 

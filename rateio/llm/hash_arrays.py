@@ -52,25 +52,25 @@ def write_shard(folder: str, shard: int, keys: np.ndarray, counts: np.ndarray, k
 
 @dataclass(frozen=True)
 class HashArrays:
-    """A stored table with `width` counts per hash. Only the shards that are `filled` have a file."""
+    """A stored table with `width` counts per hash. The shards that are `empty` have no file."""
 
     folder: str
     n_shards: int
     width: int
-    filled: frozenset[int]
+    empty: frozenset[int]
 
     @classmethod
     def open(cls, folder: str, n_shards: int, width: int = 1) -> "HashArrays":
         """The table in a folder, which must not change any more."""
-        names = (item.base_name for item in storage.list_folder(folder) if item.extension == "arrow")
-        return cls(folder, n_shards, width, frozenset(int(name.removesuffix(".arrow")) for name in names))
+        names = {item.base_name for item in storage.list_folder(folder)}
+        return cls(folder, n_shards, width, frozenset(n for n in range(n_shards) if f"{n}.arrow" not in names))
 
     def look_up(self, keys: np.ndarray) -> np.ndarray:
         """One row of counts for each hash; zeros if it is absent."""
         order, shards, offsets = shard_order(keys, self.n_shards)
         counts = np.zeros((len(keys), self.width), np.int64)
         for shard, (start, end) in zip(shards.tolist(), pairwise(offsets.tolist())):
-            if shard in self.filled:
+            if shard not in self.empty:
                 directory, stored, codes, rows = _mapped(f"{self.folder}/{shard}.arrow")
                 asked = order[start:end]
                 found, places = _search(directory, stored, keys[asked])
@@ -78,7 +78,7 @@ class HashArrays:
         return counts
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows of counts in a filled shard, and how many hashes have each."""
+        """The distinct rows of counts in a shard that is not empty, and how many hashes have each."""
         _, _, codes, rows = _mapped(f"{self.folder}/{shard}.arrow")
         return rows.reshape(-1, self.width), np.bincount(codes)
 

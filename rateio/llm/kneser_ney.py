@@ -26,7 +26,6 @@ from rateio.plans.tasks import map_rows
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
 _BATCH_BYTES = 1 << 21
-_SHARD_TEXT_BYTES = 8 << 20
 _FIELDS = "n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE, perplexity DOUBLE"
 
 
@@ -74,19 +73,22 @@ class KneserNeyModel:
         return cls(NgramCounts(**saved["tables"]), [OrderTotals(**totals) for totals in saved["totals"]])
 
 
-def fit_model(docs: DataFrame, folder: str | None = None, *, order: int = 3, n_passes: int = 8) -> KneserNeyModel:
+def fit_model(
+    docs: DataFrame, folder: str | None = None, *, order: int = 3, n_passes: int = 8, shard_bytes: int = 8 << 20
+) -> KneserNeyModel:
     """Count all n-grams up to `order` in the `text` of every row, into `folder` or else into scratch storage.
 
     Tokens are the words with A to Z in lower case, then an end mark. A null text is empty and a repeated row counts
     each time. Each of the `n_passes`, a power of two, reads the texts once; more need less disk and give the same
-    model. A fit writes beside earlier ones in the folder and takes their place only once it is complete.
+    model. Each table has a file for every `shard_bytes` of text, and a task needs some thirty times that much memory
+    to build one. A fit writes beside earlier ones in the folder and takes their place only once it is complete.
     """
     if order < 1 or n_passes.bit_count() != 1:
         raise ValueError("The order must be positive and the number of passes a power of two.")
     spark = docs.sparkSession
     folder = storage.qualified(spark, folder) if folder else scratch_path(spark, "language-model")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    n_shards = n_passes * math.ceil(n_bytes / (n_passes * _SHARD_TEXT_BYTES))
+    n_shards = n_passes * math.ceil(n_bytes / (n_passes * shard_bytes))
     tables = NgramCounts(f"{folder}/counts-{uuid.uuid4().hex[:12]}", order, n_passes, n_shards)
     count_ngrams(docs, tables)
     model = KneserNeyModel(tables, _order_totals(spark, tables))
@@ -115,8 +117,8 @@ def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
         counts = grams[0].look_up(distinct)[:, 0]
         base = np.log10((counts + 1) / (words.total + words.types + 1))
 
-        single = model.totals[1]
-        probabilities = _interpolate(grams[1].look_up(distinct), single.as_context, single, 1 / (words.types + 1))[codes]
+        single, uniform = model.totals[1], 1 / (words.types + 1)
+        probabilities = _interpolate(grams[1].look_up(distinct), single.as_context, single, uniform)[codes]
         for n, before in histories.contexts.items():
             sums = contexts[n].look_up(before)
             seen = np.flatnonzero(sums[:, 0])
@@ -129,7 +131,9 @@ def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     return with_fields(docs, per_text(docs.sparkSession, score, _FIELDS, _BATCH_BYTES)("text"))
 
 
-def _interpolate(counts: np.ndarray, contexts: np.ndarray, totals: OrderTotals, lower: np.ndarray | float) -> np.ndarray:
+def _interpolate(
+    counts: np.ndarray, contexts: np.ndarray, totals: OrderTotals, lower: np.ndarray | float
+) -> np.ndarray:
     """Discounted counts, plus what the discounts of their context free, shared out by the next lower order."""
     counts, discounts = counts[:, 0], totals.discounts
     if not totals.total:
@@ -144,7 +148,7 @@ def _order_totals(spark: SparkSession, tables: NgramCounts) -> list[OrderTotals]
     def histograms(rows: Iterator) -> Iterator[tuple]:
         for row in rows:
             for n, table in enumerate(grams):
-                if row.id in table.filled:
+                if row.id not in table.empty:
                     counts, types = table.histogram(row.id)
                     yield from ((n, *pair) for pair in zip(counts[:, 0].tolist(), types.tolist()))
 

@@ -40,7 +40,7 @@ class Similarity:
 
 
 def shingle_sets(batch: TextBatch, shingle_words: int) -> Tokens:
-    """Each text's distinct shingles of lower-cased words, in order of hash. A shorter text with words is one shingle."""
+    """Each text's distinct shingles of lower-cased words, in order of hash. Fewer words than that are one shingle."""
     words = batch.lower().words()
     shingles = words.ngrams(shingle_words)
     sets = np.split(shingles.hashes, shingles.offsets[1:-1])

@@ -82,7 +82,7 @@ def repeat_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
     Rows equal in `doc_id`, `source` and `text` cannot be told apart, so one of them stands for the copies of all.
     """
-    copies = plan.groupBy(F.struct("doc_id", "source", "text_hash").alias("key")).agg(F.sum("copies").alias("copies"))
+    copies = plan.select(F.struct("doc_id", "source", "text_hash").alias("key"), "copies")
     key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
     return (
         docs.select(key.alias("key"), F.struct("*").alias("row"))

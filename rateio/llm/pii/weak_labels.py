@@ -41,7 +41,7 @@ _LOOK_ALIKES = (
     "{thing}, {other}", "{thing}. {other}", "note: {thing}", "{thing} {thing} {thing} {thing} {thing} {thing}",
     "the road", "the street", "is called {thing}", "the name is long", "a dear friend", "the phone", "the number",
 )
-_FILLERS = "a about again and as at but by did for from in is it later of on or see that the then to was we with".split()
+_FILLERS = "a about again and as at but by did for from in is it later of on or see that the then to was we with"
 _KIND_OF_FIELD = {
     "name": "person", "surname": "person", "phone": "phone", "local_phone": "phone", "id": "id", "card": "card",
     "email": "email", "ip": "ip", "address": "address",
@@ -73,7 +73,8 @@ def _example(chance: random.Random, background: str) -> tuple[str, list[Span]]:
 
 
 def _sentences(chance: random.Random, words: list[str]) -> Iterator[tuple[str, list[Span]]]:
-    fillers = _FILLERS + [word for word in words if word.isalpha() and word.islower()][: len(_FILLERS)]
+    fillers = _FILLERS.split()
+    fillers += [word for word in words if word.isalpha() and word.islower()][: len(fillers)]
 
     def sentence(phrase: str, values: dict[str, str]) -> tuple[str, list[Span]]:
         before, after = (chance.choices(fillers, k=chance.randint(0, 3)) for _ in range(2))

@@ -57,7 +57,7 @@ def tokenize_pieces(
 
 
 class _WordCache:
-    """The ids of recently seen words. A word's hash picks its slot, and everything is forgotten when the ids fill up."""
+    """The ids of recently seen words. A word's hash picks its slot, and all are forgotten when the ids fill up."""
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer

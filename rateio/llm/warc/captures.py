@@ -31,7 +31,7 @@ def assemble_captures(records: DataFrame, *, part_records: int = 256) -> DataFra
     responses = nodes.where("role = 'response'").withColumns({"capture_id": F.col("id"), "part": F.lit(0)})
     attached = nodes.where("role != 'response'").join(_in_parts(_capture_ids(nodes), part_records), "id")
     members = F.collect_list(F.struct("id", "role", "record"))
-    in_order = F.array_sort(members, lambda one, other: (one.id > other.id).cast("int") - (one.id < other.id).cast("int"))
+    in_order = F.array_sort(members, lambda a, b: (a.id > b.id).cast("int") - (a.id < b.id).cast("int"))
 
     def having(name: str) -> Column:
         return F.filter("members", lambda member: member.role == name)["record"]
@@ -53,7 +53,9 @@ def assemble_captures(records: DataFrame, *, part_records: int = 256) -> DataFra
 def _capture_ids(nodes: DataFrame) -> DataFrame:
     """The `capture_id` for the `id` of every request and metadata record."""
     is_response = F.col("role") == "response"
-    links = nodes.select(F.col("id").alias("a"), is_response.alias("from_response"), F.explode("record.concurrent_to").alias("b"))
+    links = nodes.select(
+        F.col("id").alias("a"), is_response.alias("from_response"), F.explode("record.concurrent_to").alias("b")
+    )
     targets = nodes.where(is_response).select(F.col("id").alias("b"), F.lit(True).alias("to_response"))
     links = materialize(skew_join(links.dropna(), targets, ["b"], "left").fillna({"to_response": False}), "links")
 
@@ -69,7 +71,8 @@ def _capture_ids(nodes: DataFrame) -> DataFrame:
 
 
 def _in_parts(members: DataFrame, part_records: int) -> DataFrame:
-    crowded = members.groupBy("capture_id").agg(F.ceil(F.count("*") / part_records).alias("n_parts")).where("n_parts > 1")
+    n_parts = F.ceil(F.count("*") / part_records)
+    crowded = members.groupBy("capture_id").agg(n_parts.alias("n_parts")).where("n_parts > 1")
     part = F.coalesce(F.pmod(F.xxhash64("id"), "n_parts"), F.lit(0)).cast("int")
     counted = skew_join(members, materialize(crowded, "crowded-captures"), ["capture_id"], "left")
     return counted.select("id", "capture_id", part.alias("part"))

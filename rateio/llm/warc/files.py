@@ -123,7 +123,8 @@ def _parse(stream: BinaryIO) -> Iterator[tuple]:
         if len(block) < length:
             raise EOFError("The file ends within a record.")
         blank = named.get("content-type", "").lower().startswith("application/http") and _BLANK_LINE.search(block)
-        head, payload = (block[: blank.end()].decode(errors="replace"), block[blank.end() :]) if blank else (None, block)
+        head_bytes = blank.end() if blank else 0
+        head, payload = block[:head_bytes].decode(errors="replace") or None, block[head_bytes:]
         concurrent_to = [value for key, value in headers if key == _CONCURRENT_TO.lower()]
         yield *map(named.get, _HEADER_KEYS), concurrent_to, head, payload
 

@@ -44,7 +44,7 @@ def test_targets_are_those_of_clamping_until_feasible(corpus, plan):
     found = plan.collect()
     assert len(found) == corpus.count()
     assert {row.source: row.source_size for row in found} == sizes
-    assert {row.source: row.target for row in found} == pytest.approx({key: float(size) for key, size in targets.items()})
+    assert all(row.target == pytest.approx(float(targets[row.source])) for row in found)
 
 
 def test_each_source_misses_its_target_by_half_a_document_at_most(plan):
@@ -59,7 +59,7 @@ def test_each_source_misses_its_target_by_half_a_document_at_most(plan):
 def test_the_draw_follows_the_seed_and_not_the_partitioning(corpus, plan, with_settings):
     with_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     assert rows(recipes.mix_plan(corpus.repartition(5))) == rows(plan)
-    sizes, targets = plan.select("doc_id", "source", "size", "text_hash"), plan.select("source", "source_size", "target")
+    sizes, targets = mixing.measure_documents(corpus), plan.select("source", "source_size", "target")
     assert rows(mixing.plan_mix(sizes, targets.distinct(), seed=1)) != rows(plan)
 
 

@@ -31,10 +31,11 @@ def run_of_words(start: int, count: int) -> str:
 
 
 def families(size: int) -> list[str]:
-    """Chains, edited copies and texts around a common passage, whose similarities lie on both sides of the threshold."""
+    """Chains, edited copies and texts around a common passage, with similarities on both sides of the threshold."""
     chance = random.Random(size)
     texts = [run_of_words(1000 + 9 * step + 30 * (step > 14), 100) for step in range(30)]
-    texts += [run_of_words(start, count + size - 1) for start, count in ((3000, 80), (3000, 100), (4000, 79), (4000, 100))]
+    for start, n_shingles in ((3000, 80), (3000, 100), (4000, 79), (4000, 100)):
+        texts.append(run_of_words(start, n_shingles + size - 1))
     for number in range(120):
         edited = run_of_words(5000, 150).split()
         for place in chance.sample(range(0, 150, 6), chance.randint(8, 24) // size + 2):

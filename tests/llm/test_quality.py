@@ -53,7 +53,7 @@ def test_the_score_is_the_mean_log_ratio_of_two_smoothed_multinomials(spark):
 def test_held_out_labels_are_told_apart(spark, sample_tables):
     docs, labels = (read_table(spark, sample_tables, name) for name in ("documents", "labels"))
     judged = judge_quality(docs, fit_log_ratios(docs, labels.where("quality = 1 AND doc_id % 2 = 0")))
-    outcomes = Counter(rows(judged.where("NOT base_failed AND doc_id % 2 = 1").join(labels, "doc_id"), "quality", "kept"))
+    outcomes = rows(judged.where("NOT base_failed AND doc_id % 2 = 1").join(labels, "doc_id"), "quality", "kept")
     assert set(outcomes) == {(0, False), (1, True)}
 
 

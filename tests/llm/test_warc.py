@@ -60,7 +60,8 @@ def test_foreign_and_damaged_files(spark, tmp_path):
 def test_links_count_in_any_direction_and_through_other_records(spark):
     table = [
         ("r1", "response", []), ("q1", "request", ["r1"]), ("m1b", "metadata", ["r1"]), ("m1a", "metadata", ["r1"]),
-        ("r2", "revisit", ["q2", None]), ("q2", "request", None), ("m2", "metadata", ["q2"]), ("n2", "metadata", ["m2"]),
+        ("r2", "revisit", ["q2", None]), ("q2", "request", None),
+        ("m2", "metadata", ["q2"]), ("n2", "metadata", ["m2"]),
         ("r3", "Response", ["q3", "r4"]), ("q3", "request", ["r3", "q3"]), ("q3", "request", ["r3", "q3"]),
         ("r4", "resource", None), ("m3", "metadata", ["r4", "r3"]),
         ("q5", "request", ["lost"]), ("m5", "metadata", ["lost"]),
