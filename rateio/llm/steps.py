@@ -1,25 +1,38 @@
 """Keeping the disk use of a job of many steps near that of its largest step."""
 
 import gc
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rateio import storage
 from rateio.plans.scratch import scratch_path, scratch_scope
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
-    """Store what a step makes of some DataFrames as a scratch table, and free the tables and shuffles that led to it."""
+    """Store what a step makes of some DataFrames as a scratch table, and free the tables and shuffles behind it."""
     spark = next(rows.sparkSession for rows in arguments if isinstance(rows, DataFrame))
     path = scratch_path(spark, step.__name__.strip("_"))
-    with scratch_scope(spark):
+    with scratch_scope(spark), short_lived_shuffles(spark):
         result = step(*arguments)
         result.write.parquet(path)
-    release_shuffles(spark)
     return spark.read.schema(result.schema).parquet(storage.literal(path))
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action when it ends, and not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Spark deletes the files of a finished shuffle only once its handle is collected, by default every half hour."""
     gc.collect()
