@@ -1,11 +1,11 @@
 """Removing every passage that occurs twice in a corpus, by prefix doubling on a sparse suffix array.
 
-One suffix in about fifty is sampled, by content (see `suffix_sample`). Spark ranks these by ever longer prefixes: it
+One suffix in about seventy is sampled, by content (see `suffix_sample`). Spark ranks these by ever longer prefixes: it
 pairs each rank with that of the suffix 1, 2, 4, ... seeds further on, sorts the pairs and numbers them anew (Manber and
 Myers, 1993). A suffix leaves as soon as it is unique, or its rank covers its core (Dementiev et al., 2008).
 
 Windows can only be equal if their cores are. Where the flanks are equal too, all windows of the two anchors repeat.
-Where they differ, which is at the edges of a repeat, the windows are halved into ever smaller runs down to single ones.
+Where they differ, which is at the edges of a repeat, the windows are cut into shorter runs and then single ones.
 So the result is that of a suffix array over every byte. Seeds and flanks are compared by 64-bit hashes.
 """
 

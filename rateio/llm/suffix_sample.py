@@ -21,6 +21,7 @@ from rateio.llm.texts import TextBatch
 
 _POSITION_BITS = np.uint64((1 << 32) - 1)
 _ANCHORS_AT_ONCE = 1 << 14
+_MAX_STEP = 12
 
 
 @dataclass(frozen=True)
@@ -36,7 +37,7 @@ class Geometry:
     @property
     def step(self) -> int:
         """The square root of `choices`."""
-        return math.isqrt(min(self.min_bytes // 4, 100))
+        return min(math.isqrt(self.min_bytes * 3 // 8), _MAX_STEP)
 
     @property
     def choices(self) -> int:
