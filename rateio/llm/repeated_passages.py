@@ -41,9 +41,8 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 400) -> DataFrame
     """
     geometry = Geometry(min_bytes)
     text = F.coalesce("text", F.lit(""))
-    texts = docs.select(
-        "doc_id", text.cast("binary").alias("text"), F.xxhash64(text).alias("text_key"), F.hash(text).alias("text_check")
-    )
+    keys = F.xxhash64(text).alias("text_key"), F.hash(text).alias("text_check")
+    texts = docs.select("doc_id", text.cast("binary").alias("text"), *keys)
     joined = skew_join(texts, stored_step(_removed_runs, texts, geometry), _TEXT, "left")
     removed, n_bytes = F.coalesce("removed", F.array()), F.octet_length("text")
     starts, ends = F.array_prepend(removed["end"], 0), F.array_append(removed["start"], n_bytes)
@@ -104,7 +103,7 @@ def _double(suffixes: DataFrame, length: int) -> DataFrame:
     The last step of a suffix overlaps its two halves. Its partner's core is never too short for that.
     """
     partners = suffixes.where(F.col("n_seeds") >= length).selectExpr(*_TEXT, "number AS partner", "rank AS next_rank")
-    growing = suffixes.where(F.col("n_seeds") > length).withColumn("offset", F.least(F.lit(length), F.col("n_seeds") - length))
+    growing = suffixes.withColumn("offset", F.least(F.lit(length), F.col("n_seeds") - length)).where("offset > 0")
     pairs = growing.withColumn("partner", F.col("number") + F.col("offset")).join(partners, [*_TEXT, "partner"])
     pairs, pair = materialize(pairs.drop("partner"), "rank-pairs"), ["rank", "offset", "next_rank"]
     ranks = (
@@ -141,7 +140,8 @@ def _with_flanks(runs: DataFrame, texts: DataFrame, geometry: Geometry) -> DataF
         "left": _bytes("text", F.col("first"), F.col("origin")),
         "right": _bytes("text", F.col("core_end"), F.col("last") + geometry.min_bytes),
     }
-    return skew_join(texts, wanted, _TEXT).select(*_TEXT, "text", F.inline("runs")).withColumns(flanks).drop("text").distinct()
+    with_text = skew_join(texts, wanted, _TEXT).select(*_TEXT, "text", F.inline("runs"))
+    return with_text.withColumns(flanks).drop("text").distinct()
 
 
 def _split_runs(runs: DataFrame, run_length: int, geometry: Geometry) -> DataFrame:

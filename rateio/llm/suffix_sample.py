@@ -94,9 +94,9 @@ def sample_suffixes(batch: TextBatch, geometry: Geometry) -> Iterator[Suffixes]:
     is_long = middle_start < middle_end
     kept = np.delete(index, ranges(middle_start[is_long], (middle_end - middle_start)[is_long]))
     run_first, run_last = run_first[is_long], run_last[is_long]
-    run_windows = np.stack((origin[run_first], origin[run_last] + geometry.seed - geometry.min_bytes)) - start[run_first]
+    run_windows = np.stack((origin[run_first], origin[run_last] + geometry.seed - geometry.min_bytes))
     unused = np.zeros_like(run_first)
-    yield Suffixes(owner[run_first], unused, unused, unused, unused, *run_windows, unused, unused)
+    yield Suffixes(owner[run_first], unused, unused, unused, unused, *(run_windows - start[run_first]), unused, unused)
 
     left = _hashes(batch, first[kept], origin[kept])
     right = _hashes(batch, core_end[kept], np.maximum(last + geometry.min_bytes, core_end)[kept])
