@@ -64,7 +64,7 @@ def test_document_quality(spark, sample_tables, texts):
     assert found == [(doc_id, *test_quality.measured(text)) for doc_id, text in enumerate(texts)]
 
 
-def test_repeated_passages(spark, sample_tables, texts):
+def test_digests_of_what_repeats_leave(spark, sample_tables, texts):
     assert rows(queries.repeated_passages(spark, sample_tables)) == [
         (doc_id, n_bytes, n_bytes - len(kept), len(removed), sha256(kept))
         for doc_id, n_bytes, removed, kept in test_repeated_passages.brute_force(texts, 400)
