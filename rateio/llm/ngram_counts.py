@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from rateio.llm.arrays import binary_slices, combine, offsets_of, run_starts, scramble
 from rateio.llm.hash_arrays import HashArrays, shard_order, write_shard
-from rateio.llm.steps import release_shuffles
+from rateio.llm.steps import short_lived_shuffles
 from rateio.llm.texts import TextBatch, Tokens, map_texts
 
 START, END = scramble(np.array([1, 2], np.uint64))
@@ -84,9 +84,9 @@ class Histories:
 
 def count_ngrams(docs: DataFrame, tables: NgramCounts) -> None:
     """Fill the tables from the `text` of all rows."""
-    for number in range(tables.n_passes):
-        _count_pass(docs.select("text"), tables, number)
-        release_shuffles(docs.sparkSession)
+    with short_lived_shuffles(docs.sparkSession):
+        for number in range(tables.n_passes):
+            _count_pass(docs.select("text"), tables, number)
 
 
 def _count_pass(texts: DataFrame, tables: NgramCounts, number: int) -> None:

@@ -1,6 +1,5 @@
 """Keeping the disk use of a job of many steps near that of its largest step."""
 
-import gc
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -31,9 +30,3 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
-def release_shuffles(spark: SparkSession) -> None:
-    """Spark deletes the files of a finished shuffle only once its handle is collected, by default every half hour."""
-    gc.collect()
-    spark._jvm.System.gc()
