@@ -114,7 +114,8 @@ def _count_pass(texts: DataFrame, tables: NgramCounts, number: int) -> None:
 
     def store_contexts(key: tuple, parts: pa.Table) -> pa.Table:
         n, shard = (part.as_py() for part in key)
-        contexts, sums = _sum_by(_unpack(parts["context"], np.uint64), _unpack(parts["sums"], np.int64).reshape(-1, 4).T)
+        partial_sums = _unpack(parts["sums"], np.int64).reshape(-1, 4)
+        contexts, sums = _sum_by(_unpack(parts["context"], np.uint64), partial_sums.T)
         write_shard(tables.contexts_folder(n), shard, contexts, sums)
         return pa.table({"shard": [shard]})
 
