@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by banded min-max hashes, with every link confirmed on the full shingle sets.
 
-Equal sets are folded into one node first. In each bucket of a band, the nodes are compared with one hub, which settles
-a group of copies in linear work. Where a bucket's nodes then still lie in different groups, the links between those
-groups are sought, so the result is what comparing everything within the buckets would give.
+Equal sets are folded into one node first. In each bucket of a band, the nodes are compared with the most typical one, which
+settles a group of copies in linear work. Where a bucket's nodes then still lie in different groups, the links between
+those groups are sought, so the result is what comparing everything within the buckets would give.
 """
 
 import numpy as np
@@ -39,7 +39,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _components(docs: DataFrame, similarity: Similarity) -> DataFrame:
     sketches = materialize(_sketch(docs, similarity), "sketches")
-    # Nodes are numbered by size. A bucket's hub is then its smallest set, which has the least that the others lack.
+    # Nodes are numbered by size, so that of two the one with the lower number is never the larger.
     nodes = materialize(
         sketches.where("n_shingles > 0")
         .groupBy("n_shingles", "digest", "buckets")
@@ -100,8 +100,16 @@ def _digests(sets: Tokens):
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` that has several, with the bucket's `size` and `hub`.
+
+    The hub is the node that has the most company over all its buckets. That tends to be the text which the others were
+    made from, and to which they are closer than to each other.
+    """
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    hubs = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size")).where("size > 1")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = materialize(skew_join(members, sizes, ["bucket"]), "shared-buckets")
+    ranked = members.withColumn("company", F.sum("size").over(Window.partitionBy("node")))
+    hubs = ranked.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
     return skew_join(members, hubs, ["bucket"])
 
 
