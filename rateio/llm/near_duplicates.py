@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rateio.llm.arrays import binary_slices, list_slices
 from rateio.llm.min_max_hash import Similarity, band_keys, set_digests, shingle_sets
+from rateio.llm.steps import stored_step
 from rateio.llm.texts import TextBatch, Tokens, per_text, with_fields
 from rateio.plans.components import with_components
 from rateio.plans.partitioning import skew_join
@@ -26,12 +27,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     A text that is null or has no words is linked with nothing. Repeated rows give repeated results, a null id loses to
     any other, and other columns are ignored.
     """
-    return _components(docs, similarity).drop("text_hash")
+    return stored_step(_components, docs, similarity).drop("text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, the one with the smallest `doc_id`, with all its columns. A repeated row stays once."""
-    kept = _components(docs, similarity).where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
+    kept = stored_step(_components, docs, similarity).where("kept").select(F.struct("doc_id", "text_hash").alias("key"))
     key = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
     return rows.join(kept.distinct(), "key", "left_semi").select("row.*")
