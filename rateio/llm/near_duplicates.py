@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by banded min-max hashes, with every link confirmed on the full shingle sets.
 
-Equal sets are folded into one node first. In each bucket of a band, the nodes are compared with the most typical one, which
-settles a group of copies in linear work. Where a bucket's nodes then still lie in different groups, the links between
-those groups are sought, so the result is what comparing everything within the buckets would give.
+Equal sets are folded into one node first. In each bucket of a band, the nodes are compared with the most typical one,
+which settles a group of copies in linear work. Where a bucket's nodes then still lie in different groups, the links
+between those groups are sought, so no link is lost that comparing everything within the buckets would find.
 """
 
 import numpy as np
@@ -80,7 +80,8 @@ def _sketch(docs: DataFrame, similarity: Similarity) -> DataFrame:
         return sets.counts, _digests(sets), list_slices(keys, similarity.n_bands * np.arange(len(batch) + 1))
 
     sketched = per_text(docs.sparkSession, sketch, "n_shingles BIGINT, digest BINARY, buckets ARRAY<BIGINT>")
-    return with_fields(docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")), sketched("text")).drop("text")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return with_fields(texts, sketched("text")).drop("text")
 
 
 def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -120,7 +121,8 @@ def _confirm(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
     for end in "ab":
         pairs = skew_join(pairs, sets.select(F.col("node").alias(end), F.col("shingles").alias(f"{end}_set")), [end])
     n_common, n_both = F.size(F.array_intersect("a_set", "b_set")).cast("long"), F.size("a_set") + F.size("b_set")
-    return pairs.where((100 + similarity.percent) * n_common >= similarity.percent * n_both.cast("long")).select("a", "b")
+    is_similar = (100 + similarity.percent) * n_common >= similarity.percent * n_both.cast("long")
+    return pairs.where(is_similar).select("a", "b")
 
 
 def _between(links: DataFrame, groups: DataFrame) -> DataFrame:
