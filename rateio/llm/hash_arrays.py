@@ -3,11 +3,13 @@
 The low bits of a hash pick a shard, which is one Arrow file. Within it, the top bits pick a range of the sorted keys
 from a directory, and only the bits that follow are stored. Rows of counts are stored once and referred to by number,
 as most are equal. An entry takes under six bytes, and a worker only ever reads the pages that its lookups touch.
+
+Only files on a mounted file system can be mapped. From an object store or HDFS a worker fetches whole shards and keeps
+up to `FETCHED_BYTES` of them in memory; a larger table gives the same results, but is fetched again and again.
 """
 
 import functools
-import shutil
-import tempfile
+import random
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -19,6 +21,10 @@ from pyarrow import fs
 from rateio import storage
 from rateio.llm.arrays import combine, offsets_of, run_starts
 
+FETCHED_BYTES = 512 << 20
+
+_fetched: dict[str, tuple[np.ndarray, ...]] = {}
+
 
 def shard_order(keys: np.ndarray, n_shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """An order that groups keys by shard, the shards that have any, and their offsets in that order."""
@@ -71,7 +77,7 @@ class HashArrays:
         counts = np.zeros((len(keys), self.width), np.int64)
         for shard, (start, end) in zip(shards.tolist(), pairwise(offsets.tolist())):
             if shard not in self.empty:
-                directory, stored, codes, rows = _mapped(f"{self.folder}/{shard}.arrow")
+                directory, stored, codes, rows = _shard_arrays(f"{self.folder}/{shard}.arrow")
                 asked = order[start:end]
                 found, places = _search(directory, stored, keys[asked])
                 counts[asked[found]] = rows.reshape(-1, self.width).take(codes.take(places), axis=0)
@@ -79,7 +85,7 @@ class HashArrays:
 
     def histogram(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows of counts in a shard that is not empty, and how many hashes have each."""
-        _, _, codes, rows = _mapped(f"{self.folder}/{shard}.arrow")
+        _, _, codes, rows = _shard_arrays(f"{self.folder}/{shard}.arrow")
         return rows.reshape(-1, self.width), np.bincount(codes)
 
 
@@ -100,17 +106,25 @@ def _search(directory: np.ndarray, stored: np.ndarray, keys: np.ndarray) -> tupl
     return found, place[found]
 
 
-@functools.lru_cache(maxsize=1 << 14)
-def _mapped(uri: str) -> tuple[np.ndarray, ...]:
-    """The arrays of a shard. One in a remote store is first copied to a nameless file that goes with its mapping."""
+def _shard_arrays(uri: str) -> tuple[np.ndarray, ...]:
     file_system, path = storage.locate(uri)
-    if isinstance(file_system, fs.LocalFileSystem):
-        with pa.memory_map(path) as file:
-            content = file.read_buffer()
-    else:
-        with storage.open_file(uri) as source, tempfile.NamedTemporaryFile() as copy:
-            shutil.copyfileobj(source, copy)
-            copy.flush()
-            with pa.memory_map(copy.name) as file:
-                content = file.read_buffer()
+    return _mapped(path) if isinstance(file_system, fs.LocalFileSystem) else _fetched.get(uri) or _fetch(uri)
+
+
+@functools.lru_cache(maxsize=1 << 14)
+def _mapped(path: str) -> tuple[np.ndarray, ...]:
+    with pa.memory_map(path) as file:
+        return _arrays(file.read_buffer())
+
+
+def _fetch(uri: str) -> tuple[np.ndarray, ...]:
+    with storage.open_file(uri) as file:
+        _fetched[uri] = arrays = _arrays(file.read_buffer())
+    # Lookups visit the shards in turn, so forgetting the oldest would always forget the one that is needed next.
+    while sum(array.nbytes for shard in _fetched.values() for array in shard) > FETCHED_BYTES:
+        del _fetched[random.choice(list(_fetched))]
+    return arrays
+
+
+def _arrays(content: pa.Buffer) -> tuple[np.ndarray, ...]:
     return tuple(column.values.to_numpy() for column in pa.ipc.open_file(content).get_batch(0).columns)

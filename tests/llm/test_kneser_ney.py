@@ -8,6 +8,7 @@ import pytest
 from pyarrow import fs
 
 from rateio import storage
+from rateio.llm import hash_arrays
 from rateio.llm.hash_arrays import HashArrays, write_shard
 from rateio.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, fit_model, score_documents
 from tests.helpers import rows
@@ -97,8 +98,13 @@ def test_empty_tables(spark):
     assert rows(score_documents(documents(spark, ["a b"], ids=[None]), model)) == [(None, "a b", 3, 0, 0, 0, 1)]
 
 
-@pytest.mark.parametrize("is_remote", [False, True])
-def test_hash_arrays_give_back_what_was_stored(tmp_path, monkeypatch, is_remote):
+@pytest.mark.parametrize(
+    ("is_remote", "room", "n_held"), [(False, 1 << 20, 0), (True, 1 << 20, 2), (True, 200_000, 1), (True, 0, 0)]
+)
+def test_hash_arrays_give_back_what_was_stored(tmp_path, monkeypatch, is_remote, room, n_held):
+    held = {}
+    monkeypatch.setattr(hash_arrays, "_fetched", held)
+    monkeypatch.setattr(hash_arrays, "FETCHED_BYTES", room)
     if is_remote:
         store = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
         monkeypatch.setattr(storage, "locate", lambda uri: (store, uri.removeprefix(f"file:{tmp_path}/")))
@@ -110,3 +116,4 @@ def test_hash_arrays_give_back_what_was_stored(tmp_path, monkeypatch, is_remote)
         chosen = is_stored & (keys % 3 == shard)
         write_shard(folder, shard, keys[chosen], counts[chosen])
     assert (HashArrays.open(folder, 3, width=2).look_up(keys) == counts * is_stored[:, None]).all()
+    assert len(held) == n_held
