@@ -4,6 +4,7 @@ A block of the index holds one bitmap over its rows for each bit of each quantis
 summed with AND, OR and XOR on whole bitmaps, and its best rows are found from the top slice of that sum downward.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -17,6 +18,7 @@ from rateio.plans.scratch import materialize
 from rateio.plans.tasks import ship_package
 
 _INDEX_FIELDS = "ids ARRAY<BIGINT>, lowest ARRAY<BIGINT>, n_bits BIGINT, slices BINARY"
+_QUERIES_AT_ONCE = 256
 
 
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
@@ -54,33 +56,39 @@ def build_index(vectors: DataFrame, block_rows: int = 4096) -> DataFrame:
     return materialize(vectors.select("vec_id", "vector").mapInArrow(index, _INDEX_FIELDS), "bit-slices")
 
 
-def search(index: DataFrame, queries: DataFrame, k: int = 10, *, block_queries: int = 256) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, k: int = 10, *, group_values: int = 1 << 20) -> DataFrame:
     """The `k` highest inner products of each quantised query: `query_id`, `rank` (from 1), `vec_id` and `score`.
 
     Rows with the query's own id are left out, and ties go to the smaller id. A shorter vector counts as padded with
     zeros. A repeated row of the index is found as often as it occurs; of queries that share an id the greatest is used.
 
-    Blocks of about `block_queries` meet stripes of the index in tiles, so neither side is broadcast or held whole.
+    Groups of queries meet stripes of the index in tiles, so neither side is broadcast or held whole. A task holds one
+    group of about `group_values` numbers at most, streams the stripe past it, and passes on `k` rows per query.
     """
     spark = index.sparkSession
     queries = materialize(queries.groupBy("vec_id").agg(F.max("vector").alias("vector")), "queries")
-    n_groups = max(math.ceil(queries.count() / block_queries), 1)
+    n_values, n_blocks = queries.agg(F.sum(F.size("vector") + 1)).first()[0] or 1, index.count() or 1
     n_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    n_stripes = max(min(index.count(), math.ceil(4 * n_tasks / n_groups)), 1)
+    # The index is shuffled once for each group, so there are only as many as memory needs or idle cores can use.
+    n_groups = max(math.ceil(n_values / group_values), spark.sparkContext.defaultParallelism // n_blocks)
+    n_stripes = min(n_blocks, math.ceil(4 * n_tasks / n_groups))
     groups = (
         queries.groupBy(_deal(F.col("vec_id"), n_groups).alias("group"))
         .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
         .withColumn("stripe", _each(n_stripes))
     )
     stripes = index.withColumn("stripe", _deal(F.col("ids"), n_stripes)).withColumn("group", _each(n_groups))
-    tile = ["stripe", "group"]
-    n_tasks = min(n_tasks, n_stripes * n_groups)
-    tiles = stripes.repartition(n_tasks, *tile).join(groups.repartition(n_tasks, *tile).hint("merge"), tile)
+    tiles = (
+        groups.unionByName(stripes, allowMissingColumns=True)
+        .repartition(min(n_tasks, n_stripes * n_groups), "stripe", "group")
+        .sortWithinPartitions("stripe", "group", F.isnull("queries"))
+    )
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_struct_array():
-                yield _search_block(row, k)
+        rows = (row for batch in batches for row in batch.to_struct_array())
+        for _, tile in itertools.groupby(rows, lambda row: (row["stripe"].as_py(), row["group"].as_py())):
+            if (group := next(tile)["queries"]).is_valid:
+                yield pa.record_batch(list(_search_tile(tile, group.values, k)), ["query_id", "vec_id", "score"])
 
     found = tiles.mapInArrow(scan, "query_id BIGINT, vec_id BIGINT, score BIGINT")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -95,11 +103,27 @@ def _each(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
 
-def _search_block(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
-    ids, lowest, n_bits = tile["ids"].values.to_numpy(), tile["lowest"].values.to_numpy(), tile["n_bits"].as_py()
-    slices = np.frombuffer(tile["slices"].as_py(), np.uint64).reshape(len(lowest), n_bits, -(-len(ids) // 64))
-    query_ids = tile["queries"].values.field("vec_id").to_numpy()
-    weights = _matrix(tile["queries"].values.field("vector"), len(lowest))[:, : len(lowest)]
+def _search_tile(blocks: Iterator[pa.StructScalar], queries: pa.StructArray, k: int) -> np.ndarray:
+    """The `k` best matches of each query in all the blocks, as three rows: query ids, vector ids and scores."""
+    parts = [queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, len(queries), _QUERIES_AT_ONCE)]
+    best = [np.empty((3, 0), np.int64)] * len(parts)
+    for block in blocks:
+        best = [_keep_best(np.hstack((found, _search_block(block, part, k))), k) for part, found in zip(parts, best)]
+    return np.hstack(best)
+
+
+def _keep_best(matches: np.ndarray, k: int) -> np.ndarray:
+    query_ids, ids, scores = matches
+    order = np.lexsort((ids, -scores, query_ids))
+    places = np.arange(len(order)) - np.searchsorted(query_ids[order], query_ids[order])
+    return matches[:, order[places < k]]
+
+
+def _search_block(block: pa.StructScalar, group: pa.StructArray, k: int) -> np.ndarray:
+    ids, lowest, n_bits = block["ids"].values.to_numpy(), block["lowest"].values.to_numpy(), block["n_bits"].as_py()
+    slices = np.frombuffer(block["slices"].as_buffer(), np.uint64).reshape(len(lowest), n_bits, -(-len(ids) // 64))
+    query_ids = group.field("vec_id").to_numpy()
+    weights = _matrix(group.field("vector"), len(lowest))[:, : len(lowest)]
 
     # A negative weight multiplies the complement of the slices, which count down from the highest value.
     both_ways = np.concatenate((slices, ~slices))
@@ -111,7 +135,7 @@ def _search_block(tile: pa.StructScalar, k: int) -> pa.RecordBatch:
     queries, rows = _top_rows(sums, _bitmaps(ids != query_ids[:, None]), k)
     bits = sums[:64, queries, rows // 64] >> (rows % 64).astype(np.uint64) & np.uint64(1)
     scores = (bits << np.arange(len(bits), dtype=np.uint64)[:, None]).sum(axis=0).view(np.int64) + floors[queries]
-    return pa.record_batch({"query_id": query_ids[queries], "vec_id": ids[rows], "score": scores})
+    return np.stack((query_ids[queries], ids[rows], scores))
 
 
 def _weighted_sum(slices: np.ndarray, weights: np.ndarray, width: int) -> np.ndarray:

@@ -13,7 +13,7 @@ SCHEMA = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
 def searched(spark, table: list[tuple], k: int, block_rows: int = 4096) -> list[tuple]:
     vectors = quantise(spark.createDataFrame(table, SCHEMA).coalesce(2).selectExpr("*", "1 AS vector", "2 AS score"))
-    return rows(search(build_index(vectors, block_rows), vectors.where("vec_id % 10 = 0"), k, block_queries=8))
+    return rows(search(build_index(vectors, block_rows), vectors.where("vec_id % 10 = 0"), k, group_values=100))
 
 
 def brute_force(table: list[tuple], k: int) -> list[tuple]:
@@ -34,6 +34,13 @@ def test_scores_and_ties_equal_brute_force(spark, k, block_rows):
     assert searched(spark, table, k, block_rows) == brute_force(table, k)
 
 
+def test_a_large_group_of_queries_keeps_its_best_over_many_blocks(spark):
+    chance = random.Random(0)
+    table = [(10 * number, [chance.randint(-3, 3) / 1024 for _ in range(3)]) for number in range(300)]
+    vectors = quantise(spark.createDataFrame(table, SCHEMA).coalesce(1))
+    assert rows(search(build_index(vectors, block_rows=6), vectors, 4)) == brute_force(table, 4)
+
+
 def test_odd_vectors(spark):
     usable = [(0, [0.0, 0.0]), (10, []), (20, [1e6, -2e6, 3.0]), (1, [-1e6]), (2, [1.0, 2e6]), (2, [1.0, 2e6])]
     usable += [(30, [0.5]), (30, [0.5])]
