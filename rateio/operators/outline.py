@@ -51,7 +51,7 @@ def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
     """
     positions = ", ".join(f"{_position(field)} AS {field}_idx" for field in FIELDS)
     names_people = f"{_position('name')} IS NOT NULL AND {_position('tax_id')} IS NOT NULL"
-    rows, whole_row = with_block(sheet_rows), F.array_join("cells", "|")
+    rows, whole_row = with_block(sheet_rows), F.concat_ws("|", "cells")
     signs = {
         "may_be_header": _may_be_header(whole_row),
         "has_label": has_footer_label(),

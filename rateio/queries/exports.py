@@ -9,6 +9,7 @@ from rateio.jobs.inputs import Inputs
 from rateio.jobs.resume import split_in_waves
 from rateio.jobs.split import Export, split_tables
 from rateio.operators import exports
+from rateio.operators.mapping import assign_contracts
 from rateio.plans.partitioning import skew_join
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
@@ -76,6 +77,6 @@ def resume_split_reports(
 
 def split_by_contract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write all records as the table `by_contract`, with a folder per contract, and return it as read back."""
-    path = f"{output_folder(spark, output)}/by_contract"
-    write_by_contract(Inputs(spark, data_dir).stored_assigned_records(), path)
+    inputs, path = Inputs(spark, data_dir), f"{output_folder(spark, output)}/by_contract"
+    write_by_contract(assign_contracts(*inputs.with_lookup(inputs.stored_records)), path)
     return read_by_contract(spark, path)
