@@ -21,7 +21,7 @@ from rateio.jobs.split import split_folder, split_tables
 from rateio.queries.catalog import all_queries
 from rateio.session import build_session
 from rateio.sinks.tables import StoredTable, publish
-from rateio.sources.folders import read_folder
+from rateio.sources.folders import list_files
 from rateio.streaming.report_files import ReportFileStream
 
 
@@ -117,7 +117,7 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _review(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the figures, cleaned records and summaries of a folder of workbooks, without exporting anything."""
-    files, mapping_file = read_folder(spark, options.reports), read_mapping_file(spark, options.mapping)
+    files, mapping_file = list_files(spark, options.reports), read_mapping_file(spark, options.mapping)
     review_files(files, mapping_file, options.output).drop("file_id", "mapping_file_id").show(truncate=40)
 
 

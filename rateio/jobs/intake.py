@@ -12,13 +12,13 @@ from rateio.operators.reports import Reports
 from rateio.operators.summaries import post_totals
 from rateio.plans.concurrency import together
 from rateio.sinks.tables import publish
-from rateio.sources.folders import list_files, read_folder, unpack_files, with_content
+from rateio.sources.folders import list_files, unpack_files, with_content
 from rateio.sources.workbooks import decode_sheets
 
 
 def scan_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Decode the first sheet of every workbook in `folder`. Writes the tables `sheet_rows` and `unreadable_files`."""
-    sheets = decode_sheets(read_folder(spark, folder, register))
+    sheets = decode_sheets(list_files(spark, folder, register))
     rows, _ = together(
         spark,
         lambda: publish(sheets.rows, f"{output}/sheet_rows"),
@@ -29,7 +29,7 @@ def scan_folder(spark: SparkSession, folder: str, output: str, register: DataFra
 
 def load_mapping_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Read the lookup of every mapping workbook in `folder`. Writes the tables `lookups` and `unusable_files`."""
-    sheets = decode_sheets(read_folder(spark, folder, register), MAPPING_SHEET)
+    sheets = decode_sheets(list_files(spark, folder, register), MAPPING_SHEET)
     lookups = build_lookups(mapping_entries(sheets.rows_as("mapping_id")))
     stored, _ = together(
         spark,
@@ -43,7 +43,7 @@ def read_mapping_file(spark: SparkSession, path: str) -> DataFrame:
     """The mapping workbook at `path` as a table of files. Raises `MappingError` if it is absent."""
     if not storage.exists(storage.qualified(spark, path)):
         raise MappingError(f"The mapping workbook {path} does not exist.")
-    return read_folder(spark, path)
+    return list_files(spark, path)
 
 
 def lookup_from_path(spark: SparkSession, path: str) -> DataFrame:
@@ -70,7 +70,7 @@ def lookup_from_workbook(file: DataFrame) -> DataFrame:
 def triage_folder(spark: SparkSession, folder: str, output: str, register: DataFrame | None = None) -> DataFrame:
     """Sort the files in `folder` into usable, broken and already received. Writes `status` and `quarantine`."""
     files = list_files(spark, folder, register)
-    sheets = decode_sheets(with_content(files))
+    sheets = decode_sheets(files)
     reports = Reports.from_rows(sheets.rows_as("report_id"))
     status = file_status(with_duplicate_of(sheets.files), reports.verdicts(), post_totals(reports.records()))
     status = publish(status, f"{output}/status")

@@ -11,7 +11,6 @@ from rateio.operators.mapping import build_lookups, mapping_entries
 from rateio.plans.ordering import number_rows
 from rateio.sinks.manifests import publish_manifest
 from rateio.sinks.workbooks import render_workbooks, write_workbooks
-from rateio.sources.folders import with_content
 from rateio.sources.workbooks import decode_sheets
 
 
@@ -39,7 +38,7 @@ def write_draft(entries: DataFrame, lookup: DataFrame, output: str, sheet_lines:
         "part_no AS file_id", "path AS file_name", "localtimestamp() AS received_at", "path"
     )
 
-    rows = decode_sheets(with_content(files), MAPPING_SHEET).rows_as("mapping_id")
+    rows = decode_sheets(files, MAPPING_SHEET).rows_as("mapping_id")
     loaded = mapping_entries(rows, trimmed(F.get("cells", 2)).alias("source"))
     if lost := lookup.join(build_lookups(loaded), ["post_key", "contract"], "left_anti").first():
         raise MappingError(f"The draft does not keep the contract {lost.contract!r} of the post {lost.post_key!r}.")

@@ -26,7 +26,7 @@ from rateio.sinks.archives import write_archives
 from rateio.sinks.manifests import publish_manifest
 from rateio.sinks.tables import publish
 from rateio.sinks.workbooks import render_workbooks, write_workbooks
-from rateio.sources.folders import read_folder
+from rateio.sources.folders import list_files
 from rateio.sources.workbooks import decode_sheets
 
 
@@ -169,7 +169,7 @@ def split_folder(
         raise ValueError(f"The year must be from {FIRST_YEAR} to {LAST_YEAR}, not {year}.")
 
     def parse() -> tuple[DataFrame, Reports, DataFrame]:
-        sheets = decode_sheets(read_folder(spark, folder, register))
+        sheets = decode_sheets(list_files(spark, folder, register))
         parsed = Reports.from_rows(sheets.rows_as("report_id"))
         return sheets.files, parsed, materialize(parsed.records(), "records")
 

@@ -9,7 +9,7 @@ from rateio.plans.concurrency import together
 from rateio.plans.scratch import scratch_path
 from rateio.queries import output_folder
 from rateio.sinks.archives import read_archives
-from rateio.sources.folders import read_folder, unpack_files
+from rateio.sources.folders import list_files, unpack_files
 from rateio.sources.tables import read_mapping_files, read_table
 from rateio.sources.workbooks import legacy_sheet_rows
 from rateio.streaming.replay import replay_files
@@ -42,13 +42,13 @@ def triage_report_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def review_report_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each report workbook's headline figures and printed period. Also writes its cleaned records and summaries."""
-    files = read_folder(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
+    files = list_files(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
     return review.review_files(files, _newest(read_mapping_files(spark, data_dir)), output_folder(spark, output))
 
 
 def audit_cell_types(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dates, booleans, errors and placeholders that stand where a name, tax ID, post or amount belongs."""
-    files = read_folder(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
+    files = list_files(spark, *_as_folder(read_table(spark, data_dir, "report_files")))
     return review.audit_cells(files, output_folder(spark, output))
 
 

@@ -50,14 +50,26 @@ def list_files(spark: SparkSession, folder: str, register: DataFrame | None = No
 
 
 def with_content(listing: DataFrame) -> DataFrame:
-    """The listed files with their `content` in place of their `path`. Fails rather than give two files one id."""
-    checked = fan_out(listing, "file_id").selectExpr(
+    """The listed files with their `content` in place of their `path`."""
+    files = deal_files(listing)
+    return map_rows(files, read_files, f"{files.drop('path').schema.toDDL()}, content BINARY")
+
+
+def deal_files(listing: DataFrame) -> DataFrame:
+    """The listed files spread over the cluster, with `path` last. Fails rather than give two files one id."""
+    return fan_out(listing, "file_id").selectExpr(
         """IF(count(*) OVER (PARTITION BY file_id) = 1, file_id,
               raise_error('The file ' || path || ' shares its id with another.')) AS file_id""",
         "* EXCEPT (file_id, path)",
         "path",
     )
-    return map_rows(checked, _read, f"{checked.drop('path').schema.toDDL()}, content BINARY")
+
+
+def read_files(files: Iterator) -> Iterator[tuple]:
+    """Within a task, replace the path that ends each row by the bytes of its file."""
+    for *identity, path in files:
+        with storage.open_file(path) as stream:
+            yield *identity, stream.read()
 
 
 def unpack_files(files: DataFrame, folder: str, subfolder: Column | None = None) -> DataFrame:
@@ -105,11 +117,5 @@ def _identify(files: DataFrame, register: DataFrame | None) -> DataFrame:
     return files.withColumns(own).select(*own, "path")
 
 
-def _read(files: Iterator) -> Iterator[tuple]:
-    for *identity, path in files:
-        with storage.open_file(path) as stream:
-            yield *identity, stream.read()
-
-
 def _write(folder: str, files: Iterator) -> Iterator[tuple]:
     return ((*identity, storage.write_file(folder, name, content)) for *identity, name, content in files)

@@ -1,6 +1,6 @@
 """Decoding a table of workbook files into sheet rows. Each file is decoded by the task that reads it."""
 
-import functools
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from decimal import Decimal
@@ -15,6 +15,7 @@ from rateio.plans.scratch import materialize
 from rateio.plans.tasks import map_rows
 from rateio.sources import xls, xlsx
 from rateio.sources.cell_types import Error
+from rateio.sources.folders import deal_files, read_files
 
 _DECODED = (
     "file_id BIGINT, row_no BIGINT, cells ARRAY<STRING>,"
@@ -46,9 +47,16 @@ class Sheets:
 
 
 def decode_sheets(files: DataFrame, sheet: str | None = None) -> Sheets:
-    """Decode the named sheet, or the first, of `files` (`file_id`, `file_name`, `received_at`, `content`)."""
-    inputs = files.selectExpr("file_id", "file_name", "received_at", "sha2(content, 256) AS digest", "content")
-    decoded = materialize(map_rows(inputs, functools.partial(_decode, sheet=sheet), _DECODED), "sheets")
+    """Decode the named sheet, or the first, of `files` (`file_id`, `file_name`, `received_at`, `content`).
+
+    A listing with a `path` in place of the `content` will do as well. The bytes then never pass through Spark.
+    """
+    identity = ["file_id", "file_name", "received_at"]
+    if "content" in files.columns:
+        inputs, load = files.select(*identity, "content"), iter
+    else:
+        inputs, load = deal_files(files.select(*identity, "path")), read_files
+    decoded = materialize(map_rows(inputs, lambda some: _decode(load(some), sheet), _DECODED), "sheets")
     return Sheets(
         rows=decoded.where("row_no IS NOT NULL").select("file_id", "row_no", "cells"),
         files=decoded.where("row_no IS NULL").drop("row_no", "cells", "odd_cells"),
@@ -75,11 +83,11 @@ def legacy_sheet_rows(report_files: DataFrame, mapping_files: DataFrame) -> Data
 
 
 def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
-    for file in files:
+    for file_id, file_name, received_at, content in files:
         rows, problem, detail = [], None, None
         try:
             # Read to the end first: a file that breaks off half-way must give no rows at all.
-            rows = list(_typed_rows(file.content, sheet))
+            rows = list(_typed_rows(content, sheet))
         except NoSuchSheet as error:
             problem, detail = "no_sheet", str(error)
         except MemoryError:
@@ -87,9 +95,10 @@ def _decode(files: Iterator, sheet: str | None) -> Iterator[tuple]:
         except Exception as error:
             # Damaged bytes can surface as almost any error of the layers below.
             problem, detail = "unreadable", f"{type(error).__name__}: {error}"
-        yield file.file_id, None, None, None, file.file_name, file.received_at, file.digest, problem, detail
+        digest = None if content is None else hashlib.sha256(content).hexdigest()
+        yield file_id, None, None, None, file_name, received_at, digest, problem, detail
         for row in rows:
-            yield file.file_id, *row, None, None, None, None, None
+            yield file_id, *row, None, None, None, None, None
 
 
 def sheet_rows(content: bytes, sheet: str | None = None) -> Iterator[tuple[int, list[str | None]]]:

@@ -11,7 +11,7 @@ from rateio.operators.reports import Reports
 from rateio.operators.summaries import post_totals, with_contracts
 from rateio.plans.concurrency import together
 from rateio.plans.scratch import materialize, scratch_scope
-from rateio.sources.folders import LISTING, list_files, with_content
+from rateio.sources.folders import LISTING, list_files
 from rateio.sources.workbooks import decode_sheets
 from rateio.streaming.job import StreamingJob
 
@@ -50,7 +50,7 @@ class ReportFileStream(StreamingJob):
         self.catch_up(self.spark.readStream.schema(LISTING).parquet(storage.literal(log)))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sheets = decode_sheets(with_content(batch))
+        sheets = decode_sheets(batch)
         reports = Reports.from_rows(sheets.rows_as("report_id"))
         posts = materialize(assign_totals(post_totals(reports.records()), self.lookup), "posts")
 

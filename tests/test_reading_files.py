@@ -19,7 +19,7 @@ from rateio.sinks.tables import StoredTable
 from rateio.sources import folders
 from rateio.sources.folders import read_folder, unpack_files
 from rateio.sources.tables import SCHEMAS
-from rateio.sources.workbooks import sheet_rows
+from rateio.sources.workbooks import decode_sheets, sheet_rows
 from tests import example
 from tests.helpers import HEADER, assert_matches_sql, rows, run_sql, write_tables
 from tests.workbook_files import package, read_sheet, workbook
@@ -92,6 +92,22 @@ def test_files_keep_their_identity_in_a_folder(spark, tmp_path, with_settings):
         rows(read_folder(spark, str(tmp_path / "in [box]"), register.replace(0, 1, "file_id")))
 
 
+def test_listed_files_are_decoded_by_the_step_that_reads_them(spark, sample_tables, tmp_path, written_frames):
+    table = spark.read.parquet(f"{sample_tables}/report_files.parquet")
+    listed = decode_sheets(unpack_files(table, str(tmp_path)))
+    assert written_frames[-1]._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    stored = decode_sheets(table)
+    assert rows(listed.rows) == rows(stored.rows)
+    assert rows(listed.files) == rows(stored.files)
+    assert rows(listed.files, "file_id", "digest") == rows(table.select("file_id", F.sha2("content", 256)))
+
+
+def test_a_listed_file_that_is_out_of_reach_fails_the_job_and_is_not_called_damaged(spark, tmp_path):
+    listing = spark.createDataFrame([(1, "a.xlsx", None, f"file:{tmp_path}/a.xlsx")], folders.LISTING)
+    with pytest.raises(PySparkException, match="FileNotFoundError"):
+        decode_sheets(listing)
+
+
 def test_a_large_folder_is_listed_by_many_tasks(spark, tmp_path, monkeypatch, written_frames):
     monkeypatch.setattr(folders, "ENTRIES_PER_TASK", 10)
     paths = sorted(tmp_path / f"{number % 20}/{number % 3}/{number}.xlsx" for number in range(240))
