@@ -18,19 +18,22 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
     A target cut into `edits + 1` segments keeps one of them intact, and a close probe holds it at nearly the same
     place (Pass-Join; Li, Deng, Wang and Feng, VLDB 2011). So only texts in the bucket of a shared segment are
     compared. A common word makes a bucket crowded. Its texts are not compared but lose that segment and are cut
-    again, since what is left of close texts is just as close.
+    again, since what is left of close texts is just as close. A probe's `surplus`, by how much it is longer than the
+    targets that it looks for, stays the same from cut to cut.
     """
-    probes = fan_out(probes.toDF("probe"), "probe").selectExpr("probe", "probe AS rest", "0L AS bucket")
-    targets = targets.toDF("target").selectExpr("target", "target AS rest", "0L AS bucket")
+    surpluses = f"explode(sequence({-edits}, {edits})) AS surplus"
+    probes = fan_out(probes.toDF("probe"), "probe").selectExpr("probe", "probe AS rest", "0L AS bucket", surpluses)
+    targets = targets.toDF("target").selectExpr("target", "target AS rest", "0L AS bucket", "0 AS surplus")
     candidates = []
     while True:
         probes = _cut(probes, "probe", edits, _probe_cuts(edits))
-        targets = _cut(targets, "target", edits, [(0, segment, 0) for segment in range(edits + 1)])
+        targets = _cut(targets, "target", edits, [(segment, 0) for segment in range(edits + 1)])
         full = materialize(
             targets.where(f"length(rest) > {edits}").groupBy("bucket").count().where(f"count > {crowded}"), "crowded"
         )
         sparse = skew_join(targets, full, ["bucket"], "left_anti")
-        candidates.append(skew_join(probes, sparse, ["bucket"]).select("probe", "target"))
+        # Spark takes the cuts to be as small as the compressed texts that they come from, and would broadcast them.
+        candidates.append(skew_join(probes, sparse.hint("merge"), ["bucket"]).select("probe", "target"))
         if full.isEmpty():
             break
         probes = materialize(skew_join(probes, full, ["bucket"], "left_semi").distinct(), "probes")
@@ -44,27 +47,19 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
     )
 
 
-def _probe_cuts(edits: int) -> list[tuple[int, int, int]]:
-    """Where a probe may hold a segment: how much longer it is than the target, which segment, and how far it moved.
+def _probe_cuts(edits: int) -> list[tuple[int, int]]:
+    """Where a probe may hold a segment: which segment, and how far the edits before it moved it."""
+    return [(segment, shift) for segment in range(edits + 1) for shift in range(-segment, segment + 1)]
+
+
+def _cut(texts: DataFrame, column: str, edits: int, cuts: list[tuple[int, int]]) -> DataFrame:
+    """One row per cut, in the bucket of the segment that it takes out of `rest`.
 
     Some intact segment number i has at most i edits before it and at most `edits - i` after it.
     """
-    offsets = range(-edits, edits + 1)
-    return [
-        (surplus, segment, shift)
-        for surplus in offsets
-        for segment in range(edits + 1)
-        for shift in offsets
-        if abs(shift) <= segment and abs(surplus - shift) <= edits - segment
-    ]
-
-
-def _cut(texts: DataFrame, column: str, edits: int, cuts: list[tuple[int, int, int]]) -> DataFrame:
-    """One row per cut, in the bucket of the segment that it takes out of `rest`."""
     return (
-        texts.selectExpr(
-            "*", f"inline(array({', '.join(f'struct{cut}' for cut in cuts)})) AS (surplus, segment, shift)"
-        )
+        texts.selectExpr("*", f"inline(array({', '.join(f'struct{cut}' for cut in cuts)})) AS (segment, shift)")
+        .where(f"abs(surplus - shift) <= {edits} - segment")
         .selectExpr(
             "*",
             "length(rest) - surplus AS size",
@@ -76,7 +71,7 @@ def _cut(texts: DataFrame, column: str, edits: int, cuts: list[tuple[int, int, i
             "bucket": F.expr("xxhash64(bucket, size, segment, substr(rest, start + 1, stop - start))"),
             "rest": F.expr("left(rest, start) || substr(rest, stop + 1)"),
         })
-        .select(column, "rest", "bucket")
+        .select(column, "rest", "bucket", "surplus")
     )
 
 
