@@ -3,7 +3,7 @@
 import io
 import re
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +17,8 @@ _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _SHEET = "xl/worksheets/sheet1.xml"
+_ROW_END = b"</row>"
+_PIECE_BYTES = 1 << 18
 _CONTROL_BYTES = bytes(code for code in range(32) if chr(code) not in "\t\n\r")
 _NOT_IN_XML = re.compile(f"[{_CONTROL_BYTES.decode()}\ufffe\uffff]")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
@@ -145,5 +147,19 @@ def measure_sheet(content: bytes) -> tuple[int, str]:
 
     Texts are escaped, so tags can be counted without parsing the sheet, at a tenth of the cost.
     """
-    sheet = zipfile.ZipFile(io.BytesIO(content)).read(_SHEET)
-    return sheet.count(b"</row>"), sheet[sheet.rindex(b"<v>") + len(b"<v>") : sheet.rindex(b"</v>")].decode()
+    n_rows, last_with_number = 0, b""
+    for piece in _sheet_pieces(zipfile.ZipFile(io.BytesIO(content))):
+        n_rows += piece.count(_ROW_END)
+        if b"<v>" in piece:
+            last_with_number = piece
+    start, end = last_with_number.rindex(b"<v>") + len(b"<v>"), last_with_number.rindex(b"</v>")
+    return n_rows, last_with_number[start:end].decode()
+
+
+def _sheet_pieces(package: zipfile.ZipFile) -> Iterator[bytes]:
+    """The sheet's markup up to its last row, in pieces that end with a row. Whole, it can take hundreds of MB."""
+    unfinished = b""
+    with package.open(_SHEET) as sheet:
+        while more := sheet.read(_PIECE_BYTES):
+            rows, end, unfinished = (unfinished + more).rpartition(_ROW_END)
+            yield rows + end
