@@ -4,7 +4,10 @@ import functools
 from collections import deque
 from collections.abc import Iterator
 from itertools import chain, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,12 +15,12 @@ from rateio import storage
 from rateio.functions.money import TOTAL
 from rateio.operators.exports import WORKBOOK_KEY
 from rateio.plans.partitioning import fan_out
-from rateio.plans.tasks import map_rows
+from rateio.plans.tasks import map_batches, map_rows
 from rateio.sinks import xlsx
-from rateio.sources.xlsx import Rows, read_cells
+from rateio.sources.xlsx import Rows
 
 # Column widths in characters, by the number of columns.
-_WIDTHS = {3: [44, 15, 18], 4: [44, 15, 44, 18]}
+_WIDTHS = {3: (44, 15, 18), 4: (44, 15, 44, 18)}
 _LINE = ["line_no", "is_record", "texts", "amount", "sheet_title"]
 
 
@@ -30,16 +33,26 @@ def render_workbooks(lines: DataFrame, key: list[str] = WORKBOOK_KEY) -> DataFra
     markup = (
         xlsx.with_markup(lines.repartition(*key).sortWithinPartitions(*key, "line_no"), max_texts=max(_WIDTHS))
         .withColumn("sheet_title", xlsx.xml_text(F.col("sheet_title")))
-        .selectExpr(*labels.columns, "sheet_title", "size(texts) AS n_texts", "markup")
+        .selectExpr(*labels.columns, "sheet_title", "size(texts) AS n_texts", "line_no = 0 AS is_header", "markup")
     )
-    return map_rows(markup, functools.partial(_render, len(key)), f"{labels.schema.toDDL()}, content BINARY")
+    return map_batches(markup, _render, f"{labels.schema.toDDL()}, content BINARY")
 
 
-def _render(key_size: int, lines: Iterator) -> Iterator[tuple]:
-    empty = xlsx.empty_package()
-    for _, sheet in groupby(lines, lambda line: line[:key_size]):
-        *labels, title, n_texts, header = next(sheet)
-        yield *labels, xlsx.add_sheet(empty, title, _WIDTHS[n_texts], chain([header], (line.markup for line in sheet)))
+def _render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for (*labels, title, n_texts), pieces in groupby(_joined_lines(batches), itemgetter(0)):
+        yield *labels, xlsx.workbook(title, _WIDTHS[n_texts], map(itemgetter(1), pieces))
+
+
+def _joined_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bytes]]:
+    """The values on a workbook's header line, with the markup of those of its lines that one batch holds."""
+    headers = [None]
+    for batch in batches:
+        starts = pc.indices_nonzero(batch["is_header"])
+        begun = batch.drop_columns(["is_header", "markup"]).take(starts)
+        # The lines before the first header belong to the last workbook of the batch before.
+        headers = [headers[-1], *zip(*(column.to_pylist() for column in begun.columns))]
+        sheets = pa.ListArray.from_arrays([0, *starts.to_pylist(), len(batch)], batch["markup"].cast(pa.binary()))
+        yield from filter(itemgetter(1), zip(headers, pc.binary_join(sheets, b"").to_pylist()))
 
 
 def write_workbooks(workbooks: DataFrame, folder: str, name: Column) -> DataFrame:
@@ -85,5 +98,4 @@ def _summarise(written: Iterator) -> Iterator[tuple]:
 
 def _open(path: str) -> tuple[str, Rows]:
     with storage.open_file(path) as stream:
-        # Amounts stay the stored text, so that no digit is lost to a double.
-        return read_cells(stream.read(), None, number=str)
+        return xlsx.read_sheet(stream.read())

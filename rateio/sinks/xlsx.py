@@ -1,21 +1,25 @@
 """The .xlsx format, as far as a one-sheet listing needs it: row markup as a Spark column, and the package around it."""
 
+import functools
 import io
 import re
 import zipfile
 from collections.abc import Iterable, Iterator
-from itertools import batched
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import AMOUNT_FORMAT, TOTAL_FORMAT
+from rateio.sinks.packages import Part, compressed_part, package_of
+from rateio.sources.xlsx import Rows, read_cells, unescape
 
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _MAIN = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _LINKS = f"{_SCHEMAS}/officeDocument/2006/relationships"
 _MEDIA = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_BOOK = "xl/workbook.xml"
 _SHEET = "xl/worksheets/sheet1.xml"
 _ROW_END = b"</row>"
 _PIECE_BYTES = 1 << 18
@@ -23,6 +27,13 @@ _CONTROL_BYTES = bytes(code for code in range(32) if chr(code) not in "\t\n\r")
 _NOT_IN_XML = re.compile(f"[{_CONTROL_BYTES.decode()}\ufffe\uffff]")
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\r": "&#13;"}
 
+_TITLE = re.compile('<sheet name="([^"]*)"')
+# A cell's text or number, after the number of its row if it is the first there.
+_CELL = re.compile(
+    '<(?:row r="([0-9]+)"><)?c r="[A-Z][0-9]+" s="[0-9]+"'
+    '(?: t="inlineStr"><is><t xml:space="preserve">([^<]*)</t></is></c>|><v>([^<]*)</v></c>|/>)'
+)
+
 # Cell styles by name: number format (49 is Excel's text format), font and fill.
 _STYLES = {"plain": (0, 0, 0), "text": (49, 0, 0), "amount": (164, 0, 0), "label": (49, 1, 2), "total": (165, 1, 2)}
 _STYLE_NO = {name: number for number, name in enumerate(_STYLES)}
@@ -64,7 +75,7 @@ _FIXED_PARTS = {
 
 
 def xml_text(text: Column) -> Column:
-    """The text as XML content, but for the characters that XML cannot hold, which `add_sheet` escapes."""
+    """The text as XML content, but for the characters that XML cannot hold, which `workbook` escapes."""
     # Excel would read '_x000D_' as an escaped character unless its underscore is escaped.
     escaped = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
     for character, entity in _ENTITIES.items():
@@ -101,45 +112,75 @@ def entry(name: str) -> zipfile.ZipInfo:
     return info
 
 
-def empty_package() -> bytes:
+@functools.cache
+def _fixed_parts() -> tuple[Part, ...]:
     """The parts that are the same in every workbook, compressed once."""
-    buffer = io.BytesIO()
-    with zipfile.ZipFile(buffer, "w") as package:
-        for name, markup in _FIXED_PARTS.items():
-            package.writestr(entry(name), markup)
-    return buffer.getvalue()
+    return tuple(compressed_part(name, [markup.encode()]) for name, markup in _FIXED_PARTS.items())
 
 
-def add_sheet(empty: bytes, title: str, widths: list[int], rows: Iterable[str]) -> bytes:
-    """Complete an `empty_package` with a sheet whose first row stays in view. `title` is XML-escaped already."""
+@functools.cache
+def _sheet_start(widths: tuple[int, ...]) -> bytes:
     columns = "".join(
         f'<col min="{n}" max="{n}" width="{width}" customWidth="1"/>' for n, width in enumerate(widths, 1)
     )
-    buffer = io.BytesIO(empty)
-    with zipfile.ZipFile(buffer, "a") as package:
-        package.writestr(
-            entry("xl/workbook.xml"),
-            f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-            f'<sheets><sheet name="{_encoded(title).decode()}" sheetId="1" r:id="worksheet"/></sheets></workbook>',
-        )
-        with package.open(entry(_SHEET), "w") as sheet:
-            sheet.write(
-                f'{_XML}<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
-                '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
-                f"<cols>{columns}</cols><sheetData>".encode()
-            )
-            for chunk in batched(rows, 1000):
-                sheet.write(_encoded("".join(chunk)))
-            sheet.write(b"</sheetData></worksheet>")
-    return buffer.getvalue()
-
-
-def _encoded(markup: str) -> bytes:
-    """UTF-8, with what XML cannot hold written as Excel does, '_x001F_'. The test for it is cheaper than a search."""
-    data = markup.encode()
-    if len(data.translate(None, _CONTROL_BYTES)) == len(data) and b"\xef\xbf" not in data:
-        return data
-    return _NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", markup).encode()
+    return (
+        f'{_XML}<worksheet xmlns="{_MAIN}"><sheetViews><sheetView workbookViewId="0">'
+        '<pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/></sheetView></sheetViews>'
+        f"<cols>{columns}</cols><sheetData>"
+    ).encode()
+
+
+def workbook(title: str, widths: tuple[int, ...], rows: Iterable[bytes]) -> bytes:
+    """A workbook of one sheet whose first row stays in view.
+
+    `title` is XML-escaped already, and `rows` is their markup in UTF-8, any number of whole rows at a time.
+    """
+    book = (
+        f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f'<sheets><sheet name="{title}" sheetId="1" r:id="worksheet"/></sheets></workbook>'
+    )
+    sheet = chain([_sheet_start(widths)], map(_legal, rows), [b"</sheetData></worksheet>"])
+    own_parts = compressed_part(_BOOK, [_legal(book.encode())]), compressed_part(_SHEET, sheet)
+    return package_of(_fixed_parts() + own_parts)
+
+
+def _legal(markup: bytes) -> bytes:
+    """Write what XML cannot hold as Excel does, '_x001F_'. The test for it is cheaper than a search."""
+    if len(markup.translate(None, _CONTROL_BYTES + b"\xef")) == len(markup):
+        return markup
+    return _NOT_IN_XML.sub(lambda match: f"_x{ord(match[0]):04X}_", markup.decode()).encode()
+
+
+def read_sheet(content: bytes) -> tuple[str, Rows]:
+    """The title and the rows of a workbook, with numbers as the stored text, so that no digit is lost to a double.
+
+    One that is still as it was written here has known styles and markup, which need no XML parser.
+    """
+    if not content.startswith(b"".join(part.stored for part in _fixed_parts())):
+        return read_cells(content, None, number=str)
+    package = zipfile.ZipFile(io.BytesIO(content))
+    return _plain(_TITLE.search(package.read(_BOOK).decode())[1]), _sheet_rows(package)
+
+
+def _sheet_rows(package: zipfile.ZipFile) -> Rows:
+    for piece in _sheet_pieces(package):
+        markup, rows = piece.decode(), []
+        has_escapes, cells = "&" in markup or "_x" in markup, _CELL.findall(markup)
+        if len(cells) != piece.count(b"<c "):
+            raise ValueError("The sheet has a cell that is neither a text nor a number.")
+        for sheet_row, text, number in cells:
+            if sheet_row:
+                rows.append((int(sheet_row) - 1, values := []))
+            values.append((_plain(text) if has_escapes else text) or number or None)
+        yield from rows
+
+
+def _plain(text: str) -> str:
+    """The text that `xml_text` and `_legal` were given."""
+    if "&" in text:
+        for character, entity in reversed(_ENTITIES.items()):
+            text = text.replace(entity, character)
+    return unescape(text)
 
 
 def measure_sheet(content: bytes) -> tuple[int, str]:
