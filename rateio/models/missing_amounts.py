@@ -7,7 +7,7 @@ narrowest group of peers that has enough known amounts.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rateio.plans.medians import lower_medians
+from rateio.plans.medians import medians_of_counts, value_counts
 from rateio.plans.partitioning import skew_join
 
 # Peer groups from the narrowest to the widest, with the number of known amounts that each needs.
@@ -40,9 +40,11 @@ def held_out_error(ledger: DataFrame) -> DataFrame:
 
 def _estimate(wanted: DataFrame, known: DataFrame) -> DataFrame:
     questions = _with_peer_groups(wanted)
-    evidence = skew_join(_with_peer_groups(known), questions.select("peers").distinct(), ["peers"], "left_semi")
+    # Counting comes before the join, which would otherwise sort the widest group, the whole ledger, in one task.
+    counts = value_counts(_with_peer_groups(known), "amount", ["peers"])
+    evidence = skew_join(counts, questions.select("peers").distinct(), ["peers"], "left_semi")
     return (
-        skew_join(questions, lower_medians(evidence, "amount", ["peers"]), ["peers"], "left")
+        skew_join(questions, medians_of_counts(evidence, "amount", ["peers"]), ["peers"], "left")
         .groupBy(*_RECORD)
         .agg(F.expr("min_by(CAST(median AS DOUBLE), width) FILTER (WHERE n_values >= n_needed) AS estimated_amount"))
     )

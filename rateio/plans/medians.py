@@ -11,7 +11,16 @@ def lower_medians(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
 
     Equal values are counted before the shuffle, and no task holds all the values of a group.
     """
-    counts = rows.groupBy(*keys, value).agg(F.expr("count(*) AS n_equal"))
+    return medians_of_counts(value_counts(rows, value, keys), value, keys)
+
+
+def value_counts(rows: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """One row per group and value, with `n_equal`, the number of rows that have it."""
+    return rows.groupBy(*keys, value).agg(F.expr("count(*) AS n_equal"))
+
+
+def medians_of_counts(counts: DataFrame, value: str, keys: list[str]) -> DataFrame:
+    """The same as `lower_medians`, from the `value_counts` of the groups."""
     return (
         running_total(counts, "n_equal", "n_up_to", keys=keys, order=[value])
         .where("(group_total + 1) DIV 2 BETWEEN n_up_to - n_equal + 1 AND n_up_to")
