@@ -14,26 +14,29 @@ from rateio.plans.partitioning import skew_join
 from rateio.plans.scratch import materialize
 
 TRAITS = ("amount_against_post", "amount_against_history", "history", "payments_in_month", "post_staffing")
+CROWDED_TAX_ID = 10_000
 
+_PERSON_MONTH = ["tax_id", "benefit_month"]
+# The largest payment of the latest month.
+_LARGEST = "max(struct(benefit_month, amount, post_key))"
 
-def score_payments(ledger: DataFrame) -> DataFrame:
+
+def score_payments(ledger: DataFrame, crowded: int = CROWDED_TAX_ID) -> DataFrame:
     """Every ledger record with its `score`, its `rank_no` in its month, and the trait that is its `main_reason`."""
-    described = materialize(_describe(ledger), "traits")
+    described = materialize(_describe(ledger, crowded), "traits")
     scored = skew_join(described, materialize(_surprise(described), "surprise"), list(TRAITS)).drop(*TRAITS)
     ranked = number_rows(scored, "rank_no", keys=["benefit_month"], order=[F.desc("score"), "report_id", "row_no"])
     return ranked.select(*scored.columns, "rank_no")
 
 
-def _describe(ledger: DataFrame) -> DataFrame:
-    peers = ["post_key", "benefit_month"]
+def _describe(ledger: DataFrame, crowded: int) -> DataFrame:
     history = """CASE WHEN tax_id = '' THEN 'unidentified'
                       WHEN before IS NULL THEN 'first payment'
                       WHEN before.benefit_month < add_months(benefit_month, -1) THEN 'returned'
                       WHEN before.post_key != post_key THEN 'changed post'
                       ELSE 'stayed' END"""
-    with_medians = skew_join(ledger, lower_medians(ledger.where("amount > 0"), "amount", peers), peers, "left")
     return (
-        skew_join(with_medians, _personal_months(ledger), ["tax_id", "benefit_month"], "left")
+        _with_context(ledger, crowded)
         .selectExpr(
             *("report_id", "row_no", "benefit_month", "tax_id", "post", "contract", "amount"),
             "median AS post_median",
@@ -47,13 +50,40 @@ def _describe(ledger: DataFrame) -> DataFrame:
     )
 
 
+def _with_context(ledger: DataFrame, crowded: int) -> DataFrame:
+    """Add the `median` and `n_values` of the post in that month, and the person's history.
+
+    A person has few payments, so a window finds their history in one shuffle. A tax ID with more than `crowded`, such
+    as a placeholder, would overload that task. Its months are summed up apart and joined to its payments.
+    """
+    peers = ["post_key", "benefit_month"]
+    medians = materialize(lower_medians(ledger.where("amount > 0"), "amount", peers), "medians")
+    common = materialize(ledger.groupBy("tax_id").count().where(f"count > {crowded}"), "common_tax_ids")
+    few, many = (skew_join(ledger, common, ["tax_id"], how) for how in ("left_anti", "left_semi"))
+    joined = skew_join(skew_join(many, medians, peers, "left"), _personal_months(many), _PERSON_MONTH, "left")
+    return _with_history(skew_join(few, medians, peers, "left")).unionByName(joined)
+
+
+def _with_history(payments: DataFrame) -> DataFrame:
+    """Add the person's `n_payments` in that month, and the largest payment of their last month `before`."""
+    # A payment without a tax ID or a month has no history, so it gets a window to itself.
+    loner = F.expr("IF(tax_id != '' AND benefit_month IS NOT NULL, NULL, xxhash64(report_id, row_no))")
+    person = "PARTITION BY tax_id, loner ORDER BY benefit_month RANGE BETWEEN"
+    return payments.withColumn("loner", loner).selectExpr(
+        "* EXCEPT (loner)",
+        f"IF(loner IS NULL, count(*) OVER ({person} CURRENT ROW AND CURRENT ROW), NULL) AS n_payments",
+        f"IF(loner IS NULL, {_LARGEST} OVER ({person} UNBOUNDED PRECEDING AND 1 PRECEDING), NULL) AS before",
+    )
+
+
 def _personal_months(ledger: DataFrame) -> DataFrame:
     """Per person and month, the number of payments and the largest payment of their last month `before`."""
     return (
         ledger.where("tax_id != ''")
-        .groupBy("tax_id", "benefit_month")
-        .agg(F.expr("count(*) AS n_payments"), F.expr("max(struct(amount, post_key, benefit_month)) AS largest"))
+        .groupBy(*_PERSON_MONTH)
+        .agg(F.expr("count(*) AS n_payments"), F.expr(f"{_LARGEST} AS largest"))
         .withColumn("before", F.expr("lag(largest) OVER (PARTITION BY tax_id ORDER BY benefit_month)"))
+        .drop("largest")
     )
 
 

@@ -51,8 +51,20 @@ def running_total(rows: DataFrame, weight: Column | str, name: str, *, keys: lis
 
 
 def number_rows(rows: DataFrame, name: str, *, keys: list[str], order: Order) -> DataFrame:
-    """Add `name`: the row's position in its group, from 1."""
-    return running_total(rows, F.lit(1), name, keys=keys, order=order).drop("group_total")
+    """Add `name`: the row's position in its group, from 1.
+
+    The rows of a range are counted off as they are stored, so they need no window and no shuffle for it.
+    """
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    counted = in_order.withColumns({_RANGE: F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
+    ranged = materialize(counted, "ranges")
+    earlier = F.ifnull(F.sum(F.count("*")).over(_earlier_rows(keys, [_RANGE])), F.lit(0))
+    shifts = ranged.groupBy(*keys, _RANGE).agg((earlier + 1 - F.min("_serial")).alias("_shift"))
+    return (
+        ranged.join(materialize(shifts, "shifts"), [*keys, _RANGE])
+        .withColumn(name, F.col("_serial") + F.col("_shift"))
+        .drop(_RANGE, "_serial", "_shift")
+    )
 
 
 def piece_offsets(rows: DataFrame, weight: Column | str, *, keys: list[str], piece: str) -> DataFrame:

@@ -70,7 +70,7 @@ def rescue_rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_unusual_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's records ranked by how unusual their amount, post and history are together."""
     ledger = Inputs(spark, data_dir).ledger("row_no", "tax_id", "post", "post_key", "amount")
-    return unusual_payments.score_payments(ledger)
+    return unusual_payments.score_payments(materialize(ledger, "ledger"))
 
 
 def _report(evaluation: DataFrame, output: str) -> None:

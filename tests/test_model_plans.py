@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from rateio.models import missing_amounts
-from tests.helpers import final_plan
+from rateio.models import missing_amounts, unusual_payments
+from rateio.plans.ordering import number_rows
+from tests.helpers import final_plan, rows
 
 
 @pytest.fixture
@@ -28,3 +29,15 @@ def test_known_amounts_are_counted_before_they_are_gathered_by_peer_group(ledger
     missing_amounts.estimate_missing(ledger)
     plan = final_plan(written_frames[0])
     assert re.search(r"LeftSemi.*partial_count.*Generate stack", plan, re.DOTALL)
+
+
+def test_scores_do_not_depend_on_which_tax_ids_count_as_crowded(ledger):
+    joined, mixed, windowed = (rows(unusual_payments.score_payments(ledger, crowded)) for crowded in (0, 7, 900))
+    assert len(joined) == 900
+    assert joined == mixed == windowed
+
+
+def test_rows_that_are_stored_in_order_are_numbered_without_another_shuffle(spark):
+    numbered = number_rows(spark.range(100).selectExpr("id % 2 AS key", "id"), "n", keys=["key"], order=["id"])
+    assert rows(numbered, "id", "n") == [(n, n // 2 + 1) for n in range(100)]
+    assert "hashpartitioning" not in final_plan(numbered)
