@@ -6,6 +6,7 @@ import pytest
 
 from rateio.operators import posts
 from rateio.plans.edit_distance import close_pairs
+from rateio.queries.mapping import draft_mapping_workbook
 from rateio.queries.posts import suggest_post_matches
 from tests.helpers import assert_matches_sql, final_plan
 
@@ -25,3 +26,8 @@ def comparing_joins(pairs) -> list[str]:
 def test_suggestions_do_not_broadcast_the_cuts_of_posts(spark, awkward_tables, searches):
     assert assert_matches_sql(suggest_post_matches(spark, awkward_tables), awkward_tables, "suggest_post_matches")
     assert comparing_joins(searches[0]) == ["SortMergeJoin"]
+
+
+def test_a_draft_does_not_broadcast_the_cuts_of_posts(spark, awkward_tables, searches):
+    assert assert_matches_sql(draft_mapping_workbook(spark, awkward_tables), awkward_tables, "draft_mapping_workbook")
+    assert {join for pairs in searches for join in comparing_joins(pairs)} == {"SortMergeJoin"}
