@@ -9,6 +9,7 @@ from rateio.functions.money import AMOUNT
 from rateio.functions.text import trimmed
 from rateio.operators.mapping import build_lookups, mapping_entries
 from rateio.plans.ordering import number_rows
+from rateio.plans.partitioning import shuffled
 from rateio.sinks.manifests import publish_manifest
 from rateio.sinks.workbooks import render_workbooks, write_workbooks
 from rateio.sources.workbooks import decode_sheets
@@ -40,7 +41,7 @@ def write_draft(entries: DataFrame, lookup: DataFrame, output: str, sheet_lines:
 
     rows = decode_sheets(files, MAPPING_SHEET).rows_as("mapping_id")
     loaded = mapping_entries(rows, trimmed(F.get("cells", 2)).alias("source"))
-    if lost := lookup.join(build_lookups(loaded), ["post_key", "contract"], "left_anti").first():
+    if lost := lookup.join(shuffled(build_lookups(loaded)), ["post_key", "contract"], "left_anti").first():
         raise MappingError(f"The draft does not keep the contract {lost.contract!r} of the post {lost.post_key!r}.")
     line_no = f"(mapping_id - 1) * {sheet_lines} + row_no AS line_no"
     return loaded.select("post_key", F.expr(line_no), trimmed("post").alias("post"), "contract", "source")

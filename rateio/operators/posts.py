@@ -13,7 +13,7 @@ from rateio.operators.summaries import unmapped
 from rateio.plans.components import with_components
 from rateio.plans.edit_distance import close_pairs, one_edit_links
 from rateio.plans.ordering import number_rows
-from rateio.plans.partitioning import skew_join
+from rateio.plans.partitioning import shuffled, skew_join
 from rateio.plans.scratch import materialize
 
 
@@ -79,20 +79,25 @@ def suggest_matches(counts: DataFrame, lookup: DataFrame, edits: int = 3) -> Dat
     Most misspellings are one edit away, and a search costs far more with each further edit. So it widens step by step,
     and only for the posts that have no match yet.
     """
-    unknown = counts.where("post_key != ''").join(lookup, "post_key", "left_anti")
+    unknown = materialize(_unregistered(counts.select("post_key", "n_records"), lookup), "unknown")
     unmatched, found = unknown.select("post_key"), []
     for distance in range(1, edits + 1):
+        if found:
+            unmatched = materialize(unmatched.join(shuffled(found[-1]), "post_key", "left_anti"), "unmatched")
         pairs = close_pairs(unmatched, lookup.select("post_key"), distance).withColumnRenamed("probe", "post_key")
         best = F.expr("min(target) AS suggested_key"), F.expr("count(*) AS n_tied")
         found.append(materialize(pairs.groupBy("post_key", "distance").agg(*best), "matches"))
-        unmatched = unmatched.join(found[-1], "post_key", "left_anti")
-    nearest = functools.reduce(DataFrame.union, found)
     contracts = lookup.selectExpr("post_key AS suggested_key", "contract AS suggested_contract")
-    return unknown.join(skew_join(nearest, contracts, ["suggested_key"]), "post_key", "left").selectExpr(
+    nearest = skew_join(functools.reduce(DataFrame.union, found), shuffled(contracts), ["suggested_key"])
+    return unknown.join(shuffled(nearest), "post_key", "left").selectExpr(
         "post_key", "n_records", "suggested_key", "suggested_contract", "distance", "coalesce(n_tied, 0) AS n_tied"
     )
 
 
+def _unregistered(posts: DataFrame, lookup: DataFrame) -> DataFrame:
+    return posts.where("post_key != ''").join(shuffled(lookup), "post_key", "left_anti")
+
+
 def draft_entries(spellings: DataFrame, lookup: DataFrame, mappings: Mappings, current_id: int) -> DataFrame:
     """The next mapping, stored: a `post`, a `contract` and its `source` for each key that is registered or in use.
 
@@ -100,7 +105,7 @@ def draft_entries(spellings: DataFrame, lookup: DataFrame, mappings: Mappings, c
     is nearest to it ('spelling'), or else none ('open').
     """
     entries = mapping_entries(mappings.sheet(current_id))
-    current = entries.join(build_lookups(entries), "row_no", "left_semi").select(
+    current = entries.join(shuffled(build_lookups(entries)), "row_no", "left_semi").select(
         "post_key", trimmed("post").alias("post"), "contract", F.lit("current").alias("source")
     )
     past = (
@@ -108,10 +113,9 @@ def draft_entries(spellings: DataFrame, lookup: DataFrame, mappings: Mappings, c
         .groupBy("post_key")
         .agg(F.expr("max_by(contract, (saved_at, mapping_id)) AS past_contract"))
     )
-    new = spellings.where("post_key != ''").join(lookup, "post_key", "left_anti").join(past, "post_key", "left")
-    new = materialize(new, "new_posts")
+    new = materialize(_unregistered(spellings, lookup).join(shuffled(past), "post_key", "left"), "new_posts")
     nearest = suggest_matches(new.where("past_contract IS NULL"), lookup).where("n_tied = 1")
-    proposed = new.join(nearest.select("post_key", "suggested_contract"), "post_key", "left").selectExpr(
+    proposed = new.join(shuffled(nearest.select("post_key", "suggested_contract")), "post_key", "left").selectExpr(
         "post_key",
         "post",
         "coalesce(past_contract, suggested_contract) AS contract",

@@ -31,3 +31,12 @@ def test_suggestions_do_not_broadcast_the_cuts_of_posts(spark, awkward_tables, s
 def test_a_draft_does_not_broadcast_the_cuts_of_posts(spark, awkward_tables, searches):
     assert assert_matches_sql(draft_mapping_workbook(spark, awkward_tables), awkward_tables, "draft_mapping_workbook")
     assert {join for pairs in searches for join in comparing_joins(pairs)} == {"SortMergeJoin"}
+
+
+def test_a_draft_broadcasts_no_table_of_posts(spark, awkward_tables, written_frames, monkeypatch):
+    frame_type, checks = type(spark.range(0)), []
+    first = frame_type.first
+    monkeypatch.setattr(frame_type, "first", lambda frame: checks.append(frame) or first(frame))
+    draft_mapping_workbook(spark, awkward_tables)
+    plans = "".join(map(final_plan, written_frames + checks))
+    assert set(re.findall(r"(\w+Join) \[(?:post_key|suggested_key|row_no)#", plans)) == {"SortMergeJoin"}
