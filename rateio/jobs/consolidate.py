@@ -30,7 +30,7 @@ def consolidate_ledger(ledger: DataFrame, output: str, sheet_records: int = SHEE
 
     lines = exports.sheet_lines(records, materialize(workbooks, "workbooks"), _WORKBOOK, names=["file_name"])
     folder, name = f"{output}/workbooks", F.concat_ws("/", F.date_format("benefit_month", "yyyy-MM"), "file_name")
-    written = write_workbooks(render_workbooks(lines, _WORKBOOK), folder, name)
+    written = write_workbooks(render_workbooks(lines, _WORKBOOK, exports.LINE_ORDER), folder, name)
     manifest = publish_manifest(written, f"{output}/manifest", folder)
     publish(sources, f"{output}/sources")
     return manifest

@@ -1,6 +1,7 @@
 """The archive job in waves, so that a run that stops can be continued instead of repeated."""
 
 import datetime
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,18 +51,18 @@ def split_in_waves(
     )
     if not n_waves:
         return progress.read()
-    records = skew_join(inputs.reports.only(pending).records(), pending, ["report_id"])
-    records = publish(records, scratch_path(spark, "records"), partition_by="wave")
+    reports = inputs.reports_between(*pending.agg(F.min("report_id"), F.max("report_id")).first())
 
-    for number in range(n_waves):
+    for number, own_records in enumerate(_stored_by_wave(reports.only(pending).records(), pending, n_waves)):
         with scratch_scope(spark):
-            wave, own_records = (rows.where(F.col("wave") == number).drop("wave") for rows in (pending, records))
-            verdicts = inputs.reports.only(wave).verdicts()
+            wave = pending.where(F.col("wave") == number).drop("wave")
+            verdicts = reports.only(wave).verdicts()
             uploads = inputs.uploads.join(wave, "report_id", "left_semi")
             if upload_mappings:
                 export = Export.plan_by_upload(own_records, verdicts, inputs.mappings, uploads)
             else:
                 export = Export.plan(own_records, verdicts, lookup, uploads, run_date)
+            export = replace(export, status=materialize(export.status, "status"))
             manifest = materialize(export.archives(output), "manifest")
             if run_no > 1:
                 set_aside(progress.read().join(wave, "report_id", "left_semi"), manifest, f"{output}/archives")
@@ -70,16 +71,31 @@ def split_in_waves(
 
 
 def _pending_reports(inputs: Inputs, finished: DataFrame, waves: int, stop_after: int) -> tuple[DataFrame, int]:
-    """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids."""
-    expected = inputs.reports.layouts().select("report_id").union(inputs.uploads.select("report_id")).distinct()
-    unfinished = expected.join(finished, "report_id", "left_anti")
-    pending = materialize(unfinished.union(damaged_archives(finished)), "pending")
-    waves = min(waves, pending.count())
-    placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
+    """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids.
+
+    No cell is read for this, so that a run need not outline the reports that lie before or after its own.
+    """
+    with_rows = inputs.table("report_rows").where("row_no IS NOT NULL").select("report_id")
+    expected = with_rows.union(inputs.uploads.select("report_id")).distinct()
+    pending = expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)).persist()
+    try:
+        waves = min(waves, pending.count())
+        placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
+    finally:
+        pending.unpersist()
     dealt = placed.selectExpr("report_id", f"(place - 1) * {waves} DIV group_total AS wave")
     return materialize(dealt.where(F.col("wave") < stop_after), "waves"), min(waves, stop_after)
 
 
+def _stored_by_wave(records: DataFrame, pending: DataFrame, n_waves: int) -> list[DataFrame]:
+    """The records of each wave, stored in one pass. Those of a single wave need no join and no sort for that."""
+    if n_waves == 1:
+        return [materialize(records, "records")]
+    path = scratch_path(records.sparkSession, "records")
+    stored = publish(skew_join(records, pending, ["report_id"]), path, partition_by="wave")
+    return [stored.where(F.col("wave") == number).drop("wave") for number in range(n_waves)]
+
+
 def _finished(status: DataFrame, manifest: DataFrame, run_no: int) -> DataFrame:
     contents = read_archives(manifest).groupBy("report_id").agg(F.expr("count(*) AS n_entries"), *combined_totals())
     return (

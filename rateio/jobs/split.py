@@ -82,20 +82,21 @@ class Export:
         records, lookup = inputs.with_lookup(inputs.stored_records)
         return cls.plan(records, inputs.reports.verdicts(), lookup, inputs.uploads, run_date)
 
-    def assigned_records(self) -> DataFrame:
-        """The records with their contracts."""
-        return summaries.with_contracts(self.records, self.posts)
+    def assigned_records(self, workbooks: DataFrame) -> DataFrame:
+        """The records of `workbooks`, with their contracts. They are chosen by their posts, and so joined only once."""
+        posts = skew_join(self.posts, workbooks, exports.WORKBOOK_KEY, "left_semi")
+        return summaries.with_contracts(self.records, posts)
 
     def sheet_lines(self) -> DataFrame:
         """The header, record and total lines of every workbook."""
         totals, run_date = summaries.contract_totals(self.posts), self.run_date or datetime.date.today()
         named = exports.with_names(exports.with_settings(totals, self.settings, run_date))
         workbooks = materialize(exports.exported(named, self.status), "workbooks")
-        return exports.sheet_lines(self.assigned_records(), workbooks, names=["archive_name", "entry_name"])
+        return exports.sheet_lines(self.assigned_records(workbooks), workbooks, names=["archive_name", "entry_name"])
 
     def archives(self, output: str) -> DataFrame:
         """The manifest of the archives, which are written when it is computed."""
-        return write_archives(render_workbooks(self.sheet_lines()), f"{output}/archives")
+        return write_archives(render_workbooks(self.sheet_lines(), order=exports.LINE_ORDER), f"{output}/archives")
 
     def deliver(self, output: str, files: DataFrame | None = None) -> DataFrame:
         """Write the archives and the tables that go with them, and return the manifest.
@@ -114,7 +115,8 @@ class Export:
     def deliver_unzipped(self, output: str) -> DataFrame:
         """Write the status table and `workbooks/<report_id>/<entry name>`, and return the list of those files."""
         folder, name = f"{output}/workbooks", F.concat_ws("/", "report_id", exports.storable_name("entry_name"))
-        written = write_workbooks(render_workbooks(self.sheet_lines().drop("archive_name")), folder, name)
+        workbooks = render_workbooks(self.sheet_lines().drop("archive_name"), order=exports.LINE_ORDER)
+        written = write_workbooks(workbooks, folder, name)
         files, _ = together(
             self.records.sparkSession,
             lambda: publish_manifest(written, f"{output}/workbook_files", folder),

@@ -22,6 +22,8 @@ from rateio.functions.text import safe_name
 from rateio.plans.partitioning import skew_join
 
 WORKBOOK_KEY = ["report_id", "contract"]
+# What the lines of a workbook are sorted by to be numbered.
+LINE_ORDER = ["part", "row_no"]
 
 _BEFORE_MONTH = ENTRY_NAME.split("%s")[1]
 
@@ -96,6 +98,7 @@ def sheet_lines(
     """The lines of each of `workbooks`, numbered from 0: a header, its records in source order, and a total.
 
     A line has its `texts` and then its `amount`. The sheet's title and the `names` stand on the header line alone.
+    `assigned` holds the records of these workbooks and no others.
     """
     def texts(name: str, tax_id: str, post: str) -> str:
         # The sheet of unmapped records also shows the posts, which are what someone has to register.
@@ -106,7 +109,7 @@ def sheet_lines(
     headers = workbooks.selectExpr(
         *key, "0 AS part", f"array_append({titles}, {amount}) AS texts", *names, "sheet_title"
     )
-    records = skew_join(assigned, workbooks, key, "left_semi").selectExpr(
+    records = assigned.selectExpr(
         *key, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
     )
     totals = workbooks.selectExpr(
@@ -117,5 +120,5 @@ def sheet_lines(
     )
     lines = headers.unionByName(records, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
     # A window per workbook is safe: none has more lines than a worksheet holds.
-    line_no = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY part, row_no) - 1L AS line_no"
-    return lines.selectExpr("* EXCEPT (part, row_no)", line_no, "part = 1 AS is_record")
+    line_no = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(LINE_ORDER)}) - 1L AS line_no"
+    return lines.selectExpr("*", line_no, "part = 1 AS is_record")

@@ -24,7 +24,7 @@ def post_totals(records: DataFrame) -> DataFrame:
 def with_contracts(records: DataFrame, assigned_totals: DataFrame) -> DataFrame:
     """The records that those totals were made of, each with the `contract` of its total."""
     contracts = assigned_totals.select("report_id", "post", "contract")
-    return skew_join(records, contracts, ["post", "report_id"]).select(*records.columns, "contract")
+    return skew_join(records, contracts, ["report_id", "post"]).select(*records.columns, "contract")
 
 
 def contract_totals(assigned_totals: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 import functools
 import posixpath
 import zipfile
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from itertools import chain, groupby
 from operator import attrgetter
 
+from pyarrow import NativeFile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +16,20 @@ from rateio.functions.money import TOTAL
 from rateio.plans.partitioning import fan_out
 from rateio.plans.tasks import map_rows
 from rateio.sinks import xlsx
+from rateio.sinks.packages import compressed_part, package_of, parts_of, unpacked
 
 MANIFEST = "report_id BIGINT, contract STRING, entry_no INT, path STRING, archive_bytes BIGINT"
 
 _ENTRIES_PER_TASK = 256
+# An archive up to this size is held whole, and so written or read in one go.
+_SMALL_ARCHIVE_BYTES = 1 << 20
 
 
 def write_archives(workbooks: DataFrame, folder: str) -> DataFrame:
     """The manifest of the archives `folder/<report_id>/<archive_name>`, which are written when it is computed.
 
-    A ZIP is one file and so has one writer. That task only copies finished workbooks into it, one at a time and
-    without compressing them again; rendering them has been spread over the cluster by contract.
+    A ZIP is one file and so has one writer. That task only copies finished workbooks into it, without compressing
+    them again; rendering them has been spread over the cluster by contract.
     """
     ordered = workbooks.repartition("report_id").sortWithinPartitions("report_id", "contract")
     return map_rows(ordered, functools.partial(_pack, storage.qualified(workbooks.sparkSession, folder)), MANIFEST)
@@ -33,17 +37,38 @@ def write_archives(workbooks: DataFrame, folder: str) -> DataFrame:
 
 def _pack(folder: str, workbooks: Iterator) -> Iterator[tuple]:
     for (report_id, archive_name), books in groupby(workbooks, attrgetter("report_id", "archive_name")):
-        name, contracts = f"{report_id}/{archive_name}", []
+        name = f"{report_id}/{archive_name}"
         with storage.create_file(folder, name) as stream:
-            with zipfile.ZipFile(stream, "w") as archive:
-                for book in books:
-                    archive.writestr(xlsx.entry(book.entry_name), book.content, compresslevel=0)
-                    contracts.append(book.contract)
+            contracts = _write_entries(stream, books)
             size = stream.tell()
         for entry_no, contract in enumerate(contracts, 1):
             yield report_id, contract, entry_no, f"{folder}/{name}", size
 
 
+def _write_entries(stream: NativeFile, books: Iterator) -> list[str]:
+    """Write the workbooks as an archive and return their contracts."""
+    held, size = [], 0
+    for book in books:
+        held.append(book)
+        size += len(book.content)
+        if size > _SMALL_ARCHIVE_BYTES:
+            return _stream_entries(stream, chain(held, books))
+    # A null character ends an entry's name, as it does for `zipfile`.
+    parts = [compressed_part(book.entry_name.partition("\0")[0], [book.content], level=0) for book in held]
+    stream.write(package_of(parts))
+    return [book.contract for book in held]
+
+
+def _stream_entries(stream: NativeFile, books: Iterator) -> list[str]:
+    """The same for an archive of any size, a workbook at a time."""
+    contracts = []
+    with zipfile.ZipFile(stream, "w") as archive:
+        for book in books:
+            archive.writestr(xlsx.entry(book.entry_name), book.content, compresslevel=0)
+            contracts.append(book.contract)
+    return contracts
+
+
 def read_archives(manifest: DataFrame) -> DataFrame:
     """Open every entry of the manifest and report its names, its number of records and its total, as written."""
     slices = fan_out(manifest, "path", F.expr(f"entry_no DIV {_ENTRIES_PER_TASK}"))
@@ -57,12 +82,21 @@ def read_archives(manifest: DataFrame) -> DataFrame:
 
 def _unpack(manifest: Iterator) -> Iterator[tuple]:
     for path, entries in groupby(manifest, attrgetter("path")):
-        with storage.open_file(path) as stream, zipfile.ZipFile(stream) as archive:
+        with storage.open_file(path) as stream:
+            archive_name, read_entry = posixpath.basename(path), _entry_reader(stream)
             for entry in entries:
-                member = archive.infolist()[entry.entry_no - 1]
-                n_lines, total = xlsx.measure_sheet(archive.read(member))
-                names = posixpath.basename(path), entry.entry_no, member.filename
-                yield entry.report_id, entry.contract, *names, n_lines - 2, total
+                entry_name, content = read_entry(entry.entry_no - 1)
+                n_lines, total = xlsx.measure_sheet(content)
+                yield entry.report_id, entry.contract, archive_name, entry.entry_no, entry_name, n_lines - 2, total
+
+
+def _entry_reader(stream: NativeFile) -> Callable[[int], tuple[str, bytes]]:
+    """A function from a place in the archive to that entry's name and content, whose checksum it verifies."""
+    if stream.size() <= _SMALL_ARCHIVE_BYTES and (parts := parts_of(stream.read())):
+        return lambda place: (parts[place].name.decode(), b"".join(unpacked(parts[place])))
+    archive = zipfile.ZipFile(stream)
+    members = archive.infolist()
+    return lambda place: (members[place].filename, archive.read(members[place]))
 
 
 def damaged_archives(archives: DataFrame) -> DataFrame:

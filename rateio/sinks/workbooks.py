@@ -2,7 +2,7 @@
 
 import functools
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -24,14 +24,15 @@ _WIDTHS = {3: (44, 15, 18), 4: (44, 15, 44, 18)}
 _LINE = ["line_no", "is_record", "texts", "amount", "sheet_title"]
 
 
-def render_workbooks(lines: DataFrame, key: list[str] = WORKBOOK_KEY) -> DataFrame:
+def render_workbooks(lines: DataFrame, key: list[str] = WORKBOOK_KEY, order: Sequence[str] = ("line_no",)) -> DataFrame:
     """Turn sheet lines into one row per `key`, with the names on its header line and its `content`.
 
-    A workbook is the largest unit that a task handles, and the rows of a worksheet are limited in number.
+    A workbook is the largest unit that a task handles, and the rows of a worksheet are limited in number. `order` must
+    sort its lines as `line_no` does. Given the columns that they were numbered by, Spark does not sort them again.
     """
-    labels = lines.select(*key, *lines.drop(*key, *_LINE).columns)
+    labels = lines.select(*key, *lines.drop(*key, *order, *_LINE).columns)
     markup = (
-        xlsx.with_markup(lines.repartition(*key).sortWithinPartitions(*key, "line_no"), max_texts=max(_WIDTHS))
+        xlsx.with_markup(lines.repartition(*key).sortWithinPartitions(*key, *order), max_texts=max(_WIDTHS))
         .withColumn("sheet_title", xlsx.xml_text(F.col("sheet_title")))
         .selectExpr(*labels.columns, "sheet_title", "size(texts) AS n_texts", "line_no = 0 AS is_header", "markup")
     )

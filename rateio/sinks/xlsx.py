@@ -6,12 +6,13 @@ import re
 import zipfile
 from collections.abc import Iterable, Iterator
 from itertools import chain
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rateio.conventions import AMOUNT_FORMAT, TOTAL_FORMAT
-from rateio.sinks.packages import Part, compressed_part, package_of
+from rateio.sinks.packages import Part, compressed_part, package_of, parts_of, unpacked
 from rateio.sources.xlsx import Rows, read_cells, unescape
 
 _XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -80,7 +81,9 @@ def xml_text(text: Column) -> Column:
     escaped = F.regexp_replace(text, r"_(?=x\p{XDigit}{4})", "_x005F_")
     for character, entity in _ENTITIES.items():
         escaped = F.replace(escaped, F.lit(character), F.lit(entity))
-    return F.when(text.rlike(f"[{''.join(_ENTITIES)}_]"), escaped).otherwise(text)
+    # Unlike a pattern, these tests do not decode the text.
+    may_change = functools.reduce(or_, map(text.contains, [*_ENTITIES, "_"]))
+    return F.when(may_change, escaped).otherwise(text)
 
 
 def with_markup(lines: DataFrame, max_texts: int) -> DataFrame:
@@ -130,18 +133,23 @@ def _sheet_start(widths: tuple[int, ...]) -> bytes:
     ).encode()
 
 
+@functools.lru_cache(maxsize=1 << 12)
+def _book_part(title: str) -> Part:
+    """The part that names the sheet, which is the same in all workbooks of a contract."""
+    book = (
+        f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
+        f'<sheets><sheet name="{title}" sheetId="1" r:id="worksheet"/></sheets></workbook>'
+    )
+    return compressed_part(_BOOK, [_legal(book.encode())])
+
+
 def workbook(title: str, widths: tuple[int, ...], rows: Iterable[bytes]) -> bytes:
     """A workbook of one sheet whose first row stays in view.
 
     `title` is XML-escaped already, and `rows` is their markup in UTF-8, any number of whole rows at a time.
     """
-    book = (
-        f'{_XML}<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}">'
-        f'<sheets><sheet name="{title}" sheetId="1" r:id="worksheet"/></sheets></workbook>'
-    )
     sheet = chain([_sheet_start(widths)], map(_legal, rows), [b"</sheetData></worksheet>"])
-    own_parts = compressed_part(_BOOK, [_legal(book.encode())]), compressed_part(_SHEET, sheet)
-    return package_of(_fixed_parts() + own_parts)
+    return package_of([*_fixed_parts(), _book_part(title), compressed_part(_SHEET, sheet)])
 
 
 def _legal(markup: bytes) -> bytes:
@@ -159,11 +167,11 @@ def read_sheet(content: bytes) -> tuple[str, Rows]:
     if not content.startswith(b"".join(part.stored for part in _fixed_parts())):
         return read_cells(content, None, number=str)
     package = zipfile.ZipFile(io.BytesIO(content))
-    return _plain(_TITLE.search(package.read(_BOOK).decode())[1]), _sheet_rows(package)
+    return _plain(_TITLE.search(package.read(_BOOK).decode())[1]), _sheet_rows(content)
 
 
-def _sheet_rows(package: zipfile.ZipFile) -> Rows:
-    for piece in _sheet_pieces(package):
+def _sheet_rows(content: bytes) -> Rows:
+    for piece in _sheet_pieces(content):
         markup, rows = piece.decode(), []
         has_escapes, cells = "&" in markup or "_x" in markup, _CELL.findall(markup)
         if len(cells) != piece.count(b"<c "):
@@ -189,7 +197,7 @@ def measure_sheet(content: bytes) -> tuple[int, str]:
     Texts are escaped, so tags can be counted without parsing the sheet, at a tenth of the cost.
     """
     n_rows, last_with_number = 0, b""
-    for piece in _sheet_pieces(zipfile.ZipFile(io.BytesIO(content))):
+    for piece in _sheet_pieces(content):
         n_rows += piece.count(_ROW_END)
         if b"<v>" in piece:
             last_with_number = piece
@@ -197,10 +205,19 @@ def measure_sheet(content: bytes) -> tuple[int, str]:
     return n_rows, last_with_number[start:end].decode()
 
 
-def _sheet_pieces(package: zipfile.ZipFile) -> Iterator[bytes]:
+def _sheet_pieces(content: bytes) -> Iterator[bytes]:
     """The sheet's markup up to its last row, in pieces that end with a row. Whole, it can take hundreds of MB."""
     unfinished = b""
-    with package.open(_SHEET) as sheet:
-        while more := sheet.read(_PIECE_BYTES):
-            rows, end, unfinished = (unfinished + more).rpartition(_ROW_END)
-            yield rows + end
+    for more in _sheet_bytes(content):
+        rows, end, unfinished = (unfinished + more).rpartition(_ROW_END)
+        yield rows + end
+
+
+def _sheet_bytes(content: bytes) -> Iterator[bytes]:
+    """The sheet's file in pieces. `zipfile` takes longer to open a package than a short sheet takes to unpack."""
+    parts = parts_of(content, _fixed_parts())
+    if parts and parts[-1].name == _SHEET.encode():
+        yield from unpacked(parts[-1])
+    else:
+        with zipfile.ZipFile(io.BytesIO(content)).open(_SHEET) as sheet:
+            yield from iter(lambda: sheet.read(_PIECE_BYTES), b"")
