@@ -40,11 +40,6 @@ class Inputs:
         """All reports, outlined."""
         return Reports(self.sheet_rows, stored_outline(self.table("report_rows")))
 
-    def reports_between(self, first_id: int, last_id: int) -> Reports:
-        """The reports in a range of ids, outlined. The rows of the others are left behind at the scan."""
-        wanted = F.col("report_id").between(first_id, last_id)
-        return Reports(self.sheet_rows.where(wanted), stored_outline(self.table("report_rows").where(wanted)))
-
     @cached_property
     def uploads(self) -> DataFrame:
         """One row per upload, with its benefit month."""

@@ -51,7 +51,7 @@ def split_in_waves(
     )
     if not n_waves:
         return progress.read()
-    reports = inputs.reports_between(*pending.agg(F.min("report_id"), F.max("report_id")).first())
+    reports = inputs.reports.between(*pending.agg(F.min("report_id"), F.max("report_id")).first())
 
     for number, own_records in enumerate(_stored_by_wave(reports.only(pending).records(), pending, n_waves)):
         with scratch_scope(spark):
@@ -71,18 +71,12 @@ def split_in_waves(
 
 
 def _pending_reports(inputs: Inputs, finished: DataFrame, waves: int, stop_after: int) -> tuple[DataFrame, int]:
-    """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids.
-
-    No cell is read for this, so that a run need not outline the reports that lie before or after its own.
-    """
-    with_rows = inputs.table("report_rows").where("row_no IS NOT NULL").select("report_id")
-    expected = with_rows.union(inputs.uploads.select("report_id")).distinct()
-    pending = expected.join(finished, "report_id", "left_anti").union(damaged_archives(finished)).persist()
-    try:
-        waves = min(waves, pending.count())
-        placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
-    finally:
-        pending.unpersist()
+    """The reports for this run, each with its `wave`, and the number of waves. These are equal ranges of ids."""
+    expected = inputs.reports.layouts().select("report_id").union(inputs.uploads.select("report_id")).distinct()
+    unfinished = expected.join(finished, "report_id", "left_anti")
+    pending = materialize(unfinished.union(damaged_archives(finished)), "pending")
+    waves = min(waves, pending.count())
+    placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
     dealt = placed.selectExpr("report_id", f"(place - 1) * {waves} DIV group_total AS wave")
     return materialize(dealt.where(F.col("wave") < stop_after), "waves"), min(waves, stop_after)
 

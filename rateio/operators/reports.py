@@ -41,6 +41,11 @@ class Reports:
         """The reports whose `report_id` is in `wanted`."""
         return Reports(self.sheet_rows, self.outline.join(wanted, "report_id", "left_semi"))
 
+    def between(self, first_id: int, last_id: int) -> "Reports":
+        """The reports in a range of ids. The rows of the others are left behind at the scan."""
+        wanted = F.col("report_id").between(first_id, last_id)
+        return Reports(self.sheet_rows.where(wanted), self.outline.where(wanted))
+
     def layouts(self) -> DataFrame:
         """One row per report: its header row, its column positions, and the required fields that it lacks."""
         lacking = ", ".join(f"IF({field}_idx IS NULL, '{field}', NULL)" for field in REQUIRED_FIELDS)

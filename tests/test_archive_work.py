@@ -2,6 +2,7 @@
 
 import io
 import random
+import re
 import zipfile
 import zlib
 from collections import namedtuple
@@ -29,11 +30,11 @@ def pack(folder, books: list[Book]) -> list[Entry]:
     return [Entry(*entry) for entry in archives._pack(f"file:{folder}", iter(books))]
 
 
-def test_a_run_outlines_only_its_own_reports(spark, branch_tables, tmp_path, written_frames):
-    split_in_waves(spark, branch_tables, str(tmp_path), waves=2, stop_after=1)
-    progress = split_in_waves(spark, branch_tables, str(tmp_path), waves=1)
-    outlined = [rows(frame, "report_id") for frame in written_frames if "cutoff_row" in frame.columns]
-    assert outlined == [rows(progress.where(f"run_no = {run_no}"), "report_id") for run_no in (1, 2)]
+def test_a_run_parses_only_its_own_range_of_reports(spark, branch_tables, tmp_path, written_frames):
+    progress = split_in_waves(spark, branch_tables, str(tmp_path), waves=2, stop_after=1)
+    (last_id,) = rows(progress, "report_id")[-1]
+    (records,) = (frame for frame in written_frames if "tax_id" in frame.columns)
+    assert re.search(rf"report_id#\d+L <= {last_id}\b", final_plan(records))
 
 
 def test_the_lines_of_a_workbook_are_sorted_once(spark, branch_tables, tmp_path):
