@@ -33,10 +33,14 @@ def usable_headers(sheet_rows: DataFrame) -> DataFrame:
 
 
 def mapping_entries(sheet_rows: DataFrame, *more: Column) -> DataFrame:
-    """Every row below a usable header: its `post` as written, its `post_key`, and its trimmed `contract` or null."""
+    """Every row below a usable header: its `post` as written, its `post_key`, and its trimmed `contract` or null.
+
+    The headers are three numbers per sheet, however long it is. They are broadcast, so the rows stay where they are.
+    """
     cells = (F.expr(f"get(cells, {field}_idx) AS {field}") for field in ("post", "contract"))
     return (
-        skew_join(sheet_rows.where("row_no > 0"), usable_headers(sheet_rows), ["mapping_id"])
+        sheet_rows.where("row_no > 0")
+        .join(F.broadcast(usable_headers(sheet_rows)), "mapping_id")
         .select("mapping_id", "row_no", *cells, *more)
         .withColumns({"post_key": text_key("post"), "contract": F.when(F.expr("contract != ''"), trimmed("contract"))})
     )

@@ -109,7 +109,8 @@ def draft_entries(spellings: DataFrame, lookup: DataFrame, mappings: Mappings, c
         "post_key", trimmed("post").alias("post"), "contract", F.lit("current").alias("source")
     )
     past = (
-        skew_join(mappings.lookups(), mappings.defaults(), ["mapping_id"])
+        mappings.lookups()
+        .join(F.broadcast(mappings.defaults()), "mapping_id")
         .groupBy("post_key")
         .agg(F.expr("max_by(contract, (saved_at, mapping_id)) AS past_contract"))
     )

@@ -31,13 +31,13 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
         full = materialize(
             targets.where(f"length(rest) > {edits}").groupBy("bucket").count().where(f"count > {crowded}"), "crowded"
         )
-        sparse = skew_join(targets, full, ["bucket"], "left_anti")
+        sparse = _filter_by_bucket(targets, full, "left_anti")
         # Spark takes the cuts to be as small as the compressed texts that they come from, and would broadcast them.
         candidates.append(skew_join(probes, sparse.hint("merge"), ["bucket"]).select("probe", "target"))
         if full.isEmpty():
             break
-        probes = materialize(skew_join(probes, full, ["bucket"], "left_semi").distinct(), "probes")
-        targets = materialize(skew_join(targets, full, ["bucket"], "left_semi"), "targets")
+        probes = materialize(_filter_by_bucket(probes, full, "left_semi").distinct(), "probes")
+        targets = materialize(_filter_by_bucket(targets, full, "left_semi"), "targets")
 
     return (
         functools.reduce(DataFrame.union, candidates)
@@ -47,6 +47,15 @@ def close_pairs(probes: DataFrame, targets: DataFrame, edits: int, crowded: int
     )
 
 
+def _filter_by_bucket(cuts: DataFrame, buckets: DataFrame, how: str) -> DataFrame:
+    """The cuts that are ('left_semi') or are not ('left_anti') in one of `buckets`.
+
+    The key is a single number, since a broadcast on the two keys of `skew_join` takes a memory page of up to 64 MB
+    however few its rows. No later step is partitioned by the complement, so a hot bucket can still be split.
+    """
+    return cuts.join(buckets.selectExpr("~bucket AS complement"), F.expr("~bucket = complement"), how)
+
+
 def _probe_cuts(edits: int) -> list[tuple[int, int]]:
     """Where a probe may hold a segment: which segment, and how far the edits before it moved it."""
     return [(segment, shift) for segment in range(edits + 1) for shift in range(-segment, segment + 1)]

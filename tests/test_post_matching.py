@@ -1,6 +1,7 @@
 """The search for misspelled posts, which must keep its many cuts of each post on the executors."""
 
 import re
+from itertools import product
 
 import pytest
 
@@ -8,7 +9,9 @@ from rateio.operators import posts
 from rateio.plans.edit_distance import close_pairs
 from rateio.queries.mapping import draft_mapping_workbook
 from rateio.queries.posts import suggest_post_matches
-from tests.helpers import assert_matches_sql, final_plan
+from tests.helpers import assert_matches_sql, final_plan, rows
+
+SMALL_BROADCAST = 2 << 20
 
 
 @pytest.fixture
@@ -23,6 +26,25 @@ def comparing_joins(pairs) -> list[str]:
     return re.findall(r"(\w+Join)\b.*levenshtein", final_plan(pairs))
 
 
+def broadcast_sizes(frames: list) -> list[int]:
+    """The bytes of memory that each broadcast takes when the frames are computed."""
+    sizes, nodes = [], []
+    for frame in frames:
+        frame.collect()
+        nodes.append(frame._jdf.queryExecution().executedPlan())
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "BroadcastExchange":
+            sizes.append(node.metrics().apply("dataSize").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += map(node.children().apply, range(node.children().size()))
+    return sizes
+
+
 def test_suggestions_do_not_broadcast_the_cuts_of_posts(spark, awkward_tables, searches):
     assert assert_matches_sql(suggest_post_matches(spark, awkward_tables), awkward_tables, "suggest_post_matches")
     assert comparing_joins(searches[0]) == ["SortMergeJoin"]
@@ -40,3 +62,17 @@ def test_a_draft_broadcasts_no_table_of_posts(spark, awkward_tables, written_fra
     draft_mapping_workbook(spark, awkward_tables)
     plans = "".join(map(final_plan, written_frames + checks))
     assert set(re.findall(r"(\w+Join) \[(?:post_key|suggested_key|row_no)#", plans)) == {"SortMergeJoin"}
+
+
+def test_splitting_crowded_buckets_takes_only_small_broadcasts(spark, written_frames):
+    names = [f"PORTARIA CENTRAL {''.join(letters)}" for letters in product("ABC", repeat=3)]
+    probe = "PORTARIA CENTRAL ABX"
+    pairs = close_pairs(spark.createDataFrame([probe], "string"), spark.createDataFrame(names, "string"), 1, crowded=4)
+    assert rows(pairs) == [(probe, f"PORTARIA CENTRAL AB{letter}", 1) for letter in "ABC"]
+    assert 0 < max(broadcast_sizes([*written_frames, pairs])) < SMALL_BROADCAST
+
+
+def test_a_draft_takes_only_small_broadcasts_beside_that_of_the_outline(spark, awkward_tables, written_frames):
+    draft = draft_mapping_workbook(spark, awkward_tables)
+    *others, _ = sorted(broadcast_sizes([*written_frames, draft]))
+    assert 0 < max(others) < SMALL_BROADCAST
