@@ -44,7 +44,9 @@ def stored_outline(sheet_rows: DataFrame) -> DataFrame:
 
 
 def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
-    """Reduce sheet rows to a count per block, and the few rows that could be a header or the start of a footer.
+    """Reduce sheet rows, in one scan, to the few that could be a header or the start of a footer.
+
+    The other rows of a block fall together, so the `n_rows` of its landmarks add up to the size of the block.
 
     Which column holds the batch, and so the grand total, is not known until the header is. `total_cells` therefore
     notes every cell that would qualify. Landmarks found in separate sets of rows can simply be put together.
@@ -57,9 +59,9 @@ def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
         "has_label": has_footer_label(),
         "has_total": is_grand_total(whole_row),
     }
-    candidates = (
+    return (
         rows.withColumns(signs)
-        .where(" OR ".join(signs))
+        .withColumn("cells", F.expr("IF(may_be_header OR has_total, cells, NULL)"))
         .withColumns({
             "keys": F.when(F.expr("may_be_header"), F.transform("cells", text_key)),
             "total_cells": F.when(F.expr("has_total"), F.transform("cells", is_grand_total)),
@@ -69,13 +71,11 @@ def find_landmarks(sheet_rows: DataFrame) -> DataFrame:
             "has_label",
             "total_cells",
             F.expr(f"IF({names_people}, struct(row_no AS header_row, {positions}), NULL) AS header"),
-            # Rows near the top stay apart, because they may turn out to lie above the header.
-            F.expr(f"least(row_no, {HEADER_SEARCH_ROWS}) AS depth"),
+            # Candidates near the top stay apart, because they may turn out to lie above the header.
+            F.expr(f"IF({' OR '.join(signs)}, least(row_no, {HEADER_SEARCH_ROWS}), NULL) AS depth"),
         )
-        .agg(F.expr("min(row_no) AS first_row"))
+        .agg(F.expr("min(row_no) AS first_row"), F.expr("count(*) AS n_rows"))
     )
-    sizes = rows.groupBy(*BLOCK_KEY).agg(F.expr("count(*) AS n_rows"))
-    return candidates.unionByName(sizes, allowMissingColumns=True)
 
 
 def outline_reports(landmarks: DataFrame) -> DataFrame:
