@@ -76,6 +76,8 @@ def _pending_reports(inputs: Inputs, finished: DataFrame, waves: int, stop_after
     unfinished = expected.join(finished, "report_id", "left_anti")
     pending = materialize(unfinished.union(damaged_archives(finished)), "pending")
     waves = min(waves, pending.count())
+    if waves <= 1:
+        return pending.withColumn("wave", F.lit(0)), min(waves, stop_after)
     placed = running_total(pending, F.lit(1), "place", keys=[], order=["report_id"])
     dealt = placed.selectExpr("report_id", f"(place - 1) * {waves} DIV group_total AS wave")
     return materialize(dealt.where(F.col("wave") < stop_after), "waves"), min(waves, stop_after)

@@ -13,7 +13,8 @@ from rateio.jobs.inputs import Inputs
 from rateio.jobs.resume import split_in_waves
 from rateio.jobs.split import Export
 from rateio.sinks import archives, xlsx
-from tests.helpers import final_plan, rows
+from tests import branches
+from tests.helpers import final_plan, rows, write_tables
 
 Book = namedtuple("Book", "report_id archive_name contract entry_name content")
 Entry = namedtuple("Entry", "report_id contract entry_no path archive_bytes")
@@ -37,6 +38,17 @@ def test_a_run_parses_only_its_own_range_of_reports(spark, branch_tables, tmp_pa
     assert re.search(rf"report_id#\d+L <= {last_id}\b", final_plan(records))
 
 
+def test_a_single_wave_takes_all_open_reports_without_ranking_them(spark, tmp_path, written_frames):
+    tables = branches.tables()
+    # Made up for the test: every upload is logged twice, and one more has no sheet.
+    uploads = [*tables["report_uploads"] * 2, (9, *tables["report_uploads"][0][1:])]
+    data_dir = write_tables(tmp_path / "in", **tables | {"report_uploads": uploads})
+    finished = [(report_id, 1) for report_id in (1, 2, 3, 4, 5, 9)]
+    for waves in (1, 10):
+        assert rows(split_in_waves(spark, data_dir, f"{tmp_path}/out", waves=waves), "report_id", "run_no") == finished
+    assert not [frame.columns for frame in written_frames if "wave" in frame.columns]
+
+
 def test_the_lines_of_a_workbook_are_sorted_once(spark, branch_tables, tmp_path):
     plan = final_plan(Export.from_tables(Inputs(spark, branch_tables)).archives(str(tmp_path)))
     after_numbering, window, _ = plan.rpartition("MapInArrow")[2].partition("Window")
