@@ -1,6 +1,6 @@
 """One workbook per contract and month, covering all branches, for clients who do not want one per report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rateio.conventions import SHEET_RECORDS
@@ -14,6 +14,8 @@ from rateio.sinks.workbooks import render_workbooks, write_workbooks
 
 _GROUP = ["benefit_month", "contract"]
 _WORKBOOK = [*_GROUP, "part_no"]
+_SOURCE = ["branch_id", "report_id"]
+_LINE_ORDER = ["part", "branch_id", "row_no"]
 
 
 def consolidate_ledger(ledger: DataFrame, output: str, sheet_records: int = SHEET_RECORDS) -> DataFrame:
@@ -22,15 +24,55 @@ def consolidate_ledger(ledger: DataFrame, output: str, sheet_records: int = SHEE
     Records stand by branch and then in source order. Those beyond `sheet_records` continue in further parts, each with
     its own header and total and each written by its own task. The table `sources` has the reports behind each part.
     """
-    numbered = number_rows(ledger, "place", keys=_GROUP, order=["branch_id", "row_no"])
-    part_no = F.expr(f"CAST((place - 1) DIV {sheet_records} + 1 AS INT)")
-    records = numbered.withColumns({"part_no": part_no, "row_no": F.col("place")})
-    sources = materialize(records.groupBy(*_WORKBOOK, "branch_id", "report_id").agg(*record_totals()), "sources")
+    records, sources = _in_parts(materialize(ledger.dropna(subset=_GROUP), "ledger"), sheet_records)
     workbooks = exports.with_monthly_names(sources.groupBy(*_WORKBOOK).agg(*combined_totals()))
 
-    lines = exports.sheet_lines(records, materialize(workbooks, "workbooks"), _WORKBOOK, names=["file_name"])
+    lines = exports.sheet_lines(records, materialize(workbooks, "workbooks"), _WORKBOOK, ["file_name"], _LINE_ORDER)
     folder, name = f"{output}/workbooks", F.concat_ws("/", F.date_format("benefit_month", "yyyy-MM"), "file_name")
-    written = write_workbooks(render_workbooks(lines, _WORKBOOK, exports.LINE_ORDER), folder, name)
+    written = write_workbooks(render_workbooks(lines, _WORKBOOK, _LINE_ORDER), folder, name)
     manifest = publish_manifest(written, f"{output}/manifest", folder)
     publish(sources, f"{output}/sources")
     return manifest
+
+
+def _in_parts(ledger: DataFrame, sheet_records: int) -> tuple[DataFrame, DataFrame]:
+    """The records with their `part_no`, and their stored totals per part and report.
+
+    The sizes of the branches say which part each falls in. Records are numbered only in a branch that is cut by the
+    end of a sheet.
+    """
+    def part_after(n_earlier: str) -> Column:
+        return F.expr(f"CAST(({n_earlier}) DIV {sheet_records} + 1 AS INT)")
+
+    shares = materialize(_shares(ledger), "shares")
+    shares = shares.withColumn("is_cut", part_after("offset") < part_after("offset + n_of_branch - 1"))
+    # Both are empty unless a month overflows a sheet, and are stored so that the joins know it.
+    later = materialize(shares.where(F.col("offset") + F.col("n_of_branch") > sheet_records), "later_shares")
+    cut = materialize(later.where("is_cut"), "cut_shares")
+
+    whole = _with_share(ledger, later, "left").where("is_cut IS NOT TRUE")
+    whole = whole.select(*ledger.columns, part_after("coalesce(offset, 0)").alias("part_no"))
+    divided = materialize(_with_share(ledger, cut, "inner"), "cut_records")
+    divided = number_rows(divided, "place", keys=[*_GROUP, "offset"], order=["row_no"])
+    divided = divided.select(*ledger.columns, part_after("offset + place - 1").alias("part_no"))
+
+    of_divided = divided.groupBy(*_WORKBOOK, *_SOURCE).agg(*record_totals())
+    of_whole = shares.where("NOT is_cut").withColumn("part_no", part_after("offset")).select(*of_divided.columns)
+    return whole.unionByName(divided), materialize(of_whole.unionByName(of_divided), "sources")
+
+
+def _shares(ledger: DataFrame) -> DataFrame:
+    """Each report's totals in a month and contract, with its branch's size and `offset`, the records before it.
+
+    The windows see one row per branch, however many records the contract has.
+    """
+    up_to_branch = F.sum("n_records").over(Window.partitionBy(*_GROUP).orderBy("branch_id"))
+    of_branch = F.sum("n_records").over(Window.partitionBy(*_GROUP).orderBy("branch_id").rangeBetween(0, 0))
+    totals = ledger.groupBy(*_GROUP, *_SOURCE).agg(*record_totals())
+    return totals.withColumns({"offset": up_to_branch - of_branch, "n_of_branch": of_branch})
+
+
+def _with_share(records: DataFrame, shares: DataFrame, how: str) -> DataFrame:
+    """Add the `offset` and `is_cut` of each record's share. An unknown branch is a branch like any other."""
+    same = [F.expr(f"record.{key} <=> share.{key}") for key in (*_GROUP, *_SOURCE)]
+    return records.alias("record").join(shares.alias("share"), same, how).select("record.*", "offset", "is_cut")

@@ -93,12 +93,17 @@ def exported(contracts: DataFrame, status: DataFrame) -> DataFrame:
 
 
 def sheet_lines(
-    assigned: DataFrame, workbooks: DataFrame, key: list[str] = WORKBOOK_KEY, names: Sequence[str] = ()
+    assigned: DataFrame,
+    workbooks: DataFrame,
+    key: list[str] = WORKBOOK_KEY,
+    names: Sequence[str] = (),
+    order: Sequence[str] = LINE_ORDER,
 ) -> DataFrame:
-    """The lines of each of `workbooks`, numbered from 0: a header, its records in source order, and a total.
+    """The lines of each of `workbooks`, numbered from 0: a header, its records, and a total.
 
     A line has its `texts` and then its `amount`. The sheet's title and the `names` stand on the header line alone.
-    `assigned` holds the records of these workbooks and no others.
+    `assigned` holds the records of these workbooks and no others. `order` is `part` and then the columns that the
+    records are sorted by, which is source order unless given.
     """
     def texts(name: str, tax_id: str, post: str) -> str:
         # The sheet of unmapped records also shows the posts, which are what someone has to register.
@@ -110,7 +115,7 @@ def sheet_lines(
         *key, "0 AS part", f"array_append({titles}, {amount}) AS texts", *names, "sheet_title"
     )
     records = assigned.selectExpr(
-        *key, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", "row_no"
+        *key, "1 AS part", f"{texts('name', 'tax_id', 'post')} AS texts", "amount", *order[1:]
     )
     totals = workbooks.selectExpr(
         *key,
@@ -120,5 +125,5 @@ def sheet_lines(
     )
     lines = headers.unionByName(records, allowMissingColumns=True).unionByName(totals, allowMissingColumns=True)
     # A window per workbook is safe: none has more lines than a worksheet holds.
-    line_no = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(LINE_ORDER)}) - 1L AS line_no"
+    line_no = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(order)}) - 1L AS line_no"
     return lines.selectExpr("*", line_no, "part = 1 AS is_record")
