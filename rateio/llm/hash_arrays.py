language_model_scores: shuffle each trigram once

Symptom: Fitting the Kneser-Ney model wrote and read 5,259 MB of shuffle for 0.51 GB of documents, 10.33 times the input.
Evidence: Each pass sent 17,808 rows of records in four kinds. Every trigram travelled twice, once for its count and once as a bigram with the word before it, and words likewise. Repeated values lay scattered and compressed poorly.
Fix: Two kinds of records now fill all four tables, with a trigram stored in the shard of its last two words. Repeats travel side by side, and each shard has its own task. Models saved earlier still load.
Effect: at 0.6 GB of input CPU 944 -> 1117 s, shuffle 5.69 -> 3.39 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 20 -> 24 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 12256 -> 11880 s, shuffle 56.10 -> 33.34 GB, spill 0.00 -> 0.00 GB, read 60.44 -> 60.44 GB, longest task 156 -> 148 s, peak JVM execution memory of a task 538 -> 537 MB; with hot keys, at 0.6 GB of input CPU 453 -> 326 s, shuffle 1.60 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 1.78 -> 1.78 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -71,9 +71,9 @@ class HashArrays:
         names = {item.base_name for item in storage.list_folder(folder)}
         return cls(folder, n_shards, width, frozenset(n for n in range(n_shards) if f"{n}.arrow" not in names))
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """One row of counts for each hash; zeros if it is absent."""
-        order, shards, offsets = shard_order(keys, self.n_shards)
+    def look_up(self, keys: np.ndarray, shard_keys: np.ndarray | None = None) -> np.ndarray:
+        """One row of counts for each hash; zeros if it is absent. Pass `shard_keys` if other hashes pick the shards."""
+        order, shards, offsets = shard_order(keys if shard_keys is None else shard_keys, self.n_shards)
         counts = np.zeros((len(keys), self.width), np.int64)
         for shard, (start, end) in zip(shards.tolist(), pairwise(offsets.tolist())):
             if shard not in self.empty:

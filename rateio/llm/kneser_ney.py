@@ -89,7 +89,7 @@ def fit_model(
     folder = storage.qualified(spark, folder) if folder else scratch_path(spark, "language-model")
     n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     n_shards = n_passes * math.ceil(n_bytes / (n_passes * shard_bytes))
-    tables = NgramCounts(f"{folder}/counts-{uuid.uuid4().hex[:12]}", order, n_passes, n_shards)
+    tables = NgramCounts(f"{folder}/counts-{uuid.uuid4().hex[:12]}", order, n_passes, n_shards, by_suffix=order > 2)
     count_ngrams(docs, tables)
     model = KneserNeyModel(tables, _order_totals(spark, tables))
     storage.write_file(folder, "model.json", json.dumps(dataclasses.asdict(model)).encode())
@@ -120,9 +120,13 @@ def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
         single, uniform = model.totals[1], 1 / (words.types + 1)
         probabilities = _interpolate(grams[1].look_up(distinct), single.as_context, single, uniform)[codes]
         for n, before in histories.contexts.items():
+            if tables.lies_with_suffix(n):
+                before = tables.gram_keys(histories.contexts[n - 1], histories.earlier[n - 1])
             sums = contexts[n].look_up(before)
             seen = np.flatnonzero(sums[:, 0])
-            found = grams[n].look_up(tables.gram_keys(before[seen], tokens.hashes[seen]))
+            last = tokens.hashes[seen]
+            suffixes = tables.gram_keys(histories.contexts[n - 1][seen], last) if tables.lies_with_suffix(n) else None
+            found = grams[n].look_up(tables.gram_keys(before[seen], last), suffixes)
             probabilities[seen] = _interpolate(found, sums.take(seen, axis=0), model.totals[n], probabilities[seen])
         total = tokens.sum(np.log10(probabilities))
         n_known = tokens.count(counts[codes] > 0)

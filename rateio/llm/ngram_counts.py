@@ -8,15 +8,19 @@
 N-grams are summed within each batch, shuffled by their own hash and summed again. Their contexts are then summed within
 each shard and shuffled in turn, so a frequent word or context weighs on no single task. Records travel as one packed
 array per shard. The contexts are split over several passes, so that only a part of the records is ever on disk.
+
+A record is an n-gram with the word before it, which together are an n-gram of the next order. Above order 2, the
+highest order is therefore counted from the records of the order below. Those of order 1 also give `words`.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rateio.llm.arrays import binary_slices, combine, offsets_of, run_starts, scramble
 from rateio.llm.hash_arrays import HashArrays, shard_order, write_shard
@@ -26,18 +30,29 @@ from rateio.llm.texts import TextBatch, Tokens, map_texts
 START, END = scramble(np.array([1, 2], np.uint64))
 
 _BATCH_BYTES = 1 << 21
-_RECORD = ["context", "word", "value"]
-_RECORD_FIELDS = "n INT, shard INT, context BINARY, word BINARY, value BINARY"
+_RECORD = ["context", "word", "before", "count"]
+_RECORD_FIELDS = "n INT, shard INT, context BINARY, word BINARY, before BINARY, count BINARY"
+_SUMS = {"total": np.int64, "once": np.uint32, "twice": np.uint32, "more": np.uint32}
+_SUMS_FIELDS = "n INT, shard INT, context BINARY, total BINARY, once BINARY, twice BINARY, more BINARY"
 
 
 @dataclass(frozen=True)
 class NgramCounts:
-    """Where the tables of orders 1 to `order` lie. Order 0 stands for the plain counts of words."""
+    """Where the tables of orders 1 to `order` lie. Order 0 stands for the plain counts of words.
+
+    With `by_suffix`, an n-gram of the highest order lies in the shard of its suffix, all of its words but the first.
+    The key of its context is then `gram_keys` of the suffix's context and that first word, so both are in one pass.
+    """
 
     folder: str
     order: int
     n_passes: int
     n_shards: int
+    by_suffix: bool = False
+
+    def lies_with_suffix(self, n: int) -> bool:
+        """Whether the n-grams of one order are stored in the shards of their suffixes."""
+        return self.by_suffix and n == self.order
 
     def grams(self, n: int) -> HashArrays:
         """The table of the n-grams of one order."""
@@ -93,36 +108,38 @@ def _count_pass(texts: DataFrame, tables: NgramCounts, number: int) -> None:
     def emit(batches: Iterator[tuple[pa.RecordBatch, TextBatch]]) -> Iterator[list]:
         for _, batch in batches:
             histories = Histories(batch, tables.order)
-            for n in range(tables.order + 1):
-                yield _records(histories, n, tables, number)
+            for n in range(1, tables.order + 1):
+                if not tables.lies_with_suffix(n):
+                    yield _records(histories, n, tables, number)
 
     def store_grams(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n, shard = (part.as_py() for part in key)
-        record = [np.empty(0, np.uint64)] * 3
-        for batch in batches:
-            more = [_unpack(batch[name], kind) for name, kind in zip(_RECORD, (np.uint64, np.uint64, np.uint32))]
-            keys, *record = _fold(n, tables, *map(np.concatenate, zip(record, more)))
-        contexts, _, values = record
-        order = np.argsort(keys)
-        starts = run_starts(keys[order])
-        counts = np.diff(starts, append=len(keys)) if 0 < n < tables.order else values[order].view(np.int64)
-        key_type = np.uint32 if n > 1 else np.uint64
-        write_shard(tables.grams_folder(n), shard, keys[order[starts]], counts[:, None], key_type)
-        if n > 1:
-            contexts, sums = _sum_by(contexts[order[starts]], [counts, counts == 1, counts == 2, counts > 2])
-            yield pa.record_batch(_pack(n, contexts, tables, contexts, sums), ["n", "shard", "context", "sums"])
+        n, shard, _ = (part.as_py() for part in key)
+        keys, contexts, words, before, counts = _gather(n, tables, batches)
+        if n == 1:
+            yield from _store(0, shard, tables, keys, contexts, counts)
+        yield from _store(n, shard, tables, keys, contexts, _is_first(keys, before) if n < tables.order else counts)
+        if tables.lies_with_suffix(n + 1):
+            contexts = tables.gram_keys(contexts, before)
+            keys = tables.gram_keys(contexts, words)
+            del words, before
+            yield from _store(n + 1, shard, tables, keys, contexts, counts)
 
     def store_contexts(key: tuple, parts: pa.Table) -> pa.Table:
         n, shard = (part.as_py() for part in key)
-        partial_sums = _unpack(parts["sums"], np.int64).reshape(-1, 4)
-        contexts, sums = _sum_by(_unpack(parts["context"], np.uint64), partial_sums.T)
+        partial_sums = (_unpack(parts[name], kind) for name, kind in _SUMS.items())
+        contexts, sums = _sum_by(_unpack(parts["context"], np.uint64), partial_sums)
+        sums = np.stack(sums, axis=1)
         write_shard(tables.contexts_folder(n), shard, contexts, sums)
         return pa.table({"shard": [shard]})
 
+    # A task for each shard and order: hashing so few and such large groups would put several into one.
+    n_orders = tables.order - 1 if tables.by_suffix else tables.order
     (
         map_texts(texts, emit, _RECORD_FIELDS, _BATCH_BYTES)
-        .groupBy("n", "shard")
-        .applyInArrow(store_grams, "n INT, shard INT, context BINARY, sums BINARY")
+        .withColumn("task", F.expr(f"CAST(shard DIV {tables.n_passes} * {n_orders} + n - 1 AS INT)"))
+        .repartitionById(tables.n_shards // tables.n_passes * n_orders, "task")
+        .groupBy("n", "shard", "task")
+        .applyInArrow(store_grams, _SUMS_FIELDS)
         .groupBy("n", "shard")
         .applyInArrow(store_contexts, "shard BIGINT")
         .write.format("noop")
@@ -131,42 +148,86 @@ def _count_pass(texts: DataFrame, tables: NgramCounts, number: int) -> None:
 
 
 def _records(histories: Histories, n: int, tables: NgramCounts, number: int) -> list:
-    """One pass's records of one order. A `value` is a count, or where continuations are counted, the word before.
+    """One pass's records of one order: an n-gram, the word `before` it, and their `count`.
 
-    A single word is its own `context`, with no `word` after it.
+    A single word is its own `context`, with no `word` after it. `before` is 0 at the highest order, and only half of
+    a hash where no longer n-gram is made of it.
     """
     contexts = histories.contexts.get(n, histories.tokens.hashes)
     chosen = np.flatnonzero(contexts & tables.pass_bits == number)
     words = histories.tokens.hashes[chosen] if n > 1 else np.zeros(len(chosen), np.uint64)
-    values = histories.earlier[n][chosen] >> np.uint64(32) if 0 < n < tables.order else np.ones(len(chosen), np.uint64)
-    keys, contexts, words, values = _fold(n, tables, contexts[chosen], words, values)
-    return _pack(n, keys, tables, contexts, words, values.astype(np.uint32))
+    before = histories.earlier[n][chosen] if n < tables.order else np.zeros(len(chosen), np.uint64)
+    before = before if tables.lies_with_suffix(n + 1) else _half(before)
+    keys, contexts, words, before, counts = _fold(n, tables, contexts[chosen], words, before, np.ones(len(chosen)))
+    return _pack(n, keys, tables, contexts, words, before, counts.astype(np.uint32), sort_by=contexts)
+
+
+def _half(words: np.ndarray) -> np.ndarray:
+    """The upper 32 bits of hashes, by which the words before an n-gram are told apart."""
+    return words if words.dtype == np.uint32 else (words >> np.uint64(32)).astype(np.uint32)
 
 
-def _fold(n: int, tables: NgramCounts, contexts: np.ndarray, words: np.ndarray, values: np.ndarray) -> tuple:
-    """The same records after their n-grams' keys, with counts added up and repeated continuations left out."""
+def _is_first(keys: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """Marks one record for each distinct word before an n-gram."""
+    return ~pd.Index(combine(keys, _half(before))).duplicated()
+
+
+def _gather(n: int, tables: NgramCounts, batches: Iterator[pa.RecordBatch]) -> tuple:
+    """The records of one shard after their keys, folded as they arrive."""
+    kinds = np.uint64, np.uint64, np.uint64 if tables.lies_with_suffix(n + 1) else np.uint32, np.uint32
+    record = [np.empty(0, kind) for kind in kinds]
+    for batch in batches:
+        more = (_unpack(batch[name], kind) for name, kind in zip(_RECORD, kinds))
+        record = [np.concatenate(pair) for pair in zip(record, more)]
+        keys, *record = _fold(n, tables, *record)
+    return keys, *record
+
+
+def _fold(
+    n: int, tables: NgramCounts, contexts: np.ndarray, words: np.ndarray, before: np.ndarray, counts: np.ndarray
+) -> tuple:
+    """The same records after their n-grams' keys, one per n-gram and word before it, with their counts added up."""
     keys = tables.gram_keys(contexts, words) if n > 1 else contexts
-    are_continuations = 0 < n < tables.order
-    codes, distinct = pd.factorize(combine(keys, values) if are_continuations else keys)
-    kept = np.empty(len(distinct), np.int64)
+    codes = pd.factorize(combine(keys, before))[0]
+    counts = np.bincount(codes, counts).astype(np.int64)
+    kept = np.empty(len(counts), np.int64)
     kept[codes] = np.arange(len(codes))
-    values = values[kept] if are_continuations else np.bincount(codes, values).astype(np.uint64)
-    return keys[kept], contexts[kept], words[kept], values
+    del codes
+    return keys[kept], contexts[kept], words[kept], before[kept], counts
 
 
-def _sum_by(keys: np.ndarray, columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, each with a row of sums."""
+def _store(
+    n: int, shard: int, tables: NgramCounts, keys: np.ndarray, contexts: np.ndarray, counts: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """Write a shard of one order with the sum of each key's `counts`, and yield what it adds to its contexts."""
     order = np.argsort(keys)
     starts = run_starts(keys[order])
-    bounds = np.append(starts, len(keys))
-    return keys[order[starts]], np.stack([np.diff(offsets_of(column[order])[bounds]) for column in columns], axis=1)
+    counts, order = np.add.reduceat(counts[order], starts, dtype=np.int64), order[starts]
+    del starts
+    write_shard(tables.grams_folder(n), shard, keys[order], counts[:, None], np.uint32 if n > 1 else np.uint64)
+    if n > 1:
+        contexts, sums = _sum_by(contexts[order], [counts, counts == 1, counts == 2, counts > 2])
+        sums = [column.astype(kind, copy=False) for column, kind in zip(sums, _SUMS.values())]
+        packed = _pack(n, contexts, tables, contexts, *sums, sort_by=sums[0])
+        yield pa.record_batch(packed, ["n", "shard", "context", *_SUMS])
+
+
+def _sum_by(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The distinct keys in ascending order, with their sums of each column."""
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return keys[order[starts]], [np.add.reduceat(column[order], starts, dtype=np.int64) for column in columns]
 
 
-def _pack(n: int, keys: np.ndarray, tables: NgramCounts, *columns: np.ndarray) -> list:
-    """Columns with one row for each shard that the keys fall in."""
-    order, shards, offsets = shard_order(keys, tables.n_shards)
-    ordered = (column.take(order, axis=0) for column in columns)
-    packed = (binary_slices(column.ravel(), offsets * int(np.prod(column.shape[1:]))) for column in ordered)
+def _pack(n: int, keys: np.ndarray, tables: NgramCounts, *columns: np.ndarray, sort_by: np.ndarray) -> list:
+    """Columns with one row for each shard that the keys fall in.
+
+    Within a shard they follow `sort_by`, a column with many repeats, which then shrinks when the shuffle compresses it.
+    """
+    in_runs = np.argsort(sort_by)
+    order, shards, offsets = shard_order(keys[in_runs], tables.n_shards)
+    order = in_runs[order]
+    packed = (binary_slices(column[order], offsets) for column in columns)
     return [np.full(len(shards), n, np.int32), shards, *packed]
 
 

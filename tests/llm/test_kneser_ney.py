@@ -1,5 +1,6 @@
 """The language model, against the textbook formulas on Python dictionaries."""
 
+import json
 import math
 from collections import Counter, defaultdict
 
@@ -8,10 +9,10 @@ import pytest
 from pyarrow import fs
 
 from rateio import storage
-from rateio.llm import hash_arrays
+from rateio.llm import hash_arrays, kneser_ney, ngram_counts
 from rateio.llm.hash_arrays import HashArrays, write_shard
 from rateio.llm.kneser_ney import FALLBACK_DISCOUNTS, KneserNeyModel, fit_model, score_documents
-from tests.helpers import rows
+from tests.helpers import final_plan, rows
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words
 
 START, END = 0, 1
@@ -92,6 +93,37 @@ def test_a_saved_model_prefers_held_out_text_in_the_order_that_it_learned(spark,
     assert 5 * ordered.perplexity < shuffled.perplexity
 
 
+def test_each_trigram_is_shuffled_once(spark, monkeypatch):
+    records, map_texts = [], ngram_counts.map_texts
+    monkeypatch.setattr(ngram_counts, "map_texts", lambda *given: records.append(map_texts(*given)) or records[-1])
+    fit_model(documents(spark, ["a b c a b c"]), n_passes=1)
+    # Five distinct pairs and six distinct triples, with the marks for start and end.
+    assert rows(records[0].selectExpr("n", "length(context) DIV 8")) == [(1, 5), (2, 6)]
+
+
+def test_each_shard_of_each_order_has_its_own_task(spark, written_frames):
+    model = fit_model(documents(spark, TRAINING), n_passes=1, shard_bytes=1 << 14)
+    (counting,) = written_frames
+    plan = final_plan(counting).partition("MapInArrow")[0]
+    _, of_records = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "hashpartitioning" not in of_records and f", {2 * model.tables.n_shards})" in of_records
+
+
+def test_a_model_saved_without_suffix_shards_gives_the_same_scores(spark, tmp_path, monkeypatch):
+    training = documents(spark, [*TRAINING, None, None, "", ""])
+    by_suffix = fit_model(training, n_passes=2, shard_bytes=1 << 14)
+    with monkeypatch.context() as patch:
+        patch.setattr(kneser_ney, "NgramCounts", lambda *given, by_suffix: ngram_counts.NgramCounts(*given))
+        fit_model(training, str(tmp_path), n_passes=2, shard_bytes=1 << 14)
+    saved = json.loads((tmp_path / "model.json").read_text())
+    del saved["tables"]["by_suffix"]
+    (tmp_path / "model.json").write_text(json.dumps(saved))
+
+    texts, loaded = documents(spark, TRAINING + UNSEEN[:2]), KneserNeyModel.load(spark, str(tmp_path))
+    assert by_suffix.tables.n_shards > by_suffix.tables.n_passes
+    assert rows(score_documents(texts, by_suffix)) == rows(score_documents(texts, loaded))
+
+
 def test_empty_tables(spark):
     model = fit_model(documents(spark, []), n_passes=1)
     assert rows(score_documents(documents(spark, []), model)) == []
